@@ -1,0 +1,128 @@
+"""Stateful streams over single points: matches of reports with fires, and episodes of burning."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from emberlake.functions.dates import utc_date
+from emberlake.functions.planar import CELL, TOWN_CELLS_PER_DEGREE, grid_cell, has_valid_point
+from emberlake.layers import silver
+from emberlake.operators.joins import stack
+from emberlake.operators.latest import greatest_per_key
+from emberlake.operators.series import merge_spells
+from emberlake.runtime import join_side, measured_checkpoint, row_bytes
+from emberlake.settings import DEFAULTS, Settings
+from emberlake.sources.keyed_table import KeyedTable
+from emberlake.sources.lake import Lake, Table
+from emberlake.sources.schemas import DETECTIONS, EVENTS, Feed
+from emberlake.spatial.proximity import MAX_LAG_DAYS
+from emberlake.streaming.core import Channel, replay
+from emberlake.workspace import Workspace
+
+# A place that shows no fire for longer than this has stopped burning.
+EPISODE_GAP_HOURS = 36
+
+_EPISODE_KEY = (*CELL, "started_at")
+
+
+def match_table(lake: Lake) -> Table:
+    """The stored matches of reports with fires."""
+    return lake.table("gold", "event_fire_matches")
+
+
+def follow_matches(work: Workspace, channel: Channel) -> StreamingQuery:
+    """Append a match as soon as a report and a fire of that day or the next two meet in a cell.
+
+    Every version of a report counts, because a match that was raised can't be taken back. Fires
+    are reduced to burning cell-days first, so a report meets at most one row per day and each
+    match comes out once, however many pixels burn.
+    """
+    report = ["event_id_cnty", "event_date", *CELL]
+    reports = (
+        _arriving_points(work.spark, channel, EVENTS)
+        .select(*report)
+        .dropna()
+        .dropDuplicates()
+        .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(MAX_LAG_DAYS))))
+        .withColumn("fire_day", F.date_add("event_date", "lag_days"))
+    )
+    burning = (
+        _arriving_points(work.spark, channel, DETECTIONS)
+        .select(*CELL, utc_date(F.col("acq_datetime")).alias("fire_day"))
+        .dropna()
+        .dropDuplicates()
+    )
+    matches = reports.join(burning, [*CELL, "fire_day"]).select(*report, "fire_day", "lag_days")
+
+    def append(batch: DataFrame, token: str) -> None:
+        found, size = _consumed(batch)
+        if size or not match_table(work.lake).history():
+            match_table(work.lake).append(found, token=token)
+
+    with channel.state_on_disk(work.spark):
+        return channel.for_each_batch(matches, append)
+
+
+def read_episodes(lake: Lake) -> DataFrame:
+    """The current episodes, open ones included."""
+    return _episode_table(lake).read().where(F.col("n_detections") > 0).drop("_revision")
+
+
+def follow_episodes(work: Workspace, channel: Channel) -> StreamingQuery:
+    """Keep a table of how long each cell burns without a pause.
+
+    Stream state lets each detection through once. A batch then rewrites only the episodes of the
+    cells that it touches, where a late detection may well join two episodes into one.
+    """
+    arriving = _arriving_points(work.spark, channel, DETECTIONS).dropna(subset=["acq_datetime"])
+    # State compares bytes; adding zero gives 0.0 and -0.0 the same ones.
+    keyed = arriving.withColumns({name: F.col(name) + 0.0 for name in ("latitude", "longitude")})
+    fresh = keyed.select(*DETECTIONS.key, *CELL, "acq_datetime").dropDuplicates(list(DETECTIONS.key))
+
+    def update(batch: DataFrame, token: str) -> None:
+        instants = batch.groupBy(*CELL, *[F.col("acq_datetime").alias(n) for n in ("started_at", "last_seen_at")])
+        sightings, size = _consumed(instants.agg(F.count("*").alias("n_detections")))
+        table, touched = _episode_table(work.lake), sightings.where(F.lit(False))
+        if table.history():
+            touched = read_episodes(work.lake).join(join_side(sightings.select(*CELL), size), list(CELL), "semi")
+        episodes = merge_spells(
+            stack([touched, sightings]), CELL, "started_at", "last_seen_at", "n_detections", EPISODE_GAP_HOURS * 3600
+        )
+        # An episode that now starts earlier, or was joined to another, is struck out by a count of 0.
+        struck_out = touched.withColumn("n_detections", F.lit(0))
+        revised = greatest_per_key(stack([episodes, struck_out]), _EPISODE_KEY, ["n_detections"])
+        table.merge(revised.withColumn("_revision", F.lit(len(table.history()))), token)
+
+    with channel.state_on_disk(work.spark):
+        return channel.for_each_batch(fresh, update)
+
+
+def stream_event_fire_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Stream both feeds, and return the matches raised where a report and a fire met in a 3 km cell."""
+    work = Workspace(spark, data_dir, settings)
+    replay(work, follow_matches, EVENTS.bronze_input, DETECTIONS.bronze_input)
+    return match_table(work.lake).read()
+
+
+def stream_fire_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Stream all detections, and return each cell's episodes of burning without a 36-hour pause."""
+    work = Workspace(spark, data_dir, settings)
+    replay(work, follow_episodes, DETECTIONS.bronze_input)
+    return read_episodes(work.lake)
+
+
+def _arriving_points(spark: SparkSession, channel: Channel, feed: Feed) -> DataFrame:
+    typed = silver.conform(channel.read(spark, feed.bronze_input), feed)
+    return typed.where(has_valid_point()).withColumns(grid_cell(TOWN_CELLS_PER_DEGREE))
+
+
+def _consumed(batch: DataFrame) -> tuple[DataFrame, int | None]:
+    """Run a stateful batch exactly once, even if its write is skipped, so that its state is saved."""
+    rows, size = measured_checkpoint(batch, n_bytes=F.sum(row_bytes(batch)))
+    return rows, size["n_bytes"]
+
+
+def _episode_table(lake: Lake) -> KeyedTable:
+    return KeyedTable(lake, "gold", "fire_episodes", _EPISODE_KEY, ["_revision"])
