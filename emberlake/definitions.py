@@ -1,8 +1,10 @@
 """What the jobs return, stated a second time as plain DuckDB SQL over the input tables.
 
 The statements live in the ``sql`` folder of each job's package. They are written for clarity, by
-brute force and for the default settings, and the tests hold the Spark jobs against them. A line
-such as ``-- uses: silver_events, silver_detections`` names the statements that one builds on.
+brute force and for the default settings, and the tests hold the Spark jobs against them.
+
+A statement reads another one's result like a table. Writing ``{{name}}`` instead evaluates the
+other statement anew at that place, where ``bronze_events``, say, may stand for other rows.
 """
 
 from __future__ import annotations
@@ -11,7 +13,8 @@ import re
 from functools import cache
 from pathlib import Path
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_TABLE_READ = re.compile(r"\b(?:FROM|JOIN) (\w+)")
+_EVALUATED_ANEW = re.compile(r"\{\{(\w+)\}\}")
 
 
 @cache
@@ -20,13 +23,16 @@ def defined_results() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def building_blocks(name: str) -> list[str]:
-    """The results that one builds on, each after those that it needs itself, and that one last."""
-    used = [step for line in _USES.findall(defined_results()[name]) for step in line.split(", ")]
-    return list(dict.fromkeys([*(earlier for step in used for earlier in building_blocks(step)), name]))
+def building_blocks(name: str) -> dict[str, str]:
+    """The statements that a result needs, each after those that it reads, and its own last."""
+    text, blocks = defined_results()[name], {}
+    for table in _TABLE_READ.findall(text):
+        if table in defined_results():
+            blocks |= building_blocks(table)
+    return blocks | {name: _EVALUATED_ANEW.sub(lambda match: f"({plain_sql(match[1])})", text)}
 
 
 def plain_sql(name: str) -> str:
     """One self-contained statement for a result."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{defined_results()[step]})" for step in building_blocks(name))
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in building_blocks(name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"
