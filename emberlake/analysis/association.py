@@ -16,8 +16,8 @@ from emberlake.functions.numbers import correlation_p_value, total
 from emberlake.operators.bootstrap import spearman_interval
 from emberlake.operators.correlation import cross_correlation, pearson_r, spearman, varies
 from emberlake.operators.joins import stack
-from emberlake.operators.series import zero_filled
-from emberlake.runtime import small_table
+from emberlake.operators.series import on_calendar
+from emberlake.runtime import checkpoint, small_table
 from emberlake.settings import DEFAULTS, DateSpan, Settings
 from emberlake.workspace import Workspace
 
@@ -27,6 +27,7 @@ COUNTS = ("n_events", "n_detections")
 
 def correlate_counts(mart: DataFrame) -> DataFrame:
     """The linear and the rank correlation of event and detection counts, with two-sided p-values."""
+    mart = checkpoint(mart.select(*COUNTS))
     linear = mart.agg(
         F.lit("pearson").alias("method"), F.count("*").alias("n"), pearson_r(*map(F.col, COUNTS)).alias("coefficient")
     )
@@ -70,8 +71,8 @@ def correlate_national_lags(mart: DataFrame) -> DataFrame:
 
 def correlate_regional_lags(mart: DataFrame, window: DateSpan) -> DataFrame:
     """Per region, correlate events with the detections some days later, on all days of the window."""
-    calendar = mart.select("region_name").distinct().withColumn("day", window.each_day())
-    found = cross_correlation(zero_filled(mart, calendar, COUNTS), *COUNTS, "day", LAGS, by=["region_name"])
+    series = on_calendar(mart, ["region_name"], "day", window.dates(), COUNTS)
+    found = cross_correlation(series, *COUNTS, "day", LAGS, by=["region_name"])
     return _with_p_value(found).withColumnRenamed("lag", "lag_days")
 
 
@@ -96,8 +97,8 @@ def compare_with_chance(mart: DataFrame, window: DateSpan) -> DataFrame:
     """
     counts = ["event_days", "fire_days", "observed", "expected"]
     fewest, most = F.expr(f"greatest(event_days + fire_days - {window.days}, 0)"), F.least("event_days", "fire_days")
-    regions = (
-        mart.where(window.contains(F.col("day")))
+    regions = checkpoint(
+        mart.where(window.contains("day"))
         .groupBy("region_name")
         .agg(
             F.count_if("has_events").alias("event_days"),

@@ -71,12 +71,14 @@ def table_shape(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def mart_quality_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Check both marts for date coverage, negative measures and regions. Findings stop nothing."""
-    return check_marts(*Workspace(spark, data_dir, settings).mart_and_weekly())
+    work = Workspace(spark, data_dir, settings)
+    return check_marts(work.mart(), work.weekly())
 
 
 def mart_describe(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Summarize each numeric column of both marts with mean, deviation and exact quartiles."""
-    return describe_marts(*Workspace(spark, data_dir, settings).mart_and_weekly())
+    work = Workspace(spark, data_dir, settings)
+    return describe_marts(work.mart(), work.weekly())
 
 
 def mart_histograms(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

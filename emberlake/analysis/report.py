@@ -35,7 +35,7 @@ def write_report(work: Workspace) -> DataFrame:
     The versions of the stored marts are fixed first and recorded with each section, so a gold
     build that finishes meanwhile can't mix into the report.
     """
-    versions = {m.name: m.table(work.lake).live_commits()[-1].version for m in work.marts}
+    versions = {m.name: m.table(work.lake).version() for m in work.marts}
     weekly, mart = (m.read(work.lake, versions[m.name]) for m in work.marts)
     sections = {
         "mart_describe": partial(profiles.describe_marts, mart, weekly),
@@ -63,10 +63,12 @@ def write_report(work: Workspace) -> DataFrame:
 
 
 def analysis_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store both marts, run the whole analysis on them, keep its sections and return the key findings."""
+    """Run the whole analysis on the stored marts, keep its sections and return the key findings.
+
+    A mart that the lake doesn't hold yet is stored first.
+    """
     work = Workspace(spark, data_dir, settings)
-    rows = work.inputs_of_both_marts()
-    concurrently(spark, [partial(mart.store, work.lake, rows) for mart in work.marts])
+    concurrently(spark, [partial(work.store, mart) for mart in work.marts if not mart.table(work.lake).exists()])
     return write_report(work)
 
 

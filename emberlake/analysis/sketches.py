@@ -40,7 +40,7 @@ def burning_cells(detections: DataFrame) -> DataFrame:
     """
     sketches = (
         detections.dropna(subset=["region_name", "acq_datetime"])
-        .groupBy("region_name", week_start(utc_date(F.col("acq_datetime"))).alias("week_start"))
+        .groupBy("region_name", week_start(utc_date("acq_datetime")).alias("week_start"))
         .agg(F.count("*").alias("n"), distinct_sketch(*grid_cell(PIXEL_CELLS_PER_DEGREE).values()).alias("cells"))
     )
     return sketches.cube("region_name", "week_start").agg(

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberlake.functions.numbers import rounded_ratio, total
+from emberlake.functions.numbers import rounded_ratio, totals
+from emberlake.runtime import checkpoint
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.workspace import Workspace
 
@@ -74,8 +75,8 @@ def national_series(mart: DataFrame) -> DataFrame:
 
 def days_with_grand_total(mart: DataFrame) -> DataFrame:
     """The national series, and one more row without a day that sums it up, even if it is empty."""
-    days = national_series(mart).withColumn("n_days", F.lit(1).cast("bigint"))
-    grand_total = days.agg(*[total(name).alias(name) for name in ("events", "detections", "n_days")])
+    days = checkpoint(national_series(mart).withColumn("n_days", F.lit(1).cast("bigint")))
+    grand_total = days.agg(*totals("events", "detections", "n_days"))
     return days.unionByName(grand_total, allowMissingColumns=True)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.numbers import total
 from emberlake.layers.gold import WEEKLY_MEASURES
 from emberlake.operators.joins import attach
-from emberlake.operators.series import zero_filled
+from emberlake.operators.series import mondays, on_calendar
 from emberlake.runtime import checkpoint
 from emberlake.settings import DEFAULTS, DateSpan, Settings
 from emberlake.sources.schemas import EVENTS
@@ -19,10 +19,9 @@ RECENT_DAYS = 30
 
 def intensity_timeline(weekly: DataFrame) -> DataFrame:
     """Every week from a region's first to its last, with change, four-week mean and running deaths."""
-    weeks = F.sequence(F.min("week_start"), F.max("week_start"), F.expr("INTERVAL 7 DAYS"))
-    calendar = weekly.groupBy("region_name").agg(F.explode(weeks).alias("week_start"))
+    weeks = mondays(F.min("week_start"), F.max("week_start"))
     in_time = Window.partitionBy("region_name").orderBy("week_start")
-    return zero_filled(weekly, calendar, WEEKLY_MEASURES).withColumns(
+    return on_calendar(weekly, ["region_name"], "week_start", weeks, WEEKLY_MEASURES).withColumns(
         {
             "event_change": F.col("n_events") - F.lag("n_events").over(in_time),
             "mean_events_4w": F.avg("n_events").over(in_time.rowsBetween(-3, 0)),
@@ -84,15 +83,14 @@ def subtotals(events: DataFrame) -> DataFrame:
 def excess_over_last_year(mart: DataFrame, window: DateSpan) -> DataFrame:
     """Set each region's detections on each day of the window against the same days a year before."""
     baseline = window.year_before()
-    regions = mart.select("region_name").distinct()
-    calendar = regions.withColumn("day", window.each_day()).union(regions.withColumn("day", baseline.each_day()))
-    usual, in_region = F.when(baseline.contains(F.col("day")), F.col("n_detections")), Window.partitionBy("region_name")
+    calendar = F.array_union(baseline.dates(), window.dates())
+    usual, in_region = F.when(baseline.contains("day"), F.col("n_detections")), Window.partitionBy("region_name")
     excess = F.col("n_detections") - F.col("baseline_mean")
     return (
-        zero_filled(mart, calendar, ["n_events", "n_detections"])
+        on_calendar(mart, ["region_name"], "day", calendar, ["n_events", "n_detections"])
         .withColumn("baseline_mean", F.avg(usual).over(in_region))
         .withColumn("baseline_stddev", F.stddev_samp(usual).over(in_region))
-        .where(window.contains(F.col("day")))
+        .where(window.contains("day"))
         .withColumns(
             {
                 "excess": excess,

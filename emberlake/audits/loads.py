@@ -27,7 +27,7 @@ def number_loads(rows: DataFrame) -> DataFrame:
         (F.row_number().over(in_order) - 1).cast("bigint").alias("version"),
         "_ingested_at",
         "_source",
-        utc_date(F.col("_ingested_at")).alias("ingest_date"),
+        utc_date("_ingested_at").alias("ingest_date"),
         "n_rows",
         F.sum("n_rows").over(in_order).alias("total_rows"),
     )
@@ -94,8 +94,8 @@ def delays_by_week(bronze: DataFrame) -> DataFrame:
         .groupBy("event_id_cnty")
         .agg(F.min("_ingested_at").alias("first_load"), F.max(F.struct("_ingested_at", "event_date")).alias("latest"))
     )
-    day = to_date(F.col("latest.event_date"))
-    delay = F.datediff(utc_date(F.col("first_load")), day).cast("bigint")
+    day = to_date("latest.event_date")
+    delay = F.datediff(utc_date("first_load"), day).cast("bigint")
     delays = reports.select(week_start(day).alias("week_start"), delay.alias("delay"))
     return (
         frequencies(delays, "delay", by=["week_start"])

@@ -18,11 +18,11 @@ from emberlake.workspace import Workspace
 
 def event_rules() -> dict[str, Column]:
     """For each flag of a raw event, what a row must satisfy in order not to get it."""
-    deaths = to_number(F.col("fatalities"))
+    deaths = to_number("fatalities")
     return {
         "bad_id": F.trim("event_id_cnty") != "",
-        "bad_date": to_date(F.col("event_date")).isNotNull(),
-        "bad_point": has_valid_point(to_number(F.col("latitude")), to_number(F.col("longitude"))),
+        "bad_date": to_date("event_date").isNotNull(),
+        "bad_point": has_valid_point(to_number("latitude"), to_number("longitude")),
         "bad_fatalities": (deaths >= 0) & (deaths % 1 == 0),
     }
 
@@ -31,9 +31,9 @@ def detection_rules() -> dict[str, Column]:
     """For each flag of a raw detection, what a row must satisfy in order not to get it."""
     return {
         "bad_point": has_valid_point(),
-        "bad_date": leading_date(F.col("acq_date")).isNotNull(),
-        "bad_time": is_clock_time(F.col("acq_time")),
-        "bad_measure": (to_number(F.col("bright_ti4")) >= 0) & (to_number(F.col("frp")) >= 0),
+        "bad_date": leading_date("acq_date").isNotNull(),
+        "bad_time": is_clock_time("acq_time"),
+        "bad_measure": (to_number("bright_ti4") >= 0) & (to_number("frp") >= 0),
     }
 
 

@@ -7,10 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.functions.numbers import total
-from emberlake.layers import gold
+from emberlake.functions.numbers import total, totals
 from emberlake.operators.joins import stack
-from emberlake.runtime import checkpoint
 from emberlake.settings import DEFAULTS, DateSpan, Settings
 from emberlake.sources.schemas import DETECTIONS, EVENTS, FEEDS, Feed
 from emberlake.workspace import Workspace
@@ -35,19 +33,15 @@ def compare_labels(events: DataFrame, region_suffix: str) -> DataFrame:
     return pairs.withColumn("verdict", verdict)
 
 
-def reconcile(bronze: Mapping[Feed, DataFrame], silver: Mapping[Feed, DataFrame], window: DateSpan) -> DataFrame:
+def reconcile(
+    bronze: Mapping[Feed, DataFrame], silver: Mapping[Feed, DataFrame], mart: DataFrame, window: DateSpan
+) -> DataFrame:
     """Per feed, sort all bronze rows by why they do or don't count in the corroboration mart.
 
     ``n_in_mart`` is summed from the mart itself, so it is an independent check of ``n_counted``.
     """
-    silver = {feed: checkpoint(rows.select(*gold.INPUT_COLUMNS[feed])) for feed, rows in silver.items()}
-    in_mart = (
-        gold.corroboration_mart(window)
-        .build(silver)
-        .agg(total("n_events").alias(EVENTS.name), total("n_detections").alias(DETECTIONS.name))
-        .unpivot([], [feed.name for feed in FEEDS], "feed", "n_in_mart")
-    )
-    parts = [in_mart]
+    in_mart = mart.agg(total("n_events").alias(EVENTS.name), total("n_detections").alias(DETECTIONS.name))
+    parts = [in_mart.unpivot([], [feed.name for feed in FEEDS], "feed", "n_in_mart")]
     for feed in FEEDS:
         name, fate = F.lit(feed.name).alias("feed"), _fate(feed, window)
         counts = [F.count_if(fate == label).alias(label) for label in _FATES]
@@ -59,7 +53,7 @@ def reconcile(bronze: Mapping[Feed, DataFrame], silver: Mapping[Feed, DataFrame]
         .agg(
             total("n_bronze").alias("n_bronze"),
             (total("n_bronze") - total("n_silver")).alias("n_superseded"),
-            *[total(name).alias(name) for name in (*_FATES, "n_in_mart")],
+            *totals(*_FATES, "n_in_mart"),
         )
     )
 
@@ -72,7 +66,8 @@ def admin_label_agreement(spark: SparkSession, data_dir: str, settings: Settings
 def totals_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Account for every bronze row on its way to the corroboration mart."""
     work = Workspace(spark, data_dir, settings)
-    return reconcile({f: work.bronze(f) for f in FEEDS}, {f: work.located(f) for f in FEEDS}, settings.window)
+    bronze, silver = ({feed: view(feed) for feed in FEEDS} for view in (work.bronze, work.located))
+    return reconcile(bronze, silver, work.mart(), settings.window)
 
 
 def _fate(feed: Feed, window: DateSpan) -> Column:
@@ -82,7 +77,7 @@ def _fate(feed: Feed, window: DateSpan) -> Column:
         return fate.when(F.col("acq_datetime").isNull(), "n_no_date").otherwise("n_counted")
     return (
         fate.when(F.col("event_date").isNull(), "n_no_date")
-        .when(~window.contains(F.col("event_date")), "n_outside_window")
+        .when(~window.contains("event_date"), "n_outside_window")
         .when(F.col("event_id_cnty").isNull(), "n_no_id")
         .otherwise("n_counted")
     )

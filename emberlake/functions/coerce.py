@@ -1,59 +1,74 @@
 """Turn the feeds' raw text into typed values. Whatever can't be read becomes null.
 
 Spark's own casts are too forgiving for this: they take ``1d`` and ``NaN`` for numbers and
-``2025-6`` for a date. Each conversion therefore checks the spelling before it casts.
+``2025-6`` for a date. Each conversion therefore checks the spelling before it casts. The
+functions take the names of columns.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
-_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
+
 
+def finite(number: str) -> Column:
+    """``number``, or null where it is NaN or infinite.
 
-def finite(value: Column) -> Column:
-    """``value``, or null where it is NaN or infinite."""
-    return F.when(F.abs(value) < math.inf, value)
+    The remainder by infinity leaves finite values alone and is NaN for all others. Unlike a
+    condition, it evaluates a costly argument only once.
+    """
+    return F.expr(f"nanvl(({number}) % double('inf'), NULL)")
 
 
-def to_number(text: Column) -> Column:
+def to_number(text: str) -> Column:
     """A finite decimal number. A sign, an exponent and outer spaces are allowed."""
-    text = text.cast("string")
-    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
-    return finite(number)
+    return finite(f"if({_is_spelled(text, _DECIMAL)}, try_cast({text} AS double), NULL)")
 
 
-def to_whole_or_zero(text: Column) -> Column:
+def to_whole_or_zero(text: str) -> Column:
     """A number cut toward zero, or 0 where there is none or it needs more than 64 bits."""
-    text = text.cast("string")
-    decimal = F.when(text.rlike(_DECIMAL), text)
-    number = decimal.try_cast("double")
-    cut = F.when(F.abs(number) < 2.0**63, number).try_cast("bigint")
-    return F.coalesce(decimal.try_cast("bigint"), cut, F.lit(0))
+    return F.expr(whole_or_zero_sql(text))
+
 
+def whole_or_zero_sql(text: str) -> str:
+    """:func:`to_whole_or_zero` as an expression for use in SQL statements."""
+    number = f"try_cast({text} AS double)"
+    cut = f"if(abs({number}) < pow(2, 63), bigint({number}), 0)"
+    return f"if({_is_spelled(text, _DECIMAL)}, coalesce(try_cast({text} AS bigint), {cut}), 0)"
 
-def to_date(text: Column) -> Column:
+
+def to_date(text: str) -> Column:
     """A real date written exactly ``yyyy-MM-dd``."""
-    text = text.cast("string")
-    return F.when(text.rlike(_ISO_DATE), text).try_cast("date")
+    return F.expr(f"if(length({text}) = 10 AND {_is_spelled(text, _ISO_DATE)}, try_cast({text} AS date), NULL)")
 
 
-def leading_date(text: Column) -> Column:
+def leading_date(text: str) -> Column:
     """The date in the first ten characters, whatever follows them."""
-    return to_date(F.substring(text.cast("string"), 1, 10))
+    return F.expr(_leading_date(text))
 
 
-def is_clock_time(hhmm: Column) -> Column:
+def is_clock_time(hhmm: str) -> Column:
     """Whether an integer is a time of day written as HHMM, so that 5 means 00:05."""
-    return hhmm.between(0, 2359) & (hhmm % 100 < 60)
+    return F.expr(_is_clock_time(hhmm))
+
+
+def to_instant(date_text: str, hhmm: str) -> Column:
+    """The UTC instant of a :func:`leading_date` and an HHMM time. A missing time means midnight."""
+    hhmm = f"coalesce({hhmm}, 0)"
+    minutes = f"if({_is_clock_time(hhmm)}, {hhmm} DIV 100 * 60 + {hhmm} % 100, NULL)"
+    return F.expr(f"timestamp_seconds((unix_date({_leading_date(date_text)}) * 1440L + {minutes}) * 60)")
+
+
+def _is_spelled(text: str, pattern: str) -> str:
+    return f"string({text}) RLIKE r'{pattern}'"
+
+
+def _leading_date(text: str) -> str:
+    return f"if({_is_spelled(text, _ISO_DATE)}, try_cast(left({text}, 10) AS date), NULL)"
 
 
-def to_instant(day: Column, hhmm: Column) -> Column:
-    """The UTC instant of a date and an HHMM time. A missing time means midnight."""
-    hhmm = F.coalesce(hhmm, F.lit(0))
-    minutes = F.when(is_clock_time(hhmm), F.floor(hhmm / 100) * 60 + hhmm % 100)
-    return F.timestamp_seconds((F.unix_date(day).cast("bigint") * 1440 + minutes) * 60)
+def _is_clock_time(hhmm: str) -> str:
+    return f"{hhmm} >= 0 AND {hhmm} < 2400 AND {hhmm} % 100 < 60"

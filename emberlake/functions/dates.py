@@ -1,4 +1,4 @@
-"""Calendar keys. None of them depends on the session's time zone."""
+"""Calendar keys of the named columns. None of them depends on the session's time zone."""
 
 from __future__ import annotations
 
@@ -6,21 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def utc_date(instant: Column) -> Column:
+def utc_date(instant: str) -> Column:
     """The calendar day of an instant, in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
 
 
-def week_start(day: Column) -> Column:
+def week_start(day: Column | str) -> Column:
     """The Monday of the day's ISO week."""
-    return F.date_sub(day, F.weekday(day))
+    return F.trunc(day, "week")
 
 
-def iso_year(day: Column) -> Column:
+def iso_year(day: str) -> Column:
     """The year that the day's ISO week belongs to: 2025 for 30 December 2024."""
-    return F.extract(F.lit("YEAROFWEEK"), day).cast("bigint")
+    return F.expr(f"bigint(extract(YEAROFWEEK FROM {day}))")
 
 
-def iso_week(day: Column) -> Column:
+def iso_week(day: str) -> Column:
     """The number of the day's ISO week, from 1 to 53."""
-    return F.weekofyear(day).cast("bigint")
+    return F.expr(f"bigint(weekofyear({day}))")

@@ -13,6 +13,11 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
+def totals(*names: str) -> list[Column]:
+    """The :func:`total` of each column, under the column's own name."""
+    return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
+
+
 def rounded_ratio(numerator: Column, denominator: Column, decimals: int) -> Column:
     """The exact fraction of two counts, rounded with halves to even. Null if undefined.
 

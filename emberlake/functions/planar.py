@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 # The study's two grids: cells of about 3 km, like a town, and of about 800 m, like two pixels.
 TOWN_CELLS_PER_DEGREE = 32
 PIXEL_CELLS_PER_DEGREE = 128
+
+POINT = ("latitude", "longitude")
 CELL = ("cell_x", "cell_y")
 
 # Coordinates beyond this many degrees share the outermost cell, so no index can overflow.
-_FARTHEST = 1024.0
+_FARTHEST = 1024
 
 
 def has_valid_point(latitude: Column | str = "latitude", longitude: Column | str = "longitude") -> Column:
@@ -19,31 +21,42 @@ def has_valid_point(latitude: Column | str = "latitude", longitude: Column | str
     return (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
 
 
-def cell_index(coordinate: Column, cells_per_degree: float | Column) -> Column:
-    """The grid row or column of a coordinate. A cell holds its west and south edges."""
-    clamped = (
-        F.when(coordinate > _FARTHEST, _FARTHEST)
-        .when(coordinate < -_FARTHEST, -_FARTHEST)
-        .otherwise(coordinate)
+def cell_index(coordinate: str, cells_per_degree: float) -> Column:
+    """The grid row or column of a coordinate, given as SQL. A cell holds its west and south edges."""
+    return F.expr(
+        f"""int(floor({cells_per_degree}D * CASE
+            WHEN {coordinate} > {_FARTHEST} THEN {_FARTHEST}
+            WHEN {coordinate} < -{_FARTHEST} THEN -{_FARTHEST}
+            ELSE {coordinate} END))"""
     )
-    return F.floor(clamped * cells_per_degree).cast("int")
 
 
-def grid_cell(cells_per_degree: float | Column) -> dict[str, Column]:
+def each_cell_index(low: str, high: str, cells_per_degree: float) -> Column:
+    """A generator that repeats a row for each grid row or column from one coordinate to another."""
+    return F.explode(F.sequence(cell_index(low, cells_per_degree), cell_index(high, cells_per_degree)))
+
+
+def grid_cell(cells_per_degree: float) -> dict[str, Column]:
     """The ``cell_x`` and ``cell_y`` columns of the point in ``longitude`` and ``latitude``."""
-    return {
-        "cell_x": cell_index(F.col("longitude"), cells_per_degree),
-        "cell_y": cell_index(F.col("latitude"), cells_per_degree),
-    }
+    return {"cell_x": cell_index("longitude", cells_per_degree), "cell_y": cell_index("latitude", cells_per_degree)}
 
 
 def spread_to_neighbours(cells: DataFrame) -> DataFrame:
     """Repeat each row nine times: under its own cell, and under each of the eight around it."""
     for name in CELL:
-        cells = cells.withColumn(name, F.explode(F.sequence(F.col(name) - 1, F.col(name) + 1)))
+        cells = cells.withColumn(name, F.expr(f"explode(array({name} - 1, {name}, {name} + 1))"))
     return cells
 
 
+def ring_extent(ring: str) -> dict[str, Column]:
+    """The ``west``, ``south``, ``east`` and ``north`` columns of the ring in column ``ring``."""
+    sides = {"west": ("min", 0), "south": ("min", 1), "east": ("max", 0), "north": ("max", 1)}
+    return {
+        side: F.expr(f"array_{extreme}(transform({ring}, position -> position[{axis}]))")
+        for side, (extreme, axis) in sides.items()
+    }
+
+
 def signed_ring_area(ring: str) -> Column:
     """The area inside the closed ring in column ``ring``: positive if it runs anticlockwise.
 

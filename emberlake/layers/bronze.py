@@ -6,52 +6,52 @@ import logging
 from collections.abc import Iterable
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.dates import utc_date
-from emberlake.runtime import small_table
+from emberlake.runtime import concurrently, small_table
 from emberlake.sources import detection_chunks, event_pages
 from emberlake.sources.lake import Lake, SchemaMismatch, Table
 from emberlake.sources.schemas import DETECTIONS, EVENTS, INPUT_SCHEMAS, Feed
 
 log = logging.getLogger(__name__)
 
+# The module that knows each feed's format. It offers ``read_files``, ``records`` and ``unreadable``.
+FORMATS = {EVENTS: event_pages, DETECTIONS: detection_chunks}
+
 
 def table(lake: Lake, feed: Feed) -> Table:
     """The feed's stored bronze table."""
     return lake.table("bronze", feed.name)
 
 
+def rejected_table(lake: Lake, feed: Feed) -> Table:
+    """The feed's responses that gave no records because they could not be read."""
+    return lake.table("rejected", feed.name)
+
+
 def read(lake: Lake, feed: Feed) -> DataFrame:
     """All stored bronze rows of a feed: none, if nothing has landed yet."""
     stored = table(lake, feed)
-    return stored.read() if stored.history() else small_table(lake.spark, [], INPUT_SCHEMAS[feed.bronze_input])
+    return stored.read() if stored.exists() else small_table(lake.spark, [], INPUT_SCHEMAS[feed.bronze_input])
 
 
-def rejected_table(lake: Lake, feed: Feed) -> Table:
-    """The feed's responses that gave no records because they could not be read."""
-    return lake.table("rejected", feed.name)
+def as_of(rows: DataFrame, instant: datetime) -> DataFrame:
+    """The bronze rows loaded at or before ``instant``. Later partitions are not read."""
+    last_day = instant.astimezone(UTC).date()
+    return rows.where((F.col("ingest_date") <= last_day) & (F.col("_ingested_at") <= instant))
 
 
-def stamp(records: DataFrame, source: str, ingested_at: Column) -> DataFrame:
-    """Add the lineage columns: the feed's name, the load's instant and its UTC date."""
-    return records.withColumns(
-        {"_source": F.lit(source), "_ingested_at": ingested_at, "ingest_date": utc_date(ingested_at)}
-    )
+def stamp(records: DataFrame, source: str) -> DataFrame:
+    """Turn ``fetched_at`` into the lineage columns: the feed's name, the load's instant and its UTC date."""
+    lineage = {"_source": F.lit(source), "_ingested_at": F.col("fetched_at"), "ingest_date": utc_date("fetched_at")}
+    return records.withColumns(lineage).drop("fetched_at")
 
 
-def read_responses(responses: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    """Split a feed's raw responses into bronze rows and the responses that can't be read."""
-    if feed is EVENTS:
-        parsed = event_pages.with_elements(responses)
-        records, rejected = event_pages.page_records(parsed), event_pages.unreadable_pages(parsed)
-    elif feed is DETECTIONS:
-        parsed = detection_chunks.with_lines(responses)
-        records, rejected = detection_chunks.chunk_records(parsed), detection_chunks.notices(parsed)
-    else:
-        raise ValueError(f"there is no reader for feed {feed.name!r}")
-    return stamp(records, feed.source, F.col("fetched_at")).drop("fetched_at"), rejected
+def rows_in(responses: DataFrame, feed: Feed) -> DataFrame:
+    """The bronze rows that a feed's raw responses hold."""
+    return stamp(FORMATS[feed].records(responses), feed.source)
 
 
 def append(target: Table, rows: DataFrame, token: str | None = None) -> bool:
@@ -62,14 +62,26 @@ def append(target: Table, rows: DataFrame, token: str | None = None) -> bool:
     return True
 
 
+def report_unreadable(lake: Lake, feed: Feed, responses: DataFrame, token: str | None = None) -> None:
+    """Keep the responses that can't be read, each with its ``reason`` and its other columns as ``origin``."""
+    unreadable, shown = FORMATS[feed].unreadable(responses), ["fetched_at", "reason", "payload"]
+    if unreadable.isEmpty():
+        return
+    origin = F.to_json(F.struct(*[name for name in unreadable.columns if name not in shown])).alias("origin")
+    report = rejected_table(lake, feed)
+    report.append(unreadable.select(origin, *shown), token=token)
+    log.warning("%d responses could not be read; see %s", report.history()[-1].n_rows, report.path)
+
+
 def land(lake: Lake, feed: Feed, responses: DataFrame, token: str | None = None) -> None:
     """Append the records of raw responses to bronze, and keep the unreadable ones for review."""
-    rows, rejected = read_responses(responses, feed)
-    if not rejected.isEmpty():
-        report = rejected_table(lake, feed)
-        report.append(rejected, token=token)
-        log.warning("%d responses gave no records; see %s", report.history()[-1].n_rows, report.path)
-    append(table(lake, feed), rows, token)
+    concurrently(
+        lake.spark,
+        [
+            lambda: append(table(lake, feed), rows_in(responses, feed), token),
+            lambda: report_unreadable(lake, feed, responses, token),
+        ],
+    )
 
 
 def offer_batches(target: Table, batches: Iterable[DataFrame], source: str) -> DataFrame:
@@ -80,23 +92,13 @@ def offer_batches(target: Table, batches: Iterable[DataFrame], source: str) -> D
     """
     report = []
     for batch_no, batch in enumerate(batches, start=1):
+        stamped = stamp(batch.withColumn("fetched_at", F.lit(datetime.now(UTC))), source)
         try:
-            written = append(target, stamp(batch, source, F.lit(datetime.now(UTC))))
-            outcome = "appended" if written else "empty"
+            outcome = "appended" if append(target, stamped) else "empty"
         except SchemaMismatch as mismatch:
             log.warning("batch %d refused: %s", batch_no, mismatch)
             outcome = "refused"
-        n_commits = len(target.history())
-        n_stored = target.read().count() if n_commits else 0
-        report.append((batch_no, outcome, batch.count(), n_stored, n_commits))
-    return small_table(
-        target.lake.spark,
-        report,
-        "batch_no int, outcome string, n_offered bigint, rows_after bigint, commits_after bigint",
-    )
-
-
-def as_of(rows: DataFrame, instant: datetime) -> DataFrame:
-    """The bronze rows loaded at or before ``instant``. Later partitions are not read."""
-    last_day = instant.astimezone(UTC).date()
-    return rows.where((F.col("ingest_date") <= last_day) & (F.col("_ingested_at") <= instant))
+        n_stored = target.read().count() if target.exists() else 0
+        report.append((batch_no, outcome, batch.count(), n_stored, len(target.history())))
+    schema = "batch_no int, outcome string, n_offered bigint, rows_after bigint, commits_after bigint"
+    return small_table(target.lake.spark, report, schema)

@@ -8,14 +8,14 @@ with a minus sign. The hidden measure ``_n_rows`` tells when a group has lost it
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions import dates
-from emberlake.functions.numbers import total
+from emberlake.functions.numbers import totals
 from emberlake.layers import silver
 from emberlake.operators.joins import stack
 from emberlake.settings import DateSpan
@@ -28,11 +28,8 @@ WEEKLY_MEASURES = ("n_events", "fatalities")
 DAILY_MEASURES = ("n_events", "fatalities", "n_detections", "total_frp")
 _N_ROWS = "_n_rows"
 
-# The silver columns that the two standard marts read.
-INPUT_COLUMNS = {
-    EVENTS: (*silver.REGION, "event_date", "event_id_cnty", "fatalities"),
-    DETECTIONS: ("region_name", "acq_datetime", "frp"),
-}
+# A report without an id adds its deaths but doesn't count as an event.
+_EVENTS_PER_ROW = "int(event_id_cnty IS NOT NULL)"
 
 
 @dataclass(frozen=True)
@@ -46,6 +43,8 @@ class Mart:
         contributions: For each feed that it reads, a function from silver rows to the key and
             measures of those that count.
         finish: Adds the columns that follow from key and measures.
+        days: For a feed whose rows count on certain days only, those days. Whoever supplies the
+            rows may leave the others out.
     """
 
     name: str
@@ -53,6 +52,12 @@ class Mart:
     measures: Sequence[str]
     contributions: Mapping[Feed, Callable[[DataFrame], DataFrame]]
     finish: Callable[[DataFrame], DataFrame]
+    days: Mapping[Feed, DateSpan] = field(default_factory=dict)
+
+    @property
+    def feeds(self) -> list[Feed]:
+        """The feeds that the mart reads."""
+        return list(self.contributions)
 
     def build(self, rows: Mapping[Feed, DataFrame]) -> DataFrame:
         """The mart over the given silver rows, with its bookkeeping column.
@@ -60,7 +65,7 @@ class Mart:
         The feeds are stacked and summed together, which is a full outer join of their aggregates
         at the price of one shuffle of partial sums.
         """
-        return self._sum([self._signed(feed, rows[feed], F.lit(1)) for feed in self.contributions])
+        return self._sum([self._signed(feed, rows[feed], "1") for feed in self.feeds])
 
     def table(self, lake: Lake) -> Table:
         """The stored mart."""
@@ -78,7 +83,7 @@ class Mart:
     def rebuild(self, lake: Lake, token: str | None = None) -> None:
         """Replace the stored mart with one over the stored silver tables."""
         versions = self._silver_versions(lake)
-        rows = {f: silver.table(lake, f).read(versions[f.name]) for f in self.contributions}
+        rows = {feed: silver.table(lake, feed).read(versions[feed.name]) for feed in self.feeds}
         self.table(lake).replace(silver.stamp(self.build(rows)), token, inputs=versions)
 
     def refresh(self, lake: Lake) -> None:
@@ -88,32 +93,29 @@ class Mart:
         applied twice, however often this runs or stops. If silver was rebuilt, so is the mart.
         """
         target, versions = self.table(lake), self._silver_versions(lake)
-        history = target.history()
-        seen = history[-1].inputs if history else {}
+        seen = target.history()[-1].inputs if target.exists() else {}
         if seen == versions:
             return
-        sources = {feed: silver.table(lake, feed) for feed in self.contributions}
-        if not seen or not all(t.only_merged_since(seen[f.name]) for f, t in sources.items()):
+        sources = {feed: silver.table(lake, feed) for feed in self.feeds}
+        if not seen or not all(source.only_merged_since(seen[feed.name]) for feed, source in sources.items()):
             self.rebuild(lake)
             return
         parts = [target.read().select(*self.key, *self.measures, _N_ROWS)]
         for feed, source in sources.items():
-            changes = source.changes(seen[feed.name], versions[feed.name])
-            parts.append(self._signed(feed, changes, F.col(SIGN)))
+            parts.append(self._signed(feed, source.changes(seen[feed.name], versions[feed.name]), SIGN))
         target.replace(silver.stamp(self._sum(parts)), inputs=versions)
 
     def _silver_versions(self, lake: Lake) -> dict[str, int]:
-        return {f.name: silver.table(lake, f).live_commits()[-1].version for f in self.contributions}
+        return {feed.name: silver.table(lake, feed).version() for feed in self.feeds}
 
-    def _signed(self, feed: Feed, rows: DataFrame, sign: Column) -> DataFrame:
+    def _signed(self, feed: Feed, rows: DataFrame, sign: str) -> DataFrame:
         counted = self.contributions[feed](rows)
-        measures = silver.existing(counted, self.measures)
-        signed = [(F.col(name) * sign).alias(name) for name in measures]
-        return counted.select(*self.key, *signed, sign.alias(_N_ROWS))
+        signed = [f"{name} * {sign} AS {name}" for name in silver.existing(counted, self.measures)]
+        return counted.selectExpr(*self.key, *signed, f"{sign} AS {_N_ROWS}")
 
     def _sum(self, parts: Sequence[DataFrame]) -> DataFrame:
-        sums = [total(name).alias(name) for name in (*self.measures, _N_ROWS)]
-        return self.finish(stack(parts).groupBy(*self.key).agg(*sums).where(F.col(_N_ROWS) > 0))
+        sums = stack(parts).groupBy(*self.key).agg(*totals(*self.measures, _N_ROWS))
+        return self.finish(sums.where(f"{_N_ROWS} > 0"))
 
 
 class Marts(NamedTuple):
@@ -135,13 +137,12 @@ def weekly_mart() -> Mart:
     """
 
     def from_events(events: DataFrame) -> DataFrame:
-        placed = events.withColumn("week_start", dates.week_start(F.col("event_date")))
-        return _counted_events(placed).dropna(subset=list(WEEKLY_KEY))
+        added = {"week_start": dates.week_start("event_date"), "n_events": F.expr(_EVENTS_PER_ROW)}
+        return events.withColumns(added).dropna(subset=list(WEEKLY_KEY))
 
     def with_iso_week(sums: DataFrame) -> DataFrame:
-        monday = F.col("week_start")
-        week = dates.iso_year(monday).alias("iso_year"), dates.iso_week(monday).alias("iso_week")
-        return sums.select(*silver.REGION, *week, monday, *WEEKLY_MEASURES, _N_ROWS)
+        week = dates.iso_year("week_start").alias("iso_year"), dates.iso_week("week_start").alias("iso_week")
+        return sums.select(*silver.REGION, *week, "week_start", *WEEKLY_MEASURES, _N_ROWS)
 
     return Mart("weekly", WEEKLY_KEY, WEEKLY_MEASURES, {EVENTS: from_events}, with_iso_week)
 
@@ -161,36 +162,30 @@ def corroboration_mart(
         clip_detections: Whether detections must lie in the window too. By default earlier
             backfills stay visible, as days with detections only.
     """
-    key = (*place, "day")
-    placed = F.col(place[0]).isNotNull()
-    in_window = window.contains(F.col("day"))
+    days = {EVENTS: window, DETECTIONS: window} if clip_detections else {EVENTS: window}
+
+    def counting(feed: Feed, rows: DataFrame) -> DataFrame:
+        placed = rows.dropna(subset=[place[0], "day"])
+        return placed.where(window.contains("day")) if feed in days else placed
 
     def from_events(events: DataFrame) -> DataFrame:
-        return _counted_events(events.withColumn("day", F.col("event_date"))).where(placed & in_window)
+        return counting(EVENTS, events.withColumns({"day": F.col("event_date"), "n_events": F.expr(_EVENTS_PER_ROW)}))
 
     def from_detections(detections: DataFrame) -> DataFrame:
-        counted = detections.withColumns(
-            {
-                "day": dates.utc_date(F.col("acq_datetime")),
-                "n_detections": F.lit(1),
-                "total_frp": F.col("frp"),
-            }
-        )
-        return counted.where(placed & (in_window if clip_detections else F.col("day").isNotNull()))
+        measures = {"day": dates.utc_date("acq_datetime"), "n_detections": F.lit(1), "total_frp": F.col("frp")}
+        return counting(DETECTIONS, detections.withColumns(measures))
 
     contributions = {EVENTS: from_events, DETECTIONS: from_detections}
-    return Mart(name, key, DAILY_MEASURES, contributions, with_flags)
+    return Mart(name, (*place, "day"), DAILY_MEASURES, contributions, with_flags, days)
 
 
 def with_flags(counts: DataFrame) -> DataFrame:
-    """Set ``has_events``, ``has_detections`` and ``corroborated`` from the two counts."""
-    has_events, has_detections = F.col("n_events") > 0, F.col("n_detections") > 0
-    return counts.withColumns(
-        {
-            "has_events": has_events,
-            "has_detections": has_detections,
-            "corroborated": has_events & has_detections,
-        }
+    """Add ``has_events``, ``has_detections`` and ``corroborated``, which follow from the two counts."""
+    return counts.selectExpr(
+        "*",
+        "n_events > 0 AS has_events",
+        "n_detections > 0 AS has_detections",
+        "n_events > 0 AND n_detections > 0 AS corroborated",
     )
 
 
@@ -202,8 +197,3 @@ def headline_aggregates() -> list[Column]:
         corroborated_days.alias("corroborated_days"),
         F.try_divide(corroborated_days, event_days).alias("corroboration_rate"),
     ]
-
-
-def _counted_events(events: DataFrame) -> DataFrame:
-    """A report without an id adds its deaths but doesn't count as an event."""
-    return events.withColumn("n_events", F.col("event_id_cnty").isNotNull().cast("int"))

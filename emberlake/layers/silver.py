@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from emberlake.functions import coerce
 from emberlake.operators.latest import greatest_per_key
 from emberlake.operators.polygons import PolygonIndex
+from emberlake.runtime import measured_checkpoint
+from emberlake.settings import DateSpan
 from emberlake.sources.keyed_table import KeyedTable
 from emberlake.sources.lake import Lake
 from emberlake.sources.schemas import DETECTIONS, EVENTS, Feed
@@ -55,6 +57,8 @@ _KEPT_RAW = {
     DETECTIONS: ("latitude", "longitude", *_CONVERSIONS[DETECTIONS]),
 }
 
+_NOT_KEPT = ("_source", "ingest_date")
+
 # Optional columns that later steps compute with. Where bronze lacks one, it counts as null.
 _NULL_IF_ABSENT = {EVENTS: ("fatalities",), DETECTIONS: ("acq_time", "bright_ti4", "frp")}
 
@@ -70,8 +74,10 @@ def latest(bronze: DataFrame, feed: Feed) -> DataFrame:
 
     Within a load the greatest row by the feed columns wins, so input order never matters.
     """
-    precedence = existing(bronze, ["_ingested_at", *feed.value_columns])
-    return greatest_per_key(bronze, existing(bronze, feed.key), precedence)
+    key = existing(bronze, feed.key)
+    if len(key) == len(bronze.columns):
+        return bronze.distinct()
+    return greatest_per_key(bronze, key, existing(bronze, ["_ingested_at", *feed.value_columns]))
 
 
 def latest_per_load(bronze: DataFrame, feed: Feed) -> DataFrame:
@@ -82,18 +88,38 @@ def latest_per_load(bronze: DataFrame, feed: Feed) -> DataFrame:
 def conform(raw: DataFrame, feed: Feed) -> DataFrame:
     """Give raw rows their silver types. A value that can't be read is null; no row is dropped."""
     absent = [name for name in _NULL_IF_ABSENT[feed] if name not in raw.columns]
-    raw = raw.withColumns({name: F.lit(None).cast(feed.columns[name]) for name in absent})
-    typed = {name: convert(F.col(name)) for name, convert in _CONVERSIONS[feed].items()}
+    if absent:
+        raw = raw.withColumns({name: F.lit(None).cast(feed.columns[name]) for name in absent})
+    typed = {name: convert(name) for name, convert in _CONVERSIONS[feed].items()}
     if feed is DETECTIONS:
-        typed |= {name: coerce.finite(F.col(name)) for name in ("latitude", "longitude")}
-        day = coerce.leading_date(F.col("acq_date"))
-        typed["acq_datetime"] = coerce.to_instant(day, F.col("acq_time"))
+        typed |= {name: coerce.finite(name) for name in ("latitude", "longitude")}
+        typed["acq_datetime"] = coerce.to_instant("acq_date", "acq_time")
     return raw.withColumns({_raw(name, feed): F.col(name) for name in _KEPT_RAW[feed]} | typed)
 
 
-def clean(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """The latest row of each key, typed. Keys are compared raw, so choosing comes first."""
-    return conform(latest(bronze.drop("_source", "ingest_date"), feed), feed)
+def clean(bronze: DataFrame, feed: Feed, days: DateSpan | None = None) -> DataFrame:
+    """The latest row of each key, typed: all, or those dated on ``days``.
+
+    Keys are compared raw, so choosing comes before converting.
+    """
+    rows = bronze.drop(*_NOT_KEPT)
+    if days is None:
+        winners = latest(rows, feed)
+    elif feed is EVENTS:
+        winners = _latest_events_around(rows, days)
+    else:
+        # A detection's date is part of its key, so all its versions pass this filter or none does.
+        winners = latest(rows.where(days.may_contain("acq_date")), feed)
+    return dated_on(conform(winners, feed), feed, days)
+
+
+def dated_on(rows: DataFrame, feed: Feed, days: DateSpan | None) -> DataFrame:
+    """The silver rows whose date lies in ``days``, or all of them if no days are given."""
+    if days is None:
+        return rows
+    if feed is EVENTS:
+        return rows.where(days.contains("event_date"))
+    return rows.where(days.may_contain("acq_date") & F.col("acq_datetime").isNotNull())
 
 
 def with_region(points: DataFrame, regions: PolygonIndex) -> DataFrame:
@@ -123,27 +149,46 @@ def table(lake: Lake, feed: Feed) -> KeyedTable:
     return KeyedTable(lake, "silver", feed.name, key, precedence)
 
 
-def rebuild(
-    lake: Lake, feed: Feed, bronze: DataFrame, regions: PolygonIndex, token: str | None = None
-) -> KeyedTable:
+def rebuild(lake: Lake, feed: Feed, bronze: DataFrame, regions: PolygonIndex, token: str | None = None) -> KeyedTable:
     """Replace the stored silver table, data and schema, with what ``bronze`` gives."""
     target = table(lake, feed)
     target.replace(stamp(with_region(clean(bronze, feed), regions)), token)
     return target
 
 
-def merge(
-    lake: Lake, feed: Feed, load: DataFrame, regions: PolygonIndex, token: str | None = None
-) -> None:
-    """Merge new bronze rows into the stored silver table, without reading that table."""
-    table(lake, feed).merge(stamp(with_region(clean(load, feed), regions)), token)
+def merge(lake: Lake, feed: Feed, bronze: DataFrame, regions: PolygonIndex, token: str | None = None) -> None:
+    """Merge new bronze rows into the stored silver table as one commit, without reading that table."""
+    table(lake, feed).merge(stamp(with_region(clean(bronze, feed), regions)), token)
+
+
+def merge_by_load(lake: Lake, feed: Feed, bronze: DataFrame, regions: PolygonIndex) -> None:
+    """Like :func:`merge`, but with one commit for each load, oldest first.
+
+    The rows of all loads are prepared in one pass, which also finds out what loads there are.
+    """
+    prepared = stamp(with_region(conform(latest_per_load(bronze.drop(*_NOT_KEPT), feed), feed), regions))
+    load = F.unix_micros("_ingested_at")
+    prepared, found = measured_checkpoint(prepared, loads=F.collect_set(load))
+    table(lake, feed).merge_each([prepared.where(load == instant) for instant in sorted(found["loads"])])
 
 
 def coverage(rows: DataFrame) -> DataFrame:
     """One row: how many silver rows there are, and how many of them got no region name."""
-    return rows.agg(
-        F.count("*").alias("n_rows"), F.count_if(F.col("region_name").isNull()).alias("n_unmatched")
-    )
+    return rows.selectExpr("count(*) AS n_rows", "count_if(region_name IS NULL) AS n_unmatched")
+
+
+def _latest_events_around(bronze: DataFrame, days: DateSpan) -> DataFrame:
+    """Those rows of :func:`latest` whose date text may lie in ``days``.
+
+    Versions with other dates can't be filtered out first, as one of them may be the latest. But
+    load instant and date suffice to settle that, so their other columns stay out of the shuffle.
+    """
+    deciding = existing(bronze, ["_ingested_at", "event_date"])
+    others = [name for name in existing(bronze, EVENTS.value_columns) if name not in deciding]
+    wanted = days.may_contain("event_date")
+    slim = bronze.select(*EVENTS.key, *deciding, F.when(wanted, F.struct(*others)).alias("others"))
+    winners = greatest_per_key(slim, EVENTS.key, [*deciding, "others"])
+    return winners.where(wanted).select(*EVENTS.key, *deciding, "others.*")
 
 
 def _raw(name: str, feed: Feed) -> str:

@@ -18,8 +18,7 @@ from emberlake.functions.planar import CELL, TOWN_CELLS_PER_DEGREE, grid_cell
 from emberlake.layers import silver
 from emberlake.models.exposure import recent_events_nearby
 from emberlake.operators.joins import attach
-from emberlake.operators.series import zero_filled
-from emberlake.runtime import checkpoint
+from emberlake.operators.series import on_calendar
 from emberlake.settings import DEFAULTS, DateSpan, Settings
 from emberlake.spatial.land_use import with_land_use
 from emberlake.spatial.proximity import MAX_LAG_DAYS
@@ -43,9 +42,9 @@ def attribute_fires(fires: DataFrame, events: DataFrame, window: DateSpan) -> Da
     out one whole day at a time. The estimate and its ends are kept between 0 and ``n_near_fighting``.
     """
     earlier = window.year_before()
-    now = window.contains(F.col("day"))
+    now = window.contains("day")
     aligned = (
-        fires.where(F.col("region_name").isNotNull() & (now | earlier.contains(F.col("day"))))
+        fires.where(F.col("region_name").isNotNull() & (now | earlier.contains("day")))
         .withColumns(grid_cell(TOWN_CELLS_PER_DEGREE))
         .withColumns(
             {
@@ -57,12 +56,12 @@ def attribute_fires(fires: DataFrame, events: DataFrame, window: DateSpan) -> Da
     )
     stratum, near, now = ["region_name", "land"], F.col("events_nearby").isNotNull(), F.col("now")
     groups = dict(zip(_COUNTS, (near & now, near & ~now, ~near & now, ~near & ~now)))
-    counted = checkpoint(
+    counted = (
         attach(aligned, recent_events_nearby(events), [*CELL, "day"])
         .groupBy(*stratum, "day")
         .agg(*[F.count_if(condition).alias(name) for name, condition in groups.items()])
     )
-    days = zero_filled(counted, counted.select(*stratum).distinct().withColumn("day", window.each_day()), _COUNTS)
+    days = on_calendar(counted, stratum, "day", window.dates(), _COUNTS)
 
     whole = {name: F.sum(name).over(Window.partitionBy(*stratum)) for name in _COUNTS}
     others = {name: whole[name] - F.col(name) for name in _COUNTS}

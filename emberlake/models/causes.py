@@ -68,7 +68,7 @@ def with_features(detections: DataFrame, events: DataFrame) -> DataFrame:
     on the order of floating-point additions, so a second run gives the same model.
     """
     pixel = {f"pixel_{name}": index for name, index in grid_cell(PIXEL_CELLS_PER_DEGREE).items()}
-    when = {"day": utc_date(F.col("acq_datetime")), "night": (F.col("daynight") == "N").cast("int")}
+    when = {"day": utc_date("acq_datetime"), "night": (F.col("daynight") == "N").cast("int")}
     placed, days = measured_checkpoint(
         detections.withColumns(when | grid_cell(TOWN_CELLS_PER_DEGREE) | pixel),
         first=F.min(F.unix_date("day")) - MAX_LAG_DAYS,

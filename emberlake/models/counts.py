@@ -36,7 +36,7 @@ def fit_detection_counts(grid: DataFrame, earlier_fires: DataFrame, window: Date
     terms = {"intercept": F.lit(1.0)} | {name: F.log1p(name) for name in counts}
     pooled, size = measured_checkpoint(
         calendars.join(burned, list(CELL), "left")
-        .withColumn("day", window.widened(before=-1).each_day())
+        .withColumn("day", F.explode(window.widened(before=-1).dates()))
         .withColumns({name: F.zeroifnull(count) for name, count in counts.items()})
         .groupBy(*counts)
         .agg(total(today["n_detections"]).alias("detections"), F.count("*").alias("cell_days"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberlake.operators.series import zero_filled
+from emberlake.operators.series import mondays, on_calendar
 from emberlake.settings import DEFAULTS, DateSpan, Settings
 from emberlake.workspace import Workspace
 
@@ -21,13 +21,8 @@ def backtest(weekly: DataFrame, weeks: DateSpan) -> DataFrame:
     inverse square of its recent squared error, so the blend shifts to whichever the region needs.
     ``naive_events``, the previous week's count, is the yardstick.
     """
-    mondays = F.sequence("first_week", F.lit(weeks.end), F.expr("INTERVAL 7 DAYS"))
-    calendar = (
-        weekly.where(F.col("week_start") < weeks.start)
-        .groupBy("region_name")
-        .agg(F.min("week_start").alias("first_week"))
-        .select("region_name", F.explode(mondays).alias("week_start"))
-    )
+    first_week = F.min("week_start")
+    calendar = F.when(first_week < weeks.start, mondays(first_week, F.lit(weeks.end)))
     in_time, actual = Window.partitionBy("region_name").orderBy("week_start"), F.col("actual_events")
     means = {f"mean_{n}": F.avg(actual).over(in_time.rowsBetween(-n, -1)) for n in MEMORIES_IN_WEEKS}
     track_record = in_time.rowsBetween(-TRACK_RECORD_WEEKS, -1)
@@ -35,11 +30,11 @@ def backtest(weekly: DataFrame, weeks: DateSpan) -> DataFrame:
     trust = {f"trust_{name}": (error + 1e-3) ** -2 for name, error in errors.items()}
     blend = sum(F.col(mean) * F.col(weight) for mean, weight in zip(means, trust)) / sum(map(F.col, trust))
     return (
-        zero_filled(weekly, calendar, ["n_events"])
+        on_calendar(weekly, ["region_name"], "week_start", calendar, ["n_events"])
         .withColumnRenamed("n_events", "actual_events")
         .withColumns(means | {"naive_events": F.lag(actual).over(in_time)})
         .withColumns(trust)
-        .where(weeks.contains(F.col("week_start")))
+        .where(weeks.contains("week_start"))
         .select("region_name", "week_start", actual, "naive_events", blend.alias("forecast_events"))
     )
 

@@ -24,4 +24,4 @@ def assign_regimes(fires: DataFrame, n_regimes: int = N_REGIMES) -> DataFrame:
 
 def fire_regime_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sort burning places into four regimes, such as steady night heat or one hot afternoon."""
-    return assign_regimes(Workspace(spark, data_dir, settings).fire_points())
+    return assign_regimes(Workspace(spark, data_dir, settings).fire_points(measures=True))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.planar import cell_index, grid_cell
 from emberlake.operators.joins import stack
-from emberlake.runtime import checkpoint, join_side, measured_checkpoint, row_bytes
+from emberlake.runtime import checkpoint, join_side, measured_checkpoint, total_bytes
 
 # A cut cell with at most this many points is searched directly.
 LEAF_POINTS = 256
@@ -38,7 +38,7 @@ def daily_totals_in_boxes(
     """
     group = [*on, "day"]
     points = points.select(*group, "longitude", "latitude", value).dropna(subset=[*group, "longitude", "latitude"])
-    points, size = measured_checkpoint(points, n_bytes=F.sum(row_bytes(points)))
+    points, size = measured_checkpoint(points, n_bytes=total_bytes(points))
     searches, scale = _over_first_cells(boxes.select(box_id, *on, *_SIDES, "start_date", "total_days"))
     in_span = F.datediff("day", "start_date").between(0, F.col("total_days").cast("bigint") - 1)
 
@@ -88,13 +88,13 @@ def daily_totals_in_boxes(
 def _over_first_cells(boxes: DataFrame) -> tuple[DataFrame, float]:
     """Repeat each usable box for the cells under it, on a grid coarse enough for the largest."""
     usable = boxes.dropna().where("west <= east AND south <= north AND total_days > 0")
-    degrees = {side: cell_index(F.col(side), 1) for side in _SIDES}
+    degrees = {side: cell_index(side, 1) for side in _SIDES}
     longest = F.max(F.greatest(degrees["east"] - degrees["west"], degrees["north"] - degrees["south"]))
     usable, size = measured_checkpoint(usable.repartition(boxes.columns[0]), longest=longest)
     scale = 2.0 ** -math.ceil(math.log2(max(1.0, (size["longest"] or 0) / _FIRST_CELLS_PER_BOX_SIDE)))
     for name, low, high in zip(_PARENT, _SIDES[:2], _SIDES[2:]):
         usable = usable.withColumn(
-            name, F.explode(F.sequence(cell_index(F.col(low), scale), cell_index(F.col(high), scale)))
+            name, F.explode(F.sequence(cell_index(low, scale), cell_index(high, scale)))
         )
     return usable, scale
 

@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from emberlake.functions.numbers import total
 from emberlake.operators.joins import join_null_safe
 from emberlake.operators.ranks import frequencies, mean_rank
-from emberlake.runtime import broadcast_if_small, checkpoint
+from emberlake.runtime import broadcast_if_small, measured_checkpoint
+
+# Up to this many distinct pairs are ranked by plain windows, which take one task per group.
+FEW_PAIRS = 20_000
 
 # A coefficient this close to 1 or -1 differs from it by rounding alone.
 _ROUNDING = 1e-14
 
+_SIDES = ("x", "y")
+
 
 def varies(values: Column | str) -> Column:
     """Aggregate: whether the values differ. Unlike a variance, this has no rounding error."""
@@ -28,11 +33,9 @@ def pearson_r(x: Column, y: Column) -> Column:
     return F.when(varies(x) & varies(y), _within_one(r))
 
 
-def count_pairs(
-    rows: DataFrame, x: str, y: str, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
+def count_pairs(rows: DataFrame, x: str, y: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """The distinct complete pairs as doubles ``x`` and ``y``, each with its number ``n_pairs``."""
-    pair = [F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")]
+    pair = [F.expr(f"double({name}) AS {side}") for name, side in zip((x, y), _SIDES)]
     count = F.sum(weight) if weight else F.count("*")
     return rows.dropna(subset=[x, y]).groupBy(*by, *pair).agg(count.alias("n_pairs"))
 
@@ -41,22 +44,12 @@ def spearman(rows: DataFrame, x: str, y: str, by: Sequence[str] = (), weight: st
     """Per group, the number ``n`` of complete pairs and their rank correlation ``rho``.
 
     Tied values share their mean rank. Groups may be of any size: equal pairs are counted first,
-    and ranks come from the distinct values. With ``weight``, each row stands for that many pairs.
+    and if many remain, their ranks are looked up in the distinct values. With ``weight``, each
+    row stands for that many pairs.
     """
-    pairs = checkpoint(count_pairs(rows, x, y, by, weight))
-    values = pairs.unpivot([*by, "n_pairs"], ["x", "y"], "side", "value")
-    ranks = broadcast_if_small(
-        frequencies(values, "value", [*by, "side"], "n_pairs").select(
-            *by, "side", "value", (mean_rank() - (F.col("total") + 1) / 2).alias("rank")
-        )
-    )
-    for side in ("x", "y"):
-        of_side = ranks.where(F.col("side") == side).select(
-            *by, F.col("value").alias(side), F.col("rank").alias(f"rank_{side}")
-        )
-        pairs = join_null_safe(pairs, of_side, [*by, side])
-    rho = _centred_correlation(F.col("rank_x"), F.col("rank_y"), F.col("n_pairs"))
-    return pairs.groupBy(*by).agg(total("n_pairs").alias("n"), rho.alias("rho"))
+    pairs, size = measured_checkpoint(count_pairs(rows, x, y, by, weight), n=F.count("*"))
+    ranked = _ranked_by_window(pairs, by) if size["n"] <= FEW_PAIRS else _ranked_by_lookup(pairs, by)
+    return ranked.groupBy(*by).agg(total("n_pairs").alias("n"), _rank_correlation().alias("rho"))
 
 
 def cross_correlation(
@@ -71,23 +64,39 @@ def cross_correlation(
     shifts = [F.struct(F.lit(lag).alias("lag"), F.lead(y, lag).over(in_order).alias("y")) for lag in lags]
     pairs = (
         series.select(*by, F.col(x).alias("x"), F.array(*shifts).alias("shifts"))
-        .select(*by, "x", F.inline("shifts"))
-        .dropna(subset=["x", "y"])
+        .selectExpr(*by, "x", "inline(shifts)", "1 AS n_pairs")
+        .dropna(subset=list(_SIDES))
+    )
+    ranked = _ranked_by_window(pairs, [*by, "lag"])
+    return ranked.groupBy(*by, "lag").agg(F.sum("n_pairs").alias("n_pairs"), _rank_correlation().alias("rho"))
+
+
+def _ranked_by_window(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``rank_x`` and ``rank_y``, centred on 0: half the pairs below a value less those above it."""
+    group, weight = Window.partitionBy(*by), F.sum("n_pairs")
+    return pairs.withColumns(
+        {
+            f"rank_{side}": (weight.over(group.orderBy(side)) - weight.over(group.orderBy(F.desc(side)))) / 2
+            for side in _SIDES
+        }
     )
-    overlap = Window.partitionBy(*by, "lag")
-    # Half the difference between the rank from below and from above is the centred mean rank.
-    ranks = {
-        side: (F.rank().over(overlap.orderBy(side)) - F.rank().over(overlap.orderBy(F.desc(side)))) / 2
-        for side in ("x", "y")
-    }
-    rho = _centred_correlation(F.col("x"), F.col("y"), F.lit(1))
-    return pairs.withColumns(ranks).groupBy(*by, "lag").agg(F.count("*").alias("n_pairs"), rho.alias("rho"))
-
-
-def _centred_correlation(x: Column, y: Column, weight: Column) -> Column:
-    """Aggregate: the correlation of two columns whose weighted means are exactly 0."""
-    spread = F.sqrt(F.sum(weight * x * x) * F.sum(weight * y * y))
-    return _within_one(F.try_divide(F.sum(weight * x * y), spread))
+
+
+def _ranked_by_lookup(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The same as :func:`_ranked_by_window`, without sorting any group in one task."""
+    values = pairs.unpivot([*by, "n_pairs"], list(_SIDES), "side", "value")
+    centred = (mean_rank() - (F.col("total") + 1) / 2).alias("rank")
+    placed = frequencies(values, "value", [*by, "side"], "n_pairs")
+    ranks = broadcast_if_small(placed.select(*by, "side", "value", centred))
+    for side in _SIDES:
+        of_side = ranks.where(F.col("side") == side).selectExpr(*by, f"value AS {side}", f"rank AS rank_{side}")
+        pairs = join_null_safe(pairs, of_side, [*by, side])
+    return pairs
+
+
+def _rank_correlation() -> Column:
+    spread = "sqrt(sum(n_pairs * rank_x * rank_x) * sum(n_pairs * rank_y * rank_y))"
+    return _within_one(F.expr(f"try_divide(sum(n_pairs * rank_x * rank_y), {spread})"))
 
 
 def _within_one(r: Column) -> Column:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -15,11 +14,11 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[s
     a hot key sends one row per input partition. The key's hash leads the sort because ids that
     begin alike would otherwise have to be compared in full.
     """
-    order = [F.desc_nulls_last(name) for name in precedence or key]
-    best_first = Window.partitionBy("_key_hash", *key).orderBy(*order)
+    group = ", ".join(key)
+    best_first = ", ".join(f"{name} DESC NULLS LAST" for name in precedence or key)
     return (
-        rows.withColumn("_key_hash", F.xxhash64(*key))
-        .withColumn("_place", F.row_number().over(best_first))
-        .where(F.col("_place") == 1)
+        rows.selectExpr("*", f"xxhash64({group}) AS _key_hash")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY _key_hash, {group} ORDER BY {best_first}) AS _place")
+        .where("_place = 1")
         .drop("_key_hash", "_place")
     )

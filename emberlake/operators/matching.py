@@ -1,11 +1,12 @@
 """One-to-one pairing of nearby points, until no further pair is possible.
 
-Points are paired greedily inside cubic tiles, one task per tile. An unpaired point whose whole
-reach lies in its tile has seen every possible partner and retires. The others try again on a
-shifted grid, and within four shifts every point has been well inside some tile.
+Points are paired greedily inside cubic tiles, one task per tile. Tiles are as large as a task
+can take, so they are small only where points crowd. An unpaired point whose whole reach lies in
+its tile has seen every possible partner and retires. The others try again on a shifted grid, and
+within four shifts every point has been well inside some tile.
 
-An overfull tile is dealt out over several tasks. Its unpaired points have not seen each other,
-so they stay open for as long as an exact search finds a free partner in their reach.
+A smallest tile that is still overfull is dealt out over several tasks. Its unpaired points have
+not seen each other, so they stay open for as long as an exact search finds a free partner.
 """
 
 from __future__ import annotations
@@ -15,22 +16,26 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberlake.functions import sphere
+from emberlake.functions.planar import POINT
 from emberlake.functions.sphere import AXES
 from emberlake.operators.joins import attach, stack
 from emberlake.operators.nearest import smallest_radius_with_target
 from emberlake.runtime import broadcast_if_small, checkpoint, measured_checkpoint
 
-# A task compares about this many points at most, however crowded a place is.
-POINTS_PER_TASK = 2048
+# A task pairs about this many points at most, however crowded a place is.
+POINTS_PER_TASK = 16_384
 
-_TILE_SIDE_IN_RADII = 16
+_SMALLEST_TILE_IN_RADII = 12
 _N_SHIFTS = 4
-_POINT = ["latitude", "longitude"]
+
+# A tile of level k is 2^k smallest tiles wide.
+_TILE_LEVELS = (12, 4, 2)
+_TILE = [f"_tile_{axis}" for axis in AXES]
 
 
 def pair_off(left: DataFrame, right: DataFrame, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
@@ -41,83 +46,112 @@ def pair_off(left: DataFrame, right: DataFrame, radius_km: float, on: Sequence[s
     sides must be distinct rows with a valid ``latitude`` and ``longitude``. The pairs depend only
     on the rows' values.
     """
-    lefts, rights = (checkpoint(rows.withColumn("_id", F.monotonically_increasing_id())) for rows in (left, right))
-    waiting = stack(
-        rows.select("_id", *on, *_POINT, F.lit(is_left).alias("_is_left"), F.xxhash64(*columns).alias("_draw"))
-        for rows, columns, is_left in ((lefts, left.columns, True), (rights, right.columns, False))
+    waiting = checkpoint(
+        stack(
+            rows.select(*on, *POINT, F.struct("*").alias(side), F.xxhash64(*rows.columns).alias("_draw"))
+            for rows, side in ((left, "_left"), (right, "_right"))
+        )
     )
-    unpaired, is_left = F.col("_partner").isNull(), F.col("_is_left")
-    pairs = []
+    settled = []
     for attempt in count():
-        outcome, remaining = measured_checkpoint(
+        outcome, still_open = measured_checkpoint(
             _pair_in_tiles(waiting, on, sphere.chord_km(radius_km), attempt),
-            left=F.count_if(unpaired & is_left),
-            right=F.count_if(unpaired & ~is_left),
-            dealt_out=F.count_if(unpaired & (F.col("_n_tasks") > 1)),
+            left=F.expr("count_if(_open AND _left IS NOT NULL)"),
+            right=F.expr("count_if(_open AND _left IS NULL)"),
+            dealt_out=F.expr("count_if(_open AND _n_tasks > 1)"),
         )
-        pairs.append(outcome.where(~unpaired).select("_id", "_partner", "_squared_chord"))
-        if not (remaining["left"] and remaining["right"]):
+        if not (still_open["left"] and still_open["right"]):
             break
-        waiting = outcome.where(unpaired).select(*waiting.columns)
-        if remaining["dealt_out"]:
+        settled.append(outcome.where("NOT _open"))
+        waiting = outcome.where("_open").select(*waiting.columns)
+        if still_open["dealt_out"]:
             waiting = _with_partner_in_reach(waiting, on, radius_km)
-
-    partners = rights.select(F.col("_id").alias("_partner"), F.struct(*right.columns).alias("partner"))
-    chosen = stack(pairs).join(partners.hint("merge"), "_partner")
-    return lefts.join(chosen.hint("merge"), "_id", "left").select(
-        *left.columns, "partner", sphere.arc_km(F.col("_squared_chord")).alias("distance_km")
+    return (
+        stack([*settled, outcome])
+        .where("_left IS NOT NULL")
+        .select("_left.*", F.col("_right").alias("partner"), sphere.arc_km("_squared_chord").alias("distance_km"))
     )
 
 
 def _pair_in_tiles(waiting: DataFrame, on: Sequence[str], reach: float, attempt: int) -> DataFrame:
-    """One pass. Returns the paired left points, and the points of both sides that stay open."""
-    side = _TILE_SIDE_IN_RADII * reach
-    shifted = [F.col(axis) + side * (attempt % _N_SHIFTS) / _N_SHIFTS for axis in AXES]
-    clearance = F.least(*[side / 2 - F.abs(F.pmod(place, side) - side / 2) for place in shifted])
-    tile = [*on, "_tile"]
-    placed = waiting.withColumns(sphere.position()).withColumns(
-        {"_tile": F.xxhash64(*[F.floor(place / side) for place in shifted]), "_inner": clearance > reach * 1.001}
+    """One pass. Returns all left points, and the right points that are still ``_open``."""
+    tiled = _in_tiles(waiting, on, reach, attempt)
+    schema = StructType([*tiled.schema]).add("_squared_chord", "double")
+    return (
+        tiled.groupBy(*on, "_tile", "_task")
+        .applyInArrow(lambda points: _pair_greedily(points, reach), schema)
+        .selectExpr(
+            *waiting.columns,
+            "_squared_chord",
+            "_n_tasks",
+            "_squared_chord IS NULL AND NOT (_inner AND _n_tasks = 1) AS _open",
+        )
+        .where("_open OR _left IS NOT NULL")
     )
-    n_tasks = F.when(F.min("_is_left") < F.max("_is_left"), F.ceil(F.count("*") / POINTS_PER_TASK)).otherwise(0)
-    sized = attach(placed, placed.groupBy(*tile).agg(n_tasks.alias("_n_tasks")), tile)
 
-    busy = sized.where(F.col("_n_tasks") > 0).withColumn(
-        "_task", F.pmod(F.xxhash64("_draw", F.lit(attempt)), F.col("_n_tasks"))
+
+def _in_tiles(waiting: DataFrame, on: Sequence[str], reach: float, attempt: int) -> DataFrame:
+    """Give each point its ``_tile``, its ``_task`` of ``_n_tasks`` there, and whether it is ``_inner``."""
+    side = _SMALLEST_TILE_IN_RADII * reach
+    origin = -sphere.EARTH_RADIUS_KM - side * (1 + attempt % _N_SHIFTS / _N_SHIFTS)
+    on_grid = [f"(({axis} - {origin}D) / {side}D)" for axis in AXES]
+    placed = waiting.withColumns(sphere.position()).selectExpr(
+        "*", *[f"floor({place}) AS {index}" for place, index in zip(on_grid, _TILE)]
+    )
+
+    def fits(level: int) -> Column:
+        tile = Window.partitionBy(*on, *[F.shiftright(index, level) for index in _TILE])
+        return F.when(F.sum("count").over(tile) <= POINTS_PER_TASK, level)
+
+    sizes = placed.groupBy(*on, *_TILE).count()
+    plan = (sizes.repartition(*on) if on else sizes).select(
+        *on,
+        *_TILE,
+        F.coalesce(*map(fits, _TILE_LEVELS), F.lit(0)).alias("_level"),
+        F.ceil(F.col("count") / POINTS_PER_TASK).alias("_n_tasks"),
     )
-    schema = StructType([*busy.schema]).add("_partner", "long").add("_squared_chord", "double")
-    tried = busy.groupBy(*tile, "_task").applyInArrow(lambda points: _pair_greedily(points, reach), schema)
-    retired = F.col("_inner") & (F.col("_n_tasks") <= 1)
-    return stack([tried, sized.where(F.col("_n_tasks") == 0)]).where(
-        F.when(F.col("_partner").isNull(), ~retired).otherwise(F.col("_is_left"))
+    half = "pow(2, _level - 1)"
+    clearance = ", ".join(f"{half} - abs({place} % (2 * {half}) - {half})" for place in on_grid)
+    return attach(placed, plan, [*on, *_TILE]).selectExpr(
+        *waiting.columns,
+        *AXES,
+        "_n_tasks",
+        f"xxhash64(_level, {', '.join(f'shiftright({index}, _level)' for index in _TILE)}) AS _tile",
+        f"pmod(xxhash64(_draw, {attempt}), _n_tasks) AS _task",
+        f"least({clearance}) > {1.001 / _SMALLEST_TILE_IN_RADII}D AS _inner",
     )
 
 
 def _pair_greedily(points: pa.Table, reach: float) -> pa.Table:
-    """Let each left point take its nearest free right point, the closest matches first."""
-    order = np.argsort(points["_draw"].to_numpy())
-    is_left = points["_is_left"].to_numpy()[order]
-    lefts, rights = order[is_left], order[~is_left]
-    gaps = np.zeros((len(lefts), len(rights)))
-    for axis in AXES:
-        place = points[axis].to_numpy()
-        gaps += (place[lefts, None] - place[rights]) ** 2
-
-    mate, squared_chord = np.full(len(order), -1), np.zeros(len(order))
-    closest, taken = gaps.min(axis=1, initial=np.inf), np.zeros(len(rights))
-    for i in np.argsort(closest, kind="stable")[: np.count_nonzero(closest <= reach**2)]:
-        free = gaps[i] + taken
-        j = free.argmin()
-        if free[j] <= reach**2:
-            taken[j] = np.inf
-            mate[lefts[i]], mate[rights[j]], squared_chord[lefts[i]] = rights[j], lefts[i], free[j]
-    partner = pa.array(points["_id"].to_numpy()[mate], mask=mate < 0)
-    return points.append_column("_partner", partner).append_column("_squared_chord", pa.array(squared_chord))
+    """Let each left point in turn take its nearest free right point, which moves into its row."""
+    points = points.sort_by("_draw")
+    place = np.stack([points[axis].to_numpy() for axis in AXES])
+    is_left = points["_left"].is_valid().to_numpy()
+    lefts, rights = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+
+    # Sorted along the longest axis, the right points in reach of a left one lie in one slice.
+    along = place[np.ptp(place, axis=1).argmax()]
+    rights = rights[np.argsort(along[rights], kind="stable")]
+    starts, stops = (np.searchsorted(along[rights], along[lefts] + step * 1.001) for step in (-reach, reach))
+
+    free = place[:, rights].copy()
+    mate, squared_chord = np.arange(len(along)), np.full(len(along), np.nan)
+    for i in np.flatnonzero(starts < stops):
+        gaps = ((free[:, starts[i] : stops[i]] - place[:, lefts[i], None]) ** 2).sum(axis=0)
+        nearest = gaps.argmin()
+        if gaps[nearest] <= reach**2:
+            mate[lefts[i]], squared_chord[lefts[i]] = rights[starts[i] + nearest], gaps[nearest]
+            free[:, starts[i] + nearest] = np.inf
+
+    paired = points.set_column(points.column_names.index("_right"), "_right", points["_right"].take(mate))
+    paired = paired.append_column("_squared_chord", pa.array(squared_chord, from_pandas=True))
+    return paired.take(np.concatenate([lefts, rights[np.isfinite(free[0])]]))
 
 
 def _with_partner_in_reach(waiting: DataFrame, on: Sequence[str], radius_km: float) -> DataFrame:
     """Keep the open points that have an open point of the other side within the radius."""
     group = [*on, "_is_left"]
-    site = [*group, *_POINT]
-    opposite = waiting.withColumn("_is_left", ~F.col("_is_left"))
-    hopeful = smallest_radius_with_target(waiting.select(*site).distinct(), opposite, [radius_km], site, group)
-    return waiting.join(broadcast_if_small(hopeful), site, "semi")
+    site = [*group, *POINT]
+    own, opposite = (waiting.selectExpr("*", f"_left {test} AS _is_left") for test in ("IS NOT NULL", "IS NULL"))
+    hopeful = smallest_radius_with_target(own.select(*site).distinct(), opposite, [radius_km], site, group)
+    return own.join(broadcast_if_small(hopeful), site, "semi").select(*waiting.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from emberlake.functions import sphere
 from emberlake.functions.sphere import AXES
 from emberlake.operators.joins import stack
-from emberlake.runtime import checkpoint, join_side, measured_checkpoint, row_bytes
+from emberlake.runtime import checkpoint, join_side, measured_checkpoint, total_bytes
 
 # A cube with at most this many distinct points is searched directly.
 LEAF_POINTS = 256
@@ -76,7 +76,7 @@ def _least_squared_chord(
     side = _FIRST_SIDE_IN_RADII * reach
     group = [*on, *tags]
     placed = targets.withColumns(sphere.position()).select(*group, *AXES).distinct()
-    points, size = measured_checkpoint(placed, n_bytes=F.sum(row_bytes(placed)))
+    points, size = measured_checkpoint(placed, n_bytes=total_bytes(placed))
 
     nearest_possible, best = sphere.squared_chord_to_box(), F.col("_best")
     if radii_km:

@@ -1,85 +1,106 @@
 """The exact planar distance from points to the nearest edge of a map, however far that is.
 
-Candidate edges are worked out per occupied grid cell, not per point, on ever finer grids. Take
-the spot of the map that is nearest to a cell's centre. If all four corners of the cell are
-nearer to that spot than to some edge, so is every point of the cell, and the edge is dropped.
-What is left for a point is a short stretch of border, about as long as its cell is wide.
+Candidates are worked out per occupied grid cell, not per point, on ever finer grids. Take the
+vertex that is nearest to a cell's centre. If all four corners of the cell are nearer to it than
+to some candidate, so is every point of the cell, and the candidate is dropped. Stretches of
+border are first weighed by their bounding boxes, and only those that remain edge by edge.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import pairwise, product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.planar import grid_cell
+from emberlake.functions.planar import CELL, grid_cell, ring_extent
 from emberlake.operators.polygons import polygon_rings, ring_edges
-from emberlake.runtime import broadcast_if_small, checkpoint
+from emberlake.runtime import across_cores, broadcast_if_small, checkpoint
 
 # Cell widths in degrees. The first cuts the world into its four quadrants.
-_CELL_WIDTHS = (256.0, 16.0, 2.0, 1 / 4, 1 / 32)
+_CELL_WIDTHS = (256, 2, 1 / 8)
+_EDGES_PER_STRETCH = 12
 
-_CELL = ["cell_x", "cell_y"]
-_ENDS = ["x1", "y1", "x2", "y2"]
+_PARENT = ("parent_x", "parent_y")
 
 
 def nearest_shape(points: DataFrame, shapes: DataFrame, label: Sequence[str]) -> DataFrame:
     """Add ``distance_deg`` to the nearest edge of any shape, and that shape's ``label``.
 
-    ``points`` must be distinct rows with a valid ``longitude`` and ``latitude``. Among equally
-    near shapes the lowest label wins. Without any shape there are no rows.
+    ``points`` need a valid ``longitude`` and ``latitude``. The first label column must identify
+    the shape; its lowest value wins among equally near ones. Without any shape there are no rows.
     """
-    points = checkpoint(points)
-    in_cells = points.withColumns(grid_cell(1 / _CELL_WIDTHS[-1]))
-    occupied = checkpoint(in_cells.select(*_CELL).distinct())
-
-    quadrant = F.explode(F.array(F.lit(-1), F.lit(0)))
-    edges = ring_edges(polygon_rings(shapes.select(*label, "polygons")))
-    candidates = edges.withColumn("cell_x", quadrant).withColumn("cell_y", quadrant)
-    for coarse, fine in zip(_CELL_WIDTHS, _CELL_WIDTHS[1:]):
-        children = occupied.select(
-            *[_coarsened(name, coarse).alias(name) for name in _CELL],
-            *[_coarsened(name, fine).alias(f"fine_{name}") for name in _CELL],
-        ).distinct()
-        inherited = candidates.join(children, _CELL).select(
-            *[F.col(f"fine_{name}").alias(name) for name in _CELL], *label, *_ENDS
-        )
-        candidates = _undominated(inherited, fine)
-
-    per_shape = (
-        in_cells.join(broadcast_if_small(candidates), _CELL)
-        .groupBy(*points.columns, *label)
-        .agg(F.sqrt(F.min(F.expr(_squared_distance("longitude", "latitude")))).alias("distance_deg"))
+    finest = _CELL_WIDTHS[-1]
+    placed = checkpoint(points.withColumns(grid_cell(1 / finest)))
+    occupied = placed.select(*CELL).distinct()
+    stretch = [label[0], "polygon_no", "ring_no", "start"]
+    stretches = broadcast_if_small(_stretches(shapes.select(*label, "polygons")))
+
+    candidates = stretches.drop("ring", *label[1:])
+    for name in CELL:
+        candidates = candidates.withColumn(name, F.expr("explode(array(-1, 0))"))
+    for coarse, fine in pairwise(_CELL_WIDTHS):
+        cells = occupied.selectExpr(*_coarsened(finest / coarse, _PARENT), *_coarsened(finest / fine, CELL)).distinct()
+        inherited = candidates.withColumnsRenamed(dict(zip(CELL, _PARENT))).join(cells, list(_PARENT))
+        candidates = _undominated(across_cores(inherited.drop(*_PARENT), *CELL), fine, _squared_distance_to_box)
+
+    edges = _with_direction(ring_edges(candidates.select(*CELL, *stretch).join(stretches.drop("x1", "y1"), stretch)))
+    nearby = (
+        _undominated(edges, finest, _squared_distance_to_edge)
+        .groupBy(*CELL)
+        .agg(F.collect_list(F.struct("edge.*", *label)).alias("_edges"))
     )
-    nearest = per_shape.groupBy(*points.columns).agg(F.min(F.struct("distance_deg", *label)).alias("nearest"))
-    return nearest.select(*points.columns, "nearest.*")
-
-
-def _undominated(candidates: DataFrame, width: float) -> DataFrame:
-    """Keep the edges that can be the nearest for some point of their cell."""
-    centre = f"((cell_x + 0.5D) * {width}D)", f"((cell_y + 0.5D) * {width}D)"
-    foot_x, foot_y = _foot(*centre)
-    spot = F.expr(f"struct({_squared_distance(*centre)} AS distance, {foot_x} AS x, {foot_y} AS y)")
-    corners = [(f"((cell_x + {i}) * {width}D)", f"((cell_y + {j}) * {width}D)") for i in (0, 1) for j in (0, 1)]
-    wins_a_corner = " OR ".join(
-        f"sqrt({_squared_distance(x, y)}) <= hypot({x} - spot.x, {y} - spot.y) + 1e-9" for x, y in corners
+    distance = f"sqrt({_squared_distance_to_edge('longitude', 'latitude')}) AS distance_deg"
+    measured = f"transform(_edges, edge -> struct({distance}, {', '.join(f'edge.{name}' for name in label)}))"
+    return placed.join(broadcast_if_small(nearby), list(CELL)).select(
+        *points.columns, F.expr(f"inline_outer(array(array_min({measured})))")
     )
-    with_spot = candidates.withColumn("spot", F.min(spot).over(Window.partitionBy(*_CELL)))
-    return with_spot.where(wins_a_corner).drop("spot")
 
 
-def _coarsened(name: str, width: float) -> Column:
-    return F.floor(F.col(name) * (_CELL_WIDTHS[-1] / width)).cast("int")
+def _stretches(shapes: DataFrame) -> DataFrame:
+    """Each ``ring`` in short pieces, with their bounding box and first vertex (``x1``, ``y1``)."""
+    return (
+        polygon_rings(shapes)
+        .withColumn("start", F.expr(f"explode(sequence(1, size(ring) - 1, {_EDGES_PER_STRETCH}))"))
+        .withColumn("ring", F.expr(f"slice(ring, start, {_EDGES_PER_STRETCH + 1})"))
+        .withColumns(ring_extent("ring") | {"x1": F.expr("ring[0][0]"), "y1": F.expr("ring[0][1]")})
+    )
+
+
+def _with_direction(edges: DataFrame) -> DataFrame:
+    """Add ``edge``: its start, its direction as a unit vector, and half its length."""
+    return edges.selectExpr("*", "hypot(x2 - x1, y2 - y1) AS length").selectExpr(
+        "*",
+        """struct(x1, y1, length / 2 AS half,
+            if(length > 0, (x2 - x1) / length, 1) AS dx, if(length > 0, (y2 - y1) / length, 0) AS dy) AS edge""",
+    )
+
+
+def _undominated(candidates: DataFrame, width: float, squared_distance: Callable[[str, str], str]) -> DataFrame:
+    """Keep the candidates that can be the nearest for some point of their cell."""
+
+    def in_cell(east: float, north: float) -> tuple[str, str]:
+        return f"(cell_x + {east}D) * {width}D", f"(cell_y + {north}D) * {width}D"
+
+    def to_vertex(x: str, y: str, vertex: str = "") -> str:
+        return f"pow({x} - {vertex}x1, 2) + pow({y} - {vertex}y1, 2)"
+
+    yardstick = f"min(struct({to_vertex(*in_cell(0.5, 0.5))}, x1, y1)) OVER (PARTITION BY cell_x, cell_y)"
+    corners = [in_cell(east, north) for east, north in product((0, 1), repeat=2)]
+    wins = [f"sqrt({squared_distance(*at)}) <= sqrt({to_vertex(*at, 'yardstick.')}) + 1e-9" for at in corners]
+    return candidates.selectExpr("*", f"{yardstick} AS yardstick").where(" OR ".join(wins)).drop("yardstick")
+
+
+def _coarsened(factor: float, names: Sequence[str]) -> list[str]:
+    return [f"int(floor({index} * {factor}D)) AS {name}" for index, name in zip(CELL, names)]
 
 
-def _foot(x: str, y: str) -> tuple[str, str]:
-    """SQL for the spot of the edge that is nearest to (x, y)."""
-    along = f"""greatest(0D, least(1D, try_divide(({x} - x1) * (x2 - x1) + ({y} - y1) * (y2 - y1),
-        (x2 - x1) * (x2 - x1) + (y2 - y1) * (y2 - y1))))"""
-    return f"(x1 + {along} * (x2 - x1))", f"(y1 + {along} * (y2 - y1))"
+def _squared_distance_to_box(x: str, y: str) -> str:
+    return f"pow(greatest(west - {x}, {x} - east, 0D), 2) + pow(greatest(south - {y}, {y} - north, 0D), 2)"
 
 
-def _squared_distance(x: str, y: str) -> str:
-    foot_x, foot_y = _foot(x, y)
-    return f"(pow({x} - {foot_x}, 2) + pow({y} - {foot_y}, 2))"
+def _squared_distance_to_edge(x: str, y: str) -> str:
+    along = f"({x} - edge.x1) * edge.dx + ({y} - edge.y1) * edge.dy"
+    across = f"({x} - edge.x1) * edge.dy - ({y} - edge.y1) * edge.dx"
+    return f"pow(greatest(abs({along} - edge.half) - edge.half, 0D), 2) + pow({across}, 2)"

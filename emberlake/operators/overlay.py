@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.planar import cell_index, signed_ring_area
+from emberlake.functions.planar import each_cell_index, ring_extent, signed_ring_area
 from emberlake.operators.polygons import polygon_rings, ring_edges
-from emberlake.runtime import join_side, measured_checkpoint, row_bytes
+from emberlake.runtime import broadcast_if_small
 
 # An overlap thinner than this many degrees is rounding error: the polygons only touch.
 _THINNEST = 1e-12
@@ -37,7 +37,7 @@ def shared_areas(
     strips = (
         ring_edges(_oriented_rings(zones, zone_label))
         .where("y1 != y2")
-        .withColumn("strip", _each_strip(F.least("y1", "y2"), F.greatest("y1", "y2"), strips_per_degree))
+        .withColumn("strip", each_cell_index("least(y1, y2)", "greatest(y1, y2)", strips_per_degree))
         .groupBy(*zone_label, "strip")
         .agg(
             F.collect_list(F.struct("x1", "y1", "x2", "y2", "winding")).alias("zone_edges"),
@@ -45,13 +45,11 @@ def shared_areas(
             F.max(F.greatest("x1", "x2")).alias("zone_east"),
         )
     )
-    strips, size = measured_checkpoint(strips, n_bytes=F.sum(row_bytes(strips) + 56 * F.size("zone_edges")))
-
-    xs, ys = (F.expr(f"transform(ring, position -> position[{axis}])") for axis in (0, 1))
-    rings = _oriented_rings(shapes, shape_label).withColumns({"west": F.array_min(xs), "east": F.array_max(xs)})
     facing = (
-        rings.withColumn("strip", _each_strip(F.array_min(ys), F.array_max(ys), strips_per_degree))
-        .join(join_side(strips, size["n_bytes"]), "strip")
+        _oriented_rings(shapes, shape_label)
+        .withColumns(ring_extent("ring"))
+        .withColumn("strip", each_cell_index("south", "north", strips_per_degree))
+        .join(broadcast_if_small(strips), "strip")
         .where("west < zone_east AND east > zone_west")
         .select(*shape_label, *zone_label, "strip", "winding", "zone_edges", "ring")
     )
@@ -91,7 +89,3 @@ def _oriented_rings(shapes: DataFrame, label: Sequence[str]) -> DataFrame:
     rings = polygon_rings(shapes.select(*label, "polygons"))
     winding = F.signum(signed_ring_area("ring")) * F.when(F.col("ring_no") == 0, 1).otherwise(-1)
     return rings.select(*label, "ring", winding.alias("winding"))
-
-
-def _each_strip(south: Column, north: Column, strips_per_degree: float) -> Column:
-    return F.explode(F.sequence(cell_index(south, strips_per_degree), cell_index(north, strips_per_degree)))

@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlake.functions.planar import cell_index
+from emberlake.functions.planar import POINT, cell_index, each_cell_index
 from emberlake.operators.joins import attach
-from emberlake.runtime import join_side, measured_checkpoint
+from emberlake.runtime import across_cores, join_side, measured_checkpoint
 
 # The most pieces that one row of the index carries. Any beyond it are tested through a join.
 PIECES_PER_CELL = 32
@@ -24,47 +24,54 @@ PIECES_PER_CELL = 32
 _MARGIN = 1e-9
 
 _CELL = ["_column", "_row"]
-_POINT = ["longitude", "latitude"]
 
 
 def polygon_rings(shapes: DataFrame) -> DataFrame:
     """One row per ``ring`` of the ``polygons`` column. ``ring_no`` 0 is outer; others are holes."""
-    others = [name for name in shapes.columns if name != "polygons"]
-    parts = shapes.select(*others, F.posexplode("polygons").alias("polygon_no", "rings"))
-    rings = parts.select(*others, "polygon_no", F.posexplode("rings").alias("ring_no", "ring"))
-    return rings.where(F.size("ring") > 1)
+    return (
+        shapes.selectExpr("*", "posexplode_outer(polygons) AS (polygon_no, rings)")
+        .selectExpr("*", "posexplode(rings) AS (ring_no, ring)")
+        .where("size(ring) > 1")
+        .drop("polygons", "rings")
+    )
 
 
 def ring_edges(rings: DataFrame) -> DataFrame:
     """One row per edge of the ``ring`` column, from (``x1``, ``y1``) to (``x2``, ``y2``)."""
-    others = [name for name in rings.columns if name != "ring"]
     ends = "arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring) - 1))"
-    return rings.select(*others, F.inline(F.expr(ends)).alias("_from", "_to")).selectExpr(
-        *others, "_from[0] AS x1", "_from[1] AS y1", "_to[0] AS x2", "_to[1] AS y2"
+    return rings.selectExpr("* EXCEPT (ring)", f"inline({ends}) AS (_from, _to)").selectExpr(
+        "* EXCEPT (_from, _to)", "_from[0] AS x1", "_from[1] AS y1", "_to[0] AS x2", "_to[1] AS y2"
     )
 
 
 class PolygonIndex:
     """Finds the first shape that contains a point: holes excluded, edges and corners included.
 
+    The index is built and measured at once. It is broadcast if it is small, and otherwise joined
+    by sort-merge.
+
     Args:
         shapes: Rows with a ``polygons`` column of polygons, rings and [x, y] positions.
         label: The columns that a point takes from its shape. The first must identify the shape,
             and its lowest value wins where shapes overlap.
         cells_per_degree: A power of two. Choose cells that hold a handful of edges; the result
             is the same for any size.
+        from_one_file: Whether all shapes come from one document. A task can then take all edges
+            of a grid row, which saves a shuffle.
     """
 
-    def __init__(self, shapes: DataFrame, label: Sequence[str], cells_per_degree: float) -> None:
+    def __init__(
+        self, shapes: DataFrame, label: Sequence[str], cells_per_degree: float, from_one_file: bool = False
+    ) -> None:
         self._label = list(label)
         self._scale = float(cells_per_degree)
-        self._pieces = self._cut(shapes.select(*label, "polygons"))
+        edges = self._edges_by_cell(shapes.select(*label, "polygons"))
+        edges = across_cores(edges, "_row") if from_one_file else edges.repartition(label[0], "_row")
+        self._pieces = self._cut(edges)
         cells, measured = measured_checkpoint(
-            self._pack(self._pieces),
-            n_bytes=F.sum("_n_bytes"),
-            n_crowded=F.count_if("_crowded"),
+            self._pack(self._pieces), n_bytes=F.sum("_n_bytes"), n_crowded=F.count_if("_crowded")
         )
-        self._cells = join_side(cells.drop("_n_bytes"), measured["n_bytes"])
+        self._cells = join_side(cells, measured["n_bytes"])
         self._has_crowded_cells = measured["n_crowded"] > 0
 
     def locate(self, points: DataFrame) -> DataFrame:
@@ -72,108 +79,96 @@ class PolygonIndex:
 
         Points in no shape get nulls. No row is added or lost.
         """
-        placed = points.withColumns(
-            {
-                "_column": cell_index(F.col("longitude"), self._scale),
-                "_row": cell_index(F.col("latitude"), self._scale),
-            }
-        )
-        first_hit = f"""aggregate(_pieces, if(false, _cover, NULL), (found, piece) ->
-            coalesce(found, if({self._contains("piece")}, piece.label, NULL)))"""
-        found = placed.join(self._cells, _CELL, "left").withColumn(
-            "_found", F.coalesce(F.expr(first_hit), "_cover")
-        )
+        cell = {"_column": cell_index("longitude", self._scale), "_row": cell_index("latitude", self._scale)}
+        joined = points.withColumns(cell).join(self._cells, _CELL, "left")
+        found = f"coalesce(get(filter(_pieces, piece -> {self._piece_holds_point()}), 0).label, _cover)"
         if self._has_crowded_cells:
-            found = self._search_remaining_pieces(found.drop("_pieces", "_cover"))
+            joined = self._search_remaining_pieces(joined.withColumn("_found", F.expr(found)).drop("_pieces"))
+            found = "coalesce(_found, _found_later)"
         # Unlike a projection, a generator keeps later filters from repeating the test.
-        return found.select(*points.columns, F.inline_outer(F.array("_found")))
+        return joined.select(*points.columns, F.expr(f"inline_outer(array({found}))"))
+
+    def _edges_by_cell(self, shapes: DataFrame) -> DataFrame:
+        """Repeat each edge for the cells that it runs through.
 
-    def _cut(self, shapes: DataFrame) -> DataFrame:
-        """One row per polygon and cell that it touches, with the ``piece`` that lies there."""
+        An edge that leaves a grid row at its top ``flips`` the parity of all cells west of it.
+        """
         scale = self._scale
-        edges = ring_edges(polygon_rings(shapes))
-        south, north = F.least("y1", "y2"), F.greatest("y1", "y2")
-        in_rows = edges.withColumn(
-            "_row", F.explode(F.sequence(cell_index(south, scale), cell_index(north, scale)))
-        )
-        entry_and_exit = [
-            F.expr(
-                f"""if(y1 = y2, {end}, x1 + (x2 - x1)
-                    * greatest(0D, least(1D, ({line} / {scale}D - y1) / (y2 - y1))))"""
+        entry_and_exit = {
+            name: F.expr(
+                f"""if(y1 = y2, {end},
+                    x1 + (x2 - x1) * greatest(0D, least(1D, ({line} / {scale}D - y1) / (y2 - y1))))"""
             )
-            for end, line in (("x1", "_row"), ("x2", "(_row + 1)"))
-        ]
-        in_cells = in_rows.withColumns(
-            {
-                "_west": cell_index(F.least(*entry_and_exit) - _MARGIN, scale),
-                "_east": cell_index(F.greatest(*entry_and_exit) + _MARGIN, scale),
-            }
-        ).withColumn("_column", F.explode(F.sequence("_west", "_east")))
-
-        # An edge that leaves the row at its top flips the parity of all cells west of it.
-        flips = (F.col("_column") == F.col("_west")) & (cell_index(north, scale) > F.col("_row"))
-        strip = [*self._label, "polygon_no", "_row"]
-        border = (
-            in_cells.repartition(self._label[0], "_row")
-            .groupBy(*strip, "_column")
-            .agg(
-                F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
-                F.count_if(flips).alias("flips"),
+            for name, end, line in (("_entry", "x1", "_row"), ("_exit", "x2", "(_row + 1)"))
+        }
+        return (
+            ring_edges(polygon_rings(shapes))
+            .withColumn("_row", each_cell_index("least(y1, y2)", "greatest(y1, y2)", scale))
+            .withColumns(entry_and_exit)
+            .withColumns(
+                {
+                    "_west": cell_index(f"least(_entry, _exit) - {_MARGIN}", scale),
+                    "_east": cell_index(f"greatest(_entry, _exit) + {_MARGIN}", scale),
+                }
             )
+            .selectExpr("*", "explode(sequence(_west, _east)) AS _column")
+            .selectExpr("*", f"_column = _west AND greatest(y1, y2) * {scale}D >= _row + 1 AS flips")
         )
-        westward = Window.partitionBy(*strip).orderBy(F.desc("_column"))
-        swept = border.withColumns(
-            {
-                "flips_so_far": F.sum("flips").over(westward),
-                "next_border": F.lead("_column").over(westward),
-            }
-        ).withColumnRenamed("_column", "border")
-
-        # With an odd parity, the cells up to the next border cell lie wholly inside.
-        reach = F.expr("if(flips_so_far % 2 = 1, coalesce(next_border + 1, border), border)")
-        on_border = F.col("_column") == F.col("border")
-        piece = F.struct(
-            F.struct(*self._label).alias("label"),
-            (~on_border | F.expr("(flips_so_far - flips) % 2 = 1")).alias("odd"),
-            F.when(on_border, F.col("edges")).otherwise(F.array()).alias("edges"),
+
+    def _cut(self, edges: DataFrame) -> DataFrame:
+        """One row per polygon and cell that it touches, with the ``piece`` that lies there.
+
+        Each grid row of a polygon is swept from east to west. Where the parity is odd after a
+        cell with edges, the cells up to the next such cell lie wholly inside.
+        """
+        strip = [*self._label, "polygon_no", "_row"]
+        westward = Window.partitionBy(*strip).orderBy(F.desc("border"))
+        piece = f"""struct(
+            struct({", ".join(self._label)}) AS label,
+            _column != border OR (flips_so_far - flips) % 2 = 1 AS odd,
+            if(_column = border, edges, array()) AS edges)"""
+        return (
+            edges.groupBy(*strip, F.expr("_column AS border"))
+            .agg(F.expr("collect_list(struct(x1, y1, x2, y2)) AS edges"), F.expr("count_if(flips) AS flips"))
+            .withColumns({"flips_so_far": F.sum("flips").over(westward), "next": F.lead("border").over(westward)})
+            .selectExpr("*", "if(flips_so_far % 2 = 1, coalesce(next + 1, border), border) AS reach")
+            .selectExpr("*", "explode_outer(sequence(reach, border)) AS _column")
+            .selectExpr(*_CELL, f"{piece} AS piece")
         )
-        filled = swept.withColumn("_column", F.explode(F.sequence(reach, "border")))
-        return filled.select(*_CELL, piece.alias("piece"))
 
     def _pack(self, pieces: DataFrame) -> DataFrame:
         """One row per cell: the first shape to cover all of it, and the pieces that outrank it."""
         shape_id = self._label[0]
-        in_order = Window.partitionBy(*_CELL).orderBy(f"piece.label.{shape_id}")
-        leading = pieces.withColumn("_place", F.row_number().over(in_order)).where(
-            F.col("_place") <= PIECES_PER_CELL
-        )
-        n_bytes = "96 + 48 * size(piece.edges) + octet_length(CAST(piece.label AS string))"
-        cells = leading.groupBy(*_CELL).agg(
-            F.sort_array(F.collect_list("piece")).alias("_all"),
-            F.sum(F.expr(n_bytes)).alias("_n_bytes"),
-        )
-        outranking = f"filter(_all, p -> _cover IS NULL OR p.label.{shape_id} < _cover.{shape_id})"
+        n_bytes = "96 + 48 * size(piece.edges) + octet_length(string(piece.label))"
         return (
-            cells.withColumn("_cover", F.expr("get(filter(_all, p -> size(p.edges) = 0), 0).label"))
-            .withColumn("_pieces", F.expr(outranking))
-            .withColumn("_crowded", F.col("_cover").isNull() & (F.size("_all") == PIECES_PER_CELL))
-            .drop("_all")
+            pieces.selectExpr(
+                "*", f"row_number() OVER (PARTITION BY _column, _row ORDER BY piece.label.{shape_id}) AS place"
+            )
+            .where(f"place <= {PIECES_PER_CELL}")
+            .groupBy(*_CELL)
+            .agg(F.expr("sort_array(collect_list(piece)) AS leading"), F.expr(f"sum({n_bytes}) AS _n_bytes"))
+            .selectExpr("*", "get(filter(leading, piece -> size(piece.edges) = 0), 0).label AS _cover")
+            .selectExpr(
+                "* EXCEPT (leading)",
+                f"filter(leading, piece -> _cover IS NULL OR piece.label.{shape_id} < _cover.{shape_id}) AS _pieces",
+                f"_cover IS NULL AND size(leading) = {PIECES_PER_CELL} AS _crowded",
+            )
         )
 
     def _search_remaining_pieces(self, found: DataFrame) -> DataFrame:
         """Test the points that no packed piece of a crowded cell holds against all its pieces."""
-        unsettled = found.where(F.col("_crowded") & F.col("_found").isNull())
-        late = (
-            unsettled.select(*_POINT, *_CELL)
+        later = (
+            found.where("_crowded AND _found IS NULL")
+            .select(*POINT, *_CELL)
             .distinct()
             .join(self._pieces.hint("merge"), _CELL)
-            .where(F.expr(self._contains("piece")))
-            .groupBy(*_POINT)
-            .agg(F.min("piece.label").alias("_late"))
+            .where(self._piece_holds_point())
+            .groupBy(*POINT)
+            .agg(F.min("piece.label").alias("_found_later"))
         )
-        return attach(found, late, _POINT).withColumn("_found", F.coalesce("_found", "_late"))
+        return attach(found, later, POINT)
 
-    def _contains(self, piece: str) -> str:
+    def _piece_holds_point(self) -> str:
         """SQL for whether the point lies in or on the polygon that ``piece`` was cut from.
 
         The stored parity holds at the top of the row. Lower down it differs once for each corner,
@@ -182,14 +177,14 @@ class PolygonIndex:
         turn = "((e.x2 - e.x1) * (latitude - e.y1) - (e.y2 - e.y1) * (longitude - e.x1))"
         crossed = f"(e.y1 > latitude) != (e.y2 > latitude) AND ({turn} > 0) = (e.y2 > e.y1)"
         handovers = [
-            f"e.y{end} > latitude AND e.y{end} * {self._scale}D < _row + 1"
-            f" AND e.x{end} * {self._scale}D >= _column + 1"
+            f"e.x{end} * {self._scale}D >= _column + 1"
+            f" AND e.y{end} > latitude AND e.y{end} * {self._scale}D < _row + 1"
             for end in (1, 2)
         ]
         touched = f"""{turn} = 0
             AND longitude >= least(e.x1, e.x2) AND longitude <= greatest(e.x1, e.x2)
             AND latitude >= least(e.y1, e.y2) AND latitude <= greatest(e.y1, e.y2)"""
         return f"""(
-            aggregate({piece}.edges, {piece}.odd, (odd, e) ->
+            aggregate(piece.edges, piece.odd, (odd, e) ->
                 ((odd != ({crossed})) != ({handovers[0]})) != ({handovers[1]}))
-            OR exists({piece}.edges, e -> {touched}))"""
+            OR exists(piece.edges, e -> {touched}))"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from emberlake.operators.correlation import varies
 from emberlake.operators.joins import join_null_safe
 from emberlake.operators.ranks import frequencies, quantile_aggregates
-from emberlake.runtime import small_table
+from emberlake.runtime import checkpoint, small_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -83,6 +83,7 @@ def melt(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of ``value`` per group."""
+    values = checkpoint(values)
     moments = values.groupBy(*by).agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean_value"),
@@ -102,7 +103,7 @@ def histograms(rows: DataFrame, names: Sequence[str], n_bins: int) -> DataFrame:
     A value on an inner edge belongs to the upper bin, and the last bin holds its upper edge. A
     constant column spans its value give or take 0.5. A column without values has no bins.
     """
-    values = melt(rows, names).dropna()
+    values = checkpoint(melt(rows, names).dropna())
     padding = F.when(varies("value"), 0.0).otherwise(0.5)
     spans = values.groupBy("column_name").agg(
         (F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high")

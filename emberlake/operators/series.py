@@ -4,21 +4,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberlake.functions.numbers import total
-from emberlake.operators.joins import stack
+from emberlake.functions.numbers import totals
 
 
-def zero_filled(rows: DataFrame, calendar: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """One row per row of ``calendar``, with the sums of the matching ``rows`` or else 0."""
-    both = stack([rows.select(*calendar.columns, *measures), calendar.withColumn("_wanted", F.lit(True))])
-    sums = [total(name).alias(name) for name in measures]
-    return both.groupBy(*calendar.columns).agg(*sums, F.max("_wanted").alias("_wanted")).where("_wanted").drop("_wanted")
+def on_calendar(rows: DataFrame, by: Sequence[str], time: str, calendar: Column, measures: Sequence[str]) -> DataFrame:
+    """One row per group and date of its ``calendar``, with that date's sums or else 0.
+
+    ``calendar`` is an array of dates, and may be an aggregate over the group. Rows are summed
+    per date first, so a group never gathers more than one entry for each date.
+    """
+    by_time = F.map_from_entries(F.collect_list(F.struct(time, F.struct(*measures))))
+    return (
+        rows.groupBy(*by, time)
+        .agg(*totals(*measures))
+        .groupBy(*by)
+        .agg(by_time.alias("_by_time"), calendar.alias("_calendar"))
+        .withColumn(time, F.explode("_calendar"))
+        .selectExpr(*by, time, *[f"coalesce(_by_time[{time}].{name}, 0) AS {name}" for name in measures])
+    )
+
+
+def mondays(first: Column, last: Column) -> Column:
+    """The array of dates from the Monday ``first`` up to ``last``, a week apart."""
+    return F.transform(F.sequence(F.unix_date(first), F.unix_date(last), F.lit(7)), F.date_from_unix_date)
 
 
-def merge_spells(spells: DataFrame, by: Sequence[str], start: str, end: str, weight: str, gap_seconds: int) -> DataFrame:
+def merge_spells(
+    spells: DataFrame, by: Sequence[str], start: str, end: str, weight: str, gap_seconds: int
+) -> DataFrame:
     """Join each group's time spans that overlap or lie at most ``gap_seconds`` apart.
 
     Weights add up. Merged spans can be merged again with new ones, in any order. Spans with the

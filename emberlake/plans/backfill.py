@@ -81,7 +81,7 @@ def detections_per_request(spark: SparkSession, data_dir: str, settings: Setting
     """
     work = Workspace(spark, data_dir, settings)
     requests = work.read("backfill_requests")
-    detections = work.clean(DETECTIONS).withColumn("day", utc_date(F.col("acq_datetime")))
+    detections = work.clean(DETECTIONS).withColumn("day", utc_date("acq_datetime"))
     daily = daily_totals_in_boxes(requests, detections, "request_id", "frp", on=["sensor_source"])
     return (
         stack([daily, requests.select("request_id")])

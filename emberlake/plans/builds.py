@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.functions.numbers import total
-from emberlake.layers import bronze, gold, silver
+from emberlake.functions.numbers import totals
+from emberlake.layers import gold, silver
 from emberlake.operators.joins import stack
 from emberlake.runtime import concurrently
 from emberlake.settings import DEFAULTS, Settings
@@ -18,14 +18,13 @@ from emberlake.workspace import Workspace
 
 
 def build_silver_table(work: Workspace, feed: Feed, token: str | None = None) -> KeyedTable:
-    """Replace one stored silver table with what the stored bronze table gives."""
-    lake = work.seed_bronze(feed)
-    return silver.rebuild(lake, feed, bronze.read(lake, feed), work.regions, token)
+    """Replace one stored silver table with what bronze gives."""
+    return silver.rebuild(work.lake, feed, work.bronze(feed), work.regions, token)
 
 
-def build_silver(work: Workspace) -> None:
+def build_silver(work: Workspace, token: str | None = None) -> None:
     """Replace both stored silver tables."""
-    concurrently(work.spark, [partial(build_silver_table, work, feed) for feed in FEEDS])
+    concurrently(work.spark, [partial(build_silver_table, work, feed, token) for feed in FEEDS])
 
 
 def build_gold(work: Workspace, token: str | None = None) -> None:
@@ -54,11 +53,11 @@ def silver_layer_build(spark: SparkSession, data_dir: str, settings: Settings =
         part.withColumn("table_name", F.lit(feed.name))
         for feed in FEEDS
         for part in (
-            bronze.read(work.lake, feed).agg(F.count("*").alias("n_bronze")),
+            work.bronze(feed).agg(F.count("*").alias("n_bronze")),
             silver.coverage(silver.table(work.lake, feed).read()),
         )
     )
-    return counts.groupBy("table_name").agg(*[total(n).alias(n) for n in ("n_bronze", "n_rows", "n_unmatched")])
+    return counts.groupBy("table_name").agg(*totals("n_bronze", "n_rows", "n_unmatched"))
 
 
 def events_by_region_week(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -116,7 +115,7 @@ def medallion_rebuild(spark: SparkSession, data_dir: str, settings: Settings = D
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("n_rows"),
                 F.count_distinct("region_name").alias("n_regions"),
-                *[total(measure).alias(measure) for measure in silver.existing(rows, ["fatalities", "total_frp"])],
+                *totals(*silver.existing(rows, ["fatalities", "total_frp"])),
             )
         )
     return stack(summaries)

@@ -66,6 +66,6 @@ def export_corroboration_csv(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def _export(work: Workspace, name: str, rows: DataFrame, order: Sequence[str]) -> CsvExport:
-    export = CsvExport(work.lake, "exports", name)
+    export = CsvExport(work.lake, name)
     export.replace(rows.orderBy(*order))
     return export

@@ -5,30 +5,24 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emberlake.layers import bronze, gold, silver
-from emberlake.operators.joins import compare_versions, join_null_safe
+from emberlake.operators.joins import compare_versions
 from emberlake.plans import builds
 from emberlake.runtime import concurrently
 from emberlake.settings import DEFAULTS, Settings
+from emberlake.sources.keyed_table import KeyedTable
 from emberlake.sources.schemas import DETECTIONS, EVENTS, FEEDS, Feed
 from emberlake.workspace import Workspace
 
 
 def merge_responses(work: Workspace, feed: Feed) -> None:
     """Merge a feed's raw responses into its stored silver table, one commit per load."""
-    responses = work.responses(feed)
-    loads = responses.select(F.unix_micros("fetched_at").alias("instant")).distinct()
-    for load in sorted(loads.toLocalIterator()):
-        of_load = responses.where(F.col("fetched_at") == F.timestamp_micros(F.lit(load.instant)))
-        rows, _ = bronze.read_responses(of_load, feed)
-        silver.merge(work.lake, feed, rows, work.regions)
+    silver.merge_by_load(work.lake, feed, bronze.rows_in(work.responses(feed), feed), work.regions)
 
 
-def catch_up(work: Workspace) -> None:
-    """Merge the responses of both feeds into silver, then apply the changes to both marts."""
-    concurrently(work.spark, [partial(merge_responses, work, feed) for feed in FEEDS])
+def refresh_marts(work: Workspace) -> None:
+    """Bring both stored marts in line with stored silver. One that doesn't exist yet is built."""
     concurrently(work.spark, [partial(mart.refresh, work.lake) for mart in work.marts])
 
 
@@ -58,11 +52,12 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, settings: Setti
     A corrected event leaves its old region and week, and a week that loses its last event goes.
     """
     work = Workspace(spark, data_dir, settings)
-    builds.build_silver(work)
-    builds.build_gold(work)
-    before = work.marts.weekly.read(work.lake)
-    catch_up(work)
-    return compare_versions(before, work.marts.weekly.read(work.lake), gold.WEEKLY_KEY, gold.WEEKLY_MEASURES)
+    concurrently(spark, [partial(_stored_silver, work, feed) for feed in FEEDS])
+    refresh_marts(work)
+    before = work.weekly()
+    concurrently(spark, [partial(merge_responses, work, feed) for feed in FEEDS])
+    refresh_marts(work)
+    return compare_versions(before, work.weekly(), gold.WEEKLY_KEY, gold.WEEKLY_MEASURES)
 
 
 def mart_restatement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,20 +67,20 @@ def mart_restatement(spark: SparkSession, data_dir: str, settings: Settings = DE
     A difference in fire power alone is not listed.
     """
     work = Workspace(spark, data_dir, settings)
-    old = work.store(work.marts.corroboration, as_of=settings.as_of)
-    new = work.store(work.marts.corroboration)
-    return compare_versions(
-        old, new, ["region_name", "day"], ["n_events", "fatalities", "n_detections"], shown=["corroborated"]
-    )
+    mart = work.marts.corroboration
+    old = mart.store(work.lake, {feed: work.located_as_of(feed, mart.days.get(feed), settings.as_of) for feed in FEEDS})
+    new = work.store(mart)
+    return compare_versions(old, new, mart.key, ["n_events", "fatalities", "n_detections"], shown=["corroborated"])
 
 
 def _upsert(work: Workspace, feed: Feed) -> DataFrame:
-    table = builds.build_silver_table(work, feed)
-    start = table.read().select(*table.key, F.col("_ingested_at").alias("_first_held"))
+    table = _stored_silver(work, feed)
+    start = table.version()
     merge_responses(work, feed)
-    outcome = (
-        F.when(F.col("_first_held").isNull(), "inserted")
-        .when(F.col("_ingested_at") > F.col("_first_held"), "updated")
-        .otherwise("kept")
-    )
-    return join_null_safe(table.read(), start, table.key, "left").withColumn("outcome", outcome)
+    return table.read_with_outcome(since=start)
+
+
+def _stored_silver(work: Workspace, feed: Feed) -> KeyedTable:
+    """The feed's silver table, which is built from bronze only if the lake has none yet."""
+    table = silver.table(work.lake, feed)
+    return table if table.exists() else builds.build_silver_table(work, feed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.functions.planar import signed_ring_area
+from emberlake.functions.planar import ring_extent, signed_ring_area
 from emberlake.layers import bronze, silver
 from emberlake.operators.polygons import polygon_rings
 from emberlake.settings import DEFAULTS, Settings
@@ -46,18 +46,18 @@ def boundary_regions_scan(spark: SparkSession, data_dir: str, settings: Settings
 def measure_features(features: DataFrame) -> DataFrame:
     """Replace ``polygons`` with counts of its parts, its bounding box and its planar area."""
     is_hole = F.col("ring_no") > 0
-    xs, ys = (F.expr(f"transform(ring, position -> position[{axis}])") for axis in (0, 1))
     return (
         polygon_rings(features)
+        .withColumns(ring_extent("ring"))
         .groupBy(*features.drop("polygons").columns)
         .agg(
             F.count_if(~is_hole).cast("int").alias("n_polygons"),
             F.count_if(is_hole).cast("int").alias("n_holes"),
             F.sum(F.size("ring")).cast("int").alias("n_positions"),
-            F.min(F.array_min(xs)).alias("west"),
-            F.min(F.array_min(ys)).alias("south"),
-            F.max(F.array_max(xs)).alias("east"),
-            F.max(F.array_max(ys)).alias("north"),
+            F.min("west").alias("west"),
+            F.min("south").alias("south"),
+            F.max("east").alias("east"),
+            F.max("north").alias("north"),
             F.sum(F.abs(signed_ring_area("ring")) * F.when(is_hole, -1).otherwise(1)).alias("area_sq_deg"),
         )
     )

@@ -5,28 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.functions.coerce import leading_date, to_date
+from emberlake.functions.coerce import leading_date, to_date, whole_or_zero_sql
 from emberlake.layers import bronze, silver
 from emberlake.settings import DEFAULTS, Settings
-from emberlake.sources.lake import Lake
+from emberlake.sources.csv_export import CsvExport
+from emberlake.sources.lake import Lake, Table
 from emberlake.sources.schemas import DETECTIONS, EVENTS, FEEDS
+from emberlake.streaming.episodes import EpisodeTable
 from emberlake.workspace import Workspace
 
 COUNT_ROWS = "SELECT count(*) AS n_rows FROM t"
 
-DEATHS_BY_EVENT_TYPE = r"""
-    WITH reports AS (
-        SELECT event_type,
-               if(fatalities RLIKE r'\A *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *\z', fatalities, NULL) AS number
+DEATHS_BY_EVENT_TYPE = f"""
+    WITH types AS (
+        SELECT event_type, count(*) AS n, sum({whole_or_zero_sql("fatalities")}) AS deaths
         FROM t
-    ), types AS (
-        SELECT event_type,
-               count(*) AS n,
-               sum(coalesce(
-                   try_cast(number AS bigint),
-                   if(abs(try_cast(number AS double)) < pow(2, 63), bigint(try_cast(number AS double)), 0)
-               )) AS deaths
-        FROM reports
         GROUP BY event_type
     )
     SELECT *, bigint(row_number() OVER (ORDER BY n DESC, event_type NULLS LAST)) AS sort_position
@@ -34,18 +27,28 @@ DEATHS_BY_EVENT_TYPE = r"""
 """
 
 
-def run_sql(lake: Lake, layer: str, name: str, statement: str | None = None) -> DataFrame:
-    """Run Spark SQL on the current rows of a stored table, exposed as ``t``. By default, count them."""
-    keyed = {("silver", feed.name): silver.table(lake, feed) for feed in FEEDS}
-    table = keyed.get((layer, name)) or lake.table(layer, name)
-    table.read().createOrReplaceTempView("t")
-    return lake.spark.sql(statement or COUNT_ROWS)
+def find_table(lake: Lake, layer: str, name: str) -> Table:
+    """The stored table of that name, of the kind that knows how to read it."""
+    if layer == CsvExport.LAYER:
+        return CsvExport(lake, name)
+    keyed = [*(silver.table(lake, feed) for feed in FEEDS), EpisodeTable(lake)]
+    return next((t for t in keyed if (t.layer, t.name) == (layer, name)), None) or lake.table(layer, name)
+
+
+def run_sql(lake: Lake, layer: str, name: str, statement: str | None = None, version: int | None = None) -> DataFrame:
+    """Run Spark SQL on a stored table, or on an earlier version, exposed as ``t``. By default, count its rows."""
+    find_table(lake, layer, name).read(version).createOrReplaceTempView("t")
+    try:
+        return lake.spark.sql(statement or COUNT_ROWS)
+    finally:
+        lake.spark.catalog.dropTempView("t")
 
 
 def sql_over_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count the raw reports and their deaths per event type, through the ad-hoc SQL entry."""
-    lake = Workspace(spark, data_dir, settings).seed_bronze(EVENTS)
-    return run_sql(lake, "bronze", "events", DEATHS_BY_EVENT_TYPE)
+    work = Workspace(spark, data_dir, settings)
+    work.seed_bronze(EVENTS)
+    return run_sql(work.lake, "bronze", "events", DEATHS_BY_EVENT_TYPE)
 
 
 def bronze_as_of(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,12 +59,13 @@ def bronze_as_of(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def events_in_scope(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The raw reports of the configured countries that have a real date from the start date on."""
     in_country = F.col("country").isin(*settings.countries)
-    in_time = to_date(F.col("event_date")) >= settings.history_start
+    # Real dates sort like their text, and a comparison of text reaches the scan.
+    in_time = (F.col("event_date") >= settings.history_start.isoformat()) & to_date("event_date").isNotNull()
     return Workspace(spark, data_dir, settings).bronze(EVENTS).where(in_country & in_time)
 
 
 def detections_in_box(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The raw detections inside the configured box and window, edges included."""
     in_box = settings.box.contains(F.col("longitude"), F.col("latitude"))
-    in_time = settings.window.contains(leading_date(F.col("acq_date")))
+    in_time = settings.window.may_contain("acq_date") & leading_date("acq_date").isNotNull()
     return Workspace(spark, data_dir, settings).bronze(DETECTIONS).where(in_box & in_time)

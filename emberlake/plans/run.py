@@ -51,8 +51,7 @@ class Run:
 
     def finished_steps(self) -> dict[str, dict[str, Any]]:
         """What each finished step reported."""
-        finished = self._journal.names()
-        return {step: json.loads(self._journal.read(step)) for step in STEPS if step in finished}
+        return {step: json.loads(self._journal.read(step)) for step in STEPS if self._journal.has(step)}
 
     def execute(self, steps: Sequence[str] = STEPS) -> dict[str, dict[str, Any]]:
         """Run the named steps in the order given, and return the reports of all finished ones."""
@@ -66,7 +65,7 @@ class Run:
             "gold": self._gold,
         }
         for step in steps:
-            if step in self._journal.names():
+            if self._journal.has(step):
                 log.info("run %s: step %s is finished already", self.run_id, step)
                 continue
             report = json.dumps(actions[step]())
@@ -75,21 +74,20 @@ class Run:
         return self.finished_steps()
 
     def _land(self, feed: Feed) -> dict[str, Any]:
-        lake = self.work.seed_bronze(feed)
+        lake = self.work.lake
+        self.work.seed_bronze(feed)
         bronze.land(lake, feed, self.work.responses(feed), self.run_id)
-        written = {"n_landed": bronze.table(lake, feed), "n_rejected": bronze.rejected_table(lake, feed)}
-        return {
-            name: sum(commit.n_rows for commit in table.history() if commit.token == self.run_id)
-            for name, table in written.items()
-        }
+        tables = {"n_landed": bronze.table(lake, feed), "n_rejected": bronze.rejected_table(lake, feed)}
+        commits = {name: table.commit_with(self.run_id) for name, table in tables.items()}
+        return {name: commit.n_rows if commit else 0 for name, commit in commits.items()}
 
     def _silver(self) -> dict[str, Any]:
-        tables = {feed.name: builds.build_silver_table(self.work, feed, self.run_id) for feed in FEEDS}
-        return {name: silver.coverage(table.read()).first().asDict() for name, table in tables.items()}
+        builds.build_silver(self.work, self.run_id)
+        return {feed.name: silver.coverage(self.work.located(feed)).first().asDict() for feed in FEEDS}
 
     def _gold(self) -> dict[str, Any]:
         builds.build_gold(self.work, self.run_id)
-        return builds.gold_summary(*(mart.read(self.work.lake) for mart in self.work.marts)).first().asDict()
+        return builds.gold_summary(self.work.weekly(), self.work.mart()).first().asDict()
 
 
 def stop_at(table_name: str, phase: str) -> WriteGate:
@@ -106,7 +104,7 @@ def full_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     """Land both raw feeds on top of bronze, rebuild silver and gold, and return the main mart."""
     work = Workspace(spark, data_dir, settings)
     Run(work).execute()
-    return work.marts.corroboration.read(work.lake)
+    return work.mart()
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

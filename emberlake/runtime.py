@@ -13,12 +13,14 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 T = TypeVar("T")
 
 BROADCAST_LIMIT_KEY = "spark.emberlake.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 << 20
+DEFAULT_BROADCAST_LIMIT = 32 << 20
+
+_ACTIONS_AT_ONCE = 8
 
 
 def build_session(app_name: str = "emberlake") -> SparkSession:
@@ -29,6 +31,7 @@ def build_session(app_name: str = "emberlake") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -68,34 +71,46 @@ def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame,
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """The in-memory size of one row whose columns are numbers, dates and text."""
-    size = F.lit(16 * len(rows.columns))
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: a generous estimate of the memory that ``rows`` take in a hash table."""
+    sizes = [f"{16 * len(rows.schema)}L"]
     for column in rows.schema:
         if isinstance(column.dataType, StringType):
-            size += F.coalesce(F.octet_length(column.name), F.lit(0))
-    return size
-
-
-def fits_broadcast(spark: SparkSession, n_bytes: int | None) -> bool:
-    """Whether a table of this measured size may be copied to every executor."""
-    return (n_bytes or 0) <= int(spark.conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT)))
+            sizes.append(f"coalesce(octet_length({column.name}), 0)")
+        elif isinstance(column.dataType, ArrayType | MapType | StructType):
+            sizes.append(f"coalesce(4L * octet_length(string({column.name})), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
 def join_side(rows: DataFrame, n_bytes: int | None) -> DataFrame:
-    """Mark measured ``rows`` for a broadcast join if they fit, else for a sort-merge join.
+    """Mark ``rows`` of a measured size for a broadcast join if they fit, else for a sort-merge join.
 
     In a sort-merge join, adaptive execution splits the partitions of hot keys across tasks.
     """
-    return rows.hint("broadcast" if fits_broadcast(rows.sparkSession, n_bytes) else "merge")
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT)))
+    return rows.hint("broadcast" if (n_bytes or 0) <= limit else "merge")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint and measure ``rows``, then choose their join strategy by :func:`join_side`."""
-    rows, measured = measured_checkpoint(rows, n_bytes=F.sum(row_bytes(rows)))
+    rows, measured = measured_checkpoint(rows, n_bytes=total_bytes(rows))
     return join_side(rows, measured["n_bytes"])
 
 
+def across_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal a small table out to all cores, by ``key`` if one is given.
+
+    Spark sizes tasks by their input bytes, which leaves costly work on few bytes to one core.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
+def spread_if_small(scan: DataFrame) -> DataFrame:
+    """Apply :func:`across_cores` to a file scan that has fewer splits than there are cores."""
+    is_small = scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    return across_cores(scan) if is_small else scan
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows of labels or findings as a DataFrame that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)
@@ -103,8 +118,12 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.table(columns), struct)
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side, so that short ones don't idle the cluster."""
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions side by side, so that short ones don't idle the cluster.
+
+    If one fails, the others still run to their end before its error is raised.
+    """
+    shared_folder(spark)
+    with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -27,13 +27,17 @@ class DateSpan:
         """The last day of the span."""
         return self.start + timedelta(days=self.days - 1)
 
-    def contains(self, day: Column) -> Column:
+    def contains(self, day: Column | str) -> Column:
         """Whether ``day`` lies in the span, both ends included."""
-        return day.between(self.start, self.end)
+        return (F.col(day) if isinstance(day, str) else day).between(self.start, self.end)
 
-    def each_day(self) -> Column:
-        """A generator that repeats a row once for each day of the span."""
-        return F.explode(F.sequence(F.lit(self.start), F.lit(self.end)))
+    def may_contain(self, date_text: str) -> Column:
+        """A cheap test that all text passes which begins with a day of the span. Scans can use it."""
+        return F.expr(f"{date_text} >= '{self.start}' AND {date_text} < '{self.start + timedelta(self.days)}'")
+
+    def dates(self) -> Column:
+        """The array of all days of the span."""
+        return F.sequence(F.lit(self.start), F.lit(self.end))
 
     def widened(self, before: int = 0, after: int = 0) -> DateSpan:
         """The span with days added at either end; negative numbers take days away."""

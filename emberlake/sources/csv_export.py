@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.operators.ranks import with_weight_below
-from emberlake.sources.lake import Commit, Table
+from emberlake.sources.lake import Commit, Lake, Table
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "dateFormat": "yyyy-MM-dd"}
 
@@ -19,6 +19,11 @@ class CsvExport(Table):
     A sorted DataFrame gives part files that are sorted within and, by name, among each other.
     """
 
+    LAYER = "exports"
+
+    def __init__(self, lake: Lake, name: str) -> None:
+        super().__init__(lake, self.LAYER, name)
+
     def folder(self) -> str:
         """Where the files of the current export are."""
         return f"{self.path}/{self.live_commits()[-1].folder}"
@@ -41,7 +46,8 @@ class CsvExport(Table):
             path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
         )
 
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+    def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows in the CSV files of some commits, with the types that they were written from."""
         # With Spark's default null marker, a quoted empty text would come back as null.
         return self.lake.spark.read.csv(
             [f"{self.path}/{commit.folder}" for commit in commits],

@@ -17,13 +17,13 @@ _CELL = rf"(?:{_QUOTED})?+[^,\n]*+"
 _LINE = rf"{_CELL}(?:,{_CELL})*+"
 
 
-def read_chunk_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Responses saved as one file each, in ``sensor_source=<name>`` subfolders."""
-    return spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("sensor_source").cast("string"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("payload"),
+    return spark.read.text(folder, wholetext=True).selectExpr(
+        "_metadata.file_path",
+        "string(sensor_source) AS sensor_source",
+        "_metadata.file_modification_time AS fetched_at",
+        "value AS payload",
     )
 
 
@@ -32,49 +32,41 @@ def with_lines(chunks: DataFrame) -> DataFrame:
 
     Both are null for a notice, which is a body without the word ``latitude`` in any case.
     """
-    body = F.when(F.col("payload").rlike("(?i)latitude"), F.col("payload"))
-    lines = F.when(body.contains('"'), F.regexp_extract_all(body, F.lit(_LINE), 0)).otherwise(
-        F.split(body, "\n")
-    )
-    filled = F.filter(lines, lambda line: F.btrim(line, F.lit(" \t\r")) != "")
+    payload = F.col("payload")
+    lines = F.when(payload.contains('"'), F.regexp_extract_all(payload, F.lit(_LINE), 0))
+    filled = F.filter(lines.otherwise(F.split(payload, "\n")), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
+    # Unlike a projection, a generator keeps later filters from splitting the body again.
     return (
-        chunks.withColumn("_filled", F.explode(F.array(filled)))
-        .withColumn("header", _cells(F.get("_filled", 0)))
-        .withColumn("lines", F.slice("_filled", 2, F.array_size("_filled")))
+        chunks.withColumn("_filled", F.explode_outer(F.array(F.when(payload.rlike("(?i)latitude"), filled))))
+        .withColumns({"header": _cells(F.get("_filled", 0)), "lines": F.slice("_filled", 2, F.array_size("_filled"))})
         .drop("_filled")
     )
 
 
-def chunk_records(parsed: DataFrame) -> DataFrame:
-    """One row per line of the parsed chunks: feed columns, ``sensor_source``, ``fetched_at``.
+def records(chunks: DataFrame) -> DataFrame:
+    """One row per data line: the feed columns, ``sensor_source`` and ``fetched_at``.
 
     The numeric parts of the key are typed here, so that ``48.100000`` and ``48.1`` are one place.
     """
-    places = {f"_at_{name}": F.array_position("header", name) - 1 for name in DETECTIONS.columns}
-    cells = (
-        parsed.withColumns(places)
+    places = [f"int(array_position(header, '{name}')) - 1 AS _at_{name}" for name in DETECTIONS.columns]
+    texts = [f"nullif(get(cells, _at_{name}), '') AS {name}" for name in DETECTIONS.columns]
+    typed = {name: to_number(name) for name in ("latitude", "longitude")}
+    return (
+        with_lines(chunks)
+        .selectExpr("*", *places)
         .withColumn("line", F.explode("lines"))
         .withColumn("cells", _cells(F.col("line")))
-    )
-    texts = [
-        F.nullif(F.get("cells", F.col(f"_at_{name}").cast("int")), F.lit("")).alias(name)
-        for name in DETECTIONS.columns
-    ]
-    return cells.select(*texts, "sensor_source", "fetched_at").withColumns(
-        {
-            "latitude": to_number(F.col("latitude")),
-            "longitude": to_number(F.col("longitude")),
-            "acq_time": F.col("acq_time").try_cast("bigint"),
-        }
+        .selectExpr(*texts, "sensor_source", "fetched_at")
+        .withColumns(typed | {"acq_time": F.col("acq_time").try_cast("bigint")})
     )
 
 
-def notices(parsed: DataFrame) -> DataFrame:
-    """The parsed chunks that hold a message, or nothing, where a table should be."""
+def unreadable(chunks: DataFrame) -> DataFrame:
+    """The chunks that hold a message, or nothing, where a table should be, with the ``reason``."""
     names_a_column = F.arrays_overlap("header", F.lit(list(DETECTIONS.columns)))
     is_table = F.coalesce(names_a_column | (F.array_size("lines") > 0), F.lit(False))
     reason = F.when(F.coalesce(F.trim("payload"), F.lit("")) == "", "no body").otherwise("notice")
-    return parsed.where(~is_table).drop("header", "lines").withColumn("reason", reason)
+    return with_lines(chunks).where(~is_table).drop("header", "lines").withColumn("reason", reason)
 
 
 def _cells(line: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emberlake.sources.schemas import EVENTS
 
 # Ways to read an element: its feed columns, whatever fields it has, or only that it is there.
-RECORD_SCHEMA = f"struct<{EVENTS.schema}>"
+FEED_COLUMNS = f"struct<{EVENTS.schema}>"
 ANY_FIELDS = "map<string, string>"
 NO_FIELDS = "struct<>"
 
@@ -18,60 +18,54 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # members whose value is such a number, skipping over strings, so that it can be quoted first.
 _RESPELLED_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)(?=[\s,}])"
 _ANY_SUCH_MEMBER = rf":\s*+{_RESPELLED_NUMBER}"
-_NEXT_SUCH_MEMBER = (
-    rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|(?!{_ANY_SUCH_MEMBER}):)*+:\s*+)({_RESPELLED_NUMBER})'
-)
+_NEXT_SUCH_MEMBER = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|(?!{_ANY_SUCH_MEMBER}):)*+:\s*+)({_RESPELLED_NUMBER})'
 
 
-def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pages saved as one file each. A page counts as fetched when its file was written."""
-    return spark.read.text(folder, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.col("value").alias("payload"),
+    return spark.read.text(folder, wholetext=True).selectExpr(
+        "_metadata.file_path", "_metadata.file_modification_time AS fetched_at", "value AS payload"
     )
 
 
-def with_elements(pages: DataFrame, element_schema: str = RECORD_SCHEMA) -> DataFrame:
+def with_elements(pages: DataFrame, element_schema: str) -> DataFrame:
     """Add ``elements``: the page's ``data`` array, with null for whatever isn't an object.
 
     It is null as a whole unless the payload is one well-formed JSON object with such an array.
     """
-    payload = F.col("payload")
-    verbatim = F.when(
-        payload.rlike(_ANY_SUCH_MEMBER), F.regexp_replace(payload, _NEXT_SUCH_MEMBER, '$1"$2"')
-    ).otherwise(payload)
-    # The parser stops after the first document; inside an envelope, text after it is an error.
-    envelope = F.concat(F.lit('{"page":'), verbatim, F.lit(',"closed":true}'))
     one_by_one = F.transform(
-        _data_array(F.col("_envelope"), "string"),
+        _data_array("string"),
         lambda text: F.when(text.startswith("{"), F.from_json(text, element_schema, _STRICT_JSON)),
     )
-    elements = F.coalesce(_data_array(F.col("_envelope"), element_schema), one_by_one)
-    return (
-        pages.withColumn("_envelope", envelope)
-        .withColumn("elements", F.explode(F.array(elements)))
-        .drop("_envelope")
-    )
+    # Unlike a projection, a generator keeps later filters from parsing the page again.
+    return pages.withColumn("elements", F.explode_outer(F.array(F.coalesce(_data_array(element_schema), one_by_one))))
 
 
-def page_records(parsed: DataFrame) -> DataFrame:
-    """One row per report of the parsed pages: the feed columns as text, and ``fetched_at``."""
-    records = parsed.select("fetched_at", F.explode("elements").alias("record"))
-    return records.where(F.col("record").isNotNull()).select("record.*", "fetched_at")
+def records(pages: DataFrame) -> DataFrame:
+    """One row per report: the feed columns as text, numbers as they were written, and ``fetched_at``."""
+    payload = F.col("payload")
+    quoted = F.when(payload.rlike(_ANY_SUCH_MEMBER), F.regexp_replace(payload, _NEXT_SUCH_MEMBER, '$1"$2"'))
+    return (
+        with_elements(pages.withColumn("payload", quoted.otherwise(payload)), FEED_COLUMNS)
+        .selectExpr("fetched_at", "explode(elements) AS record")
+        .where("record IS NOT NULL")
+        .select("record.*", "fetched_at")
+    )
 
 
-def unreadable_pages(parsed: DataFrame) -> DataFrame:
-    """The parsed pages without a usable ``data`` array, whole, with the ``reason``."""
+def unreadable(pages: DataFrame) -> DataFrame:
+    """The pages without a usable ``data`` array, whole, with the ``reason``."""
     reason = (
         F.when(F.coalesce(F.trim("payload"), F.lit("")) == "", "no body")
         .when(F.json_object_keys("payload").isNull(), "no JSON object")
         .otherwise("no readable data array")
     )
-    return parsed.where(F.col("elements").isNull()).drop("elements").withColumn("reason", reason)
+    return with_elements(pages, NO_FIELDS).where("elements IS NULL").drop("elements").withColumn("reason", reason)
 
 
-def _data_array(envelope: Column, element_schema: str) -> Column:
+def _data_array(element_schema: str) -> Column:
+    # The parser stops after the first document; inside an envelope, text after it is an error.
+    envelope = F.concat(F.lit('{"page":'), "payload", F.lit(',"closed":true}'))
     schema = f"page struct<data: array<{element_schema}>>, closed boolean, unread string"
     parsed = F.from_json(envelope, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "unread"})
     whole = F.filter(F.array(parsed), lambda p: p["closed"] & p["unread"].isNull())

@@ -8,19 +8,19 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files that are written once and never changed."""
+    """A folder whose entries appear whole and never change afterwards.
+
+    PySpark has no file API of its own, so this is the one place that calls Hadoop's.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._folder = self._hadoop_path(path)
         self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the published files, in order. Empty if the folder doesn't exist."""
-        if not self._fs.exists(self._folder):
-            return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._folder))
-        return sorted(name for name in names if not name.startswith("."))
+    def has(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._fs.exists(self._hadoop_path(self._folder, name))
 
     def read(self, name: str) -> str:
         """The text of one file."""
@@ -32,12 +32,16 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Make a new file appear whole: write it under a hidden name, then rename it."""
-        draft = self._hadoop_path(self._folder, f".{uuid.uuid4().hex}")
-        target = self._hadoop_path(self._folder, name)
-        stream = self._fs.create(draft, False)
+        draft = f".{uuid.uuid4().hex}"
+        stream = self._fs.create(self._hadoop_path(self._folder, draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        self.reveal(draft, name)
+
+    def reveal(self, draft: str, name: str) -> None:
+        """Give a finished file or subfolder its final name, which must be free."""
+        target = self._hadoop_path(self._folder, name)
+        if self._fs.exists(target) or not self._fs.rename(self._hadoop_path(self._folder, draft), target):
             raise FileExistsError(f"{target.toString()} was written by someone else")

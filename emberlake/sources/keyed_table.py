@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from emberlake.operators.joins import join_null_safe
+from emberlake.operators.joins import join_null_safe, stack
 from emberlake.operators.latest import greatest_per_key
-from emberlake.runtime import broadcast_if_small
-from emberlake.sources.lake import Lake, Table
+from emberlake.runtime import broadcast_if_small, concurrently
+from emberlake.sources.lake import Commit, Lake, Table
 
 SIGN = "_sign"
 
 # A read has to weigh every unfolded merge against the base, so their number is kept small.
 MAX_PENDING_MERGES = 16
 
-# Up to this share of the base, setting the merged keys apart beats shuffling the whole table.
-_FEW_ROWS = 0.05
+# Up to this share of the stored rows, setting the merged keys apart beats shuffling the whole table.
+FEW_ROWS = 0.05
 
 
 class KeyedTable(Table):
@@ -27,11 +28,11 @@ class KeyedTable(Table):
     A merge writes only its own batch, so its cost follows the load and not the table. Reads pick
     the winners, and every so often these are written back as a new base. Since the winner depends
     on values alone, merges can be repeated and can arrive in any order.
+
+    Each commit holds at most one row per key, so no key can make a window partition large.
     """
 
-    def __init__(
-        self, lake: Lake, layer: str, name: str, key: Sequence[str], precedence: Sequence[str]
-    ) -> None:
+    def __init__(self, lake: Lake, layer: str, name: str, key: Sequence[str], precedence: Sequence[str]) -> None:
         super().__init__(lake, layer, name)
         self.key, self._precedence = list(key), list(precedence)
 
@@ -39,24 +40,42 @@ class KeyedTable(Table):
         """Insert new keys and supersede outranked rows, all or none. Give one row per key."""
         self.check_schema(rows)
         self._write("merge", rows, token=token)
-        if len(self.live_commits()) > MAX_PENDING_MERGES:
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows as a new base. What readers see doesn't change."""
-        self._write("compact", self.read())
+        self._compact_if_due()
+
+    def merge_each(self, batches: Sequence[DataFrame]) -> None:
+        """:meth:`merge` several batches. They are written side by side and published in order."""
+        for batch in batches:
+            self.check_schema(batch)
+        first_version = len(self.history())
+        written = concurrently(self.lake.spark, [partial(self._stage, batch) for batch in batches])
+        for version, staged in enumerate(written, first_version):
+            self._publish(version, "merge", staged)
+        self._compact_if_due()
 
     def read(self, version: int | None = None) -> DataFrame:
         """One row per key, as of ``version``."""
         base, *merges = self.live_commits(version)
         if not merges:
-            return self._scan([base])
-        if sum(commit.n_rows for commit in merges) > _FEW_ROWS * (base.n_rows or 0):
-            return self._winners(self._scan([base, *merges]))
-        stored, merged = self._scan([base]), self._scan(merges)
-        keys = broadcast_if_small(merged.select(*self.key))
-        contested = join_null_safe(stored, keys, self.key, "semi").unionByName(merged)
-        return join_null_safe(stored, keys, self.key, "anti").unionByName(self._winners(contested))
+            return self.rows_of([base])
+        contested, settled = self._split([base], merges)
+        rivals = contested.unionByName(self.rows_of(merges))
+        return settled.unionByName(greatest_per_key(rivals, self.key, self._ranking(rivals)))
+
+    def read_with_outcome(self, since: int) -> DataFrame:
+        """The current rows, with the ``outcome`` that the merges after version ``since`` had on each.
+
+        That is ``inserted`` for a new key, ``updated`` if the first precedence column has risen,
+        and otherwise ``kept``.
+        """
+        recency, merges = F.col(self._precedence[0]), self._merges(since, self.version())
+        rivals = self.rows_of(self.live_commits(since)).withColumn("_held", recency)
+        if merges:
+            rivals = stack([rivals, self.rows_of(merges)])
+        best_first = self._best_first(rivals)
+        held = F.max("_held").over(best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        outcome = F.when(held.isNull(), "inserted").when(recency > held, "updated").otherwise("kept")
+        placed = rivals.withColumns({"outcome": outcome, "_place": F.row_number().over(best_first)})
+        return placed.where("_place = 1").drop("_place", "_held")
 
     def only_merged_since(self, version: int) -> bool:
         """Whether :meth:`changes` can tell everything that happened after ``version``."""
@@ -67,30 +86,34 @@ class KeyedTable(Table):
 
         Rows that became current have ``_sign`` 1, and rows that they superseded have -1.
         """
-        merges = [c for c in self.history()[since + 1 : until + 1] if c.operation == "merge"]
-        stored = self._scan(self.live_commits(since))
+        earlier, merges = self.live_commits(since), self._merges(since, until)
         if not merges:
-            return stored.where(F.lit(False)).withColumn(SIGN, F.lit(0))
-        merged = self._scan(merges)
-        keys = broadcast_if_small(merged.select(*self.key))
-        rivals = (
-            join_null_safe(stored, keys, self.key, "semi")
-            .withColumn("_stored", F.lit(True))
-            .unionByName(merged.withColumn("_stored", F.lit(False)))
-        )
-        # A key has at most one row per commit, so no partition of this window can be large.
-        best_first = (
-            Window.partitionBy(*self.key)
-            .orderBy(*map(F.desc, [*self._ranking(rivals), "_stored"]))
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        )
-        is_current = F.row_number().over(best_first) == 1
-        was_current = F.col("_stored") & (F.count_if("_stored").over(best_first) == 1)
+            return self.rows_of(earlier).where("false").withColumn(SIGN, F.lit(0))
+        contested, _ = self._split(earlier, merges)
+        rivals = stack([contested.withColumn("_stored", F.lit(True)), self.rows_of(merges)]).fillna({"_stored": False})
+        so_far = self._best_first(rivals, "_stored").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        is_current = F.row_number().over(so_far) == 1
+        was_current = F.col("_stored") & (F.count_if("_stored").over(so_far) == 1)
         signed = rivals.withColumn(SIGN, is_current.cast("int") - was_current.cast("int"))
         return signed.where(F.col(SIGN) != 0).drop("_stored")
 
+    def _merges(self, since: int, until: int) -> list[Commit]:
+        return [c for c in self.history()[since + 1 : until + 1] if c.operation == "merge" and c.n_rows]
+
+    def _split(self, earlier: Sequence[Commit], merges: Sequence[Commit]) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``earlier`` that must be weighed against ``merges``, and those that need not."""
+        stored = self.rows_of(earlier)
+        if sum(c.n_rows for c in merges) > FEW_ROWS * sum(c.n_rows for c in earlier):
+            return stored, stored.where("false")
+        keys = broadcast_if_small(self.rows_of(merges).select(*self.key))
+        return join_null_safe(stored, keys, self.key, "semi"), join_null_safe(stored, keys, self.key, "anti")
+
+    def _compact_if_due(self) -> None:
+        if self.exists() and len(self.live_commits()) > MAX_PENDING_MERGES:
+            self._write("compact", self.read())
+
     def _ranking(self, rows: DataFrame) -> list[str]:
         return [name for name in self._precedence if name in rows.columns]
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, self.key, self._ranking(rows))
+    def _best_first(self, rows: DataFrame, *tie_breakers: str) -> WindowSpec:
+        return Window.partitionBy(*self.key).orderBy(*map(F.desc, [*self._ranking(rows), *tie_breakers]))

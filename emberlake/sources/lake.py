@@ -21,6 +21,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,14 @@ class SchemaMismatch(ValueError):
     """A batch has other column names or types than the table it was offered to."""
 
 
+class Staged(NamedTuple):
+    """Files that are complete but that no reader sees yet. The fields are those of :class:`Commit`."""
+
+    folder: str
+    columns: dict[str, str]
+    n_rows: int | None
+
+
 @dataclass(frozen=True)
 class Commit:
     """One published write.
@@ -72,14 +81,18 @@ class Commit:
 class Lake:
     """The stored tables under one root folder, addressed by layer and name.
 
-    ``gate`` is called with the table and ``"starting"`` before each write, and with ``"staged"``
-    when the files are complete but unpublished. It can stop the write by raising.
+    Attributes:
+        gate: Called with the table and ``"starting"`` before each write, and with ``"staged"``
+            when the files are complete but unpublished. It can stop the write by raising.
+        known_commits: The commits read so far, by table path. As they never change, a job that
+            runs for long only ever reads the new ones.
     """
 
     def __init__(self, spark: SparkSession, root: str, gate: WriteGate | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.gate = gate or (lambda table, phase: None)
+        self.known_commits: dict[str, tuple[Commit, ...]] = {}
 
     def table(self, layer: str, name: str) -> Table:
         """The table of that name, which need not exist yet."""
@@ -95,20 +108,29 @@ class Table:
         self.lake, self.layer, self.name = lake, layer, name
         self.path = f"{lake.root}/{layer}/{name}"
         self._commit_files = Folder(lake.spark, f"{self.path}/_commits")
-        self._commits: list[Commit] = []
 
     def __str__(self) -> str:
         return f"{self.layer}/{self.name}"
 
     def history(self) -> list[Commit]:
         """All commits, oldest first. Empty if the table doesn't exist."""
-        for name in self._commit_files.names()[len(self._commits) :]:
-            self._commits.append(Commit(**json.loads(self._commit_files.read(name))))
-        return list(self._commits)
+        commits = list(self.lake.known_commits.get(self.path, ()))
+        while self._commit_files.has(name := _commit_file(len(commits))):
+            commits.append(Commit(**json.loads(self._commit_files.read(name))))
+        self.lake.known_commits[self.path] = tuple(commits)
+        return commits
+
+    def exists(self) -> bool:
+        """Whether anything has been published."""
+        return bool(self.history())
 
-    def has_token(self, token: str | None) -> bool:
-        """Whether a write with this token has been published."""
-        return token is not None and any(commit.token == token for commit in self.history())
+    def version(self) -> int:
+        """The latest version of a table that exists."""
+        return self.live_commits()[-1].version
+
+    def commit_with(self, token: str | None) -> Commit | None:
+        """The published write that carries this token, if there is one."""
+        return next((c for c in self.history() if c.token == token), None) if token else None
 
     def live_commits(self, version: int | None = None) -> list[Commit]:
         """The commits whose files make up the table at ``version``, by default the latest."""
@@ -124,24 +146,29 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at ``version``, by default the latest. Later writes don't affect it."""
-        return self._scan(self.live_commits(version))
+        return self.rows_of(self.live_commits(version))
+
+    def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
+        """All rows that some of the table's commits wrote."""
+        latest = commits[-1]
+        adopted = [c.folder for c in commits if c.operation == "adopt"]
+        written = [f"{self.path}/{c.folder}" for c in commits if c.operation != "adopt"]
+        scans = [self.lake.spark.read.schema(latest.schema).parquet(path) for path in adopted]
+        if written:
+            scans.append(self.lake.spark.read.load(written, "parquet", latest.schema, basePath=self.path))
+        return reduce(DataFrame.union, (scan.select(*latest.columns) for scan in scans))
 
     def adopt(self, path: str, schema: str) -> None:
         """Start a new table from Parquet files that stay where they are, unchanged."""
-        if self.history():
-            raise FileExistsError(f"table {self} exists already")
-        self._commit(0, "adopt", path, self.lake.spark.read.schema(schema).parquet(path))
+        columns = dict(self.lake.spark.read.schema(schema).parquet(path).dtypes)
+        self._publish(0, "adopt", Staged(path, columns, None))
 
-    def append(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), token: str | None = None
-    ) -> None:
+    def append(self, rows: DataFrame, partition_by: Sequence[str] = (), token: str | None = None) -> None:
         """Add ``rows``, all or none. Their columns must match the table's."""
         self.check_schema(rows)
         self._write("append", rows, partition_by, token)
 
-    def replace(
-        self, rows: DataFrame, token: str | None = None, inputs: Mapping[str, int] | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, token: str | None = None, inputs: Mapping[str, int] | None = None) -> None:
         """Make ``rows`` the whole table, whatever data and schema it had."""
         self._write("replace", rows, (), token, inputs)
 
@@ -151,21 +178,7 @@ class Table:
         offered = set(rows.dtypes)
         stored = set(history[-1].columns.items()) if history else offered
         if offered != stored:
-            raise SchemaMismatch(
-                f"{self} expects {sorted(stored - offered)} but got {sorted(offered - stored)}"
-            )
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        spark, latest = self.lake.spark, commits[-1]
-        adopted = [c.folder for c in commits if c.operation == "adopt"]
-        written = [f"{self.path}/{c.folder}" for c in commits if c.operation != "adopt"]
-        scans = [spark.read.schema(latest.schema).parquet(path) for path in adopted]
-        if written:
-            scans.append(spark.read.schema(latest.schema).load(written, "parquet", basePath=self.path))
-        return reduce(DataFrame.unionByName, (scan.select(*latest.columns) for scan in scans))
-
-    def _write_files(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-        rows.write.parquet(path, partitionBy=list(partition_by))
+            raise SchemaMismatch(f"{self} expects {sorted(stored - offered)} but got {sorted(offered - stored)}")
 
     def _write(
         self,
@@ -175,31 +188,35 @@ class Table:
         token: str | None = None,
         inputs: Mapping[str, int] | None = None,
     ) -> None:
-        if self.has_token(token):
+        if self.commit_with(token):
             log.info("%s: write %s is published already", self, token)
             return
-        self.lake.gate(self, "starting")
+        # The version is claimed before the write, so a writer that got in between is noticed.
         version = len(self.history())
-        folder = f"_write=w{uuid.uuid4().hex}"
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("n_rows"))
-        self._write_files(counted, f"{self.path}/{folder}", partition_by)
+        self._publish(version, operation, self._stage(rows, partition_by), token, inputs)
+
+    def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
+        self.lake.gate(self, "starting")
+        folder, written = f"_write=w{uuid.uuid4().hex}", Observation()
+        self._write_files(rows.observe(written, F.expr("count(*) AS n_rows")), f"{self.path}/{folder}", partition_by)
         self.lake.gate(self, "staged")
-        self._commit(version, operation, folder, rows, written.get["n_rows"], token, inputs)
+        return Staged(folder, dict(rows.dtypes), written.get["n_rows"])
+
+    def _write_files(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+        rows.write.parquet(path, partitionBy=list(partition_by))
 
-    def _commit(
+    def _publish(
         self,
         version: int,
         operation: str,
-        folder: str,
-        rows: DataFrame,
-        n_rows: int | None = None,
+        staged: Staged,
         token: str | None = None,
         inputs: Mapping[str, int] | None = None,
     ) -> None:
-        now = datetime.now(UTC).isoformat()
-        commit = Commit(
-            version, operation, folder, dict(rows.dtypes), n_rows, now, token, dict(inputs or {})
-        )
-        self._commit_files.publish(f"{version:010d}.json", json.dumps(asdict(commit)))
-        log.info("%s: version %d, %s of %s rows", self, version, operation, n_rows)
+        commit = Commit(version, operation, *staged, datetime.now(UTC).isoformat(), token, dict(inputs or {}))
+        self._commit_files.publish(_commit_file(version), json.dumps(asdict(commit)))
+        log.info("%s: version %d, %s of %s rows", self, version, operation, staged.n_rows)
+
+
+def _commit_file(version: int) -> str:
+    return f"{version:010d}.json"

@@ -62,7 +62,7 @@ def correlate_across_borders(mart: DataFrame, features: DataFrame, window: DateS
     fires = mart.selectExpr("district_no AS other", "day", "n_detections").join(distances, "other")
     events = mart.selectExpr("district_no AS origin", "day", "n_events").join(rings.select(*ring), "origin")
     pairs = (
-        stack([rings.withColumn("day", window.each_day()), fires, events])
+        stack([rings.withColumn("day", F.explode(window.dates())), fires, events])
         .groupBy(*ring, "day")
         .agg(total("n_events").alias("events"), (total("n_detections") / F.max("n_others")).alias("fires"))
     )

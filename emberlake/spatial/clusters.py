@@ -74,13 +74,13 @@ def join_into_complexes(fires: DataFrame) -> DataFrame:
 
 def persistent_heat_sources(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the cells that are hot on ten days or more, such as factories, which corroborate falsely."""
-    cells = burning_history(Workspace(spark, data_dir, settings).fire_points())
+    cells = burning_history(Workspace(spark, data_dir, settings).fire_points(measures=True))
     return cells.where(F.col("n_days") >= PERSISTENT_MIN_DAYS)
 
 
 def fire_complexes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Join hot pixels that touch in space and time into whole fires, so that a large fire counts once."""
-    return join_into_complexes(Workspace(spark, data_dir, settings).fire_points())
+    return join_into_complexes(Workspace(spark, data_dir, settings).fire_points(measures=True))
 
 
 def event_density_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,12 +8,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberlake.functions.numbers import total
+from emberlake.functions.numbers import total, totals
 from emberlake.functions.planar import CELL, TOWN_CELLS_PER_DEGREE, grid_cell, has_valid_point, spread_to_neighbours
 from emberlake.layers import gold
 from emberlake.operators.correlation import spearman
 from emberlake.operators.joins import stack
-from emberlake.operators.series import zero_filled
 from emberlake.runtime import checkpoint, small_table
 from emberlake.settings import DEFAULTS, Box, DateSpan, Settings
 from emberlake.sources.schemas import FEEDS, Feed
@@ -27,16 +26,16 @@ _DISTRICT = {"feature_no": "district_no", "region_name": "district_name"}
 
 def district_mart(work: Workspace) -> tuple[gold.Mart, dict[Feed, DataFrame]]:
     """The corroboration mart by district, and its input rows. Districts with one name stay apart."""
-    districts = work.boundary_index(work.settings.district_layer)
-    mart = gold.corroboration_mart(work.settings.window, "districts", list(_DISTRICT.values()), clip_detections=True)
-    return mart, {feed: districts.locate(work.clean(feed)).withColumnsRenamed(_DISTRICT) for feed in FEEDS}
+    districts, window = work.boundary_index(work.settings.district_layer), work.settings.window
+    mart = gold.corroboration_mart(window, "districts", list(_DISTRICT.values()), clip_detections=True)
+    return mart, {feed: districts.locate(work.clean(feed, window)).withColumnsRenamed(_DISTRICT) for feed in FEEDS}
 
 
 def grid_mart(work: Workspace) -> tuple[gold.Mart, dict[Feed, DataFrame]]:
     """The corroboration mart by grid cell, and its input rows."""
-    mart = gold.corroboration_mart(work.settings.window, "grid", CELL, clip_detections=True)
-    cell = grid_cell(TOWN_CELLS_PER_DEGREE)
-    return mart, {feed: work.clean(feed).where(has_valid_point()).withColumns(cell) for feed in FEEDS}
+    cell, window = grid_cell(TOWN_CELLS_PER_DEGREE), work.settings.window
+    mart = gold.corroboration_mart(window, "grid", CELL, clip_detections=True)
+    return mart, {feed: work.clean(feed, window).where(has_valid_point()).withColumns(cell) for feed in FEEDS}
 
 
 def compare_grains(events: DataFrame, fires: DataFrame, window: DateSpan) -> DataFrame:
@@ -45,7 +44,7 @@ def compare_grains(events: DataFrame, fires: DataFrame, window: DateSpan) -> Dat
     Points are counted once on the finest grain, and the coarser ones are summed from that.
     """
     grain, counts, finest = ["cells_per_degree", "period_days"], ["n_events", "n_detections"], max(GRAINS_PER_DEGREE)
-    sums, start = [total(name).alias(name) for name in counts], F.lit(window.start)
+    sums, start = totals(*counts), F.lit(window.start)
     points = stack(
         rows.select("longitude", "latitude", F.datediff(day, start).alias("period"), F.lit(1).alias(count))
         for rows, day, count in ((events, "event_date", "n_events"), (fires, "day", "n_detections"))
@@ -88,16 +87,21 @@ def score_hotspots(feeds: Mapping[str, DataFrame], box: Box, cells_per_degree: i
     n_cells = len(columns) * len(rows)
     points = stack(p.select(F.lit(feed).alias("feed"), "longitude", "latitude") for feed, p in feeds.items())
     grid = small_table(points.sparkSession, [(feed,) for feed in feeds], "feed string")
-    points, block_size = points.withColumns(grid_cell(cells_per_degree)), F.lit(1)
+    on_grid, block_size = F.lit(True), F.lit(1)
     for name, extent in zip(CELL, (columns, rows)):
         first, last = F.lit(extent[0]), F.lit(extent[-1])
         grid = grid.withColumn(name, F.explode(F.sequence(first, last)))
-        points = points.where(F.col(name).between(first, last))
+        on_grid &= F.col(name).between(first, last)
         block_size *= F.least(F.col(name) + 1, last) - F.greatest(F.col(name) - 1, first) + 1
 
-    counts = points.groupBy("feed", *CELL).agg(F.count("*").alias("local_points")).withColumn("home", F.array(*CELL))
-    own = F.when(F.col("home") == F.array(*CELL), F.col("local_points"))
-    cells = zero_filled(spread_to_neighbours(counts).withColumn("n_points", own), grid, ["n_points", "local_points"])
+    counts = points.withColumns(grid_cell(cells_per_degree)).where(on_grid).groupBy("feed", *CELL).count()
+    shares = spread_to_neighbours(counts.withColumn("home", F.array(*CELL))).where(on_grid)
+    own = F.when(F.col("home") == F.array(*CELL), F.col("count"))
+    cells = (
+        stack([grid, shares])
+        .groupBy("feed", *CELL)
+        .agg(total(own).alias("n_points"), total("count").alias("local_points"))
+    )
     mean, deviation = (aggregate("n_points").over(Window.partitionBy("feed")) for aggregate in (F.avg, F.stddev_pop))
     by_chance = deviation * F.sqrt(F.try_divide(block_size * (n_cells - block_size), F.lit(n_cells - 1)))
     return cells.withColumn("z_score", F.try_divide(F.col("local_points") - block_size * mean, by_chance))

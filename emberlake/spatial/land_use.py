@@ -75,9 +75,9 @@ def detection_land_use(spark: SparkSession, data_dir: str, settings: Settings =
 
 def corroboration_without_cropland(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recompute each region's corroboration rate over the window, leaving out fires on cropland."""
-    work = Workspace(spark, data_dir, settings)
-    detections = with_land_use(work.located(DETECTIONS), work.read("land_parcels"))
-    return rates_without_cropland(work.located(EVENTS), detections, settings.window)
+    work, window = Workspace(spark, data_dir, settings), settings.window
+    detections = with_land_use(work.located(DETECTIONS, window), work.read("land_parcels"))
+    return rates_without_cropland(work.located(EVENTS, window), detections, window)
 
 
 def region_land_use_area(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

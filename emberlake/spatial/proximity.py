@@ -128,7 +128,7 @@ def unexplained_detections(spark: SparkSession, data_dir: str, settings: Setting
     They have other causes, or mark incidents that nobody reported.
     """
     work, window = Workspace(spark, data_dir, settings), settings.window
-    fires = silver.with_region(work.fire_points(window), work.regions).dropna(subset=["region_name"])
+    fires = silver.with_region(work.fire_points(window, measures=True), work.regions).dropna(subset=["region_name"])
     fires = fires.select(*DETECTIONS.key, "acq_datetime", "frp", "region_name", "day")
     return without_event_nearby(fires, work.event_points(window.widened(before=MAX_LAG_DAYS))).drop("day")
 

@@ -10,12 +10,13 @@ import json
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberlake.runtime import scratch_folder
+from emberlake.runtime import concurrently, scratch_folder, spread_if_small
 from emberlake.sources.files import Folder
 from emberlake.sources.schemas import INPUT_SCHEMAS
 from emberlake.workspace import Workspace
@@ -28,7 +29,8 @@ class Channel:
     """Where a streaming job finds its input and keeps its progress.
 
     Attributes:
-        inbox: Folder with one subfolder per input table, into which Parquet files are delivered.
+        inbox: Folder with one subfolder per input table. Finished Parquet files may be put
+            anywhere below it; names that begin with ``_`` or ``.`` stay unseen.
         progress: The job's own checkpoint folder. Starting again with it resumes the job.
         interval: How often to look for files, such as ``"1 minute"``. Without one, the job takes
             what is there and stops, which suits a scheduler.
@@ -45,15 +47,11 @@ class Channel:
 
     def read(self, spark: SparkSession, table_name: str) -> DataFrame:
         """The files delivered for one input table, as a stream under its declared schema."""
-        reader = spark.readStream.schema(INPUT_SCHEMAS[table_name])
+        reader = spark.readStream.schema(INPUT_SCHEMAS[table_name]).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(f"{self.inbox}/{table_name}")
 
-    def deliver(self, rows: DataFrame, table_name: str) -> None:
-        """Put more rows into the inbox."""
-        rows.write.mode("append").parquet(f"{self.inbox}/{table_name}")
-
     def for_each_batch(self, stream: DataFrame, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Start a query that calls ``write`` with each batch and a token for it.
 
@@ -68,25 +66,22 @@ class Channel:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return stream.writeStream.foreachBatch(with_token).trigger(**trigger).start(checkpointLocation=self.progress)
 
-    @contextmanager
-    def state_on_disk(self, spark: SparkSession) -> Iterator[None]:
-        """Make queries that start in this block keep their ever-growing state in RocksDB."""
-        wanted = {
+    def for_each_new(self, stream: DataFrame, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
+        """Like :meth:`for_each_batch`, but each distinct row is passed on only once, ever.
+
+        The rows seen so far are kept in RocksDB, as they never expire. They are saved as a side
+        effect of computing the batch, so ``write`` must run one action on all of it, also when it
+        has nothing left to publish.
+        """
+        spark = stream.sparkSession
+        state_settings = {
             "spark.sql.shuffle.partitions": str(self.state_partitions or spark.sparkContext.defaultParallelism),
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         }
-        before = {key: spark.conf.get(key, None) for key in wanted}
-        try:
-            for key, value in wanted.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+        with _session_settings(spark, state_settings):
+            return self.for_each_batch(stream.dropDuplicates(), write)
 
 
 StreamingJob = Callable[[Workspace, Channel], StreamingQuery]
@@ -100,8 +95,32 @@ def replay(work: Workspace, job: StreamingJob, *table_names: str, n_deliveries:
     """
     folder = scratch_folder(work.spark, "stream")
     channel = Channel(f"{folder}/inbox", f"{folder}/progress")
+
+    def pack(name: str) -> None:
+        rows = spread_if_small(work.read(name))
+        packed = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), n_deliveries))
+        packed.write.parquet(f"{channel.inbox}/{name}/_waiting", partitionBy="delivery")
+
+    concurrently(work.spark, [partial(pack, name) for name in table_names])
+    inboxes = [Folder(work.spark, f"{channel.inbox}/{name}") for name in table_names]
     for delivery in range(n_deliveries):
-        for name in table_names:
-            rows = work.read(name)
-            channel.deliver(rows.where(F.pmod(F.xxhash64(*rows.columns), n_deliveries) == delivery), name)
+        for inbox in inboxes:
+            if inbox.has(waiting := f"_waiting/delivery={delivery}"):
+                inbox.reveal(waiting, f"delivery-{delivery}")
         job(work, channel).awaitTermination()
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block. A query that starts there keeps its own copy."""
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

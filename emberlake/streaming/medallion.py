@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.layers import bronze, gold, silver
 from emberlake.operators.joins import stack
+from emberlake.runtime import concurrently
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.schemas import DETECTIONS, EVENTS, Feed
 from emberlake.streaming.core import Channel, replay
@@ -31,8 +32,7 @@ def follow_into_silver(feed: Feed, work: Workspace, channel: Channel) -> Streami
     regions = work.regions
 
     def merge(responses: DataFrame, token: str) -> None:
-        rows, _ = bronze.read_responses(responses, feed)
-        silver.merge(work.lake, feed, rows, regions, token)
+        silver.merge(work.lake, feed, bronze.rows_in(responses, feed), regions, token)
 
     return channel.for_each_batch(channel.read(work.spark, feed.responses_input), merge)
 
@@ -43,13 +43,12 @@ def follow_into_mart(mart: gold.Mart, work: Workspace, channel: Channel) -> Stre
     All feeds of the mart run through one query, so the mart has a single writer, and a feed with
     nothing new doesn't hold the other up.
     """
-    feeds, regions = list(mart.contributions), work.regions
-    arrivals = stack(channel.read(work.spark, f.bronze_input).select(F.struct("*").alias(f.name)) for f in feeds)
+    regions = work.regions
+    arrivals = stack(channel.read(work.spark, f.bronze_input).select(F.struct("*").alias(f.name)) for f in mart.feeds)
 
     def update(batch: DataFrame, token: str) -> None:
-        for feed in feeds:
-            rows = batch.where(F.col(feed.name).isNotNull()).select(f"{feed.name}.*")
-            silver.merge(work.lake, feed, rows, regions, token)
+        loads = {feed: batch.where(F.col(feed.name).isNotNull()).select(f"{feed.name}.*") for feed in mart.feeds}
+        concurrently(work.spark, [partial(silver.merge, work.lake, f, loads[f], regions, token) for f in mart.feeds])
         mart.refresh(work.lake)
 
     return channel.for_each_batch(arrivals, update)

@@ -12,11 +12,12 @@ from emberlake.functions.dates import utc_date
 from emberlake.functions.planar import has_valid_point
 from emberlake.layers import bronze, gold, silver
 from emberlake.operators.polygons import PolygonIndex
-from emberlake.runtime import checkpoint, scratch_folder
+from emberlake.runtime import scratch_folder, spread_if_small
 from emberlake.settings import DEFAULTS, DateSpan, Settings
 from emberlake.sources.boundaries import boundary_features
+from emberlake.sources.files import Folder
 from emberlake.sources.lake import Lake, WriteGate
-from emberlake.sources.schemas import DETECTIONS, EVENTS, FEEDS, INPUT_SCHEMAS, Feed
+from emberlake.sources.schemas import DETECTIONS, EVENTS, INPUT_SCHEMAS, Feed
 
 # About 7 km: a cell on a border then holds some five edges of it.
 BOUNDARY_CELLS_PER_DEGREE = 16
@@ -25,8 +26,9 @@ BOUNDARY_CELLS_PER_DEGREE = 16
 class Workspace:
     """The input tables in ``data_dir``, each at ``<name>.parquet``, and what derives from them.
 
-    The clean views are computed from bronze on the fly, so a job reads only the columns that it
-    needs and stores only what it is asked to.
+    Each view comes from the highest layer that the lake holds. What isn't stored is computed from
+    the layer below on the fly, reading only the columns and days that the job needs. So any job
+    runs on the input tables alone, and runs much faster once the pipeline has filled the lake.
 
     Attributes:
         lake: The stored tables: under the configured root, else in a new shared folder.
@@ -42,7 +44,7 @@ class Workspace:
         self.lake = Lake(spark, settings.lake_root or scratch_folder(spark, "lake"), gate)
         self.marts = gold.Marts(gold.weekly_mart(), gold.corroboration_mart(settings.window))
         self._indexes: dict[str, PolygonIndex] = {}
-        self._index_lock = Lock()
+        self._index_locks: dict[str, Lock] = {}
 
     def path(self, name: str) -> str:
         """Where an input table is."""
@@ -53,20 +55,19 @@ class Workspace:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
 
     def responses(self, feed: Feed) -> DataFrame:
-        """A feed's raw responses that wait to be landed."""
-        return self.read(feed.responses_input)
+        """A feed's raw responses that wait to be landed, split so that all cores can parse them."""
+        return spread_if_small(self.read(feed.responses_input))
 
     def bronze(self, feed: Feed) -> DataFrame:
         """All raw rows of a feed: the lake's bronze table if there is one, else the input table."""
         stored = bronze.table(self.lake, feed)
-        return stored.read() if stored.history() else self.read(feed.bronze_input)
+        return stored.read() if stored.exists() else self.read(feed.bronze_input)
 
-    def seed_bronze(self, feed: Feed) -> Lake:
-        """Start the feed's bronze table, if absent, as a shallow copy of its input; return the lake."""
+    def seed_bronze(self, feed: Feed) -> None:
+        """Start the feed's bronze table, if it is new, as a shallow copy of the input table, if any."""
         stored = bronze.table(self.lake, feed)
-        if not stored.history():
+        if not stored.exists() and Folder(self.spark, self.data_dir).has(f"{feed.bronze_input}.parquet"):
             stored.adopt(self.path(feed.bronze_input), INPUT_SCHEMAS[feed.bronze_input])
-        return self.lake
 
     def features(self, layer: str) -> DataFrame:
         """The features of one boundary layer."""
@@ -75,10 +76,11 @@ class Workspace:
 
     def boundary_index(self, layer: str) -> PolygonIndex:
         """Gives points a layer's ``feature_no``, ``region_name`` and ``region_code``. Built once."""
-        with self._index_lock:
+        with self._index_locks.setdefault(layer, Lock()):
             if layer not in self._indexes:
                 label = ["feature_no", *silver.REGION]
-                self._indexes[layer] = PolygonIndex(self.features(layer), label, BOUNDARY_CELLS_PER_DEGREE)
+                index = PolygonIndex(self.features(layer), label, BOUNDARY_CELLS_PER_DEGREE, from_one_file=True)
+                self._indexes[layer] = index
             return self._indexes[layer]
 
     @property
@@ -86,18 +88,23 @@ class Workspace:
         """The index of the region layer, shared by both feeds."""
         return self.boundary_index(self.settings.region_layer)
 
-    def clean(self, feed: Feed, as_of: datetime | None = None) -> DataFrame:
-        """A feed's silver rows, now or at a past instant, without region and without ``notes``.
+    def clean(self, feed: Feed, days: DateSpan | None = None) -> DataFrame:
+        """A feed's silver rows without their region: all, or those dated on ``days``."""
+        if silver.table(self.lake, feed).exists():
+            return self.located(feed, days).drop(*silver.REGION)
+        return silver.clean(self._bronze_without_notes(feed), feed, days)
 
-        Notes are most of the bytes, and they only break ties between rows that agree in all
-        else. Leaving them unread therefore changes no other column.
-        """
-        rows = self.bronze(feed).drop("notes")
-        return silver.clean(bronze.as_of(rows, as_of) if as_of else rows, feed)
-
-    def located(self, feed: Feed, as_of: datetime | None = None) -> DataFrame:
+    def located(self, feed: Feed, days: DateSpan | None = None) -> DataFrame:
         """The rows of :meth:`clean` with their region."""
-        return silver.with_region(self.clean(feed, as_of), self.regions)
+        stored = silver.table(self.lake, feed)
+        if stored.exists():
+            return silver.dated_on(stored.read(), feed, days)
+        return silver.with_region(self.clean(feed, days), self.regions)
+
+    def located_as_of(self, feed: Feed, days: DateSpan | None, instant: datetime) -> DataFrame:
+        """The rows that :meth:`located` gave at a past instant, worked out from the loads until then."""
+        rows = bronze.as_of(self._bronze_without_notes(feed), instant)
+        return silver.with_region(silver.clean(rows, feed, days), self.regions)
 
     def keyed_detections(self) -> DataFrame:
         """The clean detections with NaN and infinite coordinates as sent, so that keys stay unique."""
@@ -105,37 +112,42 @@ class Workspace:
 
     def event_points(self, days: DateSpan) -> DataFrame:
         """The clean events of some days that have an id and a valid point."""
-        has_id = F.col("event_id_cnty").isNotNull()
-        return self.clean(EVENTS).where(has_id & days.contains(F.col("event_date")) & has_valid_point())
+        return self.clean(EVENTS, days).where(F.col("event_id_cnty").isNotNull() & has_valid_point())
 
-    def fire_points(self, days: DateSpan | None = None) -> DataFrame:
-        """The clean detections that have an instant and a valid point, with their UTC ``day``."""
-        dated = self.clean(DETECTIONS).withColumn("day", utc_date(F.col("acq_datetime")))
-        wanted = days.contains(F.col("day")) if days else F.col("day").isNotNull()
-        return dated.where(wanted & has_valid_point())
+    def fire_points(self, days: DateSpan | None = None, measures: bool = False) -> DataFrame:
+        """The clean detections that have an instant and a valid point, with their UTC ``day``.
 
-    def store(self, mart: gold.Mart, as_of: datetime | None = None) -> DataFrame:
-        """Build a mart straight from bronze, replace the stored one with it, and read it back."""
-        return mart.store(self.lake, {feed: self.located(feed, as_of) for feed in mart.contributions})
+        Place and time are part of a detection's key. So unless the ``measures`` are asked for
+        too, the distinct keys of bronze will do and no versions have to be compared.
+        """
+        if measures or silver.table(self.lake, DETECTIONS).exists():
+            rows = self.clean(DETECTIONS, days)
+        else:
+            rows = silver.clean(self.bronze(DETECTIONS).select(*DETECTIONS.key), DETECTIONS, days)
+        usable = rows.where(F.col("acq_datetime").isNotNull() & has_valid_point())
+        wanted = usable if measures else usable.select(*DETECTIONS.key, "acq_datetime")
+        return wanted.withColumn("day", utc_date("acq_datetime"))
+
+    def store(self, mart: gold.Mart) -> DataFrame:
+        """Build a mart by region, replace the stored one with it, and read it back."""
+        return mart.store(self.lake, self._inputs_of(mart))
 
     def weekly(self) -> DataFrame:
-        """The weekly event mart, computed once and cheap to read again."""
-        return _computed(self.marts.weekly, {EVENTS: self.located(EVENTS)})
+        """The weekly event mart."""
+        return self._rows_of(self.marts.weekly)
 
     def mart(self) -> DataFrame:
-        """The daily corroboration mart, computed once and cheap to read again."""
-        return _computed(self.marts.corroboration, {feed: self.located(feed) for feed in FEEDS})
-
-    def inputs_of_both_marts(self) -> dict[Feed, DataFrame]:
-        """Silver rows from which both marts can be built with a single pass over each feed."""
-        events = checkpoint(self.located(EVENTS).select(*gold.INPUT_COLUMNS[EVENTS]))
-        return {EVENTS: events, DETECTIONS: self.located(DETECTIONS)}
+        """The daily corroboration mart."""
+        return self._rows_of(self.marts.corroboration)
 
-    def mart_and_weekly(self) -> tuple[DataFrame, DataFrame]:
-        """:meth:`mart` and :meth:`weekly` together."""
-        rows = self.inputs_of_both_marts()
-        return _computed(self.marts.corroboration, rows), _computed(self.marts.weekly, rows)
+    def _rows_of(self, mart: gold.Mart) -> DataFrame:
+        if mart.table(self.lake).exists():
+            return mart.read(self.lake)
+        return gold.published(mart.build(self._inputs_of(mart)))
 
+    def _inputs_of(self, mart: gold.Mart) -> dict[Feed, DataFrame]:
+        return {feed: self.located(feed, mart.days.get(feed)) for feed in mart.feeds}
 
-def _computed(mart: gold.Mart, rows: dict[Feed, DataFrame]) -> DataFrame:
-    return checkpoint(gold.published(mart.build(rows)))
+    def _bronze_without_notes(self, feed: Feed) -> DataFrame:
+        """Notes are most of the bytes, and only break ties between rows that agree in all else."""
+        return self.bronze(feed).drop("notes")
