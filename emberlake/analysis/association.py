@@ -116,7 +116,8 @@ def compare_with_chance(mart: DataFrame, window: DateSpan) -> DataFrame:
     convolved = F.expr(
         """aggregate(sort_array(collect_list(chances)), array(1D), (so_far, next) ->
             transform(sequence(0, size(so_far) + size(next) - 2), k ->
-                aggregate(sequence(0, size(next) - 1), 0D, (p, j) -> p + next[j] * coalesce(get(so_far, k - j), 0D))))"""
+                aggregate(sequence(0, size(next) - 1), 0D, (chance, j) ->
+                    chance + next[j] * coalesce(get(so_far, k - j), 0D))))"""
     )
     overall = regions.agg(*[total(name).alias(name) for name in (*counts, "fewest")], convolved.alias("chances"))
     tail = "least(1D, aggregate(filter(chances, (chance, k) -> fewest + k >= observed), 0D, (a, b) -> a + b))"

@@ -38,10 +38,11 @@ def burning_cells(detections: DataFrame) -> DataFrame:
 
     Totals merge the weekly sketches, so a cell that burns in several weeks counts once.
     """
+    cell = F.xxhash64(*grid_cell(PIXEL_CELLS_PER_DEGREE).values())
     sketches = (
         detections.dropna(subset=["region_name", "acq_datetime"])
         .groupBy("region_name", week_start(utc_date("acq_datetime")).alias("week_start"))
-        .agg(F.count("*").alias("n"), distinct_sketch(*grid_cell(PIXEL_CELLS_PER_DEGREE).values()).alias("cells"))
+        .agg(F.count("*").alias("n"), distinct_sketch(cell).alias("cells"))
     )
     return sketches.cube("region_name", "week_start").agg(
         F.sum("n").alias("n_detections"), F.hll_sketch_estimate(F.hll_union_agg("cells")).alias("approx_cells")
@@ -59,7 +60,8 @@ def frequent_locations(events: DataFrame, min_share: float = 0.0045) -> DataFram
         .groupBy("merger")
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(location, {_COUNTERS})").alias("sketch"))
     )
-    merged = partial_sketches.agg(
+    # Grouped by a constant, no input gives no row; Spark can't estimate from a sketch of nothing.
+    merged = partial_sketches.groupBy(F.lit("all")).agg(
         F.sum("n").alias("n_total"), F.expr(f"approx_top_k_combine(sketch, {_COUNTERS})").alias("sketch")
     )
     leaders = merged.select("n_total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / min_share)})")))

@@ -112,8 +112,8 @@ def delays_by_week(bronze: DataFrame) -> DataFrame:
 def load_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the loads of both bronze tables as numbered versions, for audit and time travel."""
     work = Workspace(spark, data_dir, settings)
-    tables = (work.bronze(f).select(F.lit(f.bronze_input).alias("table_name"), "_ingested_at", "_source") for f in FEEDS)
-    return number_loads(stack(tables))
+    stamps = {feed.bronze_input: work.bronze(feed).select("_ingested_at", "_source") for feed in FEEDS}
+    return number_loads(stack(rows.withColumn("table_name", F.lit(name)) for name, rows in stamps.items()))
 
 
 def event_revision_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,18 +16,24 @@ from emberlake.workspace import Workspace
 _FATES = ("n_no_region", "n_no_date", "n_outside_window", "n_no_id", "n_counted")
 
 
-def compare_labels(events: DataFrame, region_suffix: str) -> DataFrame:
-    """Count events by assigned region and reported label, with a ``verdict`` on each pair.
+def reported_label() -> Column:
+    """The region that a report names itself, in lower case and without outer spaces. Null if empty."""
+    return F.nullif(F.lower(F.trim("admin1")), F.lit("")).alias("reported_label")
 
-    Case and outer spaces of the label don't matter, nor does the suffix of the region's name.
-    """
-    label = F.nullif(F.lower(F.trim("admin1")), F.lit(""))
+
+def label_agrees(region_suffix: str) -> Column:
+    """Whether ``reported_label`` names the assigned region, whose suffix doesn't matter."""
+    return F.col("reported_label").eqNullSafe(F.lower(F.replace("region_name", F.lit(region_suffix))))
+
+
+def compare_labels(events: DataFrame, region_suffix: str) -> DataFrame:
+    """Count events by assigned region and reported label, with a ``verdict`` on each pair."""
     spellings = events.groupBy("region_name", "admin1").agg(F.count("*").alias("n_rows"))
-    pairs = spellings.groupBy("region_name", label.alias("reported_label")).agg(F.sum("n_rows").alias("n_rows"))
+    pairs = spellings.groupBy("region_name", reported_label()).agg(F.sum("n_rows").alias("n_rows"))
     verdict = (
         F.when(F.col("region_name").isNull(), "no region")
         .when(F.col("reported_label").isNull(), "no label")
-        .when(F.col("reported_label") == F.lower(F.replace("region_name", F.lit(region_suffix))), "agrees")
+        .when(label_agrees(region_suffix), "agrees")
         .otherwise("differs")
     )
     return pairs.withColumn("verdict", verdict)

@@ -1,4 +1,4 @@
-"""Find the jobs by name, for the command line."""
+"""Find the jobs and streams by name."""
 
 from __future__ import annotations
 
@@ -6,14 +6,31 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
+from emberlake.sources.schemas import DETECTIONS, EVENTS
+from emberlake.streaming import episodes, matches, medallion
+from emberlake.streaming.core import StreamingJob
+
 JOB_PACKAGES = ("plans", "audits", "analysis", "spatial", "models", "streaming")
 
+# The streams, by the table that each keeps current.
+STREAMS: dict[str, StreamingJob] = {
+    "bronze/events": partial(medallion.follow_into_bronze, EVENTS),
+    "bronze/detections": partial(medallion.follow_into_bronze, DETECTIONS),
+    "silver/events": partial(medallion.follow_into_silver, EVENTS),
+    "silver/detections": partial(medallion.follow_into_silver, DETECTIONS),
+    "gold/marts": lambda work, channel: medallion.follow_into_marts(work.marts, work, channel),
+    "gold/event_fire_matches": matches.follow_matches,
+    "gold/fire_episodes": episodes.follow_episodes,
+}
+
 _JOB_PARAMETERS = ["spark", "data_dir", "settings"]
 
 
+@cache
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every function that takes ``(spark, data_dir, settings)``, package by package."""
     jobs = {}

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 SMALLEST_P_VALUE = 1e-300
 
+# A normal 95% interval reaches this many standard errors to either side.
+Z_95 = 1.96
+
 
 def total(values: Column | str) -> Column:
     """The sum of the non-null values, 0 if there are none."""

@@ -31,7 +31,7 @@ def chord_km(arc_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
 
 
-def arc_km(squared_chord: Column) -> Column:
+def arc_km(squared_chord: Column | str) -> Column:
     """The great-circle distance that belongs to a squared chord."""
     sine = F.sqrt(squared_chord) / (2 * EARTH_RADIUS_KM)
     return 2 * EARTH_RADIUS_KM * F.asin(F.when(sine > 1, 1.0).otherwise(sine))
@@ -64,7 +64,7 @@ def squared_chord_to_box() -> Column:
 
 def cube_key(side_km: float) -> Column:
     """A join key for the cube around the position. Two cubes may, very rarely, share one."""
-    return F.xxhash64(*[F.floor(F.col(axis) / side_km) for axis in AXES])
+    return F.xxhash64(*[F.expr(f"floor({axis} / {side_km}D)") for axis in AXES])
 
 
 def with_cubes_in_reach(points: DataFrame, name: str, reach_km: float, side_km: float) -> DataFrame:
@@ -72,7 +72,6 @@ def with_cubes_in_reach(points: DataFrame, name: str, reach_km: float, side_km:
     reach_km *= 1 + 1e-9
     indexes = [f"_cube_{axis}" for axis in AXES]
     for axis, index in zip(AXES, indexes):
-        first = F.floor((F.col(axis) - reach_km) / side_km)
-        last = F.floor((F.col(axis) + reach_km) / side_km)
-        points = points.withColumn(index, F.explode(F.sequence(first, last)))
+        first, last = (f"floor(({axis} {sign} {reach_km}D) / {side_km}D)" for sign in "-+")
+        points = points.withColumn(index, F.expr(f"explode(sequence({first}, {last}))"))
     return points.withColumn(name, F.xxhash64(*indexes)).drop(*indexes)

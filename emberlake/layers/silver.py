@@ -69,6 +69,11 @@ def existing(rows: DataFrame, names: Sequence[str]) -> list[str]:
     return [name for name in names if name in present]
 
 
+def raw_name(name: str, feed: Feed) -> str:
+    """The stored silver column that holds the raw value of a feed column."""
+    return f"_raw_{name}" if name in _KEPT_RAW[feed] else name
+
+
 def latest(bronze: DataFrame, feed: Feed) -> DataFrame:
     """The one raw row that counts for each key: the last loaded, whole, nulls included.
 
@@ -94,7 +99,7 @@ def conform(raw: DataFrame, feed: Feed) -> DataFrame:
     if feed is DETECTIONS:
         typed |= {name: coerce.finite(name) for name in ("latitude", "longitude")}
         typed["acq_datetime"] = coerce.to_instant("acq_date", "acq_time")
-    return raw.withColumns({_raw(name, feed): F.col(name) for name in _KEPT_RAW[feed]} | typed)
+    return raw.withColumns({raw_name(name, feed): F.col(name) for name in _KEPT_RAW[feed]} | typed)
 
 
 def clean(bronze: DataFrame, feed: Feed, days: DateSpan | None = None) -> DataFrame:
@@ -129,7 +134,7 @@ def with_region(points: DataFrame, regions: PolygonIndex) -> DataFrame:
 
 def with_raw_key(rows: DataFrame, feed: Feed) -> DataFrame:
     """Put the bronze values back into the key columns of silver rows."""
-    return rows.withColumns({name: F.col(_raw(name, feed)) for name in feed.key})
+    return rows.withColumns({name: F.col(raw_name(name, feed)) for name in feed.key})
 
 
 def published(rows: DataFrame, feed: Feed, *extra: Column | str) -> DataFrame:
@@ -144,8 +149,8 @@ def stamp(rows: DataFrame) -> DataFrame:
 
 def table(lake: Lake, feed: Feed) -> KeyedTable:
     """The feed's stored silver table."""
-    key = [_raw(name, feed) for name in feed.key]
-    precedence = ["_ingested_at", *(_raw(name, feed) for name in feed.value_columns)]
+    key = [raw_name(name, feed) for name in feed.key]
+    precedence = ["_ingested_at", *(raw_name(name, feed) for name in feed.value_columns)]
     return KeyedTable(lake, "silver", feed.name, key, precedence)
 
 
@@ -189,8 +194,3 @@ def _latest_events_around(bronze: DataFrame, days: DateSpan) -> DataFrame:
     slim = bronze.select(*EVENTS.key, *deciding, F.when(wanted, F.struct(*others)).alias("others"))
     winners = greatest_per_key(slim, EVENTS.key, [*deciding, "others"])
     return winners.where(wanted).select(*EVENTS.key, *deciding, "others.*")
-
-
-def _raw(name: str, feed: Feed) -> str:
-    """The stored silver column that holds the raw value of a feed column."""
-    return f"_raw_{name}" if name in _KEPT_RAW[feed] else name

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emberlake.functions.numbers import Z_95
 from emberlake.functions.planar import CELL, TOWN_CELLS_PER_DEGREE, grid_cell
 from emberlake.layers import silver
 from emberlake.models.exposure import recent_events_nearby
@@ -29,7 +30,6 @@ SEPARATE_LAND_USES = ("cropland", "industrial")
 
 # Added to both years' counts, so that a trend from a handful of fires stays close to "no change".
 _PRIOR_DETECTIONS = 20
-_Z_95 = 1.96
 
 _COUNTS = ("near_now", "near_before", "far_now", "far_before")
 
@@ -85,8 +85,8 @@ def attribute_fires(fires: DataFrame, events: DataFrame, window: DateSpan) -> Da
     return regions.withColumns(
         {
             "attributed": estimate(0),
-            "ci_low": estimate(-_Z_95),
-            "ci_high": estimate(_Z_95),
+            "ci_low": estimate(-Z_95),
+            "ci_high": estimate(Z_95),
             "attributed_share": F.try_divide(estimate(0), "n_detections"),
         }
     )

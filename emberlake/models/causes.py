@@ -16,7 +16,7 @@ from emberlake.functions.numbers import total
 from emberlake.functions.planar import CELL, PIXEL_CELLS_PER_DEGREE, TOWN_CELLS_PER_DEGREE, grid_cell, has_valid_point
 from emberlake.layers import silver
 from emberlake.models.exposure import recent_events_nearby
-from emberlake.operators.joins import attach
+from emberlake.operators.joins import attach, attach_all
 from emberlake.runtime import checkpoint, measured_checkpoint
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.schemas import DETECTIONS, EVENTS
@@ -82,11 +82,8 @@ def with_features(detections: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("fires_that_day"), F.avg(F.floor(16 * F.log1p("frp"))).alias("power_that_day"))
         .join(recent_events_nearby(events.where(relevant)).hint("merge"), [*CELL, "day"], "left"),
     }
-    described = placed
-    for key, per_key in surroundings.items():
-        described = attach(described, per_key, key)
     values = ", ".join(f"coalesce(double({feature}), -1D)" for feature in FEATURES)
-    return described.selectExpr(*detections.columns, f"array({values}) AS features")
+    return attach_all(placed, surroundings).selectExpr(*detections.columns, f"array({values}) AS features")
 
 
 def predict_causes(examples: DataFrame, seed: int = 42) -> DataFrame:

@@ -10,21 +10,31 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.planar import cell_index, grid_cell
+from emberlake.functions.planar import CELL, POINT, cell_index, each_cell_index, grid_cell
 from emberlake.operators.joins import stack
-from emberlake.runtime import checkpoint, join_side, measured_checkpoint, total_bytes
+from emberlake.runtime import across_cores, join_side, measured_checkpoint, sized_checkpoint
 
 # A cut cell with at most this many points is searched directly.
-LEAF_POINTS = 256
+LEAF_POINTS = 1024
 
 _SPLITS_PER_SIDE = 8
 _FIRST_CELLS_PER_BOX_SIDE = 16
-_SIDES = ["west", "south", "east", "north"]
-_CELL = ["cell_x", "cell_y"]
-_PARENT = ["parent_x", "parent_y"]
+
+# Cell indexes have 32 bits, which ends the splitting at about a tenth of a metre.
+_MOST_CELLS_PER_DEGREE = 2**20
+
+# A summary is at most this many times as large as the points that it stands for.
+_SUMMARY_OVERHEAD = 3
+
+_SIDES = ("west", "south", "east", "north")
+_PARENT = ("parent_x", "parent_y")
+_TOTALS = ("n_points", "value_sum", "value_max")
+
+_TOUCHED = "max_x >= west AND min_x <= east AND max_y >= south AND min_y <= north"
+_ENCLOSED = "min_x >= west AND max_x <= east AND min_y >= south AND max_y <= north"
 
 
 def daily_totals_in_boxes(
@@ -36,76 +46,61 @@ def daily_totals_in_boxes(
     ``total_days`` from ``start_date``. A point has ``longitude``, ``latitude`` and ``day``, and
     must equal the box in the columns ``on``. Null or NaN in any of these matches nothing.
     """
-    group = [*on, "day"]
-    points = points.select(*group, "longitude", "latitude", value).dropna(subset=[*group, "longitude", "latitude"])
-    points, size = measured_checkpoint(points, n_bytes=total_bytes(points))
+    group, cell = [*on, "day"], [*on, "day", *CELL]
+    points = points.dropna(subset=[*group, *POINT])
     searches, scale = _over_first_cells(boxes.select(box_id, *on, *_SIDES, "start_date", "total_days"))
-    in_span = F.datediff("day", "start_date").between(0, F.col("total_days").cast("bigint") - 1)
-
-    meet_on, admitted, parent_scale = list(on), in_span, scale
+    meet_on, admitted, parent_scale = list(on), "day >= start_date AND datediff(day, start_date) < total_days", scale
     parts = []
     while True:
-        in_cells = points.withColumns(grid_cell(scale))
-        parents = [index.alias(name) for name, index in zip(_PARENT, grid_cell(parent_scale).values())]
-        cells = in_cells.groupBy(*group, *parents, *_CELL).agg(*_totals(value), *_extent())
-        met = searches.join(join_side(cells, 3 * (size["n_bytes"] or 0)), [*meet_on, *_PARENT]).where(
-            admitted & F.expr("max_x >= west AND min_x <= east AND max_y >= south AND min_y <= north")
+        points, n_bytes = sized_checkpoint(points.select(*group, *POINT, value))
+        points = points.withColumns(grid_cell(scale))
+        summaries = join_side(_summarize(points, cell, value, parent_scale), _SUMMARY_OVERHEAD * n_bytes)
+        is_leaf = (F.col("n_points") <= LEAF_POINTS) | F.lit(scale * _SPLITS_PER_SIDE > _MOST_CELLS_PER_DEGREE)
+        step = F.when(F.expr(_ENCLOSED), "take").when(is_leaf, "search").otherwise("split")
+        met, left = measured_checkpoint(
+            searches.join(summaries, [*meet_on, *_PARENT])
+            .where(f"{admitted} AND {_TOUCHED}")
+            .select(box_id, *cell, *_SIDES, *_TOTALS, step.alias("step")),
+            to_split=F.expr("count_if(step = 'split')"),
         )
-        enclosed = F.expr("min_x >= west AND max_x <= east AND min_y >= south AND max_y <= north")
-        # Cell indexes are 32-bit, which ends the splitting at about a tenth of a metre.
-        is_leaf = (F.col("n_points") <= LEAF_POINTS) | F.lit(scale * _SPLITS_PER_SIDE > 2**20)
-        parts.append(met.where(enclosed).select(box_id, "day", "n_points", "value_sum", "value_max"))
-
-        cut = met.where(~enclosed).select(box_id, *group, *_SIDES, *_CELL, is_leaf.alias("is_leaf"))
-        cut, left = measured_checkpoint(cut, to_split=F.count_if(~F.col("is_leaf")))
-        inside = (
-            cut.where("is_leaf")
-            .join(join_side(in_cells, size["n_bytes"]), [*group, *_CELL])
+        parts.append(met.where("step = 'take'").select(box_id, "day", *_TOTALS))
+        parts.append(
+            met.where("step = 'search'")
+            .join(join_side(points, n_bytes), cell)
             .where("longitude BETWEEN west AND east AND latitude BETWEEN south AND north")
+            .selectExpr(box_id, "day", "1 AS n_points", f"{value} AS value_sum", f"{value} AS value_max")
         )
-        single = {"n_points": F.lit(1), "value_sum": F.col(value), "value_max": F.col(value)}
-        parts.append(inside.withColumns(single).select(box_id, "day", *single))
         if not left["to_split"]:
             break
 
-        to_split = cut.where(~F.col("is_leaf")).drop("is_leaf")
-        wanted = join_side(to_split.select(*group, *_CELL).distinct(), size["n_bytes"] // LEAF_POINTS)
-        points = checkpoint(in_cells.join(wanted, [*group, *_CELL], "semi"))
-        searches = to_split.withColumnsRenamed(dict(zip(_CELL, _PARENT)))
-        meet_on, admitted, parent_scale, scale = group, F.lit(True), scale, scale * _SPLITS_PER_SIDE
-
-    return (
-        stack(parts)
-        .groupBy(box_id, "day")
-        .agg(
-            F.sum("n_points").alias("n_points"),
-            F.sum("value_sum").alias("value_sum"),
-            F.max("value_max").alias("value_max"),
-        )
-    )
+        to_split = met.where("step = 'split'").select(box_id, *cell, *_SIDES)
+        points = points.join(join_side(to_split.select(*cell).distinct(), n_bytes // LEAF_POINTS), cell, "semi")
+        searches = to_split.withColumnsRenamed(dict(zip(CELL, _PARENT)))
+        meet_on, admitted, parent_scale, scale = group, "true", scale, scale * _SPLITS_PER_SIDE
+
+    combined = [combine(name).alias(name) for name, combine in zip(_TOTALS, (F.sum, F.sum, F.max))]
+    return stack(parts).groupBy(box_id, "day").agg(*combined)
 
 
 def _over_first_cells(boxes: DataFrame) -> tuple[DataFrame, float]:
     """Repeat each usable box for the cells under it, on a grid coarse enough for the largest."""
     usable = boxes.dropna().where("west <= east AND south <= north AND total_days > 0")
-    degrees = {side: cell_index(side, 1) for side in _SIDES}
-    longest = F.max(F.greatest(degrees["east"] - degrees["west"], degrees["north"] - degrees["south"]))
-    usable, size = measured_checkpoint(usable.repartition(boxes.columns[0]), longest=longest)
+    west, south, east, north = (cell_index(side, 1) for side in _SIDES)
+    usable, size = measured_checkpoint(across_cores(usable), longest=F.max(F.greatest(east - west, north - south)))
     scale = 2.0 ** -math.ceil(math.log2(max(1.0, (size["longest"] or 0) / _FIRST_CELLS_PER_BOX_SIDE)))
-    for name, low, high in zip(_PARENT, _SIDES[:2], _SIDES[2:]):
-        usable = usable.withColumn(
-            name, F.explode(F.sequence(cell_index(low, scale), cell_index(high, scale)))
-        )
-    return usable, scale
-
-
-def _totals(value: str) -> list[Column]:
-    return [F.count("*").alias("n_points"), F.sum(value).alias("value_sum"), F.max(value).alias("value_max")]
-
-
-def _extent() -> list[Column]:
-    return [
-        aggregate(coordinate).alias(f"{name}_{axis}")
-        for name, aggregate in (("min", F.min), ("max", F.max))
-        for axis, coordinate in (("x", "longitude"), ("y", "latitude"))
-    ]
+    columns = usable.withColumn("parent_x", each_cell_index("west", "east", scale))
+    return columns.withColumn("parent_y", each_cell_index("south", "north", scale)), scale
+
+
+def _summarize(points: DataFrame, cell: Sequence[str], value: str, parent_scale: float) -> DataFrame:
+    """Per cell: the coarser cell that holds it, its totals, and the bounding box of its points."""
+    parent = [index.alias(name) for name, index in zip(_PARENT, grid_cell(parent_scale).values())]
+    return points.groupBy(*cell, *parent).agg(
+        F.count("*").alias("n_points"),
+        F.sum(value).alias("value_sum"),
+        F.max(value).alias("value_max"),
+        F.min("longitude").alias("min_x"),
+        F.max("longitude").alias("max_x"),
+        F.min("latitude").alias("min_y"),
+        F.max("latitude").alias("max_y"),
+    )

@@ -13,18 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions import sphere
+from emberlake.functions.planar import POINT
 from emberlake.functions.sphere import AXES
 from emberlake.operators.components import with_component
 from emberlake.operators.joins import attach
 from emberlake.operators.nearest import smallest_radius_with_target
-from emberlake.runtime import broadcast_if_small, checkpoint, measured_checkpoint
-
-_SITE = ["latitude", "longitude"]
+from emberlake.runtime import broadcast_if_small, checkpoint, join_side, measured_checkpoint, sized_checkpoint
 
 # Three cell indexes share one 64-bit id, which sets the smallest cell and so the smallest radius.
 _BITS_PER_AXIS = 21
 _SMALLEST_RADIUS_KM = 0.011
 
+# A ball touches at most this many cubes that are as wide as its radius, or wider.
+_CUBES_IN_REACH = 27
+
 
 def density_clusters(points: DataFrame, point_id: str, radius_km: float, min_points: int) -> DataFrame:
     """Give each point a ``point_role`` and a ``cluster_id``.
@@ -37,57 +39,58 @@ def density_clusters(points: DataFrame, point_id: str, radius_km: float, min_poi
     if radius_km < _SMALLEST_RADIUS_KM:
         raise ValueError(f"the radius must be at least {_SMALLEST_RADIUS_KM} km")
     reach = sphere.chord_km(radius_km)
-    points = checkpoint(points.select(point_id, *_SITE))
-    sites = checkpoint(
-        points.groupBy(*_SITE)
+    points = checkpoint(points.select(point_id, *POINT))
+    sites, n_bytes = sized_checkpoint(
+        points.groupBy(*POINT)
         .agg(F.count("*").alias("weight"), F.min(point_id).alias("lowest_id"))
         .withColumns(sphere.position())
         .withColumn("node", _cell_id(reach / math.sqrt(3) * (1 - 1e-9)))
     )
 
-    thin_cells = sites.groupBy("node").agg(F.sum("weight").alias("weight")).where(F.col("weight") < min_points)
-    thin = sites.join(broadcast_if_small(thin_cells), "node", "semi")
-    fringe = broadcast_if_small(
-        _near(thin, sites.select(*AXES, "weight"), reach)
-        .groupBy(*_SITE)
-        .agg(F.sum("weight").alias("n_near"))
-        .where(F.col("n_near") < min_points)
+    def lookup(rows: DataFrame) -> DataFrame:
+        """A table with at most one row per site, and so no larger than the measured sites."""
+        return join_side(rows, n_bytes)
+
+    thin_cells = sites.groupBy("node").agg(F.sum("weight").alias("n")).where(F.col("n") < min_points)
+    thin = sites.join(lookup(thin_cells), "node", "semi")
+    neighbours = _near(thin, n_bytes, sites.select(*AXES, "weight"), reach).groupBy(*POINT)
+    fringe, fringe_bytes = sized_checkpoint(
+        neighbours.agg(F.sum("weight").alias("n")).where(F.col("n") < min_points).withColumns(sphere.position())
     )
-    core = checkpoint(sites.join(fringe, _SITE, "anti"))
+    core = sites.join(join_side(fringe, fringe_bytes), list(POINT), "anti")
 
-    cells = checkpoint(core.groupBy("node").agg(F.min("lowest_id").alias("lowest_id"), *sphere.box_and_member()))
-    linked = with_component(cells, _cell_links(core, cells, radius_km))
+    cells, cell_bytes = sized_checkpoint(
+        core.groupBy("node").agg(F.min("lowest_id").alias("lowest_id"), *sphere.box_and_member())
+    )
+    linked = with_component(cells.select("node", "lowest_id"), _cell_links(core, cells, cell_bytes, radius_km))
     names = linked.groupBy("component").agg(F.min("lowest_id").alias("cluster_id"))
     clustered = attach(core, attach(linked, names, ["component"]).select("node", "cluster_id"), ["node"])
 
     border = (
-        _near(fringe.withColumns(sphere.position()), clustered.select(*AXES, "cluster_id"), reach)
-        .groupBy(*_SITE)
+        _near(fringe, fringe_bytes, clustered.select(*AXES, "cluster_id"), reach)
+        .groupBy(*POINT)
         .agg(F.lit("border").alias("point_role"), F.min("cluster_id").alias("cluster_id"))
     )
-    roles = border.unionByName(clustered.select(*_SITE, F.lit("core").alias("point_role"), "cluster_id"))
-    return attach(points, roles, _SITE).select(
-        point_id, F.coalesce("point_role", F.lit("noise")).alias("point_role"), "cluster_id"
-    )
+    roles = border.unionByName(clustered.selectExpr(*POINT, "'core' AS point_role", "cluster_id"))
+    return attach(points, roles, POINT).fillna({"point_role": "noise"}).drop(*POINT)
 
 
-def _near(thin: DataFrame, others: DataFrame, reach: float) -> DataFrame:
+def _near(thin: DataFrame, thin_bytes: int, others: DataFrame, reach: float) -> DataFrame:
     """Pair sites of thin cells with the ``others`` in reach, each of which meets only a few."""
     reaching = sphere.with_cubes_in_reach(thin, "cube", reach, 2 * reach)
-    reaching = broadcast_if_small(reaching.select(*_SITE, "cube", *sphere.position_as("thin_")))
+    reaching = join_side(reaching.select(*POINT, "cube", *sphere.position_as("thin_")), _CUBES_IN_REACH * thin_bytes)
     pairs = others.withColumn("cube", sphere.cube_key(2 * reach)).join(reaching, "cube")
     return pairs.where(sphere.squared_chord_to("thin_") <= reach**2)
 
 
-def _cell_links(core: DataFrame, cells: DataFrame, radius_km: float) -> DataFrame:
+def _cell_links(core: DataFrame, cells: DataFrame, cell_bytes: int, radius_km: float) -> DataFrame:
     """The pairs of cells, as ``src`` and ``dst``, that hold two core sites near each other."""
     reach = sphere.chord_km(radius_km)
     around_member = cells.withColumns({axis: F.col(f"member_{axis}") for axis in AXES})
-    reachable = sphere.with_cubes_in_reach(around_member, "cube", 2 * reach, 2 * reach)
-    reachable = broadcast_if_small(reachable.drop(*AXES, "lowest_id").withColumnRenamed("node", "dst"))
+    reachable = sphere.with_cubes_in_reach(around_member, "cube", 2 * reach, 2 * reach).drop(*AXES, "lowest_id")
     facing = (
-        core.select(*_SITE, *AXES, F.col("node").alias("src"), sphere.cube_key(2 * reach).alias("cube"))
-        .join(reachable, "cube")
+        core.select(*AXES, F.col("node").alias("src"), sphere.cube_key(2 * reach).alias("cube"))
+        .join(join_side(reachable.withColumnRenamed("node", "dst"), _CUBES_IN_REACH * cell_bytes), "cube")
         .where((F.col("src") < F.col("dst")) & (sphere.squared_chord_to_box() <= reach**2))
     )
 
@@ -97,12 +100,12 @@ def _cell_links(core: DataFrame, cells: DataFrame, radius_km: float) -> DataFram
     links = verdicts.where("settled").select("src", "dst")
     if not size["open"]:
         return links
-    unsettled = broadcast_if_small(verdicts.where(~F.col("settled")))
+    unsettled = broadcast_if_small(verdicts.where("NOT settled"))
     touching = smallest_radius_with_target(
-        core.select(*_SITE, F.col("node").alias("src")).join(unsettled, "src"),
-        core.select(*_SITE, F.col("node").alias("dst")).join(unsettled, "dst", "semi"),
+        core.selectExpr(*POINT, "node AS src").join(unsettled, "src"),
+        core.selectExpr(*POINT, "node AS dst").join(unsettled, "dst", "semi"),
         [radius_km],
-        key=["src", "dst", *_SITE],
+        key=["src", "dst", *POINT],
         on=["dst"],
     )
     return links.unionByName(touching.select("src", "dst").distinct())

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.runtime import broadcast_if_small
+from emberlake.runtime import broadcast_if_small, concurrently
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,12 +16,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named columns in which null matches null."""
     renamed = {name: f"_right_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -35,12 +33,16 @@ def attach(rows: DataFrame, per_key: DataFrame, key: Sequence[str]) -> DataFrame
     return join_null_safe(rows, broadcast_if_small(per_key), key, "left")
 
 
+def attach_all(rows: DataFrame, by_key: Mapping[tuple[str, ...], DataFrame]) -> DataFrame:
+    """:func:`attach` several tables, which are computed side by side."""
+    measured = concurrently(rows.sparkSession, [partial(broadcast_if_small, table) for table in by_key.values()])
+    for key, per_key in zip(by_key, measured):
+        rows = join_null_safe(rows, per_key, key, "left")
+    return rows
+
+
 def compare_versions(
-    old: DataFrame,
-    new: DataFrame,
-    key: Sequence[str],
-    compared: Sequence[str],
-    shown: Sequence[str] = (),
+    old: DataFrame, new: DataFrame, key: Sequence[str], compared: Sequence[str], shown: Sequence[str] = ()
 ) -> DataFrame:
     """The keys that were ``added``, ``removed`` or ``revised`` between two versions of a table.
 
@@ -50,14 +52,12 @@ def compare_versions(
     names = [*compared, *shown]
     before = old.select(*key, F.struct(*names).alias("old"))
     after = new.select(*key, F.struct(*names).alias("new"))
-    old_values, new_values = (
-        F.struct(*[f"{side}.{name}" for name in compared]) for side in ("old", "new")
-    )
+    old_values, new_values = (F.struct(*[f"{side}.{name}" for name in compared]) for side in ("old", "new"))
     change = (
         F.when(F.col("old").isNull(), "added")
         .when(F.col("new").isNull(), "removed")
         .when(old_values != new_values, "revised")
     )
-    sides = [F.col(f"{side}.{n}").alias(f"{side}_{n}") for n in names for side in ("old", "new")]
+    sides = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in names for side in ("old", "new")]
     changes = before.join(after, list(key), "full").select(*key, change.alias("change"), *sides)
-    return changes.where(F.col("change").isNotNull())
+    return changes.where("change IS NOT NULL")

@@ -71,15 +71,17 @@ def _one_start(points: np.ndarray, weights: np.ndarray, k: int, random: Generato
     """The cost and centres of one weighted k-means++ run."""
 
     def distances_to(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+        return sum((values[:, None] - at) ** 2 for values, at in zip(points.T, centres.T))
 
     chosen, pull = [], weights.astype(float)
     while len(chosen) < k and pull.any():
         chosen.append(points[random.choice(len(points), p=pull / pull.sum())])
         pull = weights * distances_to(np.array(chosen)).min(axis=1)
-    centres = np.array(chosen)
+    centres, owner = np.array(chosen), None
     for _ in range(_MAX_PASSES):
-        owner = distances_to(centres).argmin(axis=1)
+        previous, owner = owner, distances_to(centres).argmin(axis=1)
+        if np.array_equal(previous, owner):
+            break
         for group in np.unique(owner):
             centres[group] = np.average(points[owner == group], axis=0, weights=weights[owner == group])
     return float(weights @ distances_to(centres).min(axis=1)), centres

@@ -54,18 +54,13 @@ def pair_off(left: DataFrame, right: DataFrame, radius_km: float, on: Sequence[s
     )
     settled = []
     for attempt in count():
-        outcome, still_open = measured_checkpoint(
-            _pair_in_tiles(waiting, on, sphere.chord_km(radius_km), attempt),
-            left=F.expr("count_if(_open AND _left IS NOT NULL)"),
-            right=F.expr("count_if(_open AND _left IS NULL)"),
-            dealt_out=F.expr("count_if(_open AND _n_tasks > 1)"),
-        )
-        if not (still_open["left"] and still_open["right"]):
+        outcome, still_open = _take_stock(_pair_in_tiles(waiting, on, sphere.chord_km(radius_km), attempt))
+        if still_open["on_both_sides"] and still_open["dealt_out"]:
+            outcome, still_open = _take_stock(_close_hopeless(outcome, on, radius_km))
+        if not still_open["on_both_sides"]:
             break
         settled.append(outcome.where("NOT _open"))
         waiting = outcome.where("_open").select(*waiting.columns)
-        if still_open["dealt_out"]:
-            waiting = _with_partner_in_reach(waiting, on, radius_km)
     return (
         stack([*settled, outcome])
         .where("_left IS NOT NULL")
@@ -73,6 +68,14 @@ def pair_off(left: DataFrame, right: DataFrame, radius_km: float, on: Sequence[s
     )
 
 
+def _take_stock(outcome: DataFrame) -> tuple[DataFrame, dict[str, bool]]:
+    return measured_checkpoint(
+        outcome,
+        on_both_sides=F.expr("count_if(_open AND _left IS NULL) > 0 AND count_if(_open AND _left IS NOT NULL) > 0"),
+        dealt_out=F.expr("count_if(_open AND _n_tasks > 1) > 0"),
+    )
+
+
 def _pair_in_tiles(waiting: DataFrame, on: Sequence[str], reach: float, attempt: int) -> DataFrame:
     """One pass. Returns all left points, and the right points that are still ``_open``."""
     tiled = _in_tiles(waiting, on, reach, attempt)
@@ -123,7 +126,7 @@ def _in_tiles(waiting: DataFrame, on: Sequence[str], reach: float, attempt: int)
 
 
 def _pair_greedily(points: pa.Table, reach: float) -> pa.Table:
-    """Let each left point in turn take its nearest free right point, which moves into its row."""
+    """Let the left points of each site in turn take the nearest free right points into their rows."""
     points = points.sort_by("_draw")
     place = np.stack([points[axis].to_numpy() for axis in AXES])
     is_left = points["_left"].is_valid().to_numpy()
@@ -132,26 +135,34 @@ def _pair_greedily(points: pa.Table, reach: float) -> pa.Table:
     # Sorted along the longest axis, the right points in reach of a left one lie in one slice.
     along = place[np.ptp(place, axis=1).argmax()]
     rights = rights[np.argsort(along[rights], kind="stable")]
-    starts, stops = (np.searchsorted(along[rights], along[lefts] + step * 1.001) for step in (-reach, reach))
+    starts, stops = (np.searchsorted(along[rights], along + step * 1.001) for step in (-reach, reach))
+
+    sites: dict[tuple[float, ...], list[int]] = {}
+    for left, site in zip(lefts, place.T[lefts].tolist()):
+        sites.setdefault(tuple(site), []).append(left)
 
-    free = place[:, rights].copy()
+    free = np.ascontiguousarray(place[:, rights])
     mate, squared_chord = np.arange(len(along)), np.full(len(along), np.nan)
-    for i in np.flatnonzero(starts < stops):
-        gaps = ((free[:, starts[i] : stops[i]] - place[:, lefts[i], None]) ** 2).sum(axis=0)
-        nearest = gaps.argmin()
-        if gaps[nearest] <= reach**2:
-            mate[lefts[i]], squared_chord[lefts[i]] = rights[starts[i] + nearest], gaps[nearest]
-            free[:, starts[i] + nearest] = np.inf
+    for seekers in sites.values():
+        start, stop = starts[seekers[0]], stops[seekers[0]]
+        gaps = ((free[:, start:stop] - place[:, seekers[:1]]) ** 2).sum(axis=0)
+        near = np.flatnonzero(gaps <= reach**2)
+        if len(near):
+            taken = near[np.argsort(gaps[near], kind="stable")[: len(seekers)]]
+            served = seekers[: len(taken)]
+            mate[served], squared_chord[served], free[:, start + taken] = rights[start + taken], gaps[taken], np.inf
 
     paired = points.set_column(points.column_names.index("_right"), "_right", points["_right"].take(mate))
     paired = paired.append_column("_squared_chord", pa.array(squared_chord, from_pandas=True))
     return paired.take(np.concatenate([lefts, rights[np.isfinite(free[0])]]))
 
 
-def _with_partner_in_reach(waiting: DataFrame, on: Sequence[str], radius_km: float) -> DataFrame:
-    """Keep the open points that have an open point of the other side within the radius."""
+def _close_hopeless(outcome: DataFrame, on: Sequence[str], radius_km: float) -> DataFrame:
+    """Leave only those points open that have an open point of the other side within the radius."""
     group = [*on, "_is_left"]
     site = [*group, *POINT]
-    own, opposite = (waiting.selectExpr("*", f"_left {test} AS _is_left") for test in ("IS NOT NULL", "IS NULL"))
-    hopeful = smallest_radius_with_target(own.select(*site).distinct(), opposite, [radius_km], site, group)
-    return own.join(broadcast_if_small(hopeful), site, "semi").select(*waiting.columns)
+    own, opposite = (outcome.selectExpr("*", f"_left {test} AS _is_left") for test in ("IS NOT NULL", "IS NULL"))
+    open_sites = [rows.where("_open").select(*site).distinct() for rows in (own, opposite)]
+    hopeful = smallest_radius_with_target(*open_sites, [radius_km], key=site, on=group)
+    marked = attach(own, hopeful, site).withColumn("_open", F.expr("_open AND radius_km IS NOT NULL"))
+    return marked.select(*outcome.columns)

@@ -11,6 +11,7 @@ logarithm of the density, and only where it is dense.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,15 +19,18 @@ from pyspark.sql import functions as F
 from emberlake.functions import sphere
 from emberlake.functions.sphere import AXES
 from emberlake.operators.joins import stack
-from emberlake.runtime import checkpoint, join_side, measured_checkpoint, total_bytes
+from emberlake.runtime import join_side, measured_checkpoint, sized_checkpoint
 
-# A cube with at most this many distinct points is searched directly.
-LEAF_POINTS = 256
+# A cube with at most this many targets is searched directly.
+LEAF_POINTS = 1024
 
 _FIRST_SIDE_IN_RADII = 4
-_SPLITS_PER_SIDE = 4
+_SPLITS_PER_SIDE = 8
 _SMALLEST_SIDE_KM = 1e-6
 
+# A summary is at most this many times as large as the targets that it stands for.
+_SUMMARY_OVERHEAD = 4
+
 
 def nearest_within(
     probes: DataFrame, targets: DataFrame, radius_km: float, key: Sequence[str], on: Sequence[str] = ()
@@ -37,8 +41,8 @@ def nearest_within(
     equal it in the non-null columns ``on``. Give each probe once: the key should name a point,
     so that any number of rows on it are searched for together.
     """
-    least = _least_squared_chord(probes, targets, key, on, radius_km)
-    return least.select(*key, sphere.arc_km(F.col("_least")).alias("distance_km"))
+    found = _Search([radius_km], True, key, on).run(probes, targets, F.lit(True))
+    return found.select(*key, sphere.arc_km("_best").alias("distance_km"))
 
 
 def smallest_radius_with_target(
@@ -56,73 +60,87 @@ def smallest_radius_with_target(
     soon as no nearer target could change the answer. ``admits`` is a further condition on the
     probe's columns and the target's columns ``tags``, which should have few values per place.
     """
-    radii_km = sorted(radii_km)
-    least = _least_squared_chord(probes, targets, key, on, radii_km[-1], radii_km, tags, admits)
-    return least.select(*key, _enclosing_radius(F.col("_least"), radii_km).alias("radius_km"))
+    search = _Search(sorted(radii_km), False, key, on, tags)
+    found = search.run(probes, targets, F.lit(True) if admits is None else admits)
+    return found.select(*key, search.radius_around(F.col("_best")).alias("radius_km"))
 
 
-def _least_squared_chord(
-    probes: DataFrame,
-    targets: DataFrame,
-    key: Sequence[str],
-    on: Sequence[str],
-    radius_km: float,
-    radii_km: Sequence[float] = (),
-    tags: Sequence[str] = (),
-    admits: Column | None = None,
-) -> DataFrame:
-    """The search itself. With ``radii_km``, ``_least`` is exact only as to the radius it is in."""
-    reach = sphere.chord_km(radius_km)
-    side = _FIRST_SIDE_IN_RADII * reach
-    group = [*on, *tags]
-    placed = targets.withColumns(sphere.position()).select(*group, *AXES).distinct()
-    points, size = measured_checkpoint(placed, n_bytes=total_bytes(placed))
-
-    nearest_possible, best = sphere.squared_chord_to_box(), F.col("_best")
-    if radii_km:
-        promising = _enclosing_radius(F.col("_bound"), radii_km) < _enclosing_radius(best, radii_km)
-    else:
-        promising = F.col("_bound") < best
-
-    searches = sphere.with_cubes_in_reach(probes.withColumns(sphere.position()), "_parent", reach, side)
-    searches = searches.withColumn("_best", F.lit(None).cast("double"))
-    meet_on, admitted, parent_side = list(on), F.lit(True) if admits is None else admits, side
-    found = []
-    while True:
-        in_cubes = points.withColumn("_cube", sphere.cube_key(side))
-        cubes = in_cubes.groupBy(*group, sphere.cube_key(parent_side).alias("_parent"), "_cube").agg(
-            F.count("*").alias("_size"), *sphere.box_and_member()
-        )
-        to_member = sphere.squared_chord_to("member_")
-        met = (
-            searches.join(join_side(cubes, 4 * (size["n_bytes"] or 0)), [*meet_on, "_parent"])
-            .where(admitted & (nearest_possible <= F.coalesce(best, F.lit(reach**2))))
+@dataclass(frozen=True)
+class _Search:
+    """One search. Distances are squared chords, and ``_best`` is a probe's least one so far.
+
+    Unless the search is ``exact``, that is right only as to which of the radii it lies in.
+    """
+
+    radii_km: Sequence[float]
+    exact: bool
+    key: Sequence[str]
+    on: Sequence[str]
+    tags: Sequence[str] = ()
+
+    @property
+    def reach(self) -> float:
+        return sphere.chord_km(self.radii_km[-1])
+
+    @property
+    def group(self) -> list[str]:
+        return [*self.on, *self.tags]
+
+    def radius_around(self, squared_chord: Column) -> Column:
+        return F.coalesce(*[F.when(squared_chord <= sphere.chord_km(r) ** 2, r) for r in self.radii_km])
+
+    def run(self, probes: DataFrame, targets: DataFrame, admitted: Column) -> DataFrame:
+        """The ``_best`` of each probe that has a target in reach."""
+        side = parent_side = _FIRST_SIDE_IN_RADII * self.reach
+        targets = targets.withColumns(sphere.position())
+        searches = sphere.with_cubes_in_reach(probes.withColumns(sphere.position()), "_parent", self.reach, side)
+        searches = searches.withColumn("_best", F.lit(None).cast("double"))
+        meet_on, cube, found = list(self.on), [*self.group, "_cube"], []
+        while True:
+            targets, n_bytes = sized_checkpoint(targets.select(*self.group, *AXES))
+            targets = targets.withColumn("_cube", sphere.cube_key(side))
+            summaries = targets.groupBy(*cube, sphere.cube_key(parent_side).alias("_parent")).agg(
+                ((F.count("*") <= LEAF_POINTS) | F.lit(side < _SMALLEST_SIDE_KM)).alias("_is_leaf"),
+                *sphere.box_and_member(),
+            )
+            met = searches.join(join_side(summaries, _SUMMARY_OVERHEAD * n_bytes), [*meet_on, "_parent"])
+            met, left = measured_checkpoint(
+                self._weigh(met.where(admitted)), to_split=F.expr("count_if(_open AND NOT _is_leaf)")
+            )
+            members = join_side(targets.select(*cube, *sphere.position_as("to_")), n_bytes)
+            found.append(met.select(*self.key, "_best").where("_best IS NOT NULL"))
+            found.append(self._measure(met.where("_open AND _is_leaf").join(members, cube)))
+            if not left["to_split"]:
+                return stack(found).groupBy(*self.key).agg(F.min("_best").alias("_best"))
+
+            to_split = met.where("_open AND NOT _is_leaf")
+            targets = targets.join(join_side(to_split.select(*cube).distinct(), n_bytes // LEAF_POINTS), cube, "semi")
+            searches = to_split.drop("_is_leaf", "_open").withColumnRenamed("_cube", "_parent")
+            meet_on, admitted, parent_side, side = self.group, F.lit(True), side, side / _SPLITS_PER_SIDE
+
+    def _weigh(self, met: DataFrame) -> DataFrame:
+        """Improve each probe's ``_best`` by the members that it met, and mark the cubes still ``_open``."""
+        bound, to_member, best = sphere.squared_chord_to_box(), sphere.squared_chord_to("member_"), F.col("_best")
+        if self.exact:
+            promising = F.col("_bound") < best
+        else:
+            promising = self.radius_around(F.col("_bound")) < self.radius_around(best)
+        return (
+            met.where(self._no_worse(bound))
             .select(
-                *dict.fromkeys([*key, *group, *AXES, "_cube", "_size"]),
-                nearest_possible.alias("_bound"),
-                F.least(best, F.when(to_member <= reach**2, to_member)).alias("_seen"),
+                *dict.fromkeys([*self.key, *self.group, *AXES, "_cube", "_is_leaf"]),
+                bound.alias("_bound"),
+                F.least(best, F.when(to_member <= self.reach**2, to_member)).alias("_seen"),
             )
-            .withColumn("_best", F.min("_seen").over(Window.partitionBy(*key)))
+            .withColumn("_best", F.min("_seen").over(Window.partitionBy(*self.key)))
             .withColumn("_open", best.isNull() | promising)
-            .where(F.col("_open") | (F.col("_seen") == best))
+            .where("_open OR _seen = _best")
+            .drop("_bound", "_seen")
         )
-        is_leaf = (F.col("_size") <= LEAF_POINTS) | F.lit(side < _SMALLEST_SIDE_KM)
-        met, left = measured_checkpoint(met, to_split=F.count_if(F.col("_open") & ~is_leaf))
-
-        members = join_side(in_cubes.select(*group, "_cube", *sphere.position_as("to_")), size["n_bytes"])
-        scanned = met.where(F.col("_open") & is_leaf).join(members, [*group, "_cube"])
-        to_point = sphere.squared_chord_to("to_")
-        found.append(met.where(F.col("_seen") == best).select(*key, best))
-        found.append(scanned.where(to_point <= F.coalesce(best, F.lit(reach**2))).select(*key, to_point.alias("_best")))
-        if not left["to_split"]:
-            return stack(found).groupBy(*key).agg(F.min("_best").alias("_least"))
-
-        to_split = met.where(F.col("_open") & ~is_leaf)
-        wanted = to_split.select(*group, "_cube").distinct()
-        points = checkpoint(in_cubes.join(join_side(wanted, size["n_bytes"] // LEAF_POINTS), [*group, "_cube"], "semi"))
-        searches = to_split.drop("_size", "_bound", "_seen", "_open").withColumnRenamed("_cube", "_parent")
-        meet_on, admitted, parent_side, side = group, F.lit(True), side, side / _SPLITS_PER_SIDE
-
-
-def _enclosing_radius(squared_chord: Column, radii_km: Sequence[float]) -> Column:
-    return F.coalesce(*[F.when(squared_chord <= sphere.chord_km(r) ** 2, r) for r in radii_km])
+
+    def _measure(self, pairs: DataFrame) -> DataFrame:
+        distance = sphere.squared_chord_to("to_")
+        return pairs.where(self._no_worse(distance)).select(*self.key, distance.alias("_best"))
+
+    def _no_worse(self, squared_chord: Column) -> Column:
+        return squared_chord <= F.coalesce("_best", F.lit(self.reach**2))

@@ -73,6 +73,7 @@ class PolygonIndex:
         )
         self._cells = join_side(cells, measured["n_bytes"])
         self._has_crowded_cells = measured["n_crowded"] > 0
+        self.is_empty = not measured["n_bytes"]
 
     def locate(self, points: DataFrame) -> DataFrame:
         """Add the label columns to ``points`` by their ``longitude`` and ``latitude``.

@@ -41,22 +41,25 @@ def shape(rows: DataFrame) -> DataFrame:
     return per_column(rows, rows.columns, findings)
 
 
-def distinct_sketch(*values: Column | str) -> Column:
-    """Aggregate: a mergeable sketch of the distinct rows of ``values``, unless the first is null."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(values[0]), F.xxhash64(*values)), SKETCH_BITS)
+def distinct_sketch(hashes: Column | str) -> Column:
+    """Aggregate: a mergeable sketch of the distinct non-null hashes."""
+    return F.hll_sketch_agg(hashes, SKETCH_BITS)
 
 
 def approximate_cardinalities(rows: DataFrame) -> DataFrame:
     """Each column's exact number of nulls and estimated number of distinct other values."""
-
-    def findings(name: str) -> list[Column]:
-        return [
+    hashes = F.array(*[F.expr(f"nvl2({name}, xxhash64({name}), NULL)") for name in rows.columns])
+    found = (
+        rows.select(F.posexplode(hashes).alias("column_no", "hash"))
+        .groupBy("column_no")
+        .agg(
             F.count("*").alias("n_rows"),
-            (F.count("*") - F.count(name)).alias("n_null"),
-            F.hll_sketch_estimate(distinct_sketch(name)).alias("approx_distinct"),
-        ]
-
-    return per_column(rows, rows.columns, findings)
+            (F.count("*") - F.count("hash")).alias("n_null"),
+            F.hll_sketch_estimate(distinct_sketch("hash")).alias("approx_distinct"),
+        )
+    )
+    names = small_table(rows.sparkSession, list(enumerate(rows.columns)), "column_no int, column_name string")
+    return names.join(found, "column_no", "left").drop("column_no").fillna(0)
 
 
 def skewness(rows: DataFrame, names: Sequence[str]) -> DataFrame:

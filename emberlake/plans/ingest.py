@@ -39,7 +39,7 @@ def boundary_regions_scan(spark: SparkSession, data_dir: str, settings: Settings
     """Store the features of all boundary layers with their geometry, and summarize each one."""
     work = Workspace(spark, data_dir, settings)
     regions = work.lake.table("silver", "regions")
-    regions.replace(silver.stamp(boundary_features(work.read("boundary_files"))))
+    regions.replace(silver.stamp(boundary_features(work.boundary_files())))
     return measure_features(regions.read().drop("_built_at"))
 
 

@@ -22,18 +22,23 @@ DEFAULT_BROADCAST_LIMIT = 32 << 20
 
 _ACTIONS_AT_ONCE = 8
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Hot keys in sort-merge joins are split at run time, even at the price of another shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One mart needs more generated classes than the default cache holds, so none would be reused.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def build_session(app_name: str = "emberlake") -> SparkSession:
-    """A session with the adaptive settings that the jobs are designed for."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    """The running session, or else a new one with the settings that the jobs are tuned for."""
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,6 +87,12 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
+def sized_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and measure their :func:`total_bytes`."""
+    rows, measured = measured_checkpoint(rows, n_bytes=total_bytes(rows))
+    return rows, measured["n_bytes"]
+
+
 def join_side(rows: DataFrame, n_bytes: int | None) -> DataFrame:
     """Mark ``rows`` of a measured size for a broadcast join if they fit, else for a sort-merge join.
 
@@ -93,8 +104,7 @@ def join_side(rows: DataFrame, n_bytes: int | None) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint and measure ``rows``, then choose their join strategy by :func:`join_side`."""
-    rows, measured = measured_checkpoint(rows, n_bytes=total_bytes(rows))
-    return join_side(rows, measured["n_bytes"])
+    return join_side(*sized_checkpoint(rows))
 
 
 def across_cores(rows: DataFrame, *key: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from emberlake.operators.correlation import spearman
 from emberlake.operators.joins import stack
 from emberlake.operators.nearest_edge import nearest_shape
 from emberlake.operators.polygons import PolygonIndex, polygon_rings
-from emberlake.runtime import checkpoint, small_table
+from emberlake.runtime import checkpoint, concurrently, small_table
 from emberlake.settings import DEFAULTS, DateSpan, Settings
 from emberlake.sources.schemas import DETECTIONS, FEEDS
 from emberlake.spatial.grains import district_mart
@@ -54,9 +56,11 @@ def border_distances(features: DataFrame, max_hops: int) -> DataFrame:
     return reached
 
 
-def correlate_across_borders(mart: DataFrame, features: DataFrame, window: DateSpan, max_hops: int = 3) -> DataFrame:
+def correlate_across_borders(counts: DataFrame, features: DataFrame, window: DateSpan, max_hops: int = 3) -> DataFrame:
     """Per number of borders, correlate a district's daily events with the mean fires that far away."""
-    mart, distances = checkpoint(mart), checkpoint(border_distances(features, max_hops))
+    mart, distances = concurrently(
+        counts.sparkSession, [lambda: checkpoint(counts), lambda: checkpoint(border_distances(features, max_hops))]
+    )
     ring = ["origin", "hops"]
     rings = distances.groupBy(*ring).agg(F.count("*").alias("n_others"))
     fires = mart.selectExpr("district_no AS other", "day", "n_detections").join(distances, "other")
@@ -78,7 +82,8 @@ def boundary_release_impact(spark: SparkSession, data_dir: str, settings: Settin
     """Show how many events and detections would change region under the next boundary release."""
     work = Workspace(spark, data_dir, settings)
     points = stack(work.clean(feed).select(F.lit(feed.name).alias("feed"), "longitude", "latitude") for feed in FEEDS)
-    return count_reassignments(points, work.regions, work.boundary_index(settings.next_region_layer))
+    layers = settings.region_layer, settings.next_region_layer
+    return count_reassignments(points, *concurrently(spark, [partial(work.boundary_index, layer) for layer in layers]))
 
 
 def unmatched_nearest_region(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

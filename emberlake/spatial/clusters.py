@@ -39,6 +39,11 @@ def burning_history(fires: DataFrame) -> DataFrame:
     )
 
 
+def steady_heat(fires: DataFrame, min_days: int = PERSISTENT_MIN_DAYS) -> DataFrame:
+    """The rows of :func:`burning_history` for the cells that burned on many days."""
+    return burning_history(fires).where(F.col("n_days") >= min_days)
+
+
 def join_into_complexes(fires: DataFrame) -> DataFrame:
     """One row per complex: a largest set of burning cell-days that touch in space and time.
 
@@ -74,8 +79,7 @@ def join_into_complexes(fires: DataFrame) -> DataFrame:
 
 def persistent_heat_sources(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the cells that are hot on ten days or more, such as factories, which corroborate falsely."""
-    cells = burning_history(Workspace(spark, data_dir, settings).fire_points(measures=True))
-    return cells.where(F.col("n_days") >= PERSISTENT_MIN_DAYS)
+    return steady_heat(Workspace(spark, data_dir, settings).fire_points(measures=True))
 
 
 def fire_complexes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

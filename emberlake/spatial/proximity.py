@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.numbers import total
+from emberlake.functions.planar import POINT
 from emberlake.layers import silver
 from emberlake.operators.joins import attach, stack
 from emberlake.operators.matching import pair_off
@@ -32,8 +33,7 @@ SWEEP_LAG_DAYS = 3
 SAME_FIRE_KM = 1
 SAME_FIRE_MINUTES = 120
 
-_POINT = ["latitude", "longitude"]
-_SITE_DAY = [*_POINT, "event_date"]
+_SITE_DAY = [*POINT, "event_date"]
 
 
 def nearest_fires(
@@ -47,7 +47,7 @@ def nearest_fires(
         .groupBy(*_SITE_DAY)
         .agg(F.min("distance_km").alias("nearest_km"), F.min("lag_days").alias("first_lag_days"))
     )
-    return attach(events, found, _SITE_DAY).drop(*_POINT).withColumn("corroborated", F.col("nearest_km").isNotNull())
+    return attach(events, found, _SITE_DAY).drop(*POINT).withColumn("corroborated", F.col("nearest_km").isNotNull())
 
 
 def sweep_radii(
@@ -55,7 +55,7 @@ def sweep_radii(
 ) -> DataFrame:
     """Per event type, radius and lag: how many events have a fire that near on that day."""
     sites = checkpoint(events.groupBy(*_SITE_DAY, "event_type").agg(F.count("*").alias("n")))
-    lagged, search = _on_days_after(sites, -max_lag_days, max_lag_days), [*_POINT, "day"]
+    lagged, search = _on_days_after(sites, -max_lag_days, max_lag_days), [*POINT, "day"]
     found = smallest_radius_with_target(lagged.select(*search).distinct(), fires, radii_km, key=search, on=["day"])
     n_matched = total(F.when(F.col("smallest") <= F.col("radius_km"), F.col("n")))
     return (
@@ -72,39 +72,40 @@ def without_event_nearby(
     fires: DataFrame, events: DataFrame, radius_km: float = MATCH_RADIUS_KM, max_lag_days: int = MAX_LAG_DAYS
 ) -> DataFrame:
     """The fires with no event within the radius on their ``day`` or the days just before."""
-    fires, search = checkpoint(fires), [*_POINT, "day"]
-    causes = _on_days_after(events.select(*_SITE_DAY), 0, max_lag_days)
+    fires, search = checkpoint(fires), [*POINT, "day"]
+    causes = _on_days_after(events.select(*_SITE_DAY).distinct(), 0, max_lag_days)
     explained = smallest_radius_with_target(fires.select(*search).distinct(), causes, [radius_km], search, on=["day"])
     return attach(fires, explained, search).where(F.col("radius_km").isNull()).drop("radius_km")
 
 
 def sensor_agreement(fires: DataFrame, radius_km: float = SAME_FIRE_KM, minutes: int = SAME_FIRE_MINUTES) -> DataFrame:
-    """Per sensor and day, how many detections another sensor confirms nearby at about that time."""
-    sighting = [*_POINT, "sensor_source", "day", "minute"]
-    timed = fires.withColumn("minute", F.floor(F.unix_seconds("acq_datetime") / 60))
-    sightings = checkpoint(timed.groupBy(*sighting).agg(F.count("*").alias("n")))
+    """Per sensor and day, how many detections another sensor confirms nearby at about that time.
+
+    Time is cut into slots so long that a detection has to look into two at most.
+    """
+    sightings = checkpoint(fires.selectExpr(*DETECTIONS.key, "day", "unix_seconds(acq_datetime) DIV 60 AS minute"))
     first_slot, slot, last_slot = (F.floor((F.col("minute") + k * minutes) / (4 * minutes)) for k in (-1, 0, 1))
     others = sightings.withColumn("slot", slot).withColumnsRenamed({"sensor_source": "seen_by", "minute": "seen_at"})
     confirmed = smallest_radius_with_target(
         sightings.withColumn("slot", F.explode(F.sequence(first_slot, last_slot))),
         others,
         [radius_km],
-        key=[*sighting, "n"],
+        key=[*DETECTIONS.key, "day"],
         on=["slot"],
         tags=["seen_by", "seen_at"],
         admits=(F.col("seen_by") != F.col("sensor_source")) & (F.abs(F.col("seen_at") - F.col("minute")) <= minutes),
     )
     return (
-        stack([sightings, confirmed.withColumnRenamed("n", "n_confirmed")])
+        stack([sightings, confirmed])
         .groupBy("sensor_source", "day")
-        .agg(F.sum("n").alias("n_detections"), total("n_confirmed").alias("n_confirmed"))
+        .agg(F.count("minute").alias("n_detections"), F.count("radius_km").alias("n_confirmed"))
         .withColumn("agreement_rate", F.col("n_confirmed") / F.col("n_detections"))
     )
 
 
 def pair_with_fires(events: DataFrame, fires: DataFrame, radius_km: float = MATCH_RADIUS_KM) -> DataFrame:
     """Give each event at most one fire of its own day, each fire serving at most one event."""
-    dated = events.select("event_id_cnty", *_POINT, F.col("event_date").alias("day"))
+    dated = events.select("event_id_cnty", *POINT, F.col("event_date").alias("day"))
     pairs = pair_off(dated, fires.select(*DETECTIONS.key, "day"), radius_km, on=["day"])
     partner = [f"partner.{name}" for name in DETECTIONS.key]
     return pairs.select("event_id_cnty", F.col("day").alias("event_date"), *partner, "distance_km")

@@ -7,7 +7,7 @@ dropped for its age.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberlake.runtime import concurrently, scratch_folder, spread_if_small
+from emberlake.runtime import concurrently, scratch_folder
 from emberlake.sources.files import Folder
 from emberlake.sources.schemas import INPUT_SCHEMAS
 from emberlake.workspace import Workspace
@@ -87,8 +87,8 @@ class Channel:
 StreamingJob = Callable[[Workspace, Channel], StreamingQuery]
 
 
-def replay(work: Workspace, job: StreamingJob, *table_names: str, n_deliveries: int = 2) -> None:
-    """Feed whole input tables through a streaming job, as when its tables are first filled.
+def replay(work: Workspace, job: StreamingJob, tables: Mapping[str, DataFrame], n_deliveries: int = 2) -> None:
+    """Feed whole tables, by input name, through a streaming job, as when its tables are first filled.
 
     Every row comes in exactly one delivery, chosen by hash, so loads arrive out of order. The job
     stops after each delivery and starts again from its saved progress.
@@ -97,16 +97,20 @@ def replay(work: Workspace, job: StreamingJob, *table_names: str, n_deliveries:
     channel = Channel(f"{folder}/inbox", f"{folder}/progress")
 
     def pack(name: str) -> None:
-        rows = spread_if_small(work.read(name))
-        packed = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), n_deliveries))
+        packed = tables[name].withColumn("delivery", F.pmod(F.xxhash64("*"), n_deliveries))
         packed.write.parquet(f"{channel.inbox}/{name}/_waiting", partitionBy="delivery")
 
-    concurrently(work.spark, [partial(pack, name) for name in table_names])
-    inboxes = [Folder(work.spark, f"{channel.inbox}/{name}") for name in table_names]
+    def deliver(name: str, delivery: int) -> None:
+        inbox, waiting = Folder(work.spark, f"{channel.inbox}/{name}"), f"_waiting/delivery={delivery}"
+        if not inbox.has(waiting):
+            # Even an empty file makes a batch, and so lets the job create its tables.
+            tables[name].limit(0).write.parquet(f"{channel.inbox}/{name}/{waiting}")
+        inbox.reveal(waiting, f"delivery-{delivery}")
+
+    concurrently(work.spark, [partial(pack, name) for name in tables])
     for delivery in range(n_deliveries):
-        for inbox in inboxes:
-            if inbox.has(waiting := f"_waiting/delivery={delivery}"):
-                inbox.reveal(waiting, f"delivery-{delivery}")
+        for name in tables:
+            deliver(name, delivery)
         job(work, channel).awaitTermination()
 
 

@@ -14,7 +14,7 @@ from emberlake.functions.planar import CELL, POINT
 from emberlake.operators.joins import stack
 from emberlake.operators.latest import greatest_per_key
 from emberlake.operators.series import merge_spells
-from emberlake.runtime import join_side, measured_checkpoint, total_bytes
+from emberlake.runtime import join_side, sized_checkpoint
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.keyed_table import KeyedTable
 from emberlake.sources.lake import Lake
@@ -42,10 +42,10 @@ class EpisodeTable(KeyedTable):
         instants = detections.groupBy(*CELL, F.col("acq_datetime").alias("started_at")).agg(
             F.max("acq_datetime").alias("last_seen_at"), F.count("*").alias("n_detections")
         )
-        instants, size = measured_checkpoint(instants, n_bytes=total_bytes(instants))
+        instants, n_bytes = sized_checkpoint(instants)
         touched = instants.where("false")
         if self.exists():
-            touched = self.read().join(join_side(instants.select(*CELL), size["n_bytes"]), list(CELL), "semi")
+            touched = self.read().join(join_side(instants.select(*CELL), n_bytes), list(CELL), "semi")
         episodes = merge_spells(
             stack([touched, instants]), CELL, "started_at", "last_seen_at", "n_detections", EPISODE_GAP_HOURS * 3600
         )
@@ -65,5 +65,5 @@ def follow_episodes(work: Workspace, channel: Channel) -> StreamingQuery:
 def stream_fire_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stream all detections, and return each 3 km cell's episodes of burning without a 36-hour pause."""
     work = Workspace(spark, data_dir, settings)
-    replay(work, follow_episodes, DETECTIONS.bronze_input)
+    replay(work, follow_episodes, {DETECTIONS.bronze_input: work.bronze(DETECTIONS).select(*DETECTIONS.key)})
     return EpisodeTable(work.lake).read().drop("_revision")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.functions.dates import utc_date
-from emberlake.functions.planar import CELL
+from emberlake.functions.planar import CELL, POINT
 from emberlake.operators.joins import stack
 from emberlake.runtime import broadcast_if_small, join_side, measured_checkpoint, total_bytes
 from emberlake.settings import DEFAULTS, Settings
@@ -48,7 +48,8 @@ def follow_matches(work: Workspace, channel: Channel) -> StreamingQuery:
 def stream_event_fire_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stream both feeds, and return the matches raised where a report and a fire met in a 3 km cell."""
     work = Workspace(spark, data_dir, settings)
-    replay(work, follow_matches, EVENTS.bronze_input, DETECTIONS.bronze_input)
+    read = {EVENTS: [*EVENTS.key, "event_date", *POINT], DETECTIONS: DETECTIONS.key}
+    replay(work, follow_matches, {feed.bronze_input: work.bronze(feed).select(*names) for feed, names in read.items()})
     return match_table(work.lake).read()
 
 

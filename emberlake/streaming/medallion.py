@@ -6,6 +6,7 @@ the stored silver table and not in stream state, so a batch job can take over at
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from emberlake.layers import bronze, gold, silver
 from emberlake.operators.joins import stack
 from emberlake.runtime import concurrently
 from emberlake.settings import DEFAULTS, Settings
-from emberlake.sources.schemas import DETECTIONS, EVENTS, Feed
+from emberlake.sources.schemas import DETECTIONS, EVENTS, FEEDS, Feed
 from emberlake.streaming.core import Channel, replay
 from emberlake.workspace import Workspace
 
@@ -37,19 +38,19 @@ def follow_into_silver(feed: Feed, work: Workspace, channel: Channel) -> Streami
     return channel.for_each_batch(channel.read(work.spark, feed.responses_input), merge)
 
 
-def follow_into_mart(mart: gold.Mart, work: Workspace, channel: Channel) -> StreamingQuery:
-    """Merge arriving bronze rows into silver, and apply what that changed to the mart.
+def follow_into_marts(marts: Sequence[gold.Mart], work: Workspace, channel: Channel) -> StreamingQuery:
+    """Merge arriving bronze rows into silver, and apply what that changed to the marts.
 
-    All feeds of the mart run through one query, so the mart has a single writer, and a feed with
+    All their feeds run through one query, so each table has a single writer, and a feed with
     nothing new doesn't hold the other up.
     """
-    regions = work.regions
-    arrivals = stack(channel.read(work.spark, f.bronze_input).select(F.struct("*").alias(f.name)) for f in mart.feeds)
+    feeds, regions = [feed for feed in FEEDS if any(feed in mart.feeds for mart in marts)], work.regions
+    arrivals = stack(channel.read(work.spark, f.bronze_input).select(F.struct("*").alias(f.name)) for f in feeds)
 
     def update(batch: DataFrame, token: str) -> None:
-        loads = {feed: batch.where(F.col(feed.name).isNotNull()).select(f"{feed.name}.*") for feed in mart.feeds}
-        concurrently(work.spark, [partial(silver.merge, work.lake, f, loads[f], regions, token) for f in mart.feeds])
-        mart.refresh(work.lake)
+        loads = {feed: batch.where(F.col(feed.name).isNotNull()).select(f"{feed.name}.*") for feed in feeds}
+        concurrently(work.spark, [partial(silver.merge, work.lake, f, loads[f], regions, token) for f in feeds])
+        concurrently(work.spark, [partial(mart.refresh, work.lake) for mart in marts])
 
     return channel.for_each_batch(arrivals, update)
 
@@ -57,14 +58,14 @@ def follow_into_mart(mart: gold.Mart, work: Workspace, channel: Channel) -> Stre
 def stream_ingest_event_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stream all JSON pages into bronze, with a restart on the way, and return that table."""
     work = Workspace(spark, data_dir, settings)
-    replay(work, partial(follow_into_bronze, EVENTS), EVENTS.responses_input)
+    replay(work, partial(follow_into_bronze, EVENTS), {EVENTS.responses_input: work.responses(EVENTS)})
     return bronze.read(work.lake, EVENTS)
 
 
 def stream_chunks_to_silver(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stream all CSV chunks into a clean, region-tagged detection table, and return it."""
     work = Workspace(spark, data_dir, settings)
-    replay(work, partial(follow_into_silver, DETECTIONS), DETECTIONS.responses_input)
+    replay(work, partial(follow_into_silver, DETECTIONS), {DETECTIONS.responses_input: work.responses(DETECTIONS)})
     return silver.published(silver.table(work.lake, DETECTIONS).read(), DETECTIONS, "acq_time")
 
 
@@ -81,5 +82,5 @@ def stream_corroboration_mart(spark: SparkSession, data_dir: str, settings: Sett
 
 
 def _replay_into(mart: gold.Mart, work: Workspace) -> DataFrame:
-    replay(work, partial(follow_into_mart, mart), *[feed.bronze_input for feed in mart.contributions])
+    replay(work, partial(follow_into_marts, [mart]), {feed.bronze_input: work.bronze(feed) for feed in mart.feeds})
     return mart.read(work.lake)

@@ -14,7 +14,7 @@ from emberlake.layers import bronze, gold, silver
 from emberlake.operators.polygons import PolygonIndex
 from emberlake.runtime import scratch_folder, spread_if_small
 from emberlake.settings import DEFAULTS, DateSpan, Settings
-from emberlake.sources.boundaries import boundary_features
+from emberlake.sources.boundaries import boundary_features, read_boundary_files
 from emberlake.sources.files import Folder
 from emberlake.sources.lake import Lake, WriteGate
 from emberlake.sources.schemas import DETECTIONS, EVENTS, INPUT_SCHEMAS, Feed
@@ -69,18 +69,21 @@ class Workspace:
         if not stored.exists() and Folder(self.spark, self.data_dir).has(f"{feed.bronze_input}.parquet"):
             stored.adopt(self.path(feed.bronze_input), INPUT_SCHEMAS[feed.bronze_input])
 
+    def boundary_files(self) -> DataFrame:
+        """The GeoJSON text of each boundary layer."""
+        path = self.settings.boundary_path
+        return read_boundary_files(self.spark, path) if path else self.read("boundary_files")
+
     def features(self, layer: str) -> DataFrame:
         """The features of one boundary layer."""
-        files = self.read("boundary_files").where(F.col("layer_name") == layer)
+        files = self.boundary_files().where(F.col("layer_name") == layer)
         return boundary_features(files).drop("layer_name", "geometry_type")
 
     def boundary_index(self, layer: str) -> PolygonIndex:
         """Gives points a layer's ``feature_no``, ``region_name`` and ``region_code``. Built once."""
         with self._index_locks.setdefault(layer, Lock()):
             if layer not in self._indexes:
-                label = ["feature_no", *silver.REGION]
-                index = PolygonIndex(self.features(layer), label, BOUNDARY_CELLS_PER_DEGREE, from_one_file=True)
-                self._indexes[layer] = index
+                self._indexes[layer] = self._build_index(layer)
             return self._indexes[layer]
 
     @property
@@ -140,6 +143,15 @@ class Workspace:
         """The daily corroboration mart."""
         return self._rows_of(self.marts.corroboration)
 
+    def _build_index(self, layer: str) -> PolygonIndex:
+        label = ["feature_no", *silver.REGION]
+        index = PolygonIndex(self.features(layer), label, BOUNDARY_CELLS_PER_DEGREE, from_one_file=True)
+        if index.is_empty:
+            layers = [row.layer_name for row in self.boundary_files().select("layer_name").collect()]
+            if layers and layer not in layers:
+                raise LookupError(f"there is no boundary layer {layer!r}; choose from {', '.join(sorted(layers))}")
+        return index
+
     def _rows_of(self, mart: gold.Mart) -> DataFrame:
         if mart.table(self.lake).exists():
             return mart.read(self.lake)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -15,21 +16,28 @@ from emberlake.sources.schemas import INPUT_SCHEMAS
 class Definitions:
     """The defined results over one folder of input tables, each worked out once."""
 
-    def __init__(self, data_dir: Path) -> None:
-        self._db = duckdb.connect()
-        self._db.execute("SET TimeZone = 'UTC'")
+    def __init__(self, data_dir: Path | str) -> None:
+        self.data_dir = str(data_dir)
+        self.db = duckdb.connect()
+        self.db.execute("SET TimeZone = 'UTC'")
         for name in INPUT_SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
-            self._db.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+            self.db.execute(f"CREATE VIEW {name} AS FROM '{files}'")
 
     def result(self, name: str) -> pa.Table:
         for block, text in building_blocks(name).items():
-            self._db.execute(f"CREATE TABLE IF NOT EXISTS {block} AS {text}")
-        return self._db.sql(f"FROM {name}").to_arrow_table()
+            self.db.execute(f"CREATE TABLE IF NOT EXISTS {block} AS {text}")
+        return self.db.sql(f"FROM {name}").to_arrow_table()
 
-    def rows(self, name: str) -> list[dict]:
-        return self.result(name).to_pylist()
+    def frame(self, name: str) -> pd.DataFrame:
+        return self.result(name).to_pandas()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, in sorted order with nulls first."""
+    found = [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the folder of sample tables."""
+"""One Spark session for all tests, and the folders of input tables that they share."""
 
 import os
 from pathlib import Path
@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from emberlake.runtime import BROADCAST_LIMIT_KEY
+from emberlake.runtime import BROADCAST_LIMIT_KEY, SESSION_SETTINGS
+from emberlake.sources.lake import Lake
+from tests.comparison import Definitions
 
 
 @pytest.fixture(scope="session")
@@ -14,8 +16,10 @@ def spark(tmp_path_factory):
     """A session far from UTC, so that any reliance on the session's time zone shows."""
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "6g")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "3")
+        .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/Anchorage")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         .config("spark.ui.enabled", "false")
@@ -32,6 +36,18 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(samples) -> Definitions:
+    """The medium sample tables, with the results that plain SQL gives on them."""
+    return Definitions(samples / "sf0.01")
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    """An empty lake."""
+    return Lake(spark, str(tmp_path / "lake"))
+
+
 @pytest.fixture
 def spark_conf(spark):
     """A function that changes a session setting for the length of one test."""
@@ -54,3 +70,10 @@ def without_broadcasts(spark_conf):
     """Make every table count as too large to broadcast."""
     spark_conf(BROADCAST_LIMIT_KEY, "-1")
     spark_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    """Run a test once as on small tables, and once as on tables that are too large to broadcast."""
+    if request.param == "shuffled":
+        request.getfixturevalue("without_broadcasts")
