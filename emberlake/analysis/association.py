@@ -1,4 +1,4 @@
-"""Do events and fires go together? Correlations, their uncertainty, lags and a test against chance.
+"""Do events and fires go together? Correlations, their uncertainty and their lags.
 
 The mart has no row for a region-day on which nothing was seen. Unless a function says that it
 fills such days, they take no part.
@@ -6,13 +6,11 @@ fills such days, they take no part.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.analysis.summaries import national_series
-from emberlake.functions.numbers import correlation_p_value, total
+from emberlake.functions.numbers import correlation_p_value
 from emberlake.operators.bootstrap import spearman_interval
 from emberlake.operators.correlation import cross_correlation, pearson_r, spearman, varies
 from emberlake.operators.joins import stack
@@ -89,41 +87,6 @@ def fit_power_law(mart: DataFrame) -> DataFrame:
     )
 
 
-def compare_with_chance(mart: DataFrame, window: DateSpan) -> DataFrame:
-    """The exact chance of at least as many corroborated days if fires fell on days at random.
-
-    Within a region that number is hypergeometric. For the total row, which has no region, the
-    regions' distributions are convolved; they are one short list per region of the map.
-    """
-    counts = ["event_days", "fire_days", "observed", "expected"]
-    fewest, most = F.expr(f"greatest(event_days + fire_days - {window.days}, 0)"), F.least("event_days", "fire_days")
-    regions = checkpoint(
-        mart.where(window.contains("day"))
-        .groupBy("region_name")
-        .agg(
-            F.count_if("has_events").alias("event_days"),
-            F.count_if("has_detections").alias("fire_days"),
-            F.count_if("corroborated").alias("observed"),
-        )
-        .withColumns(
-            {
-                "expected": F.col("event_days") * F.col("fire_days") / window.days,
-                "fewest": fewest,
-                "chances": F.transform(F.sequence(fewest, most), lambda k: _overlap_chance(k, window.days)),
-            }
-        )
-    )
-    convolved = F.expr(
-        """aggregate(sort_array(collect_list(chances)), array(1D), (so_far, next) ->
-            transform(sequence(0, size(so_far) + size(next) - 2), k ->
-                aggregate(sequence(0, size(next) - 1), 0D, (chance, j) ->
-                    chance + next[j] * coalesce(get(so_far, k - j), 0D))))"""
-    )
-    overall = regions.agg(*[total(name).alias(name) for name in (*counts, "fewest")], convolved.alias("chances"))
-    tail = "least(1D, aggregate(filter(chances, (chance, k) -> fewest + k >= observed), 0D, (a, b) -> a + b))"
-    return stack([regions, overall]).select("region_name", *counts, F.expr(tail).alias("p_value"))
-
-
 def event_detection_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test whether event and detection counts move together over region-days."""
     return correlate_counts(Workspace(spark, data_dir, settings).mart())
@@ -154,23 +117,5 @@ def loglog_fit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     return fit_power_law(Workspace(spark, data_dir, settings).mart())
 
 
-def corroboration_chance_test(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Test whether events and fires share more days than chance, given how often a region burns anyway."""
-    return compare_with_chance(Workspace(spark, data_dir, settings).mart(), settings.window)
-
-
 def _with_p_value(lags: DataFrame) -> DataFrame:
     return lags.withColumn("p_value", correlation_p_value(F.col("rho"), F.col("n_pairs")))
-
-
-def _overlap_chance(overlap: Column, n_days: int) -> Column:
-    """The chance that ``fire_days`` random days of ``n_days`` hit exactly so many ``event_days``."""
-    log_factorials = F.expr("array(" + ", ".join(f"{math.lgamma(n + 1)!r}D" for n in range(n_days + 1)) + ")")
-
-    def log_choose(n: Column, k: Column) -> Column:
-        of_n, of_k, of_rest = (F.get(log_factorials, number.cast("int")) for number in (n, k, n - k))
-        return of_n - of_k - of_rest
-
-    events, fires = F.col("event_days"), F.col("fire_days")
-    ways = log_choose(events, overlap) + log_choose(n_days - events, fires - overlap)
-    return F.exp(ways - log_choose(F.lit(n_days), fires))

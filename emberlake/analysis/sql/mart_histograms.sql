@@ -8,7 +8,8 @@ WITH exact AS (
 ), bins AS (
     SELECT *, unnest(range(1, 41))::INT AS bin_no FROM spans
 )
-SELECT measure, bin_no, (low + width * (bin_no - 1) / 40) / 1e6 AS bin_low, (low + width * bin_no / 40) / 1e6 AS bin_high,
+SELECT measure, bin_no, (low + width * (bin_no - 1) / 40) / 1e6 AS bin_low,
+       (low + width * bin_no / 40) / 1e6 AS bin_high,
        count(*) FILTER (40 * (millionths - low) >= width * (bin_no - 1)
                         AND (40 * (millionths - low) < width * bin_no OR bin_no = 40)) AS n_rows
 FROM bins JOIN exact USING (measure)

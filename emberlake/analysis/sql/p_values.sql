@@ -6,5 +6,6 @@ WITH series AS (
     FROM correlations
 )
 SELECT g, n, r,
-       if(r IS NULL OR n < 3, NULL, greatest(0, 1 - n % 2 * asin(sine) * 2 / pi() - sine * terms / sqrt(pi()))) AS p_value
+       if(r IS NULL OR n < 3, NULL,
+          greatest(0, 1 - n % 2 * asin(sine) * 2 / pi() - sine * terms / sqrt(pi()))) AS p_value
 FROM series

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,10 +40,9 @@ def detection_rules() -> dict[str, Column]:
 
 def split_by_rules(rows: DataFrame, rules: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
     """The rows that pass all rules, and the others with one flag per rule. Null means failed."""
-    flags = F.struct(*[(~F.coalesce(rule, F.lit(False))).alias(flag) for flag, rule in rules.items()])
-    flagged = rows.select("*", F.inline(F.array(flags)))
-    fails = F.array_contains(F.array(*rules), True)
-    return flagged.where(~fails).drop(*rules), flagged.where(fails)
+    flags = {flag: ~rule.eqNullSafe(True) for flag, rule in rules.items()}
+    fails = reduce(or_, flags.values())
+    return rows.where(~fails), rows.where(fails).withColumns(flags)
 
 
 def quarantine(work: Workspace, feed: Feed, rules: Mapping[str, Column]) -> DataFrame:

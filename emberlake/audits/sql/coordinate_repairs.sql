@@ -10,6 +10,7 @@ WITH lost AS (
     SELECT *, 'adm1', 'swapped', latitude, longitude FROM lost
 )
 SELECT event_id_cnty, repair, y AS latitude, x AS longitude, region_name,
-       coalesce(nullif(lower(trim(admin1, ' ')), '') = lower(replace(region_name, ' Oblast', '')), false) AS label_agrees
+       coalesce(nullif(lower(trim(admin1, ' ')), '') = lower(replace(region_name, ' Oblast', '')),
+                false) AS label_agrees
 FROM places JOIN {{containing_features}} USING (x, y)
 WHERE region_name IS NOT NULL

@@ -12,6 +12,7 @@ WITH RECURSIVE usable AS (
 ), responses AS (
     SELECT fetch_id, count(*) AS n_responses, count(*) - count(elements) AS n_unusable FROM page_elements GROUP BY ALL
 )
-SELECT fetch_id, complete, if(complete, NULL, n_pages + 1)::INT AS resume_page, n_pages, n_records, n_responses, n_unusable
+SELECT fetch_id, complete, if(complete, NULL, n_pages + 1)::INT AS resume_page,
+       n_pages, n_records, n_responses, n_unusable
 FROM walk JOIN responses USING (fetch_id)
 QUALIFY row_number() OVER (PARTITION BY fetch_id ORDER BY n_pages DESC) = 1

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from emberlake.catalog import STREAMS, all_jobs
 from emberlake.layers import bronze
+from emberlake.plans.exports import export_corroboration, export_weekly
 from emberlake.plans.lookups import run_sql
 from emberlake.plans.run import STEPS, Run
 from emberlake.runtime import build_session
@@ -71,6 +72,13 @@ def _follow(args: argparse.Namespace, settings: Settings) -> None:
     STREAMS[args.table](Workspace(build_session(), args.data, settings), channel).awaitTermination()
 
 
+def _export(args: argparse.Namespace, settings: Settings) -> None:
+    """Export both stored marts as CSV, and print the folders that hold the files."""
+    lake = Lake(build_session(), settings.lake_root)
+    for export in (export_weekly, export_corroboration):
+        print(export(lake, settings).folder())
+
+
 def _sql(args: argparse.Namespace, settings: Settings) -> None:
     """Run Spark SQL on a stored table, which it knows as t."""
     lake = Lake(build_session(), settings.lake_root)
@@ -128,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--max-files-per-batch", type=int)
     follow.add_argument("--state-partitions", type=int)
 
+    add("export", _export)
+
     sql = add("sql", _sql, table, result)
     sql.add_argument("statement", nargs="?", help="by default the rows are counted")
     sql.add_argument("--version", type=int, help="an earlier version of the table")

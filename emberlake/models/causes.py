@@ -75,12 +75,13 @@ def with_features(detections: DataFrame, events: DataFrame) -> DataFrame:
         last=F.max(F.unix_date("day")),
     )
     relevant = F.unix_date("event_date").between(F.lit(days["first"]), F.lit(days["last"])) & has_valid_point()
+    cell_days = placed.groupBy(*CELL, "day").agg(
+        F.count("*").alias("fires_that_day"), F.avg(F.floor(16 * F.log1p("frp"))).alias("power_that_day")
+    )
     surroundings = {
-        (*pixel,): placed.groupBy(*pixel).agg(F.count_distinct("day").alias("days_hot")),
-        (*CELL,): placed.groupBy(*CELL).agg(F.count("*").alias("fires_ever"), F.avg("night").alias("night_share")),
-        (*CELL, "day"): placed.groupBy(*CELL, "day")
-        .agg(F.count("*").alias("fires_that_day"), F.avg(F.floor(16 * F.log1p("frp"))).alias("power_that_day"))
-        .join(recent_events_nearby(events.where(relevant)).hint("merge"), [*CELL, "day"], "left"),
+        tuple(pixel): placed.groupBy(*pixel).agg(F.count_distinct("day").alias("days_hot")),
+        CELL: placed.groupBy(*CELL).agg(F.count("*").alias("fires_ever"), F.avg("night").alias("night_share")),
+        (*CELL, "day"): cell_days.join(recent_events_nearby(events.where(relevant)), [*CELL, "day"], "left"),
     }
     values = ", ".join(f"coalesce(double({feature}), -1D)" for feature in FEATURES)
     return attach_all(placed, surroundings).selectExpr(*detections.columns, f"array({values}) AS features")
@@ -103,10 +104,11 @@ def predict_causes(examples: DataFrame, seed: int = 42) -> DataFrame:
         train.repartition(math.ceil(sum(sizes.values()) / _TRAINING_ROWS_PER_TASK), *DETECTIONS.key)
         .sortWithinPartitions(*DETECTIONS.key)
         .withColumn("label", F.array_position(F.lit(causes), F.col("reviewed_cause")) - 1)
+        .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(causes)}})
     )
     vectors = {"features": array_to_vector(F.col("features"))}
-    forest = RandomForestClassifier(numTrees=24, maxDepth=8, minInstancesPerNode=2, seed=seed)
-    scored = forest.fit(ordered.withColumns(vectors)).transform(examples.withColumns(vectors))
+    forest = RandomForestClassifier(numTrees=12, maxDepth=6, minInstancesPerNode=3, seed=seed)
+    scored = forest.fit(checkpoint(ordered).withColumns(vectors)).transform(examples.withColumns(vectors))
     return scored.select(
         *kept,
         F.get(F.lit(causes), F.col("prediction").cast("int")).alias("predicted_cause"),

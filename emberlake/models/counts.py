@@ -4,49 +4,46 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.numbers import total
 from emberlake.functions.planar import CELL, TOWN_CELLS_PER_DEGREE, grid_cell
 from emberlake.operators.poisson import fit_poisson
+from emberlake.operators.series import on_calendar
 from emberlake.runtime import measured_checkpoint, small_table
 from emberlake.settings import DEFAULTS, DateSpan, Settings
 from emberlake.spatial.grains import grid_mart
 from emberlake.workspace import Workspace
 
+# Each term but the intercept is the logarithm of 1 plus the count of that name.
+COUNTED_TERMS = ("events_same_day", "events_day_before", "fires_year_before")
 
-def fit_detection_counts(grid: DataFrame, earlier_fires: DataFrame, window: DateSpan) -> DataFrame:
-    """Fit a Poisson model to every cell of a grid mart on every day of the window but the first.
 
-    Each term but the intercept is the logarithm of 1 plus a count. Coefficients are null if the
-    data doesn't determine them. Cell-days with equal terms are pooled first, so the fit iterates
-    over a small table.
-    """
-    calendars = grid.groupBy(*CELL).agg(
-        F.map_from_entries(F.collect_list(F.struct("day", F.struct("n_events", "n_detections")))).alias("by_day")
-    )
+def observations(grid: DataFrame, earlier_fires: DataFrame, window: DateSpan) -> DataFrame:
+    """Every cell of a grid mart on every day of the window but the first, with the model's counts."""
     burned = earlier_fires.withColumns(grid_cell(TOWN_CELLS_PER_DEGREE)).groupBy(*CELL).count()
-    today, yesterday = (F.try_element_at("by_day", F.date_sub("day", days)) for days in (0, 1))
-    counts = {
-        "events_same_day": today["n_events"],
-        "events_day_before": yesterday["n_events"],
-        "fires_year_before": F.col("count"),
-    }
-    terms = {"intercept": F.lit(1.0)} | {name: F.log1p(name) for name in counts}
-    pooled, size = measured_checkpoint(
-        calendars.join(burned, list(CELL), "left")
-        .withColumn("day", F.explode(window.widened(before=-1).dates()))
-        .withColumns({name: F.zeroifnull(count) for name, count in counts.items()})
-        .groupBy(*counts)
-        .agg(total(today["n_detections"]).alias("detections"), F.count("*").alias("cell_days"))
-        .withColumns(terms),
-        n=total("cell_days"),
+    return (
+        on_calendar(grid, CELL, "day", window.dates(), ["n_events", "n_detections"])
+        .withColumn("events_day_before", F.lag("n_events").over(Window.partitionBy(*CELL).orderBy("day")))
+        .where(F.col("day") > window.start)
+        .join(burned, list(CELL), "left")
+        .withColumns({"events_same_day": F.col("n_events"), "fires_year_before": F.zeroifnull("count")})
     )
-    weights = fit_poisson(pooled, list(terms), "detections", "cell_days")
-    estimates = [(w, math.exp(w)) for w in weights] if weights else [(None, None)] * len(terms)
+
+
+def fit_detection_counts(cell_days: DataFrame) -> DataFrame:
+    """Fit a Poisson model to the :func:`observations`. Coefficients are null if they are not determined.
+
+    Cell-days with equal terms are pooled first, so the fit iterates over a small table.
+    """
+    terms = {"intercept": F.lit(1.0)} | {name: F.log1p(name) for name in COUNTED_TERMS}
+    pooled = cell_days.groupBy(*COUNTED_TERMS).agg(F.sum("n_detections").alias("seen"), F.count("*").alias("n"))
+    pooled, size = measured_checkpoint(pooled.withColumns(terms), n=total("n"))
+    weights = fit_poisson(pooled, list(terms), count="seen", exposure="n")
+    estimates = [(weight, math.exp(weight)) for weight in weights] if weights else [(None, None)] * len(terms)
     return small_table(
-        grid.sparkSession,
+        cell_days.sparkSession,
         [(term, size["n"], *estimate) for term, estimate in zip(terms, estimates)],
         "term string, n_observations bigint, coefficient double, rate_ratio double",
     )
@@ -56,4 +53,4 @@ def detection_count_model(spark: SparkSession, data_dir: str, settings: Settings
     """Estimate how a cell's detections rise with its events of the same and of the previous day."""
     work, window = Workspace(spark, data_dir, settings), settings.window
     mart, rows = grid_mart(work)
-    return fit_detection_counts(mart.build(rows), work.fire_points(window.year_before()), window)
+    return fit_detection_counts(observations(mart.build(rows), work.fire_points(window.year_before()), window))

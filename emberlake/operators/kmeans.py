@@ -2,7 +2,8 @@
 
 A single start can end far from the best grouping, and MLlib's estimator can neither try several
 nor begin from given centres. So the rows are first condensed onto a bounded grid in feature
-space, where starts are cheap. The best of them is then refined on all rows.
+space, where starts are cheap. The best of them is then refined on all rows. Only the means of
+grid cells and of groups ever leave the cluster.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ _STARTS = 30
 _MAX_PASSES = 20
 _ENOUGH_GAIN = 1e-3
 
-# The grid starts with 6 cells per deviation, wider far out, and gets finer while few are occupied.
+# The grid starts with 6 cells per deviation and gets finer only while few are occupied. Cells widen
+# exponentially away from the mean, so even a trillion rows span fewer than 180 per feature.
 _RESOLUTIONS = [6.0 * 8**power for power in range(16)]
 _ENOUGH_CELLS = 64
 

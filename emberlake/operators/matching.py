@@ -25,10 +25,10 @@ from emberlake.functions.planar import POINT
 from emberlake.functions.sphere import AXES
 from emberlake.operators.joins import attach, stack
 from emberlake.operators.nearest import smallest_radius_with_target
-from emberlake.runtime import broadcast_if_small, checkpoint, measured_checkpoint
+from emberlake.runtime import checkpoint, measured_checkpoint
 
 # A task pairs about this many points at most, however crowded a place is.
-POINTS_PER_TASK = 16_384
+POINTS_PER_TASK = 8192
 
 _SMALLEST_TILE_IN_RADII = 12
 _N_SHIFTS = 4
@@ -146,7 +146,8 @@ def _pair_greedily(points: pa.Table, reach: float) -> pa.Table:
     for seekers in sites.values():
         start, stop = starts[seekers[0]], stops[seekers[0]]
         gaps = ((free[:, start:stop] - place[:, seekers[:1]]) ** 2).sum(axis=0)
-        near = np.flatnonzero(gaps <= reach**2)
+        enough = np.partition(gaps, len(seekers))[len(seekers)] if len(seekers) < len(gaps) else np.inf
+        near = np.flatnonzero(gaps <= min(enough, reach**2))
         if len(near):
             taken = near[np.argsort(gaps[near], kind="stable")[: len(seekers)]]
             served = seekers[: len(taken)]

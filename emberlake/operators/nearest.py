@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from emberlake.functions import sphere
 from emberlake.functions.sphere import AXES
 from emberlake.operators.joins import stack
-from emberlake.runtime import join_side, measured_checkpoint, sized_checkpoint
+from emberlake.runtime import broadcast_if_small, checkpoint, join_side, measured_checkpoint, sized_checkpoint
 
 # A cube with at most this many targets is searched directly.
 LEAF_POINTS = 1024
@@ -28,9 +28,6 @@ _FIRST_SIDE_IN_RADII = 4
 _SPLITS_PER_SIDE = 8
 _SMALLEST_SIDE_KM = 1e-6
 
-# A summary is at most this many times as large as the targets that it stands for.
-_SUMMARY_OVERHEAD = 4
-
 
 def nearest_within(
     probes: DataFrame, targets: DataFrame, radius_km: float, key: Sequence[str], on: Sequence[str] = ()
@@ -41,7 +38,7 @@ def nearest_within(
     equal it in the non-null columns ``on``. Give each probe once: the key should name a point,
     so that any number of rows on it are searched for together.
     """
-    found = _Search([radius_km], True, key, on).run(probes, targets, F.lit(True))
+    found = _Search([radius_km], exact=True, key=key, on=on).run(probes, targets, F.lit(True))
     return found.select(*key, sphere.arc_km("_best").alias("distance_km"))
 
 
@@ -60,9 +57,10 @@ def smallest_radius_with_target(
     soon as no nearer target could change the answer. ``admits`` is a further condition on the
     probe's columns and the target's columns ``tags``, which should have few values per place.
     """
-    search = _Search(sorted(radii_km), False, key, on, tags)
+    search = _Search(sorted(radii_km), exact=False, key=key, on=on, tags=tags)
     found = search.run(probes, targets, F.lit(True) if admits is None else admits)
-    return found.select(*key, search.radius_around(F.col("_best")).alias("radius_km"))
+    holding = [F.when(F.col("_best") <= sphere.chord_km(radius) ** 2, radius) for radius in search.radii_km]
+    return found.select(*key, F.coalesce(*holding).alias("radius_km"))
 
 
 @dataclass(frozen=True)
@@ -86,61 +84,78 @@ class _Search:
     def group(self) -> list[str]:
         return [*self.on, *self.tags]
 
-    def radius_around(self, squared_chord: Column) -> Column:
-        return F.coalesce(*[F.when(squared_chord <= sphere.chord_km(r) ** 2, r) for r in self.radii_km])
-
     def run(self, probes: DataFrame, targets: DataFrame, admitted: Column) -> DataFrame:
         """The ``_best`` of each probe that has a target in reach."""
         side = parent_side = _FIRST_SIDE_IN_RADII * self.reach
         targets = targets.withColumns(sphere.position())
         searches = sphere.with_cubes_in_reach(probes.withColumns(sphere.position()), "_parent", self.reach, side)
         searches = searches.withColumn("_best", F.lit(None).cast("double"))
-        meet_on, cube, found = list(self.on), [*self.group, "_cube"], []
+        meet_on, cube, found = [*self.on, "_parent"], [*self.group, "_cube"], []
         while True:
             targets, n_bytes = sized_checkpoint(targets.select(*self.group, *AXES))
             targets = targets.withColumn("_cube", sphere.cube_key(side))
-            summaries = targets.groupBy(*cube, sphere.cube_key(parent_side).alias("_parent")).agg(
-                ((F.count("*") <= LEAF_POINTS) | F.lit(side < _SMALLEST_SIDE_KM)).alias("_is_leaf"),
-                *sphere.box_and_member(),
+            summaries = broadcast_if_small(
+                targets.groupBy(*cube, sphere.cube_key(parent_side).alias("_parent")).agg(
+                    ((F.count("*") <= LEAF_POINTS) | F.lit(side < _SMALLEST_SIDE_KM)).alias("_is_leaf"),
+                    *sphere.box_and_member(),
+                )
             )
-            met = searches.join(join_side(summaries, _SUMMARY_OVERHEAD * n_bytes), [*meet_on, "_parent"])
+            if self.tags or side < parent_side:
+                met = searches.join(summaries, meet_on).where(admitted)
+                searches = checkpoint(self._tighten(met, searches.columns))
+                found.append(searches)
+                searches = searches.where(self._could_improve(F.col("_bound"))).drop("_bound")
             met, left = measured_checkpoint(
-                self._weigh(met.where(admitted)), to_split=F.expr("count_if(_open AND NOT _is_leaf)")
+                self._weigh(searches.join(summaries, meet_on).where(admitted)),
+                to_split=F.expr("count_if(_open AND NOT _is_leaf)"),
             )
             members = join_side(targets.select(*cube, *sphere.position_as("to_")), n_bytes)
-            found.append(met.select(*self.key, "_best").where("_best IS NOT NULL"))
-            found.append(self._measure(met.where("_open AND _is_leaf").join(members, cube)))
+            found += [met, self._measure(met.where("_open AND _is_leaf").join(members, cube))]
             if not left["to_split"]:
-                return stack(found).groupBy(*self.key).agg(F.min("_best").alias("_best"))
+                break
 
             to_split = met.where("_open AND NOT _is_leaf")
             targets = targets.join(join_side(to_split.select(*cube).distinct(), n_bytes // LEAF_POINTS), cube, "semi")
             searches = to_split.drop("_is_leaf", "_open").withColumnRenamed("_cube", "_parent")
-            meet_on, admitted, parent_side, side = self.group, F.lit(True), side, side / _SPLITS_PER_SIDE
+            meet_on, admitted, parent_side, side = [*self.group, "_parent"], F.lit(True), side, side / _SPLITS_PER_SIDE
+
+        distances = stack(rows.select(*self.key, "_best").where("_best IS NOT NULL") for rows in found)
+        return distances.groupBy(*self.key).agg(F.min("_best").alias("_best"))
+
+    def _tighten(self, met: DataFrame, search_columns: Sequence[str]) -> DataFrame:
+        """Reduce the summaries that each search met to their best member and their least ``_bound``.
+
+        Where a search meets many, this partial aggregation keeps most of them out of the shuffle.
+        """
+        bound = sphere.squared_chord_to_box()
+        searches = met.where(self._could_improve(bound)).groupBy(*[name for name in search_columns if name != "_best"])
+        return searches.agg(F.min(self._best_with_member()).alias("_best"), F.min(bound).alias("_bound"))
 
     def _weigh(self, met: DataFrame) -> DataFrame:
-        """Improve each probe's ``_best`` by the members that it met, and mark the cubes still ``_open``."""
-        bound, to_member, best = sphere.squared_chord_to_box(), sphere.squared_chord_to("member_"), F.col("_best")
-        if self.exact:
-            promising = F.col("_bound") < best
-        else:
-            promising = self.radius_around(F.col("_bound")) < self.radius_around(best)
+        """Improve each probe's ``_best`` by all members that it met, and mark the cubes still ``_open``."""
+        kept = dict.fromkeys([*self.key, *self.group, *AXES, "_cube", "_is_leaf"])
+        bound = sphere.squared_chord_to_box()
         return (
-            met.where(self._no_worse(bound))
-            .select(
-                *dict.fromkeys([*self.key, *self.group, *AXES, "_cube", "_is_leaf"]),
-                bound.alias("_bound"),
-                F.least(best, F.when(to_member <= self.reach**2, to_member)).alias("_seen"),
-            )
+            met.where(self._could_improve(bound))
+            .select(*kept, bound.alias("_bound"), self._best_with_member().alias("_seen"))
             .withColumn("_best", F.min("_seen").over(Window.partitionBy(*self.key)))
-            .withColumn("_open", best.isNull() | promising)
+            .withColumn("_open", self._could_improve(F.col("_bound")))
             .where("_open OR _seen = _best")
             .drop("_bound", "_seen")
         )
 
     def _measure(self, pairs: DataFrame) -> DataFrame:
         distance = sphere.squared_chord_to("to_")
-        return pairs.where(self._no_worse(distance)).select(*self.key, distance.alias("_best"))
+        return pairs.where(self._could_improve(distance)).withColumn("_best", distance)
 
-    def _no_worse(self, squared_chord: Column) -> Column:
-        return squared_chord <= F.coalesce("_best", F.lit(self.reach**2))
+    def _best_with_member(self) -> Column:
+        distance = sphere.squared_chord_to("member_")
+        return F.least("_best", F.when(distance <= self.reach**2, distance))
+
+    def _could_improve(self, distance: Column) -> Column:
+        """Whether a target at this distance would change the probe's answer."""
+        if self.exact:
+            return F.coalesce(distance < F.col("_best"), distance <= self.reach**2)
+        limits = [f"{sphere.chord_km(radius) ** 2}D" for radius in reversed(self.radii_km)]
+        unmet = " ".join(f"WHEN _best IS NULL OR _best > {limit} THEN {limit}" for limit in limits)
+        return distance <= F.expr(f"CASE {unmet} ELSE -1 END")

@@ -18,9 +18,7 @@ from emberlake.runtime import checkpoint
 _RANGES_PER_E_FOLD = 1024
 
 
-def with_weight_below(
-    rows: DataFrame, by: Sequence[str], bucket: str, order: str, weight: str
-) -> DataFrame:
+def with_weight_below(rows: DataFrame, by: Sequence[str], bucket: str, order: str, weight: str) -> DataFrame:
     """Add ``below``, the weight of the group's earlier rows, and ``total``, that of all its rows.
 
     Rows are ordered by ``bucket``, then ``order``. A task sorts one bucket, or one row per bucket.
@@ -46,9 +44,7 @@ def with_weight_below(
     )
 
 
-def frequencies(
-    rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None
-) -> DataFrame:
+def frequencies(rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """One row per group and distinct non-null ``value``, with the counts that place it.
 
     ``n`` rows of the group have the value, ``below`` have a smaller one and ``total`` have any.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from emberlake.layers import gold
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.csv_export import CsvExport
+from emberlake.sources.lake import Lake
 from emberlake.workspace import Workspace
 
 
@@ -39,33 +40,33 @@ def fold_corroboration(mart: DataFrame, folds: Mapping[str, str]) -> DataFrame:
     return gold.with_flags(fold_names(mart, folds).groupBy("region_name", "day").agg(*sums))
 
 
-def export_weekly(work: Workspace) -> CsvExport:
+def export_weekly(lake: Lake, settings: Settings) -> CsvExport:
     """Replace the weekly export with the stored weekly mart, folded."""
-    folded = fold_weekly(work.marts.weekly.read(work.lake), work.settings.region_folds)
-    return _export(work, "weekly", folded, ["region_name", "week_start"])
+    folded = fold_weekly(gold.weekly_mart().read(lake), settings.region_folds)
+    return _export(lake, "weekly", folded, ["region_name", "week_start"])
 
 
-def export_corroboration(work: Workspace) -> CsvExport:
+def export_corroboration(lake: Lake, settings: Settings) -> CsvExport:
     """Replace the daily export with the stored corroboration mart, folded."""
-    folded = fold_corroboration(work.marts.corroboration.read(work.lake), work.settings.region_folds)
-    return _export(work, "corroboration", folded, ["region_name", "day"])
+    folded = fold_corroboration(gold.corroboration_mart(settings.window).read(lake), settings.region_folds)
+    return _export(lake, "corroboration", folded, ["region_name", "day"])
 
 
 def export_weekly_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the weekly mart, export it by region and week, and read the CSV back in file order."""
     work = Workspace(spark, data_dir, settings)
     work.store(work.marts.weekly)
-    return export_weekly(work).read_numbered("sort_position")
+    return export_weekly(work.lake, settings).read_numbered("sort_position")
 
 
 def export_corroboration_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the main mart, export it by region and day, and read the CSV back in file order."""
     work = Workspace(spark, data_dir, settings)
     work.store(work.marts.corroboration)
-    return export_corroboration(work).read_numbered("sort_position")
+    return export_corroboration(work.lake, settings).read_numbered("sort_position")
 
 
-def _export(work: Workspace, name: str, rows: DataFrame, order: Sequence[str]) -> CsvExport:
-    export = CsvExport(work.lake, name)
+def _export(lake: Lake, name: str, rows: DataFrame, order: Sequence[str]) -> CsvExport:
+    export = CsvExport(lake, name)
     export.replace(rows.orderBy(*order))
     return export

@@ -12,5 +12,6 @@ WITH texts AS (
            make_timestamp(epoch_us(fetched_at))::DATE AS ingest_date
     FROM chunk_lines
 )
-SELECT * REPLACE (if(isfinite(latitude), latitude, NULL) AS latitude, if(isfinite(longitude), longitude, NULL) AS longitude)
+SELECT * REPLACE (if(isfinite(latitude), latitude, NULL) AS latitude,
+                  if(isfinite(longitude), longitude, NULL) AS longitude)
 FROM texts

@@ -31,13 +31,10 @@ def boundary_features(files: DataFrame) -> DataFrame:
     regions would leave every point unmatched.
     """
     collection = F.from_json("geojson", _COLLECTION_SCHEMA, _FAIL_FAST)
-    features = files.select(
-        "layer_name", F.posexplode(collection["features"]).alias("feature_no", "feature")
-    )
+    features = files.select("layer_name", F.posexplode(collection["features"]).alias("feature_no", "feature"))
     kind, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
-    nested = F.when(kind == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))).when(
-        kind == "MultiPolygon", coordinates
-    )
+    in_a_list = F.concat(F.lit("["), coordinates, F.lit("]"))
+    nested = F.when(kind == "Polygon", in_a_list).when(kind == "MultiPolygon", coordinates)
     return features.select(
         "layer_name",
         "feature_no",

@@ -88,10 +88,7 @@ FEEDS = (EVENTS, DETECTIONS)
 INPUT_SCHEMAS = {
     "bronze_events": f"{EVENTS.schema}, {_LINEAGE_SCHEMA}",
     "bronze_detections": f"{DETECTIONS.schema}, sensor_source string, {_LINEAGE_SCHEMA}",
-    "event_pages": (
-        "page_id bigint, fetch_id bigint, fetched_at timestamp, page_no int, page_limit int, "
-        "payload string"
-    ),
+    "event_pages": "page_id bigint, fetch_id bigint, fetched_at timestamp, page_no int, page_limit int, payload string",
     "detection_chunks": (
         "chunk_id bigint, request_id bigint, sensor_source string, chunk_start date, "
         "fetched_at timestamp, payload string"

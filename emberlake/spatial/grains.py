@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.numbers import total, totals
-from emberlake.functions.planar import CELL, TOWN_CELLS_PER_DEGREE, grid_cell, has_valid_point, spread_to_neighbours
+from emberlake.functions.planar import CELL, POINT, TOWN_CELLS_PER_DEGREE, grid_cell, has_valid_point
 from emberlake.layers import gold
 from emberlake.operators.correlation import spearman
 from emberlake.operators.joins import stack
 from emberlake.runtime import checkpoint, small_table
-from emberlake.settings import DEFAULTS, Box, DateSpan, Settings
+from emberlake.settings import DEFAULTS, DateSpan, Settings
 from emberlake.sources.schemas import FEEDS, Feed
 from emberlake.workspace import Workspace
 
 GRAINS_PER_DEGREE = (1, 8, 32, 128)
 GRAINS_IN_DAYS = (1, 5, 30)
 
+_GRAIN = ["cells_per_degree", "period_days"]
+_COUNTS = ("n_events", "n_detections")
 _DISTRICT = {"feature_no": "district_no", "region_name": "district_name"}
 
 
@@ -39,34 +40,14 @@ def grid_mart(work: Workspace) -> tuple[gold.Mart, dict[Feed, DataFrame]]:
 
 
 def compare_grains(events: DataFrame, fires: DataFrame, window: DateSpan) -> DataFrame:
-    """Corroboration rate and rank correlation for each combination of cell size and period.
-
-    Points are counted once on the finest grain, and the coarser ones are summed from that.
-    """
-    grain, counts, finest = ["cells_per_degree", "period_days"], ["n_events", "n_detections"], max(GRAINS_PER_DEGREE)
-    sums, start = totals(*counts), F.lit(window.start)
-    points = stack(
-        rows.select("longitude", "latitude", F.datediff(day, start).alias("period"), F.lit(1).alias(count))
-        for rows, day, count in ((events, "event_date", "n_events"), (fires, "day", "n_detections"))
-    )
-    coarser = {name: F.floor(F.col(name) * F.col("cells_per_degree") / finest) for name in CELL}
-    units = (
-        points.withColumns(grid_cell(finest))
-        .groupBy(*CELL, "period")
-        .agg(*sums)
-        .withColumn("cells_per_degree", F.explode(F.lit(list(GRAINS_PER_DEGREE))))
-        .withColumn("period_days", F.explode(F.lit(list(GRAINS_IN_DAYS))))
-        .withColumns({**coarser, "period": F.floor(F.col("period") / F.col("period_days"))})
-        .groupBy(*grain, *CELL, "period")
-        .agg(*sums)
-    )
-    patterns = checkpoint(units.groupBy(*grain, *counts).agg(F.count("*").alias("units")))
-
-    grains = [(cells, days) for cells in GRAINS_PER_DEGREE for days in GRAINS_IN_DAYS]
+    """Corroboration rate and rank correlation for each combination of cell size and period."""
+    units = _units_of_all_grains(events, fires, window)
+    patterns = checkpoint(units.groupBy(*_GRAIN, *_COUNTS).agg(F.count("*").alias("units")))
+    grains = list(product(GRAINS_PER_DEGREE, GRAINS_IN_DAYS))
     rates = (
         stack([small_table(events.sparkSession, grains, "cells_per_degree int, period_days int"), patterns])
         .transform(gold.with_flags)
-        .groupBy(*grain)
+        .groupBy(*_GRAIN)
         .agg(
             total("units").alias("n_units"),
             total(F.when(F.col("has_events"), F.col("units"))).alias("event_units"),
@@ -74,37 +55,7 @@ def compare_grains(events: DataFrame, fires: DataFrame, window: DateSpan) -> Dat
         )
         .withColumn("corroboration_rate", F.try_divide("corroborated_units", "event_units"))
     )
-    return rates.join(spearman(patterns, *counts, by=grain, weight="units").drop("n"), grain, "left")
-
-
-def score_hotspots(feeds: Mapping[str, DataFrame], box: Box, cells_per_degree: int = 8) -> DataFrame:
-    """For each feed and each cell of a grid over ``box``, the Getis-Ord Gi* score of its 3 x 3 block.
-
-    The grid's size follows from the box alone, so each feed's cells fit one window partition.
-    """
-    columns = range(math.floor(box.west * cells_per_degree), math.ceil(box.east * cells_per_degree))
-    rows = range(math.floor(box.south * cells_per_degree), math.ceil(box.north * cells_per_degree))
-    n_cells = len(columns) * len(rows)
-    points = stack(p.select(F.lit(feed).alias("feed"), "longitude", "latitude") for feed, p in feeds.items())
-    grid = small_table(points.sparkSession, [(feed,) for feed in feeds], "feed string")
-    on_grid, block_size = F.lit(True), F.lit(1)
-    for name, extent in zip(CELL, (columns, rows)):
-        first, last = F.lit(extent[0]), F.lit(extent[-1])
-        grid = grid.withColumn(name, F.explode(F.sequence(first, last)))
-        on_grid &= F.col(name).between(first, last)
-        block_size *= F.least(F.col(name) + 1, last) - F.greatest(F.col(name) - 1, first) + 1
-
-    counts = points.withColumns(grid_cell(cells_per_degree)).where(on_grid).groupBy("feed", *CELL).count()
-    shares = spread_to_neighbours(counts.withColumn("home", F.array(*CELL))).where(on_grid)
-    own = F.when(F.col("home") == F.array(*CELL), F.col("count"))
-    cells = (
-        stack([grid, shares])
-        .groupBy("feed", *CELL)
-        .agg(total(own).alias("n_points"), total("count").alias("local_points"))
-    )
-    mean, deviation = (aggregate("n_points").over(Window.partitionBy("feed")) for aggregate in (F.avg, F.stddev_pop))
-    by_chance = deviation * F.sqrt(F.try_divide(block_size * (n_cells - block_size), F.lit(n_cells - 1)))
-    return cells.withColumn("z_score", F.try_divide(F.col("local_points") - block_size * mean, by_chance))
+    return rates.join(spearman(patterns, *_COUNTS, by=_GRAIN, weight="units").drop("n"), _GRAIN, "left")
 
 
 def district_corroboration_mart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -127,7 +78,21 @@ def corroboration_by_grain(spark: SparkSession, data_dir: str, settings: Setting
     return compare_grains(work.event_points(window), work.fire_points(window), window)
 
 
-def hotspot_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score a regular grid for local concentrations of events and of fires, for side-by-side heat maps."""
-    work, window = Workspace(spark, data_dir, settings), settings.window
-    return score_hotspots({"events": work.event_points(window), "detections": work.fire_points(window)}, settings.box)
+def _units_of_all_grains(events: DataFrame, fires: DataFrame, window: DateSpan) -> DataFrame:
+    """Both counts per grain, cell and period. Points are counted once; coarser grains sum those counts."""
+    finest = max(GRAINS_PER_DEGREE)
+    points = stack(
+        rows.select(*POINT, F.datediff(day, F.lit(window.start)).alias("period"), F.lit(1).alias(count))
+        for rows, day, count in zip((events, fires), ("event_date", "day"), _COUNTS)
+    )
+    coarser = {name: F.floor(F.col(name) * F.col("cells_per_degree") / finest) for name in CELL}
+    return (
+        points.withColumns(grid_cell(finest))
+        .groupBy(*CELL, "period")
+        .agg(*totals(*_COUNTS))
+        .withColumn("cells_per_degree", F.explode(F.lit(list(GRAINS_PER_DEGREE))))
+        .withColumn("period_days", F.explode(F.lit(list(GRAINS_IN_DAYS))))
+        .withColumns(coarser | {"period": F.expr("period DIV period_days")})
+        .groupBy(*_GRAIN, *CELL, "period")
+        .agg(*totals(*_COUNTS))
+    )

@@ -6,6 +6,7 @@ WITH confirmed AS (
       AND 2 * 6371 * asin(sqrt(pow(sin(radians(b.y - a.y) / 2), 2)
           + cos(radians(a.y)) * cos(radians(b.y)) * pow(sin(radians(b.x - a.x) / 2), 2))) <= 1
 )
-SELECT sensor_source, day, count(*) AS n_detections, count(seen) AS n_confirmed, count(seen) / count(*) AS agreement_rate
+SELECT sensor_source, day, count(*) AS n_detections, count(seen) AS n_confirmed,
+       count(seen) / count(*) AS agreement_rate
 FROM valid_fires LEFT JOIN confirmed USING (x, y, acq_datetime, sensor_source)
 GROUP BY ALL

@@ -7,8 +7,10 @@ WITH instants AS (
     FROM instants
     WINDOW w AS (PARTITION BY cell_x, cell_y ORDER BY acq_datetime)
 )
-SELECT cell_x, cell_y, min(acq_datetime) AS started_at, max(acq_datetime) AS last_seen_at, sum(n)::BIGINT AS n_detections
+SELECT cell_x, cell_y, min(acq_datetime) AS started_at, max(acq_datetime) AS last_seen_at,
+       sum(n)::BIGINT AS n_detections
 FROM (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY cell_x, cell_y ORDER BY acq_datetime) AS episode FROM pauses
+    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY cell_x, cell_y ORDER BY acq_datetime) AS episode
+    FROM pauses
 )
 GROUP BY cell_x, cell_y, episode

@@ -1,6 +1,7 @@
 """Whole runs on a small lake: restarts, incremental refreshes, settings and the command line."""
 
 import json
+import re
 from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -170,6 +171,11 @@ def test_the_example_settings_are_the_defaults():
     assert Settings.from_toml((Path(__file__).parents[1] / "settings.example.toml").read_text()) == DEFAULTS
 
 
+def test_the_list_of_jobs_is_complete():
+    listed = re.findall(r"^\| \[(\w+)\]", (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(all_jobs())
+
+
 def test_the_command_line_lands_files_builds_and_answers(spark, lake, tmp_path, capsys):
     def call(*arguments):
         cli.main([*map(str, arguments), "--lake", lake.root])
@@ -194,6 +200,8 @@ def test_the_command_line_lands_files_builds_and_answers(spark, lake, tmp_path,
     assert "Velmora Oblast" in call("sql", "silver", "detections", "SELECT region_name FROM t")
     call("job", "state_composition", "--output", tmp_path / "states", *source)
     assert tuples(spark.read.parquet(str(tmp_path / "states"))) == [("both", 1, 1.0)]
+    (weekly,) = Path(call("export").splitlines()[0]).glob("*.csv")
+    assert weekly.read_text().splitlines()[1:] == ["Velmora Oblast,2025,24,2025-06-09,K-2,1,1"]
     assert len(call("jobs").splitlines()) == len(all_jobs())
 
 

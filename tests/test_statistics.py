@@ -9,7 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from emberlake.analysis import association
+from emberlake.analysis.association import bootstrap_spearman_ci
+from emberlake.analysis.chance import compare_with_chance, corroboration_chance_test
 from emberlake.operators import bootstrap, correlation, profile, ranks
 from emberlake.runtime import small_table
 from emberlake.settings import DateSpan
@@ -123,7 +124,7 @@ def test_resamples_without_a_correlation_are_skipped(spark):
 
 def test_the_samples_interval_matches_plain_resampling(spark, sample):
     mart = sample.frame("corroboration_mart")
-    found = association.bootstrap_spearman_ci(spark, sample.data_dir).first()
+    found = bootstrap_spearman_ci(spark, sample.data_dir).first()
     low, high = resampled_interval(mart.n_events.to_numpy(), mart.n_detections.to_numpy())
     assert (found.n, found.n_used) == (len(mart), 5000)
     assert (found.ci_low, found.ci_high) == pytest.approx((low, high), abs=(high - low) / 10)
@@ -138,7 +139,7 @@ def test_the_chance_of_shared_days_matches_counting_every_case(spark):
         for day in events | fires
     ]
     schema = "region_name string, day date, has_events boolean, has_detections boolean, corroborated boolean"
-    found = association.compare_with_chance(small_table(spark, rows, schema), week)
+    found = compare_with_chance(small_table(spark, rows, schema), week)
 
     def chance(*chosen):
         overlaps = [[len(events & set(c)) for c in combinations(range(7), len(fires))] for events, fires in chosen]
@@ -157,6 +158,6 @@ def test_the_samples_chance_is_a_convolution_of_hypergeometric_counts(spark, sam
     for events, fires in june.groupby("region_name")[["has_events", "has_detections"]].sum().to_numpy():
         ways = [math.comb(events, k) * math.comb(30 - events, fires - k) for k in range(fires + 1)]
         overall = np.convolve(overall, np.divide(ways, math.comb(30, fires)))
-    total = association.corroboration_chance_test(spark, sample.data_dir).where("region_name IS NULL").first()
+    total = corroboration_chance_test(spark, sample.data_dir).where("region_name IS NULL").first()
     assert total.observed == june.corroborated.sum()
     assert total.p_value == pytest.approx(overall[total.observed :].sum(), rel=1e-9, abs=0)
