@@ -61,10 +61,9 @@ def measure_skewness(mart: DataFrame) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the silver and gold tables, and list each column with its type and missing values."""
+    """List each column of the stored silver and gold tables with its type and missing values."""
     work = Workspace(spark, data_dir, settings)
-    builds.build_silver(work)
-    builds.build_gold(work)
+    builds.bring_up_to_date(work)
     tables = builds.stored_tables(work)
     return stack(profile.shape(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
 

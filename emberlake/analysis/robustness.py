@@ -13,7 +13,7 @@ from emberlake.operators.series import on_calendar
 from emberlake.settings import DEFAULTS, DateSpan, Settings
 from emberlake.sources.schemas import DETECTIONS, EVENTS
 from emberlake.spatial.clusters import steady_heat
-from emberlake.spatial.land_use import with_land_use
+from emberlake.spatial.land_use import region_and_parcel_indexes
 from emberlake.workspace import Workspace
 
 # A day without detections counts as hidden if the region's usual burning makes it less likely than this.
@@ -107,7 +107,8 @@ def corroboration_without_cropland(spark: SparkSession, data_dir: str, settings:
     Land without a parcel, or of unknown use, is not cropland.
     """
     work, window = Workspace(spark, data_dir, settings), settings.window
-    detections = with_land_use(work.located(DETECTIONS, window), work.read("land_parcels"))
+    _, parcels = region_and_parcel_indexes(work)
+    detections = parcels.locate(work.located(DETECTIONS, window))
     rates = rates_leaving_out(work.located(EVENTS, window), detections, F.col("land_use") == "cropland", window)
     return rates.withColumnsRenamed(
         {"n_left_out": "n_cropland", "remaining_days": "non_crop_days", "rate_remaining": "rate_non_crop"}

@@ -79,10 +79,8 @@ def latest(bronze: DataFrame, feed: Feed) -> DataFrame:
 
     Within a load the greatest row by the feed columns wins, so input order never matters.
     """
-    key = existing(bronze, feed.key)
-    if len(key) == len(bronze.columns):
-        return bronze.distinct()
-    return greatest_per_key(bronze, key, existing(bronze, ["_ingested_at", *feed.value_columns]))
+    precedence = existing(bronze, ["_ingested_at", *feed.value_columns])
+    return greatest_per_key(bronze, existing(bronze, feed.key), precedence)
 
 
 def latest_per_load(bronze: DataFrame, feed: Feed) -> DataFrame:
@@ -155,9 +153,13 @@ def table(lake: Lake, feed: Feed) -> KeyedTable:
 
 
 def rebuild(lake: Lake, feed: Feed, bronze: DataFrame, regions: PolygonIndex, token: str | None = None) -> KeyedTable:
-    """Replace the stored silver table, data and schema, with what ``bronze`` gives."""
-    target = table(lake, feed)
-    target.replace(stamp(with_region(clean(bronze, feed), regions)), token)
+    """Replace the stored silver table, data and schema, with what ``bronze`` gives.
+
+    Each file is sorted by date, so that a reader of some days skips most of it. Unlike
+    partitioning by date, that needs no second shuffle and makes no small files.
+    """
+    target, rows = table(lake, feed), with_region(clean(bronze, feed), regions)
+    target.replace(stamp(rows).sortWithinPartitions(feed.date_column), token)
     return target
 
 

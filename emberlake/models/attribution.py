@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.numbers import Z_95
 from emberlake.functions.planar import CELL, TOWN_CELLS_PER_DEGREE, grid_cell
-from emberlake.layers import silver
 from emberlake.models.exposure import recent_events_nearby
 from emberlake.operators.joins import attach
 from emberlake.operators.series import on_calendar
 from emberlake.settings import DEFAULTS, DateSpan, Settings
-from emberlake.spatial.land_use import with_land_use
+from emberlake.spatial.land_use import region_and_parcel_indexes
 from emberlake.spatial.proximity import MAX_LAG_DAYS
 from emberlake.workspace import Workspace
 
@@ -95,7 +94,8 @@ def attribute_fires(fires: DataFrame, events: DataFrame, window: DateSpan) -> Da
 def conflict_fire_attribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate per region how many detections fighting caused, net of farming, season and industry."""
     work = Workspace(spark, data_dir, settings)
-    fires = with_land_use(silver.with_region(work.fire_points(), work.regions), work.read("land_parcels"))
+    regions, parcels = region_and_parcel_indexes(work)
+    fires = parcels.locate(regions.locate(work.fire_points()))
     return attribute_fires(fires, work.event_points(settings.window.widened(before=MAX_LAG_DAYS)), settings.window)
 
 

@@ -20,7 +20,7 @@ from emberlake.operators.joins import attach, attach_all
 from emberlake.runtime import checkpoint, measured_checkpoint
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.schemas import DETECTIONS, EVENTS
-from emberlake.spatial.land_use import with_land_use
+from emberlake.spatial.land_use import parcel_index
 from emberlake.spatial.proximity import MAX_LAG_DAYS
 from emberlake.workspace import Workspace
 
@@ -142,7 +142,7 @@ def fire_cause_classifier(spark: SparkSession, data_dir: str, settings: Settings
     """
     work = Workspace(spark, data_dir, settings)
     detections = work.keyed_detections().select(*DETECTIONS.key, "acq_datetime", "frp", "bright_ti4", "daynight")
-    detections = with_land_use(detections.dropna(subset=["acq_datetime"]), work.read("land_parcels"))
+    detections = parcel_index(work.parcels()).locate(detections.dropna(subset=["acq_datetime"]))
     described = with_features(detections, work.clean(EVENTS))
     examples = with_verdicts(described, work.read("fire_reviews"), settings.train_before)
 

@@ -1,7 +1,7 @@
 """Exact ranks and quantiles that never sort a whole group in one task.
 
 Equal values are counted before anything is shuffled. The distinct values are then cut into
-narrow ranges: each range is summed up on its own, and only the ranges' totals meet per group.
+ranges of equal size: each is summed up on its own, and only the ranges' totals meet per group.
 """
 
 from __future__ import annotations
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from emberlake.operators.joins import join_null_safe
 from emberlake.runtime import checkpoint
 
-# A range is about a thousandth as wide as its values, so all doubles fit in 1.5 million ranges.
-_RANGES_PER_E_FOLD = 1024
-
 
 def with_weight_below(rows: DataFrame, by: Sequence[str], bucket: str, order: str, weight: str) -> DataFrame:
     """Add ``below``, the weight of the group's earlier rows, and ``total``, that of all its rows.
@@ -55,8 +52,8 @@ def frequencies(rows: DataFrame, value: str, by: Sequence[str] = (), weight: str
         .groupBy(*by, value)
         .agg((F.sum(weight) if weight else F.count("*")).alias("n"))
     )
-    magnitude = F.floor(F.log1p(F.abs(F.col(value).cast("double"))) * _RANGES_PER_E_FOLD)
-    ranged = checkpoint(counts).withColumn("_range", F.signum(value) * magnitude)
+    # The ranges come from a sample, so they are fixed by a checkpoint before they are used twice.
+    ranged = checkpoint(counts.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id()))
     return with_weight_below(ranged, by, "_range", value, "n").drop("_range")
 
 

@@ -32,6 +32,18 @@ def build_gold(work: Workspace, token: str | None = None) -> None:
     concurrently(work.spark, [partial(mart.rebuild, work.lake, token) for mart in work.marts])
 
 
+def stored_silver(work: Workspace, feed: Feed) -> KeyedTable:
+    """A feed's silver table, which is built only if the lake has none yet."""
+    table = silver.table(work.lake, feed)
+    return table if table.exists() else build_silver_table(work, feed)
+
+
+def bring_up_to_date(work: Workspace) -> None:
+    """Build the silver and gold tables that are missing, and apply pending silver merges to gold."""
+    concurrently(work.spark, [partial(stored_silver, work, feed) for feed in FEEDS])
+    concurrently(work.spark, [partial(mart.refresh, work.lake) for mart in work.marts])
+
+
 def silver_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store and return the clean events: the latest report per id, typed, with its region."""
     return silver.published(build_silver_table(Workspace(spark, data_dir, settings), EVENTS).read(), EVENTS)
@@ -77,11 +89,14 @@ def corroboration_mart(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def gold_layer_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build both marts from stored silver; report their sizes and the headline corroboration rate."""
+    """Build both marts from stored silver; report their sizes and the headline corroboration rate.
+
+    Silver stays as it is. Only a silver table that the lake lacks is built first.
+    """
     work = Workspace(spark, data_dir, settings)
-    build_silver(work)
+    concurrently(spark, [partial(stored_silver, work, feed) for feed in FEEDS])
     build_gold(work)
-    return gold_summary(*(mart.read(work.lake) for mart in work.marts))
+    return gold_summary(work.weekly(), work.mart())
 
 
 def gold_summary(weekly: DataFrame, mart: DataFrame) -> DataFrame:
@@ -93,10 +108,8 @@ def gold_summary(weekly: DataFrame, mart: DataFrame) -> DataFrame:
 
 def stored_tables(work: Workspace) -> dict[str, DataFrame]:
     """The stored silver and gold tables, each under the name of the job that builds it."""
-    tables = {f"silver_{feed.name}": silver.published(silver.table(work.lake, feed).read(), feed) for feed in FEEDS}
-    tables["events_by_region_week"] = work.marts.weekly.read(work.lake)
-    tables["corroboration_mart"] = work.marts.corroboration.read(work.lake)
-    return tables
+    tables = {f"silver_{feed.name}": silver.published(work.located(feed), feed) for feed in FEEDS}
+    return tables | {"events_by_region_week": work.weekly(), "corroboration_mart": work.mart()}
 
 
 def medallion_rebuild(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

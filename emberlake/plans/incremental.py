@@ -11,7 +11,6 @@ from emberlake.operators.joins import compare_versions
 from emberlake.plans import builds
 from emberlake.runtime import concurrently
 from emberlake.settings import DEFAULTS, Settings
-from emberlake.sources.keyed_table import KeyedTable
 from emberlake.sources.schemas import DETECTIONS, EVENTS, FEEDS, Feed
 from emberlake.workspace import Workspace
 
@@ -21,11 +20,6 @@ def merge_responses(work: Workspace, feed: Feed) -> None:
     silver.merge_by_load(work.lake, feed, bronze.rows_in(work.responses(feed), feed), work.regions)
 
 
-def refresh_marts(work: Workspace) -> None:
-    """Bring both stored marts in line with stored silver. One that doesn't exist yet is built."""
-    concurrently(work.spark, [partial(mart.refresh, work.lake) for mart in work.marts])
-
-
 def silver_events_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge newly fetched reports into stored silver events, and return the table.
 
@@ -52,11 +46,10 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, settings: Setti
     A corrected event leaves its old region and week, and a week that loses its last event goes.
     """
     work = Workspace(spark, data_dir, settings)
-    concurrently(spark, [partial(_stored_silver, work, feed) for feed in FEEDS])
-    refresh_marts(work)
+    builds.bring_up_to_date(work)
     before = work.weekly()
     concurrently(spark, [partial(merge_responses, work, feed) for feed in FEEDS])
-    refresh_marts(work)
+    builds.bring_up_to_date(work)
     return compare_versions(before, work.weekly(), gold.WEEKLY_KEY, gold.WEEKLY_MEASURES)
 
 
@@ -74,13 +67,7 @@ def mart_restatement(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def _upsert(work: Workspace, feed: Feed) -> DataFrame:
-    table = _stored_silver(work, feed)
+    table = builds.stored_silver(work, feed)
     start = table.version()
     merge_responses(work, feed)
     return table.read_with_outcome(since=start)
-
-
-def _stored_silver(work: Workspace, feed: Feed) -> KeyedTable:
-    """The feed's silver table, which is built from bronze only if the lake has none yet."""
-    table = silver.table(work.lake, feed)
-    return table if table.exists() else builds.build_silver_table(work, feed)

@@ -31,6 +31,7 @@ SESSION_SETTINGS = {
     # One mart needs more generated classes than the default cache holds, so none would be reused.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

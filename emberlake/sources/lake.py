@@ -203,7 +203,7 @@ class Table:
         return Staged(folder, dict(rows.dtypes), written.get["n_rows"])
 
     def _write_files(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-        rows.write.parquet(path, partitionBy=list(partition_by))
+        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
 
     def _publish(
         self,

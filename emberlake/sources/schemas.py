@@ -19,6 +19,7 @@ class Feed:
         responses_input: Name of the input table that holds its raw responses.
         columns: The columns that the feed sends, in table order, with their bronze types.
         key: The columns that identify a record across loads.
+        date_column: The column that dates a record.
     """
 
     name: str
@@ -26,6 +27,7 @@ class Feed:
     responses_input: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
+    date_column: str
 
     @property
     def schema(self) -> str:
@@ -63,6 +65,7 @@ EVENTS = Feed(
         "notes": "string",
     },
     key=("event_id_cnty",),
+    date_column="event_date",
 )
 
 DETECTIONS = Feed(
@@ -81,6 +84,7 @@ DETECTIONS = Feed(
         "daynight": "string",
     },
     key=("latitude", "longitude", "acq_date", "acq_time", "sensor_source"),
+    date_column="acq_date",
 )
 
 FEEDS = (EVENTS, DETECTIONS)

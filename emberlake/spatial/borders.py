@@ -89,12 +89,11 @@ def boundary_release_impact(spark: SparkSession, data_dir: str, settings: Settin
 def unmatched_nearest_region(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each detection in no region, find the nearest region and the distance to it in degrees.
 
-    That tells near misses at borders and coasts from fires that really lie abroad. Only the key
-    columns are read, since all versions of a detection have the same point.
+    That tells near misses at borders and coasts from fires that really lie abroad.
     """
     work = Workspace(spark, data_dir, settings)
-    keys = work.bronze(DETECTIONS).select(*DETECTIONS.key).where(has_valid_point())
-    outside = work.regions.locate(keys).where(F.col("feature_no").isNull()).select(*DETECTIONS.key).distinct()
+    located = work.regions.locate(work.detection_keys().where(has_valid_point()))
+    outside = located.where("feature_no IS NULL").select(*DETECTIONS.key)
     return nearest_shape(outside, work.features(settings.region_layer), ["feature_no", "region_name"])
 
 

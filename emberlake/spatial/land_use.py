@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from emberlake.operators.overlay import shared_areas
 from emberlake.operators.polygons import PolygonIndex
+from emberlake.runtime import concurrently
 from emberlake.settings import DEFAULTS, Settings
-from emberlake.sources.schemas import DETECTIONS
 from emberlake.workspace import Workspace
 
 # About 400 m, a little less than the width of a typical field.
@@ -17,9 +17,14 @@ PARCEL_CELLS_PER_DEGREE = 256
 _PARCEL = ["parcel_id", "land_use"]
 
 
-def with_land_use(points: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Add the lowest ``parcel_id`` that contains each point, and that parcel's ``land_use``."""
-    return PolygonIndex(_as_shapes(parcels), _PARCEL, PARCEL_CELLS_PER_DEGREE).locate(points)
+def parcel_index(parcels: DataFrame) -> PolygonIndex:
+    """Gives points the lowest ``parcel_id`` that contains them, and that parcel's ``land_use``."""
+    return PolygonIndex(_as_shapes(parcels), _PARCEL, PARCEL_CELLS_PER_DEGREE)
+
+
+def region_and_parcel_indexes(work: Workspace) -> list[PolygonIndex]:
+    """Both indexes, built side by side."""
+    return concurrently(work.spark, [lambda: work.regions, lambda: parcel_index(work.parcels())])
 
 
 def areas_by_use(parcels: DataFrame, features: DataFrame) -> DataFrame:
@@ -37,13 +42,13 @@ def areas_by_use(parcels: DataFrame, features: DataFrame) -> DataFrame:
 def detection_land_use(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Label every detection with the parcel under it and that parcel's land use."""
     work = Workspace(spark, data_dir, settings)
-    return with_land_use(work.bronze(DETECTIONS).select(*DETECTIONS.key).distinct(), work.read("land_parcels"))
+    return parcel_index(work.parcels()).locate(work.detection_keys())
 
 
 def region_land_use_area(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Overlay the parcels on the regions, to measure how agrarian each region is."""
     work = Workspace(spark, data_dir, settings)
-    return areas_by_use(work.read("land_parcels"), work.features(settings.region_layer))
+    return areas_by_use(work.parcels(), work.features(settings.region_layer))
 
 
 def _as_shapes(parcels: DataFrame) -> DataFrame:

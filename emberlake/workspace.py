@@ -8,6 +8,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.functions.coerce import to_instant
 from emberlake.functions.dates import utc_date
 from emberlake.functions.planar import has_valid_point
 from emberlake.layers import bronze, gold, silver
@@ -58,6 +59,10 @@ class Workspace:
         """A feed's raw responses that wait to be landed, split so that all cores can parse them."""
         return spread_if_small(self.read(feed.responses_input))
 
+    def parcels(self) -> DataFrame:
+        """The land parcels, split so that all cores can work on their outlines."""
+        return spread_if_small(self.read("land_parcels"))
+
     def bronze(self, feed: Feed) -> DataFrame:
         """All raw rows of a feed: the lake's bronze table if there is one, else the input table."""
         stored = bronze.table(self.lake, feed)
@@ -109,6 +114,12 @@ class Workspace:
         rows = bronze.as_of(self._bronze_without_notes(feed), instant)
         return silver.with_region(silver.clean(rows, feed, days), self.regions)
 
+    def detection_keys(self) -> DataFrame:
+        """The raw key of each clean detection. No versions have to be compared to list these."""
+        if silver.table(self.lake, DETECTIONS).exists():
+            return self.keyed_detections().select(*DETECTIONS.key)
+        return self.bronze(DETECTIONS).select(*DETECTIONS.key).distinct()
+
     def keyed_detections(self) -> DataFrame:
         """The clean detections with NaN and infinite coordinates as sent, so that keys stay unique."""
         return silver.with_raw_key(self.clean(DETECTIONS), DETECTIONS)
@@ -120,16 +131,15 @@ class Workspace:
     def fire_points(self, days: DateSpan | None = None, measures: bool = False) -> DataFrame:
         """The clean detections that have an instant and a valid point, with their UTC ``day``.
 
-        Place and time are part of a detection's key. So unless the ``measures`` are asked for
-        too, the distinct keys of bronze will do and no versions have to be compared.
+        Place and time are part of the key, so the keys will do unless ``measures`` are asked for.
         """
-        if measures or silver.table(self.lake, DETECTIONS).exists():
+        if measures:
             rows = self.clean(DETECTIONS, days)
         else:
-            rows = silver.clean(self.bronze(DETECTIONS).select(*DETECTIONS.key), DETECTIONS, days)
+            timed = self.detection_keys().withColumn("acq_datetime", to_instant("acq_date", "acq_time"))
+            rows = silver.dated_on(timed, DETECTIONS, days)
         usable = rows.where(F.col("acq_datetime").isNotNull() & has_valid_point())
-        wanted = usable if measures else usable.select(*DETECTIONS.key, "acq_datetime")
-        return wanted.withColumn("day", utc_date("acq_datetime"))
+        return usable.withColumn("day", utc_date("acq_datetime"))
 
     def store(self, mart: gold.Mart) -> DataFrame:
         """Build a mart by region, replace the stored one with it, and read it back."""

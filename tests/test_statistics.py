@@ -18,8 +18,15 @@ from tests.brute_force import rank_correlation
 from tests.comparison import tuples
 
 
+@pytest.fixture
+def many_ranges(spark_conf):
+    """Keep Spark from merging the small ranges of a test into one."""
+    spark_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark_conf("spark.sql.shuffle.partitions", "11")
+
+
 @pytest.fixture(params=[0, 10_000], ids=["by lookup", "by window"])
-def either_ranking(request, monkeypatch):
+def either_ranking(request, monkeypatch, many_ranges):
     monkeypatch.setattr(correlation, "FEW_PAIRS", request.param)
 
 
@@ -29,7 +36,7 @@ def counts(size: int) -> pd.DataFrame:
     return pd.DataFrame({"x": x, "y": random.poisson(1 + x), "g": random.integers(0, 3, size)})
 
 
-def test_ranks_and_quantiles_are_exact_over_the_whole_range_of_doubles(spark):
+def test_ranks_and_quantiles_are_exact_across_ranges(spark, many_ranges):
     random = np.random.default_rng(0)
     values = pd.Series([*random.normal(0, 5, 400).round(1), *[2.5] * 200, -1e300, 1e300, 5e-324, -5e-324, 0.0, -0.0])
     placed = ranks.frequencies(spark.createDataFrame(values.to_frame("v")), "v")
