@@ -63,7 +63,8 @@ def measure_skewness(mart: DataFrame) -> DataFrame:
 def table_shape(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List each column of the stored silver and gold tables with its type and missing values."""
     work = Workspace(spark, data_dir, settings)
-    builds.bring_up_to_date(work)
+    builds.ensure_silver(work)
+    builds.refresh_gold(work)
     tables = builds.stored_tables(work)
     return stack(profile.shape(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
 

@@ -54,16 +54,15 @@ def _job(args: argparse.Namespace, settings: Settings) -> None:
 
 
 def _run(args: argparse.Namespace, settings: Settings) -> None:
-    """Land both feeds, then rebuild silver and gold."""
-    run = Run(Workspace(build_session(), args.data, settings), args.run_id)
+    """Land both feeds, then rebuild or refresh silver and gold."""
+    run = Run(Workspace(build_session(), args.data, settings), args.run_id, args.incremental)
     print(json.dumps({"run_id": run.run_id, **run.execute(args.steps or STEPS)}, indent=2))
 
 
 def _land(args: argparse.Namespace, settings: Settings) -> None:
     """Append responses that were saved as one file each to bronze."""
     work, feed = Workspace(build_session(), args.data, settings), _FEEDS[args.feed]
-    work.seed_bronze(feed)
-    bronze.land(work.lake, feed, bronze.FORMATS[feed].read_files(work.spark, args.folder), args.load_id)
+    work.land(feed, bronze.FORMATS[feed].read_files(work.spark, args.folder), args.load_id)
 
 
 def _follow(args: argparse.Namespace, settings: Settings) -> None:
@@ -121,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = add("run", _run, inputs)
     run.add_argument("steps", nargs="*", choices=STEPS, help="by default all four, in this order")
+    run.add_argument("--incremental", action="store_true", help="apply only the new loads instead of rebuilding")
     run.add_argument("--run-id", help="give the id of a stopped run to resume it")
 
     land = add("land", _land, inputs)

@@ -43,6 +43,13 @@ def as_of(rows: DataFrame, instant: datetime) -> DataFrame:
     return rows.where((F.col("ingest_date") <= last_day) & (F.col("_ingested_at") <= instant))
 
 
+def split_into_loads(rows: DataFrame) -> list[DataFrame]:
+    """The bronze rows of each load, oldest first. Each reads only the partition of its own date."""
+    instant = F.unix_micros("_ingested_at")
+    loads = sorted(rows.select(instant, "ingest_date").distinct().collect())
+    return [rows.where((instant == micros) & (F.col("ingest_date") == day)) for micros, day in loads]
+
+
 def stamp(records: DataFrame, source: str) -> DataFrame:
     """Turn ``fetched_at`` into the lineage columns: the feed's name, the load's instant and its UTC date."""
     lineage = {"_source": F.lit(source), "_ingested_at": F.col("fetched_at"), "ingest_date": utc_date("fetched_at")}

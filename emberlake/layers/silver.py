@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions import coerce
+from emberlake.layers import bronze
 from emberlake.operators.latest import greatest_per_key
 from emberlake.operators.polygons import PolygonIndex
-from emberlake.runtime import measured_checkpoint
 from emberlake.settings import DateSpan
 from emberlake.sources.keyed_table import KeyedTable
 from emberlake.sources.lake import Lake
@@ -57,8 +57,6 @@ _KEPT_RAW = {
     DETECTIONS: ("latitude", "longitude", *_CONVERSIONS[DETECTIONS]),
 }
 
-_NOT_KEPT = ("_source", "ingest_date")
-
 # Optional columns that later steps compute with. Where bronze lacks one, it counts as null.
 _NULL_IF_ABSENT = {EVENTS: ("fatalities",), DETECTIONS: ("acq_time", "bright_ti4", "frp")}
 
@@ -74,18 +72,18 @@ def raw_name(name: str, feed: Feed) -> str:
     return f"_raw_{name}" if name in _KEPT_RAW[feed] else name
 
 
-def latest(bronze: DataFrame, feed: Feed) -> DataFrame:
+def latest(raw: DataFrame, feed: Feed) -> DataFrame:
     """The one raw row that counts for each key: the last loaded, whole, nulls included.
 
     Within a load the greatest row by the feed columns wins, so input order never matters.
     """
-    precedence = existing(bronze, ["_ingested_at", *feed.value_columns])
-    return greatest_per_key(bronze, existing(bronze, feed.key), precedence)
+    precedence = existing(raw, ["_ingested_at", *feed.value_columns])
+    return greatest_per_key(raw, existing(raw, feed.key), precedence)
 
 
-def latest_per_load(bronze: DataFrame, feed: Feed) -> DataFrame:
+def latest_per_load(raw: DataFrame, feed: Feed) -> DataFrame:
     """The one raw row that counts for each key within each load."""
-    return greatest_per_key(bronze, [*feed.key, "_ingested_at"], feed.value_columns)
+    return greatest_per_key(raw, [*feed.key, "_ingested_at"], feed.value_columns)
 
 
 def conform(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -100,12 +98,12 @@ def conform(raw: DataFrame, feed: Feed) -> DataFrame:
     return raw.withColumns({raw_name(name, feed): F.col(name) for name in _KEPT_RAW[feed]} | typed)
 
 
-def clean(bronze: DataFrame, feed: Feed, days: DateSpan | None = None) -> DataFrame:
+def clean(raw: DataFrame, feed: Feed, days: DateSpan | None = None) -> DataFrame:
     """The latest row of each key, typed: all, or those dated on ``days``.
 
     Keys are compared raw, so choosing comes before converting.
     """
-    rows = bronze.drop(*_NOT_KEPT)
+    rows = raw.drop("_source", "ingest_date")
     if days is None:
         winners = latest(rows, feed)
     elif feed is EVENTS:
@@ -152,31 +150,37 @@ def table(lake: Lake, feed: Feed) -> KeyedTable:
     return KeyedTable(lake, "silver", feed.name, key, precedence)
 
 
-def rebuild(lake: Lake, feed: Feed, bronze: DataFrame, regions: PolygonIndex, token: str | None = None) -> KeyedTable:
-    """Replace the stored silver table, data and schema, with what ``bronze`` gives.
+def rebuild(lake: Lake, feed: Feed, regions: PolygonIndex, token: str | None = None) -> None:
+    """Replace the stored silver table, data and schema, with what the stored bronze table gives.
 
     Each file is sorted by date, so that a reader of some days skips most of it. Unlike
     partitioning by date, that needs no second shuffle and makes no small files.
     """
-    target, rows = table(lake, feed), with_region(clean(bronze, feed), regions)
-    target.replace(stamp(rows).sortWithinPartitions(feed.date_column), token)
-    return target
+    source = bronze.table(lake, feed)
+    version = source.version()
+    rows = _to_store(source.read(version), feed, regions).sortWithinPartitions(feed.date_column)
+    table(lake, feed).replace(rows, token, inputs={source.layer: version})
 
 
-def merge(lake: Lake, feed: Feed, bronze: DataFrame, regions: PolygonIndex, token: str | None = None) -> None:
-    """Merge new bronze rows into the stored silver table as one commit, without reading that table."""
-    table(lake, feed).merge(stamp(with_region(clean(bronze, feed), regions)), token)
+def refresh(lake: Lake, feed: Feed, regions: PolygonIndex) -> None:
+    """Merge the loads that bronze got since silver last saw it, one commit each, oldest first.
 
+    Only the files of those loads are read. The last commit records the bronze version, so a
+    refresh that stops midway is simply done again. A table that doesn't exist yet is built.
+    """
+    source, target = bronze.table(lake, feed), table(lake, feed)
+    if not target.exists():
+        rebuild(lake, feed, regions)
+        return
+    seen = max(commit.inputs.get(source.layer, -1) for commit in target.history())
+    if unseen := source.history()[seen + 1 :]:
+        loads = [_to_store(load, feed, regions) for load in bronze.split_into_loads(source.rows_of(unseen))]
+        target.merge_each(loads, inputs={source.layer: unseen[-1].version})
 
-def merge_by_load(lake: Lake, feed: Feed, bronze: DataFrame, regions: PolygonIndex) -> None:
-    """Like :func:`merge`, but with one commit for each load, oldest first.
 
-    The rows of all loads are prepared in one pass, which also finds out what loads there are.
-    """
-    prepared = stamp(with_region(conform(latest_per_load(bronze.drop(*_NOT_KEPT), feed), feed), regions))
-    load = F.unix_micros("_ingested_at")
-    prepared, found = measured_checkpoint(prepared, loads=F.collect_set(load))
-    table(lake, feed).merge_each([prepared.where(load == instant) for instant in sorted(found["loads"])])
+def merge(lake: Lake, feed: Feed, raw: DataFrame, regions: PolygonIndex, token: str | None = None) -> None:
+    """Merge raw rows into the stored silver table as one commit, without reading that table."""
+    table(lake, feed).merge(_to_store(raw, feed, regions), token)
 
 
 def coverage(rows: DataFrame) -> DataFrame:
@@ -184,15 +188,19 @@ def coverage(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("count(*) AS n_rows", "count_if(region_name IS NULL) AS n_unmatched")
 
 
-def _latest_events_around(bronze: DataFrame, days: DateSpan) -> DataFrame:
+def _to_store(raw: DataFrame, feed: Feed, regions: PolygonIndex) -> DataFrame:
+    return stamp(with_region(clean(raw, feed), regions))
+
+
+def _latest_events_around(raw: DataFrame, days: DateSpan) -> DataFrame:
     """Those rows of :func:`latest` whose date text may lie in ``days``.
 
     Versions with other dates can't be filtered out first, as one of them may be the latest. But
     load instant and date suffice to settle that, so their other columns stay out of the shuffle.
     """
-    deciding = existing(bronze, ["_ingested_at", "event_date"])
-    others = [name for name in existing(bronze, EVENTS.value_columns) if name not in deciding]
+    deciding = existing(raw, ["_ingested_at", "event_date"])
+    others = [name for name in existing(raw, EVENTS.value_columns) if name not in deciding]
     wanted = days.may_contain("event_date")
-    slim = bronze.select(*EVENTS.key, *deciding, F.when(wanted, F.struct(*others)).alias("others"))
+    slim = raw.select(*EVENTS.key, *deciding, F.when(wanted, F.struct(*others)).alias("others"))
     winners = greatest_per_key(slim, EVENTS.key, [*deciding, "others"])
     return winners.where(wanted).select(*EVENTS.key, *deciding, "others.*")

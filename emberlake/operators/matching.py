@@ -33,6 +33,9 @@ POINTS_PER_TASK = 8192
 _SMALLEST_TILE_IN_RADII = 12
 _N_SHIFTS = 4
 
+# The reach is widened by this factor wherever rounding could make it fall short.
+_SAFETY = 1.001
+
 # A tile of level k is 2^k smallest tiles wide.
 _TILE_LEVELS = (12, 4, 2)
 _TILE = [f"_tile_{axis}" for axis in AXES]
@@ -82,7 +85,7 @@ def _pair_in_tiles(waiting: DataFrame, on: Sequence[str], reach: float, attempt:
     schema = StructType([*tiled.schema]).add("_squared_chord", "double")
     return (
         tiled.groupBy(*on, "_tile", "_task")
-        .applyInArrow(lambda points: _pair_greedily(points, reach), schema)
+        .applyInArrow(lambda points: _pair_one_task(points, reach), schema)
         .selectExpr(
             *waiting.columns,
             "_squared_chord",
@@ -101,61 +104,76 @@ def _in_tiles(waiting: DataFrame, on: Sequence[str], reach: float, attempt: int)
     placed = waiting.withColumns(sphere.position()).selectExpr(
         "*", *[f"floor({place}) AS {index}" for place, index in zip(on_grid, _TILE)]
     )
+    chosen_tile = ", ".join(f"shiftright({index}, _level)" for index in _TILE)
+    half = "pow(2, _level - 1)"
+    clearance = ", ".join(f"{half} - abs({place} % (2 * {half}) - {half})" for place in on_grid)
+    return attach(placed, _size_tiles(placed, on), [*on, *_TILE]).selectExpr(
+        *waiting.columns,
+        *AXES,
+        "_n_tasks",
+        f"xxhash64(_level, {chosen_tile}) AS _tile",
+        f"pmod(xxhash64(_draw, {attempt}), _n_tasks) AS _task",
+        f"least({clearance}) > {_SAFETY / _SMALLEST_TILE_IN_RADII}D AS _inner",
+    )
+
 
-    def fits(level: int) -> Column:
+def _size_tiles(placed: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Per smallest tile: the highest ``_level`` at which it fits one task, or else its ``_n_tasks``."""
+
+    def if_it_fits(level: int) -> Column:
         tile = Window.partitionBy(*on, *[F.shiftright(index, level) for index in _TILE])
         return F.when(F.sum("count").over(tile) <= POINTS_PER_TASK, level)
 
     sizes = placed.groupBy(*on, *_TILE).count()
-    plan = (sizes.repartition(*on) if on else sizes).select(
+    return (sizes.repartition(*on) if on else sizes).select(
         *on,
         *_TILE,
-        F.coalesce(*map(fits, _TILE_LEVELS), F.lit(0)).alias("_level"),
+        F.coalesce(*map(if_it_fits, _TILE_LEVELS), F.lit(0)).alias("_level"),
         F.ceil(F.col("count") / POINTS_PER_TASK).alias("_n_tasks"),
     )
-    half = "pow(2, _level - 1)"
-    clearance = ", ".join(f"{half} - abs({place} % (2 * {half}) - {half})" for place in on_grid)
-    return attach(placed, plan, [*on, *_TILE]).selectExpr(
-        *waiting.columns,
-        *AXES,
-        "_n_tasks",
-        f"xxhash64(_level, {', '.join(f'shiftright({index}, _level)' for index in _TILE)}) AS _tile",
-        f"pmod(xxhash64(_draw, {attempt}), _n_tasks) AS _task",
-        f"least({clearance}) > {1.001 / _SMALLEST_TILE_IN_RADII}D AS _inner",
-    )
 
 
-def _pair_greedily(points: pa.Table, reach: float) -> pa.Table:
-    """Let the left points of each site in turn take the nearest free right points into their rows."""
+def _pair_one_task(points: pa.Table, reach: float) -> pa.Table:
+    """Move each right row that finds a partner into that partner's row."""
     points = points.sort_by("_draw")
-    place = np.stack([points[axis].to_numpy() for axis in AXES])
-    is_left = points["_left"].is_valid().to_numpy()
-    lefts, rights = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+    lefts, rights = (points.filter(points[side].is_valid()) for side in ("_left", "_right"))
+    places = (np.stack([side[axis].to_numpy() for axis in AXES]) for side in (lefts, rights))
+    partner, squared_chord = _choose_greedily(*places, reach)
+    alone = partner < 0
 
-    # Sorted along the longest axis, the right points in reach of a left one lie in one slice.
-    along = place[np.ptp(place, axis=1).argmax()]
-    rights = rights[np.argsort(along[rights], kind="stable")]
-    starts, stops = (np.searchsorted(along[rights], along + step * 1.001) for step in (-reach, reach))
+    partners = rights["_right"].take(pa.array(partner, mask=alone))
+    lefts = lefts.set_column(lefts.column_names.index("_right"), "_right", partners)
+    lefts = lefts.append_column("_squared_chord", pa.array(squared_chord, mask=alone))
+    free_rights = rights.take(np.setdiff1d(np.arange(len(rights)), partner))
+    return pa.concat_tables([lefts, free_rights], promote_options="default")
 
+
+def _choose_greedily(lefts: np.ndarray, rights: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each left position, the number of its right one or -1, and their squared distance.
+
+    The left points of each site in turn take the nearest right points that are still free.
+    """
     sites: dict[tuple[float, ...], list[int]] = {}
-    for left, site in zip(lefts, place.T[lefts].tolist()):
-        sites.setdefault(tuple(site), []).append(left)
+    for number, site in enumerate(lefts.T.tolist()):
+        sites.setdefault(tuple(site), []).append(number)
+
+    # Sorted along the longest axis, the right points in reach of a left one lie in one slice.
+    axis = np.ptp(np.hstack([lefts, rights]), axis=1).argmax()
+    order = np.argsort(rights[axis], kind="stable")
+    free = np.ascontiguousarray(rights[:, order])
+    starts, stops = (np.searchsorted(free[axis], lefts[axis] + step * _SAFETY) for step in (-reach, reach))
 
-    free = np.ascontiguousarray(place[:, rights])
-    mate, squared_chord = np.arange(len(along)), np.full(len(along), np.nan)
+    partner, squared_chord = np.full(len(starts), -1), np.zeros(len(starts))
     for seekers in sites.values():
         start, stop = starts[seekers[0]], stops[seekers[0]]
-        gaps = ((free[:, start:stop] - place[:, seekers[:1]]) ** 2).sum(axis=0)
+        gaps = ((free[:, start:stop] - lefts[:, seekers[:1]]) ** 2).sum(axis=0)
         enough = np.partition(gaps, len(seekers))[len(seekers)] if len(seekers) < len(gaps) else np.inf
         near = np.flatnonzero(gaps <= min(enough, reach**2))
-        if len(near):
-            taken = near[np.argsort(gaps[near], kind="stable")[: len(seekers)]]
-            served = seekers[: len(taken)]
-            mate[served], squared_chord[served], free[:, start + taken] = rights[start + taken], gaps[taken], np.inf
-
-    paired = points.set_column(points.column_names.index("_right"), "_right", points["_right"].take(mate))
-    paired = paired.append_column("_squared_chord", pa.array(squared_chord, from_pandas=True))
-    return paired.take(np.concatenate([lefts, rights[np.isfinite(free[0])]]))
+        taken = near[np.argsort(gaps[near], kind="stable")[: len(seekers)]]
+        served = seekers[: len(taken)]
+        partner[served], squared_chord[served] = order[start + taken], gaps[taken]
+        free[:, start + taken] = np.inf
+    return partner, squared_chord
 
 
 def _close_hopeless(outcome: DataFrame, on: Sequence[str], radius_km: float) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,14 @@ from emberlake.layers import gold, silver
 from emberlake.operators.joins import stack
 from emberlake.runtime import concurrently
 from emberlake.settings import DEFAULTS, Settings
-from emberlake.sources.keyed_table import KeyedTable
 from emberlake.sources.schemas import DETECTIONS, EVENTS, FEEDS, Feed
 from emberlake.workspace import Workspace
 
 
-def build_silver_table(work: Workspace, feed: Feed, token: str | None = None) -> KeyedTable:
-    """Replace one stored silver table with what bronze gives."""
-    return silver.rebuild(work.lake, feed, work.bronze(feed), work.regions, token)
-
-
-def build_silver(work: Workspace, token: str | None = None) -> None:
-    """Replace both stored silver tables."""
-    concurrently(work.spark, [partial(build_silver_table, work, feed, token) for feed in FEEDS])
+def build_silver(work: Workspace, feeds: Sequence[Feed] = FEEDS, token: str | None = None) -> None:
+    """Replace the stored silver tables with what bronze gives. They share one index of the map."""
+    work.seed_bronze(*feeds)
+    concurrently(work.spark, [partial(silver.rebuild, work.lake, feed, work.regions, token) for feed in feeds])
 
 
 def build_gold(work: Workspace, token: str | None = None) -> None:
@@ -32,21 +28,27 @@ def build_gold(work: Workspace, token: str | None = None) -> None:
     concurrently(work.spark, [partial(mart.rebuild, work.lake, token) for mart in work.marts])
 
 
-def stored_silver(work: Workspace, feed: Feed) -> KeyedTable:
-    """A feed's silver table, which is built only if the lake has none yet."""
-    table = silver.table(work.lake, feed)
-    return table if table.exists() else build_silver_table(work, feed)
+def refresh_silver(work: Workspace, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Like :func:`build_silver`, but a table that exists only takes the loads that are new."""
+    work.seed_bronze(*feeds)
+    concurrently(work.spark, [partial(silver.refresh, work.lake, feed, work.regions) for feed in feeds])
 
 
-def bring_up_to_date(work: Workspace) -> None:
-    """Build the silver and gold tables that are missing, and apply pending silver merges to gold."""
-    concurrently(work.spark, [partial(stored_silver, work, feed) for feed in FEEDS])
+def refresh_gold(work: Workspace) -> None:
+    """Like :func:`build_gold`, but a mart that exists only takes the changes that are new."""
     concurrently(work.spark, [partial(mart.refresh, work.lake) for mart in work.marts])
 
 
+def ensure_silver(work: Workspace) -> None:
+    """Build the silver tables that the lake lacks, and leave the others as they are."""
+    build_silver(work, [feed for feed in FEEDS if not silver.table(work.lake, feed).exists()])
+
+
 def silver_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store and return the clean events: the latest report per id, typed, with its region."""
-    return silver.published(build_silver_table(Workspace(spark, data_dir, settings), EVENTS).read(), EVENTS)
+    work = Workspace(spark, data_dir, settings)
+    build_silver(work, [EVENTS])
+    return silver.published(silver.table(work.lake, EVENTS).read(), EVENTS)
 
 
 def silver_detections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,7 +56,9 @@ def silver_detections(spark: SparkSession, data_dir: str, settings: Settings = D
 
     Each gets a UTC instant and its region. Two sensors that saw one fire stay two rows.
     """
-    return silver.published(build_silver_table(Workspace(spark, data_dir, settings), DETECTIONS).read(), DETECTIONS)
+    work = Workspace(spark, data_dir, settings)
+    build_silver(work, [DETECTIONS])
+    return silver.published(silver.table(work.lake, DETECTIONS).read(), DETECTIONS)
 
 
 def silver_layer_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -94,7 +98,7 @@ def gold_layer_build(spark: SparkSession, data_dir: str, settings: Settings = DE
     Silver stays as it is. Only a silver table that the lake lacks is built first.
     """
     work = Workspace(spark, data_dir, settings)
-    concurrently(spark, [partial(stored_silver, work, feed) for feed in FEEDS])
+    ensure_silver(work)
     build_gold(work)
     return gold_summary(work.weekly(), work.mart())
 

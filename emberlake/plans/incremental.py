@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlake.layers import bronze, gold, silver
+from emberlake.layers import gold, silver
 from emberlake.operators.joins import compare_versions
 from emberlake.plans import builds
 from emberlake.runtime import concurrently
@@ -15,9 +15,13 @@ from emberlake.sources.schemas import DETECTIONS, EVENTS, FEEDS, Feed
 from emberlake.workspace import Workspace
 
 
-def merge_responses(work: Workspace, feed: Feed) -> None:
-    """Merge a feed's raw responses into its stored silver table, one commit per load."""
-    silver.merge_by_load(work.lake, feed, bronze.rows_in(work.responses(feed), feed), work.regions)
+def take_in_responses(work: Workspace, feed: Feed) -> None:
+    """Land a feed's raw responses, and merge them into its stored silver table load by load.
+
+    They go through bronze so that a later rebuild still has them.
+    """
+    work.land(feed, work.responses(feed))
+    silver.refresh(work.lake, feed, work.regions)
 
 
 def silver_events_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,10 +50,11 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, settings: Setti
     A corrected event leaves its old region and week, and a week that loses its last event goes.
     """
     work = Workspace(spark, data_dir, settings)
-    builds.bring_up_to_date(work)
+    builds.refresh_silver(work)
+    builds.refresh_gold(work)
     before = work.weekly()
-    concurrently(spark, [partial(merge_responses, work, feed) for feed in FEEDS])
-    builds.bring_up_to_date(work)
+    concurrently(spark, [partial(take_in_responses, work, feed) for feed in FEEDS])
+    builds.refresh_gold(work)
     return compare_versions(before, work.weekly(), gold.WEEKLY_KEY, gold.WEEKLY_MEASURES)
 
 
@@ -57,17 +62,19 @@ def mart_restatement(spark: SparkSession, data_dir: str, settings: Settings = DE
     """List the region-days that late and corrected records have changed since ``settings.as_of``.
 
     The mart is stored as it stood then and replaced by today's, and the two versions are compared.
-    A difference in fire power alone is not listed.
+    That happens in a table of its own, so readers of the live mart never see the past. A
+    difference in fire power alone is not listed.
     """
     work = Workspace(spark, data_dir, settings)
-    mart = work.marts.corroboration
+    mart = gold.corroboration_mart(settings.window, name="corroboration_restated")
     old = mart.store(work.lake, {feed: work.located_as_of(feed, mart.days.get(feed), settings.as_of) for feed in FEEDS})
     new = work.store(mart)
     return compare_versions(old, new, mart.key, ["n_events", "fatalities", "n_detections"], shown=["corroborated"])
 
 
 def _upsert(work: Workspace, feed: Feed) -> DataFrame:
-    table = builds.stored_silver(work, feed)
+    builds.refresh_silver(work, [feed])
+    table = silver.table(work.lake, feed)
     start = table.version()
-    merge_responses(work, feed)
+    take_in_responses(work, feed)
     return table.read_with_outcome(since=start)

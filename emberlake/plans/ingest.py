@@ -21,7 +21,7 @@ def ingest_event_pages(spark: SparkSession, data_dir: str, settings: Settings =
     otherwise unreadable gives no rows at all and is kept in the table ``rejected/events``.
     """
     work = Workspace(spark, data_dir, settings)
-    bronze.land(work.lake, EVENTS, work.responses(EVENTS))
+    work.land(EVENTS, work.responses(EVENTS))
     return bronze.read(work.lake, EVENTS)
 
 
@@ -31,7 +31,7 @@ def ingest_detection_chunks(spark: SparkSession, data_dir: str, settings: Settin
     Each body is read by its own header. Notices are kept in the table ``rejected/detections``.
     """
     work = Workspace(spark, data_dir, settings)
-    bronze.land(work.lake, DETECTIONS, work.responses(DETECTIONS))
+    work.land(DETECTIONS, work.responses(DETECTIONS))
     return bronze.read(work.lake, DETECTIONS)
 
 

@@ -40,10 +40,14 @@ class Run:
 
     Starting again under the same ``run_id`` resumes: finished steps are on record and skipped,
     and each write carries the id, so a step that stopped halfway repeats none of its writes.
+
+    An ``incremental`` run ends with the same rows, but only works the new loads into silver and
+    gold. It can't know of a changed map or window; those need a rebuild.
     """
 
-    def __init__(self, work: Workspace, run_id: str | None = None) -> None:
+    def __init__(self, work: Workspace, run_id: str | None = None, incremental: bool = False) -> None:
         self.work = work
+        self.incremental = incremental
         self.run_id = run_id or uuid.uuid4().hex
         if not re.fullmatch(r"[\w-]+", self.run_id):
             raise ValueError(f"a run id may hold only letters, digits, '_' and '-', got {run_id!r}")
@@ -76,17 +80,23 @@ class Run:
     def _land(self, feed: Feed) -> dict[str, Any]:
         lake = self.work.lake
         self.work.seed_bronze(feed)
-        bronze.land(lake, feed, self.work.responses(feed), self.run_id)
+        self.work.land(feed, self.work.responses(feed), self.run_id)
         tables = {"n_landed": bronze.table(lake, feed), "n_rejected": bronze.rejected_table(lake, feed)}
         commits = {name: table.commit_with(self.run_id) for name, table in tables.items()}
         return {name: commit.n_rows if commit else 0 for name, commit in commits.items()}
 
     def _silver(self) -> dict[str, Any]:
-        builds.build_silver(self.work, self.run_id)
+        if self.incremental:
+            builds.refresh_silver(self.work)
+        else:
+            builds.build_silver(self.work, token=self.run_id)
         return {feed.name: silver.coverage(self.work.located(feed)).first().asDict() for feed in FEEDS}
 
     def _gold(self) -> dict[str, Any]:
-        builds.build_gold(self.work, self.run_id)
+        if self.incremental:
+            builds.refresh_gold(self.work)
+        else:
+            builds.build_gold(self.work, token=self.run_id)
         return builds.gold_summary(self.work.weekly(), self.work.mart()).first().asDict()
 
 

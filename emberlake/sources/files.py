@@ -18,6 +18,11 @@ class Folder:
         self._folder = self._hadoop_path(path)
         self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which holds in any working directory."""
+        return self._fs.makeQualified(self._folder).toString()
+
     def has(self, name: str) -> bool:
         """Whether there is an entry of that name."""
         return self._fs.exists(self._hadoop_path(self._folder, name))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -42,14 +42,14 @@ class KeyedTable(Table):
         self._write("merge", rows, token=token)
         self._compact_if_due()
 
-    def merge_each(self, batches: Sequence[DataFrame]) -> None:
-        """:meth:`merge` several batches. They are written side by side and published in order."""
+    def merge_each(self, batches: Sequence[DataFrame], inputs: Mapping[str, int] | None = None) -> None:
+        """:meth:`merge` several batches: written side by side, published in order, the last with ``inputs``."""
         for batch in batches:
             self.check_schema(batch)
         first_version = len(self.history())
         written = concurrently(self.lake.spark, [partial(self._stage, batch) for batch in batches])
         for version, staged in enumerate(written, first_version):
-            self._publish(version, "merge", staged)
+            self._publish(version, "merge", staged, inputs=inputs if staged is written[-1] else None)
         self._compact_if_due()
 
     def read(self, version: int | None = None) -> DataFrame:

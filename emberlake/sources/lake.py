@@ -25,6 +25,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emberlake.sources.files import Folder
 
@@ -160,8 +161,8 @@ class Table:
 
     def adopt(self, path: str, schema: str) -> None:
         """Start a new table from Parquet files that stay where they are, unchanged."""
-        columns = dict(self.lake.spark.read.schema(schema).parquet(path).dtypes)
-        self._publish(0, "adopt", Staged(path, columns, None))
+        columns = {column.name: column.dataType.simpleString() for column in StructType.fromDDL(schema)}
+        self._publish(0, "adopt", Staged(Folder(self.lake.spark, path).uri, columns, None))
 
     def append(self, rows: DataFrame, partition_by: Sequence[str] = (), token: str | None = None) -> None:
         """Add ``rows``, all or none. Their columns must match the table's."""

@@ -25,7 +25,7 @@ from emberlake.workspace import Workspace
 def follow_into_bronze(feed: Feed, work: Workspace, channel: Channel) -> StreamingQuery:
     """Land a feed's raw responses as they arrive, each exactly once."""
     responses = channel.read(work.spark, feed.responses_input)
-    return channel.for_each_batch(responses, partial(bronze.land, work.lake, feed))
+    return channel.for_each_batch(responses, partial(work.land, feed))
 
 
 def follow_into_silver(feed: Feed, work: Workspace, channel: Channel) -> StreamingQuery:

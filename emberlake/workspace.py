@@ -68,11 +68,18 @@ class Workspace:
         stored = bronze.table(self.lake, feed)
         return stored.read() if stored.exists() else self.read(feed.bronze_input)
 
-    def seed_bronze(self, feed: Feed) -> None:
-        """Start the feed's bronze table, if it is new, as a shallow copy of the input table, if any."""
-        stored = bronze.table(self.lake, feed)
-        if not stored.exists() and Folder(self.spark, self.data_dir).has(f"{feed.bronze_input}.parquet"):
-            stored.adopt(self.path(feed.bronze_input), INPUT_SCHEMAS[feed.bronze_input])
+    def seed_bronze(self, *feeds: Feed) -> None:
+        """Start each feed's bronze table, if it is new, as a shallow copy of its input table, if any."""
+        for feed in feeds:
+            stored = bronze.table(self.lake, feed)
+            if not stored.exists() and Folder(self.spark, self.data_dir).has(f"{feed.bronze_input}.parquet"):
+                stored.adopt(self.path(feed.bronze_input), INPUT_SCHEMAS[feed.bronze_input])
+
+    def land(self, feed: Feed, responses: DataFrame, token: str | None = None) -> None:
+        """Append raw responses to bronze. A lake that outlives the job first takes in the earlier loads."""
+        if self.settings.lake_root:
+            self.seed_bronze(feed)
+        bronze.land(self.lake, feed, responses, token)
 
     def boundary_files(self) -> DataFrame:
         """The GeoJSON text of each boundary layer."""

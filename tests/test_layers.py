@@ -22,6 +22,18 @@ def regions(spark, tmp_path_factory):
     return Workspace(spark, write_inputs(tmp_path_factory.mktemp("map"))).regions
 
 
+@pytest.fixture
+def rebuilt(lake, regions):
+    """A function that stores bronze rows and gives the silver table built from them."""
+
+    def silver_of(feed, rows):
+        bronze.table(lake, feed).append(rows)
+        silver.rebuild(lake, feed, regions)
+        return silver.table(lake, feed).read()
+
+    return silver_of
+
+
 @pytest.fixture
 def build(spark, regions):
     """A function that builds a mart from bronze rows."""
@@ -98,19 +110,19 @@ def test_two_sensors_stay_two_detections(spark):
     assert tuples(cleaned, "sensor_source", "frp") == [("A", None), ("B", -1.5)]
 
 
-def test_silver_accepts_bronze_without_optional_columns(spark, lake, regions):
+def test_silver_accepts_bronze_without_optional_columns(spark, rebuilt):
     events = frame(spark, "bronze_events", [report("A"), report("A")]).drop("fatalities", "notes", *LINEAGE_COLUMNS)
-    stored = silver.rebuild(lake, EVENTS, events, regions).read()
+    stored = rebuilt(EVENTS, events)
     assert tuples(stored, "fatalities", "region_name") == [(0, "Velmora Oblast")]
 
     detections = frame(spark, "bronze_detections", [detection()]).select("latitude", "longitude", "acq_date")
-    stored = silver.rebuild(lake, DETECTIONS, detections, regions).read()
+    stored = rebuilt(DETECTIONS, detections)
     assert tuples(stored.selectExpr("frp", "unix_seconds(acq_datetime) % 86400", "region_code")) == [(None, 0, "K-2")]
 
 
-def test_unmatched_points_stay_in_silver_under_one_stamp(spark, lake, regions):
+def test_unmatched_points_stay_in_silver_under_one_stamp(spark, rebuilt):
     rows = [report("in"), report("out", at=ABROAD), report("nowhere", latitude="n/a")]
-    stored = silver.rebuild(lake, EVENTS, frame(spark, "bronze_events", rows), regions).read()
+    stored = rebuilt(EVENTS, frame(spark, "bronze_events", rows))
     assert tuples(silver.coverage(stored)) == [(3, 2)]
     assert stored.select("_built_at").distinct().count() == 1
 

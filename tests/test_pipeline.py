@@ -15,6 +15,7 @@ from emberlake.audits.quarantine import event_quarantine
 from emberlake.catalog import all_jobs
 from emberlake.layers import silver
 from emberlake.plans import builds, incremental
+from emberlake.plans.ingest import ingest_event_pages
 from emberlake.plans.run import STEPS, Run, RunStopped, full_run, inventory, stop_at
 from emberlake.settings import DEFAULTS, DateSpan, Settings
 from emberlake.sources.schemas import EVENTS, FEEDS
@@ -97,6 +98,25 @@ def test_a_refresh_takes_back_what_a_correction_replaces(spark, data, settings,
     assert tuples(work.mart()) == MART_AFTER_RUN
 
 
+def test_an_incremental_run_merges_each_load_once_and_a_rebuild_agrees(spark, data, settings, work):
+    Run(work).execute(["silver", "gold"])
+    with pytest.raises(RunStopped):
+        Run(Workspace(spark, data, settings, stop_at("silver/events", "staged")), "daily", incremental=True).execute()
+    Run(work, "daily", incremental=True).execute()
+    Run(work, incremental=True).execute(["silver", "gold"])
+    for feed in FEEDS:
+        history = silver.table(work.lake, feed).history()
+        assert [(commit.operation, commit.inputs["bronze"]) for commit in history] == [("replace", 0), ("merge", 1)]
+    assert (tuples(inventory(work)), tuples(work.mart())) == (TABLES_AFTER_RUN, MART_AFTER_RUN)
+    Run(work).execute(["silver", "gold"])
+    assert (tuples(inventory(work)), tuples(work.mart())) == (TABLES_AFTER_RUN, MART_AFTER_RUN)
+
+
+def test_landing_in_a_lasting_lake_keeps_the_earlier_loads(spark, data, settings):
+    assert ingest_event_pages(spark, data).count() == 1
+    assert ingest_event_pages(spark, data, settings).count() == 3
+
+
 def test_a_refresh_of_the_sample_equals_a_full_run(spark, sample, settings):
     incremental.gold_incremental_refresh(spark, sample.data_dir, settings)
     assert_same_rows(Workspace(spark, sample.data_dir, settings).mart(), sample.result("full_run"))
