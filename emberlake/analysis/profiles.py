@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberlake.layers import gold, silver
 from emberlake.operators import profile
-from emberlake.operators.joins import stack
+from emberlake.operators.joins import stack_labelled
 from emberlake.plans import builds
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.workspace import Workspace
@@ -44,10 +44,8 @@ def describe_marts(mart: DataFrame, weekly: DataFrame) -> DataFrame:
         _DAILY: profile.melt(mart, gold.DAILY_MEASURES),
         _WEEKLY: profile.melt(weekly, ["iso_year", "iso_week", "week_start", *gold.WEEKLY_MEASURES]),
     }
-    values = stack(rows.withColumn("table_name", F.lit(name)) for name, rows in columns.items())
-    return profile.describe(values, ["table_name", "column_name"]).withColumn(
-        "stddev_value", F.when(F.col("column_name") != "week_start", F.col("stddev_value"))
-    )
+    described = profile.describe(stack_labelled("table_name", columns), ["table_name", "column_name"])
+    return described.withColumn("stddev_value", F.when(F.col("column_name") != "week_start", F.col("stddev_value")))
 
 
 def bin_measures(mart: DataFrame) -> DataFrame:
@@ -66,7 +64,7 @@ def table_shape(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     builds.ensure_silver(work)
     builds.refresh_gold(work)
     tables = builds.stored_tables(work)
-    return stack(profile.shape(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+    return stack_labelled("table_name", {name: profile.shape(rows) for name, rows in tables.items()})
 
 
 def mart_quality_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

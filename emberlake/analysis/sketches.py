@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.dates import utc_date, week_start
 from emberlake.functions.planar import PIXEL_CELLS_PER_DEGREE, grid_cell
-from emberlake.operators.joins import stack
+from emberlake.operators.joins import stack_labelled
 from emberlake.operators.profile import approximate_cardinalities, distinct_sketch
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.schemas import DETECTIONS, EVENTS, FEEDS
@@ -73,10 +73,8 @@ def frequent_locations(events: DataFrame, min_share: float = 0.0045) -> DataFram
 def approx_bronze_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Profile both raw tables in one pass each: nulls and estimated distinct values per column."""
     work = Workspace(spark, data_dir, settings)
-    return stack(
-        approximate_cardinalities(work.bronze(feed)).select(F.lit(feed.bronze_input).alias("table_name"), "*")
-        for feed in FEEDS
-    )
+    profiles = {feed.bronze_input: approximate_cardinalities(work.bronze(feed)) for feed in FEEDS}
+    return stack_labelled("table_name", profiles)
 
 
 def approx_power_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.numbers import total
-from emberlake.operators.joins import attach, stack
+from emberlake.operators.joins import attach, stack_labelled
 from emberlake.runtime import checkpoint
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.detection_chunks import with_lines
@@ -66,7 +66,7 @@ def field_coverage(pages: DataFrame, chunks: DataFrame) -> DataFrame:
         EVENTS: reports.select("fetched_at", F.map_keys("record").alias("fields"), F.lit(1).alias("n")),
         DETECTIONS: tables.select("fetched_at", F.col("header").alias("fields"), F.array_size("lines").alias("n")),
     }
-    return stack(_coverage(feed, records) for feed, records in layouts.items())
+    return stack_labelled("feed", {feed.name: _coverage(feed, records) for feed, records in layouts.items()})
 
 
 def event_fetch_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -96,6 +96,4 @@ def _coverage(feed: Feed, records: DataFrame) -> DataFrame:
         .when(F.col("n_carrying") == 0, "absent")
         .otherwise("partial")
     )
-    return fields.select(
-        F.lit(feed.name).alias("feed"), "fetched_at", "field_name", "n_records", "n_carrying", status.alias("status")
-    )
+    return fields.select("fetched_at", "field_name", "n_records", "n_carrying", status.alias("status"))

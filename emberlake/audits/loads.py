@@ -9,7 +9,7 @@ from emberlake.functions.coerce import to_date
 from emberlake.functions.dates import utc_date, week_start
 from emberlake.functions.numbers import total
 from emberlake.layers import silver
-from emberlake.operators.joins import stack
+from emberlake.operators.joins import stack_labelled
 from emberlake.operators.ranks import frequencies, quantile_aggregates
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.schemas import EVENTS, FEEDS, Feed
@@ -81,7 +81,7 @@ def summarize_changes(bronze: DataFrame, feed: Feed) -> DataFrame:
         )
     )
     sizes = bronze.groupBy("_ingested_at").agg(F.count("*").alias("n_rows"))
-    return sizes.join(keys, "_ingested_at").select(F.lit(feed.name).alias("feed"), "*")
+    return sizes.join(keys, "_ingested_at")
 
 
 def delays_by_week(bronze: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def load_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """List the loads of both bronze tables as numbered versions, for audit and time travel."""
     work = Workspace(spark, data_dir, settings)
     stamps = {feed.bronze_input: work.bronze(feed).select("_ingested_at", "_source") for feed in FEEDS}
-    return number_loads(stack(rows.withColumn("table_name", F.lit(name)) for name, rows in stamps.items()))
+    return number_loads(stack_labelled("table_name", stamps))
 
 
 def event_revision_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -126,7 +126,7 @@ def event_revision_history(spark: SparkSession, data_dir: str, settings: Setting
 def load_change_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how much of each load of both feeds was new, corrected or merely sent again."""
     work = Workspace(spark, data_dir, settings)
-    return stack(summarize_changes(work.bronze(feed), feed) for feed in FEEDS)
+    return stack_labelled("feed", {feed.name: summarize_changes(work.bronze(feed), feed) for feed in FEEDS})
 
 
 def reporting_delay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

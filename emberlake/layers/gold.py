@@ -62,10 +62,10 @@ class Mart:
     def build(self, rows: Mapping[Feed, DataFrame]) -> DataFrame:
         """The mart over the given silver rows, with its bookkeeping column.
 
-        The feeds are stacked and summed together, which is a full outer join of their aggregates
-        at the price of one shuffle of partial sums.
+        Each feed is summed on its own. Stacking these sums and adding them up is a full outer
+        join in which null keys match, and which takes any number of sides.
         """
-        return self._sum([self._signed(feed, rows[feed], "1") for feed in self.feeds])
+        return self._add_up([self._sums_of(feed, rows[feed], "1") for feed in self.feeds])
 
     def table(self, lake: Lake) -> Table:
         """The stored mart."""
@@ -102,18 +102,18 @@ class Mart:
             return
         parts = [target.read().select(*self.key, *self.measures, _N_ROWS)]
         for feed, source in sources.items():
-            parts.append(self._signed(feed, source.changes(seen[feed.name], versions[feed.name]), SIGN))
-        target.replace(silver.stamp(self._sum(parts)), inputs=versions)
+            parts.append(self._sums_of(feed, source.changes(seen[feed.name], versions[feed.name]), SIGN))
+        target.replace(silver.stamp(self._add_up(parts)), inputs=versions)
 
     def _silver_versions(self, lake: Lake) -> dict[str, int]:
         return {feed.name: silver.table(lake, feed).version() for feed in self.feeds}
 
-    def _signed(self, feed: Feed, rows: DataFrame, sign: str) -> DataFrame:
+    def _sums_of(self, feed: Feed, rows: DataFrame, sign: str) -> DataFrame:
         counted = self.contributions[feed](rows)
-        signed = [f"{name} * {sign} AS {name}" for name in silver.existing(counted, self.measures)]
-        return counted.selectExpr(*self.key, *signed, f"{sign} AS {_N_ROWS}")
+        sums = [F.expr(f"sum({name} * {sign}) AS {name}") for name in silver.existing(counted, self.measures)]
+        return counted.groupBy(*self.key).agg(*sums, F.expr(f"sum({sign}) AS {_N_ROWS}"))
 
-    def _sum(self, parts: Sequence[DataFrame]) -> DataFrame:
+    def _add_up(self, parts: Sequence[DataFrame]) -> DataFrame:
         sums = stack(parts).groupBy(*self.key).agg(*totals(*self.measures, _N_ROWS))
         return self.finish(sums.where(f"{_N_ROWS} > 0"))
 

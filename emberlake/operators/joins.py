@@ -16,6 +16,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def stack_labelled(name: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`stack` the frames, each with its key in a new first column ``name``."""
+    return stack(rows.select(F.lit(label).alias(name), "*") for label, rows in frames.items())
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named columns in which null matches null."""
     renamed = {name: f"_right_{name}" for name in key}

@@ -25,7 +25,7 @@ from emberlake.functions.planar import POINT
 from emberlake.functions.sphere import AXES
 from emberlake.operators.joins import attach, stack
 from emberlake.operators.nearest import smallest_radius_with_target
-from emberlake.runtime import checkpoint, measured_checkpoint
+from emberlake.runtime import checkpoint_each, measured_checkpoint
 
 # A task pairs about this many points at most, however crowded a place is.
 POINTS_PER_TASK = 8192
@@ -49,13 +49,11 @@ def pair_off(left: DataFrame, right: DataFrame, radius_km: float, on: Sequence[s
     sides must be distinct rows with a valid ``latitude`` and ``longitude``. The pairs depend only
     on the rows' values.
     """
-    waiting = checkpoint(
-        stack(
-            rows.select(*on, *POINT, F.struct("*").alias(side), F.xxhash64(*rows.columns).alias("_draw"))
-            for rows, side in ((left, "_left"), (right, "_right"))
-        )
-    )
-    settled = []
+    sides = [
+        rows.select(*on, *POINT, F.struct("*").alias(side), F.xxhash64(*rows.columns).alias("_draw"))
+        for rows, side in ((left, "_left"), (right, "_right"))
+    ]
+    waiting, settled = stack(checkpoint_each(*sides)), []
     for attempt in count():
         outcome, still_open = _take_stock(_pair_in_tiles(waiting, on, sphere.chord_km(radius_km), attempt))
         if still_open["on_both_sides"] and still_open["dealt_out"]:

@@ -59,7 +59,7 @@ def smallest_radius_with_target(
     """
     search = _Search(sorted(radii_km), exact=False, key=key, on=on, tags=tags)
     found = search.run(probes, targets, F.lit(True) if admits is None else admits)
-    holding = [F.when(F.col("_best") <= sphere.chord_km(radius) ** 2, radius) for radius in search.radii_km]
+    holding = [F.when(F.col("_best") <= limit, radius) for radius, limit in zip(search.radii_km, search.limits)]
     return found.select(*key, F.coalesce(*holding).alias("radius_km"))
 
 
@@ -78,10 +78,17 @@ class _Search:
 
     @property
     def reach(self) -> float:
+        """The chord of the largest radius."""
         return sphere.chord_km(self.radii_km[-1])
 
+    @property
+    def limits(self) -> list[float]:
+        """The squared chord of each radius."""
+        return [sphere.chord_km(radius) ** 2 for radius in self.radii_km]
+
     @property
     def group(self) -> list[str]:
+        """The columns in which all targets of one summary are equal."""
         return [*self.on, *self.tags]
 
     def run(self, probes: DataFrame, targets: DataFrame, admitted: Column) -> DataFrame:
@@ -109,14 +116,14 @@ class _Search:
                 self._weigh(searches.join(summaries, meet_on).where(admitted)),
                 to_split=F.expr("count_if(_open AND NOT _is_leaf)"),
             )
-            members = join_side(targets.select(*cube, *sphere.position_as("to_")), n_bytes)
-            found += [met, self._measure(met.where("_open AND _is_leaf").join(members, cube))]
+            members = join_side(targets.toDF(*[f"to_{name}" for name in targets.columns]), n_bytes)
+            found += [met, self._scan(met.where("_open AND _is_leaf"), members)]
             if not left["to_split"]:
                 break
 
             to_split = met.where("_open AND NOT _is_leaf")
             targets = targets.join(join_side(to_split.select(*cube).distinct(), n_bytes // LEAF_POINTS), cube, "semi")
-            searches = to_split.drop("_is_leaf", "_open").withColumnRenamed("_cube", "_parent")
+            searches = to_split.drop("_is_leaf", "_open", "_bound").withColumnRenamed("_cube", "_parent")
             meet_on, admitted, parent_side, side = [*self.group, "_parent"], F.lit(True), side, side / _SPLITS_PER_SIDE
 
         distances = stack(rows.select(*self.key, "_best").where("_best IS NOT NULL") for rows in found)
@@ -141,12 +148,22 @@ class _Search:
             .withColumn("_best", F.min("_seen").over(Window.partitionBy(*self.key)))
             .withColumn("_open", self._could_improve(F.col("_bound")))
             .where("_open OR _seen = _best")
-            .drop("_bound", "_seen")
+            .drop("_seen")
         )
 
-    def _measure(self, pairs: DataFrame) -> DataFrame:
+    def _scan(self, leaves: DataFrame, members: DataFrame) -> DataFrame:
+        """Look through the members of small cubes. Where only a radius is asked for, stop at the first hit."""
+        same_cube = [F.col(name) == F.col(f"to_{name}") for name in (*self.group, "_cube")]
         distance = sphere.squared_chord_to("to_")
-        return pairs.where(self._could_improve(distance)).withColumn("_best", distance)
+        if self.exact:
+            return leaves.join(members, [*same_cube, self._could_improve(distance)]).withColumn("_best", distance)
+        limit = F.col("_limit")
+        return (
+            leaves.withColumn("_limit", F.explode(F.lit(self.limits)))
+            .where((F.col("_bound") <= limit) & self._could_improve(limit))
+            .join(members, [*same_cube, distance <= limit], "semi")
+            .withColumn("_best", limit)
+        )
 
     def _best_with_member(self) -> Column:
         distance = sphere.squared_chord_to("member_")
@@ -156,6 +173,5 @@ class _Search:
         """Whether a target at this distance would change the probe's answer."""
         if self.exact:
             return F.coalesce(distance < F.col("_best"), distance <= self.reach**2)
-        limits = [f"{sphere.chord_km(radius) ** 2}D" for radius in reversed(self.radii_km)]
-        unmet = " ".join(f"WHEN _best IS NULL OR _best > {limit} THEN {limit}" for limit in limits)
+        unmet = " ".join(f"WHEN _best IS NULL OR _best > {limit}D THEN {limit}D" for limit in reversed(self.limits))
         return distance <= F.expr(f"CASE {unmet} ELSE -1 END")

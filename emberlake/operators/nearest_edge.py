@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.planar import CELL, grid_cell, ring_extent
 from emberlake.operators.polygons import polygon_rings, ring_edges
-from emberlake.runtime import across_cores, broadcast_if_small, checkpoint
+from emberlake.runtime import across_cores, broadcast_if_small, checkpoint, join_side, sized_checkpoint
 
 # Cell widths in degrees. The first cuts the world into its four quadrants.
 _CELL_WIDTHS = (256, 2, 1 / 8)
@@ -28,14 +28,14 @@ _PARENT = ("parent_x", "parent_y")
 def nearest_shape(points: DataFrame, shapes: DataFrame, label: Sequence[str]) -> DataFrame:
     """Add ``distance_deg`` to the nearest edge of any shape, and that shape's ``label``.
 
-    ``points`` need a valid ``longitude`` and ``latitude``. The first label column must identify
-    the shape; its lowest value wins among equally near ones. Without any shape there are no rows.
+    ``points`` must be distinct rows with a valid ``longitude`` and ``latitude``, and the first
+    label column must identify the shape. Without any shape there are no rows.
     """
-    finest = _CELL_WIDTHS[-1]
+    finest, shape_id = _CELL_WIDTHS[-1], label[0]
     placed = checkpoint(points.withColumns(grid_cell(1 / finest)))
     occupied = placed.select(*CELL).distinct()
-    stretch = [label[0], "polygon_no", "ring_no", "start"]
-    stretches = broadcast_if_small(_stretches(shapes.select(*label, "polygons")))
+    stretch = [shape_id, "polygon_no", "ring_no", "start"]
+    stretches, n_bytes = sized_checkpoint(_stretches(shapes.select(*label, "polygons")))
 
     candidates = stretches.drop("ring", *label[1:])
     for name in CELL:
@@ -45,16 +45,23 @@ def nearest_shape(points: DataFrame, shapes: DataFrame, label: Sequence[str]) ->
         inherited = candidates.withColumnsRenamed(dict(zip(CELL, _PARENT))).join(cells, list(_PARENT))
         candidates = _undominated(across_cores(inherited.drop(*_PARENT), *CELL), fine, _squared_distance_to_box)
 
-    edges = _with_direction(ring_edges(candidates.select(*CELL, *stretch).join(stretches.drop("x1", "y1"), stretch)))
+    outlines = join_side(stretches.select(*stretch, "ring"), n_bytes)
+    edges = _with_direction(ring_edges(candidates.select(*CELL, *stretch).join(outlines, stretch)))
+    # Sorted lists make the choice among equally near shapes the same in every run.
     nearby = (
         _undominated(edges, finest, _squared_distance_to_edge)
         .groupBy(*CELL)
-        .agg(F.collect_list(F.struct("edge.*", *label)).alias("_edges"))
+        .agg(F.sort_array(F.collect_list(F.struct(shape_id, "edge"))).alias("edges"))
     )
-    distance = f"sqrt({_squared_distance_to_edge('longitude', 'latitude')}) AS distance_deg"
-    measured = f"transform(_edges, edge -> struct({distance}, {', '.join(f'edge.{name}' for name in label)}))"
-    return placed.join(broadcast_if_small(nearby), list(CELL)).select(
-        *points.columns, F.expr(f"inline_outer(array(array_min({measured})))")
+    distance = F.expr(_squared_distance_to_edge("longitude", "latitude"))
+    return (
+        placed.join(broadcast_if_small(nearby), list(CELL))
+        .select(*points.columns, F.inline("edges"))
+        .withColumn("_distance", distance)
+        .groupBy(*points.columns)
+        .agg(F.sqrt(F.min("_distance")).alias("distance_deg"), F.min_by(shape_id, "_distance").alias(shape_id))
+        .join(join_side(stretches.select(*label).distinct(), n_bytes), shape_id)
+        .select(*points.columns, "distance_deg", *label)
     )
 
 

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -70,6 +71,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_each(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`checkpoint` several independent tables side by side."""
+    return concurrently(frames[0].sparkSession, [partial(checkpoint, rows) for rows in frames])
+
+
 def measured_checkpoint(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate the aggregate ``measures`` in the same pass."""
     observation = Observation()

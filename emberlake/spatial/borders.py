@@ -10,22 +10,22 @@ from pyspark.sql import functions as F
 from emberlake.functions.numbers import total
 from emberlake.functions.planar import has_valid_point
 from emberlake.operators.correlation import spearman
-from emberlake.operators.joins import stack
+from emberlake.operators.joins import stack, stack_labelled
 from emberlake.operators.nearest_edge import nearest_shape
 from emberlake.operators.polygons import PolygonIndex, polygon_rings
-from emberlake.runtime import checkpoint, concurrently, small_table
+from emberlake.runtime import checkpoint, checkpoint_each, concurrently, small_table
 from emberlake.settings import DEFAULTS, DateSpan, Settings
-from emberlake.sources.schemas import DETECTIONS, FEEDS
+from emberlake.sources.schemas import DETECTIONS, EVENTS
 from emberlake.spatial.grains import district_mart
 from emberlake.workspace import Workspace
 
 
 def count_reassignments(points: DataFrame, old: PolygonIndex, new: PolygonIndex) -> DataFrame:
-    """Count each ``feed``'s points by their region in the old map and in the new one."""
+    """Count points by their region in the old map and in the new one."""
     for prefix, index in (("old", old), ("new", new)):
         names = {"region_name": f"{prefix}_name", "region_code": f"{prefix}_code"}
         points = index.locate(points).drop("feature_no").withColumnsRenamed(names)
-    moves = points.groupBy("feed", "old_name", "old_code", "new_name", "new_code").agg(F.count("*").alias("n_rows"))
+    moves = points.groupBy("old_name", "old_code", "new_name", "new_code").agg(F.count("*").alias("n_rows"))
     return moves.withColumn("changed", F.expr("NOT (old_name <=> new_name AND old_code <=> new_code)"))
 
 
@@ -56,11 +56,9 @@ def border_distances(features: DataFrame, max_hops: int) -> DataFrame:
     return reached
 
 
-def correlate_across_borders(counts: DataFrame, features: DataFrame, window: DateSpan, max_hops: int = 3) -> DataFrame:
+def correlate_across_borders(mart: DataFrame, features: DataFrame, window: DateSpan, max_hops: int = 3) -> DataFrame:
     """Per number of borders, correlate a district's daily events with the mean fires that far away."""
-    mart, distances = concurrently(
-        counts.sparkSession, [lambda: checkpoint(counts), lambda: checkpoint(border_distances(features, max_hops))]
-    )
+    mart, distances = checkpoint_each(mart, border_distances(features, max_hops))
     ring = ["origin", "hops"]
     rings = distances.groupBy(*ring).agg(F.count("*").alias("n_others"))
     fires = mart.selectExpr("district_no AS other", "day", "n_detections").join(distances, "other")
@@ -81,9 +79,10 @@ def correlate_across_borders(counts: DataFrame, features: DataFrame, window: Dat
 def boundary_release_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show how many events and detections would change region under the next boundary release."""
     work = Workspace(spark, data_dir, settings)
-    points = stack(work.clean(feed).select(F.lit(feed.name).alias("feed"), "longitude", "latitude") for feed in FEEDS)
     layers = settings.region_layer, settings.next_region_layer
-    return count_reassignments(points, *concurrently(spark, [partial(work.boundary_index, layer) for layer in layers]))
+    old, new = concurrently(spark, [partial(work.boundary_index, layer) for layer in layers])
+    points = {EVENTS.name: work.clean(EVENTS), DETECTIONS.name: work.detection_keys()}
+    return stack_labelled("feed", {feed: count_reassignments(rows, old, new) for feed, rows in points.items()})
 
 
 def unmatched_nearest_region(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

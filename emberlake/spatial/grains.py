@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.numbers import total, totals
-from emberlake.functions.planar import CELL, POINT, TOWN_CELLS_PER_DEGREE, grid_cell, has_valid_point
+from emberlake.functions.planar import CELL, TOWN_CELLS_PER_DEGREE, grid_cell, has_valid_point
 from emberlake.layers import gold
 from emberlake.operators.correlation import spearman
 from emberlake.operators.joins import stack
@@ -81,16 +81,15 @@ def corroboration_by_grain(spark: SparkSession, data_dir: str, settings: Setting
 def _units_of_all_grains(events: DataFrame, fires: DataFrame, window: DateSpan) -> DataFrame:
     """Both counts per grain, cell and period. Points are counted once; coarser grains sum those counts."""
     finest = max(GRAINS_PER_DEGREE)
-    points = stack(
-        rows.select(*POINT, F.datediff(day, F.lit(window.start)).alias("period"), F.lit(1).alias(count))
+    counts = stack(
+        rows.withColumns(grid_cell(finest) | {"period": F.datediff(day, F.lit(window.start))})
+        .groupBy(*CELL, "period")
+        .agg(F.count("*").alias(count))
         for rows, day, count in zip((events, fires), ("event_date", "day"), _COUNTS)
     )
     coarser = {name: F.floor(F.col(name) * F.col("cells_per_degree") / finest) for name in CELL}
     return (
-        points.withColumns(grid_cell(finest))
-        .groupBy(*CELL, "period")
-        .agg(*totals(*_COUNTS))
-        .withColumn("cells_per_degree", F.explode(F.lit(list(GRAINS_PER_DEGREE))))
+        counts.withColumn("cells_per_degree", F.explode(F.lit(list(GRAINS_PER_DEGREE))))
         .withColumn("period_days", F.explode(F.lit(list(GRAINS_IN_DAYS))))
         .withColumns(coarser | {"period": F.expr("period DIV period_days")})
         .groupBy(*_GRAIN, *CELL, "period")

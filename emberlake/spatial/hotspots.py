@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.numbers import total
 from emberlake.functions.planar import CELL, grid_cell, spread_to_neighbours
-from emberlake.operators.joins import stack
+from emberlake.operators.joins import stack, stack_labelled
 from emberlake.runtime import small_table
 from emberlake.settings import DEFAULTS, Box, Settings
 from emberlake.workspace import Workspace
@@ -49,13 +49,14 @@ def _count_in_blocks(
     feeds: Mapping[str, DataFrame], extent: Mapping[str, tuple[int, int]], cells_per_degree: int
 ) -> DataFrame:
     """Each feed's ``n_points`` in every cell of the grid, and its ``local_points`` in the block around it."""
-    points = stack(rows.select(F.lit(feed).alias("feed"), "longitude", "latitude") for feed, rows in feeds.items())
-    grid = small_table(points.sparkSession, [(feed,) for feed in feeds], "feed string")
+    on_grid = " AND ".join(f"{index} BETWEEN {first} AND {last}" for index, (first, last) in extent.items())
+    cell = grid_cell(cells_per_degree)
+    by_feed = {feed: points.withColumns(cell).groupBy(*CELL).count() for feed, points in feeds.items()}
+    counts = stack_labelled("feed", by_feed).where(on_grid)
+    grid = small_table(counts.sparkSession, [(feed,) for feed in feeds], "feed string")
     for index, (first, last) in extent.items():
         grid = grid.withColumn(index, F.expr(f"explode(sequence({first}, {last}))"))
-    on_grid = " AND ".join(f"{index} BETWEEN {first} AND {last}" for index, (first, last) in extent.items())
 
-    counts = points.withColumns(grid_cell(cells_per_degree)).where(on_grid).groupBy("feed", *CELL).count()
     shares = spread_to_neighbours(counts.withColumn("home", F.array(*CELL))).where(on_grid)
     own = F.when(F.col("home") == F.array(*CELL), F.col("count"))
     sums = [total(own).alias("n_points"), total("count").alias("local_points")]

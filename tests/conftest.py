@@ -17,7 +17,9 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_SETTINGS)
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.session.timeZone", "America/Anchorage")

@@ -26,9 +26,11 @@ def plan_of(capsys):
     return formatted
 
 
-def test_the_mart_takes_three_shuffles_and_no_python(spark, sample, plan_of):
+def test_the_mart_shuffles_each_feed_once_and_needs_no_python(spark, sample, plan_of):
     plan = plan_of(Workspace(spark, sample.data_dir).mart())
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 3
+    shuffled_by = re.findall(r"Arguments: hashpartitioning\((\w+)", plan)
+    assert sorted(shuffled_by) == ["_key_hash"] * 2 + ["region_name"] * 2, "all other shuffles carry sums"
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == len(shuffled_by)
     assert not re.search("Python|Arrow|NestedLoop|Cartesian|SortMergeJoin", plan)
     assert len(re.findall(r"row_number\(\), 1, Partial", plan)) == 2, "versions are weeded out before the shuffle"
     assert "notes" not in plan
