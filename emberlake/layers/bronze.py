@@ -43,10 +43,15 @@ def as_of(rows: DataFrame, instant: datetime) -> DataFrame:
     return rows.where((F.col("ingest_date") <= last_day) & (F.col("_ingested_at") <= instant))
 
 
-def split_into_loads(rows: DataFrame) -> list[DataFrame]:
-    """The bronze rows of each load, oldest first. Each reads only the partition of its own date."""
+def split_into_loads(rows: DataFrame, max_parts: int) -> list[DataFrame]:
+    """The bronze rows of each load, oldest first, or all as one part if there are too many loads.
+
+    Each load reads only the partition of its own date.
+    """
     instant = F.unix_micros("_ingested_at")
-    loads = sorted(rows.select(instant, "ingest_date").distinct().collect())
+    loads = sorted(rows.select(instant, "ingest_date").distinct().take(max_parts + 1))
+    if len(loads) > max_parts:
+        return [rows]
     return [rows.where((instant == micros) & (F.col("ingest_date") == day)) for micros, day in loads]
 
 

@@ -17,7 +17,7 @@ from emberlake.layers import bronze
 from emberlake.operators.latest import greatest_per_key
 from emberlake.operators.polygons import PolygonIndex
 from emberlake.settings import DateSpan
-from emberlake.sources.keyed_table import KeyedTable
+from emberlake.sources.keyed_table import MAX_PENDING_MERGES, KeyedTable
 from emberlake.sources.lake import Lake
 from emberlake.sources.schemas import DETECTIONS, EVENTS, Feed
 
@@ -165,8 +165,9 @@ def rebuild(lake: Lake, feed: Feed, regions: PolygonIndex, token: str | None = N
 def refresh(lake: Lake, feed: Feed, regions: PolygonIndex) -> None:
     """Merge the loads that bronze got since silver last saw it, one commit each, oldest first.
 
-    Only the files of those loads are read. The last commit records the bronze version, so a
-    refresh that stops midway is simply done again. A table that doesn't exist yet is built.
+    Only the files of those loads are read, and a long backlog goes in as one commit. The last
+    commit records the bronze version, so a refresh that stops midway is simply done again. A
+    table that doesn't exist yet is built.
     """
     source, target = bronze.table(lake, feed), table(lake, feed)
     if not target.exists():
@@ -174,8 +175,8 @@ def refresh(lake: Lake, feed: Feed, regions: PolygonIndex) -> None:
         return
     seen = max(commit.inputs.get(source.layer, -1) for commit in target.history())
     if unseen := source.history()[seen + 1 :]:
-        loads = [_to_store(load, feed, regions) for load in bronze.split_into_loads(source.rows_of(unseen))]
-        target.merge_each(loads, inputs={source.layer: unseen[-1].version})
+        loads = bronze.split_into_loads(source.rows_of(unseen), MAX_PENDING_MERGES)
+        target.merge_each([_to_store(load, feed, regions) for load in loads], inputs={source.layer: unseen[-1].version})
 
 
 def merge(lake: Lake, feed: Feed, raw: DataFrame, regions: PolygonIndex, token: str | None = None) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.planar import CELL, POINT, cell_index, each_cell_index, grid_cell
 from emberlake.operators.joins import stack
-from emberlake.runtime import across_cores, join_side, measured_checkpoint, sized_checkpoint
+from emberlake.runtime import across_cores, broadcast_if_small, join_side, measured_checkpoint, sized_checkpoint
 
 # A cut cell with at most this many points is searched directly.
 LEAF_POINTS = 1024
@@ -74,7 +74,7 @@ def daily_totals_in_boxes(
             break
 
         to_split = met.where("step = 'split'").select(box_id, *cell, *_SIDES)
-        points = points.join(join_side(to_split.select(*cell).distinct(), n_bytes // LEAF_POINTS), cell, "semi")
+        points = points.join(broadcast_if_small(to_split.select(*cell).distinct()), cell, "semi")
         searches = to_split.withColumnsRenamed(dict(zip(CELL, _PARENT)))
         meet_on, admitted, parent_scale, scale = group, "true", scale, scale * _SPLITS_PER_SIDE
 

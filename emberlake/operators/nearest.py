@@ -101,12 +101,7 @@ class _Search:
         while True:
             targets, n_bytes = sized_checkpoint(targets.select(*self.group, *AXES))
             targets = targets.withColumn("_cube", sphere.cube_key(side))
-            summaries = broadcast_if_small(
-                targets.groupBy(*cube, sphere.cube_key(parent_side).alias("_parent")).agg(
-                    ((F.count("*") <= LEAF_POINTS) | F.lit(side < _SMALLEST_SIDE_KM)).alias("_is_leaf"),
-                    *sphere.box_and_member(),
-                )
-            )
+            summaries = broadcast_if_small(self._summarize(targets, side, parent_side))
             if self.tags or side < parent_side:
                 met = searches.join(summaries, meet_on).where(admitted)
                 searches = checkpoint(self._tighten(met, searches.columns))
@@ -122,13 +117,19 @@ class _Search:
                 break
 
             to_split = met.where("_open AND NOT _is_leaf")
-            targets = targets.join(join_side(to_split.select(*cube).distinct(), n_bytes // LEAF_POINTS), cube, "semi")
+            targets = targets.join(broadcast_if_small(to_split.select(*cube).distinct()), cube, "semi")
             searches = to_split.drop("_is_leaf", "_open", "_bound").withColumnRenamed("_cube", "_parent")
             meet_on, admitted, parent_side, side = [*self.group, "_parent"], F.lit(True), side, side / _SPLITS_PER_SIDE
 
         distances = stack(rows.select(*self.key, "_best").where("_best IS NOT NULL") for rows in found)
         return distances.groupBy(*self.key).agg(F.min("_best").alias("_best"))
 
+    def _summarize(self, targets: DataFrame, side: float, parent_side: float) -> DataFrame:
+        """Per cube: the coarser cube that holds it, its box, one member, and whether it is a leaf."""
+        is_leaf = (F.count("*") <= LEAF_POINTS) | F.lit(side < _SMALLEST_SIDE_KM)
+        cubes = targets.groupBy(*self.group, "_cube", sphere.cube_key(parent_side).alias("_parent"))
+        return cubes.agg(is_leaf.alias("_is_leaf"), *sphere.box_and_member())
+
     def _tighten(self, met: DataFrame, search_columns: Sequence[str]) -> DataFrame:
         """Reduce the summaries that each search met to their best member and their least ``_bound``.
 

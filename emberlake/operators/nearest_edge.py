@@ -60,7 +60,7 @@ def nearest_shape(points: DataFrame, shapes: DataFrame, label: Sequence[str]) ->
         .withColumn("_distance", distance)
         .groupBy(*points.columns)
         .agg(F.sqrt(F.min("_distance")).alias("distance_deg"), F.min_by(shape_id, "_distance").alias(shape_id))
-        .join(join_side(stretches.select(*label).distinct(), n_bytes), shape_id)
+        .join(broadcast_if_small(stretches.select(*label).distinct()), shape_id)
         .select(*points.columns, "distance_deg", *label)
     )
 

@@ -72,6 +72,7 @@ class Run:
             if self._journal.has(step):
                 log.info("run %s: step %s is finished already", self.run_id, step)
                 continue
+            log.info("run %s: step %s starts", self.run_id, step)
             report = json.dumps(actions[step]())
             self._journal.publish(step, report)
             log.info("run %s: step %s finished with %s", self.run_id, step, report)

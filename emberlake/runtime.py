@@ -103,7 +103,8 @@ def sized_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
 def join_side(rows: DataFrame, n_bytes: int | None) -> DataFrame:
     """Mark ``rows`` of a measured size for a broadcast join if they fit, else for a sort-merge join.
 
-    In a sort-merge join, adaptive execution splits the partitions of hot keys across tasks.
+    In a sort-merge join, adaptive execution splits the partitions of hot keys across tasks. It
+    can't if ``rows`` come straight from an aggregation on the join key; checkpoint those first.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT)))
     return rows.hint("broadcast" if (n_bytes or 0) <= limit else "merge")

@@ -216,7 +216,8 @@ class Table:
     ) -> None:
         commit = Commit(version, operation, *staged, datetime.now(UTC).isoformat(), token, dict(inputs or {}))
         self._commit_files.publish(_commit_file(version), json.dumps(asdict(commit)))
-        log.info("%s: version %d, %s of %s rows", self, version, operation, staged.n_rows)
+        size = staged.folder if staged.n_rows is None else f"{staged.n_rows} rows"
+        log.info("%s: version %d, %s %s", self, version, operation, size)
 
 
 def _commit_file(version: int) -> str:

@@ -27,9 +27,13 @@ def distance_to_ring(ring, point) -> float:
 
 
 def shared_area(rings_a, rings_b) -> float:
-    """Both polygons as signed fans of triangles, which are clipped pair by pair."""
-    fan_a, fan_b = _signed_triangles(rings_a), _signed_triangles(rings_b)
-    return sum(sign_a * sign_b * _area(_clipped(a, b)) for a, sign_a in fan_a for b, sign_b in fan_b)
+    """The first polygon as a signed fan of triangles, each of which clips the rings of the second."""
+    signs_b = [np.sign(_area(ring)) * (-1 if number else 1) for number, ring in enumerate(rings_b)]
+    return sum(
+        sign_a * sign_b * _area(_clipped(ring, triangle))
+        for triangle, sign_a in _signed_triangles(rings_a)
+        for ring, sign_b in zip(rings_b, signs_b)
+    )
 
 
 def great_circle_km(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
@@ -67,10 +71,9 @@ def _signed_triangles(rings):
 
 
 def _clipped(corners, window):
-    for a, b in pairwise([*window, window[0]]):
-        kept = []
-        for p, q in pairwise([*corners, *corners[:1]]):
-            left_p, left_q = _area([a, b, p]), _area([a, b, q])
+    for (x1, y1), (x2, y2) in pairwise([*window, window[0]]):
+        kept, sides = [], [(p, (x2 - x1) * (p[1] - y1) - (y2 - y1) * (p[0] - x1)) for p in corners]
+        for (p, left_p), (q, left_q) in pairwise([*sides, *sides[:1]]):
             if left_p >= 0:
                 kept.append(p)
             if left_p * left_q < 0:

@@ -58,6 +58,12 @@ def test_landing_partitions_by_utc_date_and_keeps_unreadable_pages(spark, lake):
     assert bronze.as_of(bronze.read(lake, EVENTS), instant_of(0)).count() == 1
 
 
+def test_a_long_backlog_of_loads_is_taken_as_one_part(spark):
+    rows = frame(spark, "bronze_events", [report("B", load=1), report("A"), report("C", load=1)])
+    for max_parts, expected in ((2, [[("A",)], [("B",), ("C",)]]), (1, [[("A",), ("B",), ("C",)]])):
+        assert [tuples(part, "event_id_cnty") for part in bronze.split_into_loads(rows, max_parts)] == expected
+
+
 def test_an_empty_batch_writes_nothing(spark, lake):
     bronze.land(lake, EVENTS, frame(spark, "event_pages", [page([])]))
     assert not Path(lake.root).exists()

@@ -1,5 +1,6 @@
 """Containment, distance to borders and shared areas, against brute force."""
 
+from collections import Counter
 from math import inf, nan
 
 import numpy as np
@@ -113,6 +114,22 @@ def test_shared_areas_match_clipping(spark, either_join):
     assert {(field, zone): area for field, zone, area in tuples(found)} == pytest.approx(expected)
 
 
+def test_the_samples_land_use_matches_clipping(spark, sample):
+    rings = sample.frame("boundary_rings").query("layer_name == 'adm1'").sort_values("ring_no")
+    parcels = sample.db.sql("SELECT land_use, rings FROM land_parcels WHERE len(rings) > 0").fetchall()
+    expected = Counter()
+    for (feature_no, _), polygon in rings.groupby(["feature_no", "polygon_no"]):
+        region = [np.stack(ring) for ring in polygon.ring]
+        for land_use, parcel in parcels:
+            low, high = np.min(parcel[0], axis=0), np.max(parcel[0], axis=0)
+            if (low < region[0].max(axis=0)).all() and (high > region[0].min(axis=0)).all():
+                near_origin = ([(ring - low).tolist() for ring in shape] for shape in (parcel, region))
+                expected[feature_no, land_use] += brute_force.shared_area(*near_origin)
+    found = tuples(region_land_use_area(spark, sample.data_dir), "feature_no", "land_use", "area_sq_deg")
+    shared = {key: area for key, area in expected.items() if area > 1e-16}
+    assert {row[:2]: row[2] for row in found} == pytest.approx(shared, rel=1e-9, abs=0)
+
+
 def test_a_parcel_is_split_at_a_border_and_touching_does_not_count(spark, tmp_path):
     parcels = [
         ("cropland", [rectangle(33.7, 50.1, 34.1, 51.1)]),
