@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 from emberlake.operators.joins import attach
 from emberlake.runtime import checkpoint, measured_checkpoint
 
-# A task gets about this many edges, so its memory use doesn't depend on the graph's size.
+# A task gets about this many edges at most, so its memory use doesn't depend on the graph's size.
 EDGES_PER_TASK = 250_000
 
+# Idle cores are given a share too, as long as that is worth another pass.
+_FEWEST_EDGES_PER_TASK = 20_000
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -31,10 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The component is named after one of its nodes; which one is not specified.
     """
-    labellings = []
+    labellings, n_cores = [], edges.sparkSession.sparkContext.defaultParallelism
     for attempt in count():
         edges, size = measured_checkpoint(edges.select("src", "dst"), n=F.count("*"))
-        n_tasks = max(1, math.ceil(size["n"] / EDGES_PER_TASK))
+        n_tasks = max(1, math.ceil(size["n"] / EDGES_PER_TASK), min(n_cores, size["n"] // _FEWEST_EDGES_PER_TASK))
         shares = edges.repartitionByRange(n_tasks, "src", "dst")
         local = checkpoint(shares.mapInArrow(_contraction(attempt), "node bigint, component bigint"))
         if n_tasks == 1:

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from emberlake.runtime import BROADCAST_LIMIT_KEY, SESSION_SETTINGS
 from emberlake.sources.lake import Lake
 from tests.comparison import Definitions
+from tests.inputs import write_inputs
+from tests.rough_inputs import read_tables, roughened
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +20,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "4g")
-        .config("spark.buffer.pageSize", "1m")
+        .config("spark.buffer.pageSize", "256k")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "3")
@@ -44,6 +46,31 @@ def sample(samples) -> Definitions:
     return Definitions(samples / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(samples) -> Definitions:
+    """The largest sample tables, for tests that need many values."""
+    return Definitions(samples / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def rough(spark, samples, tmp_path_factory) -> Definitions:
+    """The smallest sample tables with nulls, repeats, a hot key, a crowded place and extreme values."""
+    return Definitions(write_inputs(tmp_path_factory.mktemp("rough"), **roughened(read_tables(samples / "sf0.001"))))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, samples, tmp_path_factory) -> Definitions:
+    """The sample map, and no other rows."""
+    layers = read_tables(samples / "sf0.001")["boundary_files"]
+    return Definitions(write_inputs(tmp_path_factory.mktemp("empty"), boundary_files=layers))
+
+
+@pytest.fixture(params=["sample", "rough"])
+def tables(request) -> Definitions:
+    """Run a test once on ordinary tables, and once on rough ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     """An empty lake."""

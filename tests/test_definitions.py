@@ -7,17 +7,11 @@ import pytest
 from emberlake.catalog import all_jobs
 from emberlake.definitions import defined_results
 from tests.comparison import Definitions, assert_same_rows
-from tests.inputs import write_inputs
-from tests.rough_inputs import read_tables, roughened
 
 
-@pytest.fixture(scope="module", params=["ordinary", "rough", "empty"])
-def tables(request, spark, samples, sample, tmp_path_factory) -> Definitions:
-    if request.param == "ordinary":
-        return sample
-    smallest = read_tables(samples / "sf0.001")
-    made = roughened(smallest) if request.param == "rough" else {"boundary_files": smallest["boundary_files"]}
-    return Definitions(write_inputs(tmp_path_factory.mktemp(request.param), **made))
+@pytest.fixture(scope="module", params=["sample", "rough", "empty"])
+def tables(request) -> Definitions:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")

@@ -10,18 +10,18 @@ from emberlake.sources.schemas import FEEDS
 from tests.comparison import Definitions, tuples
 
 
-@pytest.fixture(scope="module")
-def large(samples) -> Definitions:
-    """Sketches are exact on few values, so these tests take the largest sample."""
-    return Definitions(samples / "sf0.1")
+@pytest.fixture(params=["large", "rough"])
+def tables(request) -> Definitions:
+    """Sketches are exact on few values, so the ordinary tables here are the largest."""
+    return request.getfixturevalue(request.param)
 
 
-def test_the_bronze_profile_counts_nulls_exactly_and_values_closely(spark, large):
-    found = tuples(sketches.approx_bronze_profile(spark, large.data_dir))
-    assert len(found) == sum(len(large.db.table(feed.bronze_input).columns) for feed in FEEDS)
+def test_the_bronze_profile_counts_nulls_exactly_and_values_closely(spark, tables):
+    found = tuples(sketches.approx_bronze_profile(spark, tables.data_dir))
+    assert len(found) == sum(len(tables.db.table(feed.bronze_input).columns) for feed in FEEDS)
     for table, column, *counts in found:
         exact = f"SELECT count(*), count(*) - count({column}), count(DISTINCT {column}) FROM {table}"
-        [(n_rows, n_null, n_distinct)] = large.db.sql(exact).fetchall()
+        [(n_rows, n_null, n_distinct)] = tables.db.sql(exact).fetchall()
         assert counts == [n_rows, n_null, pytest.approx(n_distinct, rel=0.05, abs=2)]
 
 
@@ -31,10 +31,10 @@ def test_an_empty_table_or_column_has_no_distinct_values(spark):
     assert tuples(approximate_cardinalities(rows.limit(0))) == [("absent", 0, 0, 0), ("blank", 0, 0, 0)]
 
 
-def test_power_quantiles_are_values_of_about_the_right_rank(spark, large):
-    fires = large.frame("silver_detections").dropna(subset=["region_name", "frp"])
+def test_power_quantiles_are_values_of_about_the_right_rank(spark, tables):
+    fires = tables.frame("silver_detections").dropna(subset=["region_name", "frp"])
     groups = {None: fires.frp} | dict(iter(fires.groupby("region_name").frp))
-    found = tuples(sketches.approx_power_quantiles(spark, large.data_dir))
+    found = tuples(sketches.approx_power_quantiles(spark, tables.data_dir))
     assert {row[0] for row in found} == set(groups)
     for region, n, *estimates in found:
         values = groups[region]
@@ -45,16 +45,16 @@ def test_power_quantiles_are_values_of_about_the_right_rank(spark, large):
             assert (values <= estimate).sum() >= (p - 0.005) * n - 1
 
 
-def test_a_cell_that_burns_in_many_weeks_counts_once_in_totals(spark, large):
-    large.result("located_detections")
-    exact = large.db.sql(
+def test_a_cell_that_burns_in_many_weeks_counts_once_in_totals(spark, tables):
+    tables.result("located_detections")
+    exact = tables.db.sql(
         """SELECT region_name, date_trunc('week', day)::DATE AS week, count(*),
                   count(DISTINCT (floor(x * 128), floor(y * 128)))
            FROM located_detections WHERE region_name IS NOT NULL AND day IS NOT NULL
            GROUP BY CUBE (region_name, week) ORDER BY ALL NULLS FIRST"""
     )
     expected = [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in exact.fetchall()]
-    assert tuples(sketches.approx_burning_cells(spark, large.data_dir)) == expected
+    assert tuples(sketches.approx_burning_cells(spark, tables.data_dir)) == expected
 
 
 def assert_frequent(found: list[tuple], locations: pd.Series) -> None:
@@ -64,9 +64,9 @@ def assert_frequent(found: list[tuple], locations: pd.Series) -> None:
         assert (n_total, estimate / n_total) == (len(locations), pytest.approx(shares[location], abs=0.001))
 
 
-def test_the_samples_frequent_towns_are_found(spark, large):
-    events = large.frame("silver_events").dropna(subset=["event_id_cnty", "location"])
-    found = tuples(sketches.approx_frequent_locations(spark, large.data_dir))
+def test_the_samples_frequent_towns_are_found(spark, tables):
+    events = tables.frame("silver_events").dropna(subset=["event_id_cnty", "location"])
+    found = tuples(sketches.approx_frequent_locations(spark, tables.data_dir))
     assert_frequent(found, events.location[events.location != ""])
 
 

@@ -12,7 +12,8 @@ from emberlake.operators.kmeans import k_means
 from emberlake.operators.poisson import fit_poisson
 from emberlake.runtime import small_table
 from emberlake.settings import DEFAULTS, Settings
-from tests.comparison import Definitions, assert_same_rows, tuples
+from emberlake.sources.schemas import DETECTIONS
+from tests.comparison import assert_same_rows, tuples
 from tests.inputs import detection, write_inputs
 from tests.rough_inputs import read_tables
 
@@ -21,9 +22,9 @@ def spread_within(points: np.ndarray, groups: np.ndarray) -> float:
     return sum(points[groups == group].var(axis=0).sum() * (groups == group).sum() for group in np.unique(groups))
 
 
-def test_regimes_are_about_as_tight_as_the_best_of_many_starts(spark, sample):
-    found = regimes.fire_regime_clusters(spark, sample.data_dir)
-    assert_same_rows(found.drop("regime"), sample.result("burning_habits"))
+def test_regimes_are_about_as_tight_as_the_best_of_many_starts(spark, tables):
+    found = regimes.fire_regime_clusters(spark, tables.data_dir)
+    assert_same_rows(found.drop("regime"), tables.result("burning_habits"))
     cells = found.toPandas()
     points = cells[list(regimes.FEATURES)].to_numpy()
     points, random, spreads = points / points.std(axis=0), np.random.default_rng(0), []
@@ -60,22 +61,24 @@ def test_a_poisson_fit_exists_only_with_a_unique_finite_maximum(spark, groups, e
     assert fit_poisson(rows, ["one", "x"], "n", "days") == pytest.approx(expected)
 
 
-def test_the_count_model_solves_the_likelihood_equations(spark, sample):
-    observations = sample.frame("cell_day_terms")
-    found = counts.detection_count_model(spark, sample.data_dir).toPandas()
+def test_the_count_model_solves_the_likelihood_equations(spark, tables):
+    observations = tables.frame("cell_day_terms")
+    found = counts.detection_count_model(spark, tables.data_dir).toPandas()
     terms, seen = observations[found.term].to_numpy(), observations.n_detections.to_numpy()
     assert list(found.n_observations) == [len(observations)] * 4
     assert np.exp(terms @ found.coefficient) @ terms == pytest.approx(seen @ terms, rel=1e-9)
     assert np.allclose(found.rate_ratio, np.exp(found.coefficient))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_the_forecast_beats_repeating_last_week(spark, samples, scale):
-    tables = Definitions(samples / scale)
+def test_every_week_of_a_known_region_gets_a_forecast(spark, tables):
     found = forecast.weekly_event_forecast(spark, tables.data_dir).toArrow()
     assert_same_rows(found.drop_columns("forecast_events"), tables.result("weeks_to_forecast"))
-    weeks = found.to_pandas()
-    assert (weeks.forecast_events >= 0).all()
+    assert (found["forecast_events"].to_numpy() >= 0).all()
+
+
+@pytest.mark.parametrize("tables", ["sample", "large"], indirect=True)
+def test_the_forecast_beats_repeating_last_week(spark, tables):
+    weeks = forecast.weekly_event_forecast(spark, tables.data_dir).toPandas()
     settled = weeks[weeks.week_start < date(2025, 5, 1)]
     errors = settled[["forecast_events", "naive_events"]].sub(settled.actual_events, axis=0).abs().mean()
     assert errors.forecast_events < errors.naive_events
@@ -91,11 +94,14 @@ def test_a_forecast_does_not_see_its_own_week_or_later_ones(spark, sample):
     assert_same_rows(after, before)
 
 
-def test_the_cause_model_beats_the_commonest_cause_on_later_reviews(spark, samples, lake):
-    tables = Definitions(samples / "sf0.1")
-    found = causes.fire_cause_classifier(spark, tables.data_dir, Settings(lake_root=lake.root))
+def test_every_detection_with_an_instant_is_scored(spark, tables):
+    found = causes.fire_cause_classifier(spark, tables.data_dir)
     assert_same_rows(found.drop("predicted_cause", "probability"), tables.result("reviewed_detections"))
-    scored = found.toPandas()
+    assert found.where("predicted_cause IS NULL OR probability IS NULL").isEmpty()
+
+
+def test_the_cause_model_beats_the_commonest_cause_on_later_reviews(spark, large, lake):
+    scored = causes.fire_cause_classifier(spark, large.data_dir, Settings(lake_root=lake.root)).toPandas()
     train, test = (scored[scored.split == split] for split in ("train", "test"))
     accuracy = (test.predicted_cause == test.reviewed_cause).mean()
     commonest = (test.reviewed_cause == train.reviewed_cause.mode()[0]).mean()
@@ -148,3 +154,13 @@ def test_attribution_recovers_a_planted_effect_and_ignores_a_good_year_for_burni
     front, quiet = found.orderBy("region_name").collect()
     assert 0 < front.ci_low < 300 < front.ci_high < front.n_near_fighting
     assert quiet.ci_low == 0 and quiet.attributed < quiet.n_near_fighting / 4
+
+
+def test_attribution_follows_the_analysts_verdicts_which_it_never_sees(spark, large):
+    verdicts = large.frame("reviewed_detections").dropna(subset="reviewed_cause")
+    verdicts = verdicts.merge(large.frame("located_detections"), on=list(DETECTIONS.key))
+    verdicts = verdicts[verdicts.day.between(DEFAULTS.window.start, DEFAULTS.window.end)]
+    judged = (verdicts.reviewed_cause == "conflict").groupby(verdicts.region_name).agg(["mean", "size"])
+    found = attribution.conflict_fire_attribution(spark, large.data_dir).toPandas().set_index("region_name")
+    errors = found.attributed_share[judged.index] - judged["mean"]
+    assert np.average(errors.abs(), weights=judged["size"]) < 0.1

@@ -77,9 +77,9 @@ def test_pairing_is_one_to_one_maximal_and_repeatable(spark, monkeypatch, points
     assert pairs(left[::-1], right.sample(frac=1, random_state=0)) == found
 
 
-def test_the_samples_events_and_fires_are_paired_maximally(spark, sample):
-    events, fires = sample.frame("window_events"), sample.frame("valid_fires")
-    found = event_fire_pairing(spark, sample.data_dir).toPandas()
+def test_events_and_fires_are_paired_maximally(spark, tables):
+    events, fires = tables.frame("window_events"), tables.frame("valid_fires")
+    found = event_fire_pairing(spark, tables.data_dir).toPandas()
     assert sorted(found.event_id_cnty) == sorted(events.event_id_cnty)
     pairs = found.dropna(subset="distance_km").merge(events.event_id_cnty.reset_index(), on="event_id_cnty")
     pairs = pairs.merge(fires.reset_index(), on=list(DETECTIONS.key), how="left")

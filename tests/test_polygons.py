@@ -95,9 +95,9 @@ def test_the_nearest_edge_is_found_at_any_distance(spark, either_join):
         assert (distance, distances[shape]) == pytest.approx((min(distances),) * 2, abs=1e-11)
 
 
-def test_unmatched_detections_get_one_of_their_nearest_regions(spark, sample):
+def test_unmatched_detections_get_one_of_their_nearest_regions(spark, tables):
     key = list(DETECTIONS.key)
-    found, allowed = unmatched_nearest_region(spark, sample.data_dir).toPandas(), sample.frame("region_distances")
+    found, allowed = unmatched_nearest_region(spark, tables.data_dir).toPandas(), tables.frame("region_distances")
     both = found.merge(allowed, on=[*key, "feature_no", "region_name"])
     assert len(both) == len(found) == len(allowed.drop_duplicates(key)) > 0
     assert np.allclose(both.distance_deg_x, both.distance_deg_y, rtol=0, atol=1e-12)
@@ -114,9 +114,9 @@ def test_shared_areas_match_clipping(spark, either_join):
     assert {(field, zone): area for field, zone, area in tuples(found)} == pytest.approx(expected)
 
 
-def test_the_samples_land_use_matches_clipping(spark, sample):
-    rings = sample.frame("boundary_rings").query("layer_name == 'adm1'").sort_values("ring_no")
-    parcels = sample.db.sql("SELECT land_use, rings FROM land_parcels WHERE len(rings) > 0").fetchall()
+def test_land_use_by_region_matches_clipping(spark, tables):
+    rings = tables.frame("boundary_rings").query("layer_name == 'adm1'").sort_values("ring_no")
+    parcels = tables.db.sql("SELECT land_use, rings FROM land_parcels WHERE len(rings) > 0").fetchall()
     expected = Counter()
     for (feature_no, _), polygon in rings.groupby(["feature_no", "polygon_no"]):
         region = [np.stack(ring) for ring in polygon.ring]
@@ -125,7 +125,7 @@ def test_the_samples_land_use_matches_clipping(spark, sample):
             if (low < region[0].max(axis=0)).all() and (high > region[0].min(axis=0)).all():
                 near_origin = ([(ring - low).tolist() for ring in shape] for shape in (parcel, region))
                 expected[feature_no, land_use] += brute_force.shared_area(*near_origin)
-    found = tuples(region_land_use_area(spark, sample.data_dir), "feature_no", "land_use", "area_sq_deg")
+    found = tuples(region_land_use_area(spark, tables.data_dir), "feature_no", "land_use", "area_sq_deg")
     shared = {key: area for key, area in expected.items() if area > 1e-16}
     assert {row[:2]: row[2] for row in found} == pytest.approx(shared, rel=1e-9, abs=0)
 

@@ -129,9 +129,9 @@ def test_resamples_without_a_correlation_are_skipped(spark):
     assert tuples(nothing) == [(0, None, 400, 0, None, None)]
 
 
-def test_the_samples_interval_matches_plain_resampling(spark, sample):
-    mart = sample.frame("corroboration_mart")
-    found = bootstrap_spearman_ci(spark, sample.data_dir).first()
+def test_the_marts_interval_matches_plain_resampling(spark, tables):
+    mart = tables.frame("corroboration_mart")
+    found = bootstrap_spearman_ci(spark, tables.data_dir).first()
     low, high = resampled_interval(mart.n_events.to_numpy(), mart.n_detections.to_numpy())
     assert (found.n, found.n_used) == (len(mart), 5000)
     assert (found.ci_low, found.ci_high) == pytest.approx((low, high), abs=(high - low) / 10)
@@ -158,13 +158,13 @@ def test_the_chance_of_shared_days_matches_counting_every_case(spark):
     assert tuples(found)[0][:5] == (None, 9, 10, 7, pytest.approx(35 / 7))
 
 
-def test_the_samples_chance_is_a_convolution_of_hypergeometric_counts(spark, sample):
-    mart = sample.frame("corroboration_mart")
+def test_the_overall_chance_is_a_convolution_of_hypergeometric_counts(spark, tables):
+    mart = tables.frame("corroboration_mart")
     june = mart[mart.day.between(date(2025, 6, 1), date(2025, 6, 30))]
     overall = np.ones(1)
     for events, fires in june.groupby("region_name")[["has_events", "has_detections"]].sum().to_numpy():
         ways = [math.comb(events, k) * math.comb(30 - events, fires - k) for k in range(fires + 1)]
         overall = np.convolve(overall, np.divide(ways, math.comb(30, fires)))
-    total = corroboration_chance_test(spark, sample.data_dir).where("region_name IS NULL").first()
+    total = corroboration_chance_test(spark, tables.data_dir).where("region_name IS NULL").first()
     assert total.observed == june.corroborated.sum()
     assert total.p_value == pytest.approx(overall[total.observed :].sum(), rel=1e-9, abs=0)
