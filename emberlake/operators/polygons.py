@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.planar import POINT, cell_index, each_cell_index
 from emberlake.operators.joins import attach
-from emberlake.runtime import across_cores, join_side, measured_checkpoint
+from emberlake.runtime import across_cores, broadcast_if_small, join_side, measured_checkpoint
 
 # The most pieces that one row of the index carries. Any beyond it are tested through a join.
 PIECES_PER_CELL = 32
@@ -157,12 +157,17 @@ class PolygonIndex:
         )
 
     def _search_remaining_pieces(self, found: DataFrame) -> DataFrame:
-        """Test the points that no packed piece of a crowded cell holds against all its pieces."""
+        """Test the points that no packed piece of a crowded cell holds against all its pieces.
+
+        Repeats of a point, and copies of an outline, are tested only once.
+        """
+        unsettled = broadcast_if_small(found.where("_crowded AND _found IS NULL").select(*POINT, *_CELL).distinct())
         later = (
-            found.where("_crowded AND _found IS NULL")
-            .select(*POINT, *_CELL)
-            .distinct()
-            .join(self._pieces.hint("merge"), _CELL)
+            self._pieces.join(unsettled.select(*_CELL), _CELL, "semi")
+            .groupBy(*_CELL, "piece.odd", F.sort_array("piece.edges").alias("edges"))
+            .agg(F.min("piece.label").alias("label"))
+            .selectExpr(*_CELL, "struct(label, odd, edges) AS piece")
+            .join(unsettled, _CELL)
             .where(self._piece_holds_point())
             .groupBy(*POINT)
             .agg(F.min("piece.label").alias("_found_later"))

@@ -64,7 +64,8 @@ class Channel:
             write(batch, f"{query_id}-{batch_no}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.foreachBatch(with_token).trigger(**trigger).start(checkpointLocation=self.progress)
+        writer = stream.writeStream.foreachBatch(with_token).outputMode("update").trigger(**trigger)
+        return writer.start(checkpointLocation=self.progress)
 
     def for_each_new(self, stream: DataFrame, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Like :meth:`for_each_batch`, but each distinct row is passed on only once, ever.
@@ -81,12 +82,23 @@ class Channel:
             "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         }
         with _session_settings(spark, state_settings):
-            return self.for_each_batch(stream.dropDuplicates(), write)
+            return self.for_each_batch(first_arrivals(stream), write)
 
 
 StreamingJob = Callable[[Workspace, Channel], StreamingQuery]
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first comes. Needs update mode.
+
+    ``dropDuplicates`` would send every copy of a hot row to one task, whereas an aggregation
+    combines them before the shuffle. In a stream, the current timestamp names the batch, and
+    stays the same if the batch is run again.
+    """
+    batches = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    return batches.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def replay(work: Workspace, job: StreamingJob, tables: Mapping[str, DataFrame], n_deliveries: int = 2) -> None:
     """Feed whole tables, by input name, through a streaming job, as when its tables are first filled.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberlake.functions.planar import CELL, POINT
+from emberlake.functions.planar import CELL
 from emberlake.operators.joins import stack
 from emberlake.operators.latest import greatest_per_key
 from emberlake.operators.series import merge_spells
@@ -57,9 +57,7 @@ class EpisodeTable(KeyedTable):
 def follow_episodes(work: Workspace, channel: Channel) -> StreamingQuery:
     """Keep the table of episodes current. Each detection counts once, however often it is sent."""
     arriving = arriving_points(work.spark, channel, DETECTIONS).where("acq_datetime IS NOT NULL")
-    # State compares bytes; adding zero gives 0.0 and -0.0 the same ones.
-    keyed = arriving.withColumns({name: F.col(name) + 0.0 for name in POINT})
-    return channel.for_each_new(keyed.select(*DETECTIONS.key, *CELL, "acq_datetime"), EpisodeTable(work.lake).add)
+    return channel.for_each_new(arriving.select(*DETECTIONS.key, *CELL, "acq_datetime"), EpisodeTable(work.lake).add)
 
 
 def stream_fire_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -85,6 +85,11 @@ def test_containment_matches_exact_arithmetic(spark, either_join, monkeypatch, c
     assert located(spark, [[star] for star in stars], points, cells_per_degree) == expected
 
 
+def test_a_shape_is_found_behind_thousands_of_copies_of_another(spark):
+    shapes = [*[[[TRIANGLE]]] * 3000, *[[[rectangle(10, 3, 11, 4)]]] * 3000]
+    assert located(spark, shapes, [(12.0, 1.0), (10.5, 3.5), (13.5, 3.5)], 1 / 16) == [0, 3000, None]
+
+
 def test_the_nearest_edge_is_found_at_any_distance(spark, either_join):
     random = np.random.default_rng(2)
     stars = jagged_polygons(random, 5, corners=90)

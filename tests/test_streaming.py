@@ -1,12 +1,14 @@
 """Streams take late and repeated rows, and survive a crash before or after a batch is published."""
 
 import uuid
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.catalog import STREAMS
 from emberlake.plans.lookups import run_sql
@@ -29,11 +31,16 @@ class Deployment:
         for name in INPUT_SCHEMAS:
             Path(self.channel.inbox, name).mkdir(parents=True)
 
-    def run(self, stream: str, gate=None, **deliveries: list[dict]) -> None:
+    def deliver(self, **deliveries: list[dict]) -> None:
         for name, rows in deliveries.items():
             pq.write_table(arrow_table(name, rows), Path(self.channel.inbox, name, f"{uuid.uuid4().hex}.parquet"))
+
+    def run(self, stream: str, gate=None, **deliveries: list[dict]) -> StreamingQuery:
+        self.deliver(**deliveries)
         work = Workspace(self.spark, self.data, Settings(lake_root=self.lake.root), gate)
-        STREAMS[stream](work, self.channel).awaitTermination()
+        query = STREAMS[stream](work, self.channel)
+        query.awaitTermination()
+        return query
 
     def crash_twice_then_run(self, stream: str, **deliveries: list[dict]) -> None:
         """Fail just before the stream's table is published, then just after, then get through."""
@@ -112,3 +119,14 @@ def test_a_late_detection_joins_two_episodes(site):
     site.crash_twice_then_run(stream, bronze_detections=[middle, first])
     site.run(stream, bronze_detections=[middle | {"frp": "9"}])
     assert site.stored(stream, length) == [(0, 1), (72, 3)]
+
+
+def test_copies_of_a_hot_row_are_combined_before_the_shuffle_and_count_once(site, capsys):
+    stream, site.channel = "gold/fire_episodes", replace(site.channel, max_files_per_batch=1)
+    for zero in (0.0, -0.0, 0.0):
+        site.deliver(bronze_detections=[detection(at=(zero, zero))] * 500)
+    query = site.run(stream)
+    assert len(query.recentProgress) == 3
+    assert site.stored(stream, "n_detections") == [(1,)]
+    query.explain()
+    assert "partial_min" in capsys.readouterr().out.split("Exchange")[-1]
