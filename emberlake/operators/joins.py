@@ -8,6 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.functions.names import named, spare_name
 from emberlake.runtime import broadcast_if_small, concurrently
 
 
@@ -23,8 +24,8 @@ def stack_labelled(name: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named columns in which null matches null."""
-    renamed = {name: f"_right_{name}" for name in key}
-    matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    renamed = {name: spare_name(left, f"right_key_{i}") for i, name in enumerate(key)}
+    matches = [named(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from emberlake.functions.names import named, spare_name
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -14,11 +17,11 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[s
     a hot key sends one row per input partition. The key's hash leads the sort because ids that
     begin alike would otherwise have to be compared in full.
     """
-    group = ", ".join(key)
-    best_first = ", ".join(f"{name} DESC NULLS LAST" for name in precedence or key)
+    group, key_hash, place = [named(name) for name in key], spare_name(rows, "key_hash"), spare_name(rows, "place")
+    best_first = Window.partitionBy(key_hash, *group).orderBy(*[named(name).desc() for name in precedence or key])
     return (
-        rows.selectExpr("*", f"xxhash64({group}) AS _key_hash")
-        .selectExpr("*", f"row_number() OVER (PARTITION BY _key_hash, {group} ORDER BY {best_first}) AS _place")
-        .where("_place = 1")
-        .drop("_key_hash", "_place")
+        rows.withColumn(key_hash, F.xxhash64(*group))
+        .withColumn(place, F.row_number().over(best_first))
+        .where(F.col(place) == 1)
+        .drop(key_hash, place)
     )

@@ -15,7 +15,9 @@ from emberlake.operators.joins import join_null_safe
 from emberlake.runtime import checkpoint
 
 
-def with_weight_below(rows: DataFrame, by: Sequence[str], bucket: str, order: str, weight: str) -> DataFrame:
+def with_weight_below(
+    rows: DataFrame, by: Sequence[str], bucket: str, order: str | list[str], weight: str
+) -> DataFrame:
     """Add ``below``, the weight of the group's earlier rows, and ``total``, that of all its rows.
 
     Rows are ordered by ``bucket``, then ``order``. A task sorts one bucket, or one row per bucket.
@@ -41,6 +43,13 @@ def with_weight_below(rows: DataFrame, by: Sequence[str], bucket: str, order: st
     )
 
 
+def with_running_total(rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
+    """:func:`with_weight_below` over ranges of equal size, so that a group of any size is split."""
+    # The ranges come from a sample, so they are fixed by a checkpoint before they are used twice.
+    ranged = checkpoint(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+    return with_weight_below(ranged, by, "_range", list(order), weight).drop("_range")
+
+
 def frequencies(rows: DataFrame, value: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """One row per group and distinct non-null ``value``, with the counts that place it.
 
@@ -52,9 +61,7 @@ def frequencies(rows: DataFrame, value: str, by: Sequence[str] = (), weight: str
         .groupBy(*by, value)
         .agg((F.sum(weight) if weight else F.count("*")).alias("n"))
     )
-    # The ranges come from a sample, so they are fixed by a checkpoint before they are used twice.
-    ranged = checkpoint(counts.repartitionByRange(*by, value).withColumn("_range", F.spark_partition_id()))
-    return with_weight_below(ranged, by, "_range", value, "n").drop("_range")
+    return with_running_total(counts, by, [value], "n")
 
 
 def mean_rank() -> Column:

@@ -14,7 +14,9 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+from emberlake.functions.names import quoted
 
 T = TypeVar("T")
 
@@ -71,6 +73,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as compressed Parquet, so that later reads can skip columns."""
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint_each(*frames: DataFrame) -> list[DataFrame]:
     """:func:`checkpoint` several independent tables side by side."""
     return concurrently(frames[0].sparkSession, [partial(checkpoint, rows) for rows in frames])
@@ -87,10 +96,10 @@ def total_bytes(rows: DataFrame) -> Column:
     """Aggregate: a generous estimate of the memory that ``rows`` take in a hash table."""
     sizes = [f"{16 * len(rows.schema)}L"]
     for column in rows.schema:
-        if isinstance(column.dataType, StringType):
-            sizes.append(f"coalesce(octet_length({column.name}), 0)")
+        if isinstance(column.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length({quoted(column.name)}), 0)")
         elif isinstance(column.dataType, ArrayType | MapType | StructType):
-            sizes.append(f"coalesce(4L * octet_length(string({column.name})), 0)")
+            sizes.append(f"coalesce(4L * octet_length(string({quoted(column.name)})), 0)")
     return F.expr(f"coalesce(sum({' + '.join(sizes)}), 0)")
 
 
