@@ -1,0 +1,29 @@
+"""Two building blocks for array expressions that Spark's higher-order functions lack."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often lambda functions in it use it."""
+    return F.transform(F.array(value), lambda computed: body(computed))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """The running sum or maximum of an array of non-negative numbers.
+
+    Each pass doubles the reach, as appending to an array element by element would be quadratic.
+    """
+
+    def reach_back(so_far: Column, doublings: Column) -> Column:
+        distance = F.call_function("shiftleft", F.lit(1), doublings)
+        return F.transform(so_far, lambda value, i: combine(value, F.coalesce(F.get(so_far, i - distance), F.lit(0))))
+
+    def scan(array: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.length(F.bin(F.size(array))) - 1), array, reach_back)
+
+    return bound(values, scan)
