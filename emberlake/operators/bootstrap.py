@@ -1,8 +1,9 @@
 """A percentile bootstrap interval for the rank correlation.
 
-A resample is fully described by how often it drew each distinct pair. Counts repeat a lot, so
-there are usually few distinct pairs however many rows there are, and a resample is one
-multinomial draw over them.
+A resample is fully described by how often it drew each distinct pair, so it is one multinomial
+draw over them. This is meant for counts, which repeat a lot: k distinct pairs of counts add up to
+about k^1.5 at least, so their table stays small however many rows there are. Each task takes that
+table and a share of the resamples.
 """
 
 from __future__ import annotations
@@ -13,16 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.numbers import total
-from emberlake.operators.correlation import count_pairs, spearman
-from emberlake.operators.ranks import with_weight_below
+from emberlake.operators.correlation import count_pairs
 from emberlake.runtime import measured_checkpoint
 
-# The largest table of distinct pairs that a task is given. Beyond it, draws go through a join.
-MAX_PAIRS_PER_TASK = 500_000
-
 _OBSERVED = -1
-_RESAMPLES_PER_TASK = 250
-_SLOTS_PER_BLOCK = 64
+
+# A task draws about this many weights in all, counting some for the start of each resample.
+_PAIRS_PER_TASK = 2_000_000
+_PAIRS_PER_START = 500
 
 
 def spearman_interval(
@@ -35,10 +34,8 @@ def spearman_interval(
     pairs and the seed, not on row order or partitioning.
     """
     pairs, size = measured_checkpoint(count_pairs(rows, x, y), distinct=F.count("*"), n=total("n_pairs"))
-    if size["distinct"] <= MAX_PAIRS_PER_TASK:
-        samples = _resample_in_tasks(pairs, n_resamples, seed)
-    else:
-        samples = _resample_by_join(pairs, size["n"], n_resamples, seed)
+    n_tasks = min(1 + n_resamples, 1 + n_resamples * (size["distinct"] + _PAIRS_PER_START) // _PAIRS_PER_TASK)
+    samples = _resample_in_tasks(pairs, n_resamples, seed, n_tasks)
     resampled = F.when(F.col("sample") != _OBSERVED, F.col("rho"))
     return samples.agg(
         F.lit(size["n"]).cast("bigint").alias("n"),
@@ -50,9 +47,8 @@ def spearman_interval(
     )
 
 
-def _resample_in_tasks(pairs: DataFrame, n_resamples: int, seed: int) -> DataFrame:
-    """Give each task the counted pairs and a share of the resamples."""
-    n_tasks = min(pairs.sparkSession.sparkContext.defaultParallelism, 1 + n_resamples // _RESAMPLES_PER_TASK)
+def _resample_in_tasks(pairs: DataFrame, n_resamples: int, seed: int, n_tasks: int) -> DataFrame:
+    """Each resample has a random stream of its own, so the number of tasks doesn't matter."""
 
     def resample(counted: pa.Table) -> pa.Table:
         counted = counted.sort_by([("x", "ascending"), ("y", "ascending")])
@@ -68,7 +64,7 @@ def _resample_in_tasks(pairs: DataFrame, n_resamples: int, seed: int) -> DataFra
         return pa.table({"sample": pa.array(samples, pa.int64()), "rho": pa.array(rhos, pa.float64())})
 
     copies = pairs.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
-    return copies.repartition(4 * n_tasks, "task").groupBy("task").applyInArrow(resample, "sample bigint, rho double")
+    return copies.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(resample, "sample bigint, rho double")
 
 
 def _weighted_rho(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float | None:
@@ -79,23 +75,3 @@ def _weighted_rho(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> float |
         ranks.append((np.cumsum(tied) - (tied + tied.sum()) / 2)[values])
     spread = np.sqrt((weights * ranks[0] ** 2).sum() * (weights * ranks[1] ** 2).sum())
     return float(np.clip((weights * ranks[0] * ranks[1]).sum() / spread, -1, 1)) if spread else None
-
-
-def _resample_by_join(pairs: DataFrame, n: int, n_resamples: int, seed: int) -> DataFrame:
-    """Lay the pairs out over n slots, draw slots by hash, and rank each resample on the cluster."""
-    ordered = pairs.withColumns({"_bucket": F.shiftright(F.xxhash64("x", "y"), 48), "_pair": F.struct("x", "y")})
-    first, last = F.col("below"), F.col("below") + F.col("n_pairs") - 1
-    slots = with_weight_below(ordered, [], "_bucket", "_pair", "n_pairs").withColumn(
-        "block", F.explode(F.sequence(F.floor(first / _SLOTS_PER_BLOCK), F.floor(last / _SLOTS_PER_BLOCK)))
-    )
-    slot = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(n))
-    draws = pairs.sparkSession.range(n * n_resamples).select(
-        F.expr(f"id DIV {n}").alias("sample"), slot.alias("slot"), F.floor(slot / _SLOTS_PER_BLOCK).alias("block")
-    )
-    drawn = (
-        draws.join(slots.hint("merge"), "block")
-        .where(F.col("slot").between(first, last))
-        .select("sample", "x", "y", F.lit(1).alias("n_pairs"))
-    )
-    samples = drawn.unionByName(pairs.withColumn("sample", F.lit(_OBSERVED)))
-    return spearman(samples, "x", "y", by=["sample"], weight="n_pairs")

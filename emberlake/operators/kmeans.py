@@ -19,13 +19,13 @@ from emberlake.operators.correlation import varies
 from emberlake.runtime import measured_checkpoint
 
 _STARTS = 30
-_MAX_PASSES = 20
 _ENOUGH_GAIN = 1e-3
 
-# The grid starts with 6 cells per deviation and gets finer only while few are occupied. Cells widen
-# exponentially away from the mean, so even a trillion rows span fewer than 180 per feature.
+# The grid starts with 6 cells per deviation, which widen exponentially away from the mean. It gets
+# finer while few are occupied, and coarser while they are too many to collect.
 _RESOLUTIONS = [6.0 * 8**power for power in range(16)]
 _ENOUGH_CELLS = 64
+MOST_CELLS = 10_000
 
 
 def k_means(rows: DataFrame, features: Sequence[str], k: int, name: str, seed: int = 0) -> DataFrame:
@@ -39,16 +39,21 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int, name: str, seed: i
     if not scaled:
         return rows.withColumn(name, F.lit(0))
 
+    def condense(resolution: float) -> tuple[np.ndarray, np.ndarray, float]:
+        return _group_means(rows, scaled, F.struct(*[F.floor(F.asinh(value) * resolution + 0.5) for value in scaled]))
+
     for resolution in _RESOLUTIONS:
-        cell = F.struct(*[F.floor(F.asinh(value) * resolution) for value in scaled])
-        cells, sizes, cost = _group_means(rows, scaled, cell)
+        cells, sizes, cost = condense(resolution)
         if len(cells) >= _ENOUGH_CELLS or cost == 0:
             break
+    while len(cells) > MOST_CELLS:
+        resolution /= 2
+        cells, sizes, cost = condense(resolution)
     random = np.random.default_rng(seed)
     _, centres = min((_one_start(cells, sizes, k, random) for _ in range(_STARTS)), key=lambda start: start[0])
 
     cost = np.inf
-    for _ in range(_MAX_PASSES):
+    while True:
         previous = cost
         centres, _, cost = _group_means(rows, scaled, _nearest(scaled, centres))
         if cost >= previous * (1 - _ENOUGH_GAIN):
@@ -57,9 +62,12 @@ def k_means(rows: DataFrame, features: Sequence[str], k: int, name: str, seed: i
 
 
 def _group_means(rows: DataFrame, scaled: Sequence[Column], group: Column) -> tuple[np.ndarray, np.ndarray, float]:
-    """Each group's mean and size, and the squared distances of all rows to their group's mean."""
+    """Each group's mean and size, and the squared distances of all rows to their group's mean.
+
+    More than :data:`MOST_CELLS` groups mean that there are others, which weren't collected.
+    """
     means, variance = F.array(*map(F.avg, scaled)), sum(map(F.var_pop, scaled))
-    found = sorted(rows.groupBy(group).agg(means, F.count("*"), variance).collect())
+    found = sorted(rows.groupBy(group).agg(means, F.count("*"), variance).take(MOST_CELLS + 1))
     _, centres, sizes, variances = map(np.array, zip(*found))
     return centres, sizes, float(sizes @ variances)
 
@@ -79,11 +87,11 @@ def _one_start(points: np.ndarray, weights: np.ndarray, k: int, random: Generato
     while len(chosen) < k and pull.any():
         chosen.append(points[random.choice(len(points), p=pull / pull.sum())])
         pull = weights * distances_to(np.array(chosen)).min(axis=1)
-    centres, owner = np.array(chosen), None
-    for _ in range(_MAX_PASSES):
-        previous, owner = owner, distances_to(centres).argmin(axis=1)
-        if np.array_equal(previous, owner):
-            break
+    centres, cost = np.array(chosen), np.inf
+    while True:
+        distances = distances_to(centres)
+        previous, cost, owner = cost, float(weights @ distances.min(axis=1)), distances.argmin(axis=1)
+        if cost >= previous * (1 - _ENOUGH_GAIN / 10):
+            return cost, centres
         for group in np.unique(owner):
             centres[group] = np.average(points[owner == group], axis=0, weights=weights[owner == group])
-    return float(weights @ distances_to(centres).min(axis=1)), centres

@@ -21,6 +21,9 @@ def fit_poisson(groups: DataFrame, terms: Sequence[str], count: str, exposure: s
 
     Each row stands for ``exposure`` observations with equal terms, whose counts add up to
     ``count``. The first term must be the constant 1. ``groups`` is read once per step.
+
+    Raises:
+        ArithmeticError: If Newton's method settles neither question.
     """
     n_counted, n_observations = groups.selectExpr(f"sum({count})", f"sum({exposure})").first()
     if not n_counted:
@@ -37,7 +40,7 @@ def fit_poisson(groups: DataFrame, terms: Sequence[str], count: str, exposure: s
         best, weights, step = value, weights + step, np.linalg.solve(curvature, gradient)
         if np.abs(step).max() < _CONVERGED_STEP:
             return (weights + step).tolist()
-    return None
+    raise ArithmeticError(f"the fit has neither converged nor run off after {_MAX_PASSES} passes")
 
 
 def _likelihood(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,36 +107,26 @@ def histograms(rows: DataFrame, names: Sequence[str], n_bins: int) -> DataFrame:
     """Equal-width bins from each column's least to its greatest value, empty bins included.
 
     A value on an inner edge belongs to the upper bin, and the last bin holds its upper edge. A
-    constant column spans its value give or take 0.5. A column without values has no bins.
+    constant column spans its value give or take 0.5. A column without finite values has no bins.
+    Values count as the decimals that they print as, and the edges are exact fractions of those.
     """
-    values = checkpoint(melt(rows, names).dropna())
-    padding = F.when(varies("value"), 0.0).otherwise(0.5)
-    spans = values.groupBy("column_name").agg(
-        (F.min("value") - padding).alias("low"), (F.max("value") + padding).alias("high")
-    )
-    # Decimals put a value that is on an edge exactly there; doubles serve outside their range.
-    value, low, high = (f"try_cast({name} AS decimal(28, 8))" for name in ("value", "low", "high"))
-    bins_below = F.expr(
-        f"""coalesce(
-            if(high - low > 1e-3, ({value} - {low}) * {n_bins} DIV ({high} - {low}), NULL),
-            floor(try_divide(value - low, high - low) * {n_bins}))"""
-    )
-    # The spans are one row per name, so they can be broadcast whatever the table's size.
-    counts = (
-        values.join(F.broadcast(spans), "column_name")
-        .groupBy("column_name", F.least(bins_below + 1, F.lit(n_bins)).cast("int").alias("bin_no"))
-        .agg(F.count("*").alias("n_rows"))
-    )
-
-    def edge(number: Column) -> Column:
-        inner = F.col("low") + (F.col("high") - F.col("low")) * number / n_bins
-        return F.when(number == n_bins, F.col("high")).otherwise(inner)
-
-    bins = spans.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(n_bins))))
-    return bins.join(counts, ["column_name", "bin_no"], "left").select(
-        "column_name",
-        "bin_no",
-        edge(F.col("bin_no") - 1).alias("bin_low"),
-        edge(F.col("bin_no")).alias("bin_high"),
-        F.zeroifnull("n_rows").alias("n_rows"),
-    )
+    value = F.col("value")
+    values = checkpoint(melt(rows, names).where(F.abs(value) < math.inf))
+    bins, bin_no = [], F.lit(None).cast("int")
+    for name, least, greatest in values.groupBy("column_name").agg(F.min(value), F.max(value)).collect():
+        padding = Fraction(1, 2) if least == greatest else 0
+        low, high = Fraction(repr(least)) - padding, Fraction(repr(greatest)) + padding
+        edges = [low + (high - low) * number / n_bins for number in range(n_bins + 1)]
+        bins += [(name, number, float(a), float(b)) for number, (a, b) in enumerate(pairwise(edges), start=1)]
+        starts = ", ".join(f"{_least_double_from(edge)!r}D" for edge in edges[:-1])
+        passed = F.expr(f"size(filter(array({starts}), start -> value >= start))")
+        bin_no = F.when(F.col("column_name") == name, passed).otherwise(bin_no)
+    counts = values.groupBy("column_name", bin_no.alias("bin_no")).agg(F.count("*").alias("n_rows"))
+    every_bin = small_table(rows.sparkSession, bins, "column_name string, bin_no int, bin_low double, bin_high double")
+    return every_bin.join(counts, ["column_name", "bin_no"], "left").withColumn("n_rows", F.zeroifnull("n_rows"))
+
+
+def _least_double_from(edge: Fraction) -> float:
+    """The least double that prints as a decimal at or above ``edge``."""
+    nearest = float(edge)
+    return nearest if Fraction(repr(nearest)) >= edge else math.nextafter(nearest, math.inf)

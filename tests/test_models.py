@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberlake.models import attribution, causes, counts, forecast, regimes
+from emberlake.operators import kmeans, poisson
 from emberlake.operators.kmeans import k_means
 from emberlake.operators.poisson import fit_poisson
 from emberlake.runtime import small_table
@@ -61,6 +62,20 @@ def test_a_poisson_fit_exists_only_with_a_unique_finite_maximum(spark, groups, e
     assert fit_poisson(rows, ["one", "x"], "n", "days") == pytest.approx(expected)
 
 
+def test_a_fit_that_runs_out_of_passes_says_so(spark, monkeypatch):
+    monkeypatch.setattr(poisson, "_MAX_PASSES", 2)
+    rows = spark.sql("SELECT 1 AS one, * FROM VALUES (0, 1, 1), (1, 50, 1) AS groups(x, n, days)")
+    with pytest.raises(ArithmeticError, match="2 passes"):
+        fit_poisson(rows, ["one", "x"], "n", "days")
+
+
+def test_a_grid_of_too_many_cells_is_coarsened_and_the_groups_stay_the_same(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MOST_CELLS", 12)
+    corners = ["id % 2 * 12 + randn(1) AS a", "id % 4 DIV 2 * 12 + randn(2) AS b"]
+    rows = spark.range(800).selectExpr("id % 4 AS planted", *corners)
+    assert tuples(k_means(rows, ["a", "b"], 4, "g").groupBy("planted", "g").count(), "count") == [(200,)] * 4
+
+
 def test_the_count_model_solves_the_likelihood_equations(spark, tables):
     observations = tables.frame("cell_day_terms")
     found = counts.detection_count_model(spark, tables.data_dir).toPandas()

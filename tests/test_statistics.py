@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from decimal import Decimal
 from itertools import combinations, product
 
 import numpy as np
@@ -108,14 +109,18 @@ def resampled_interval(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.percentile([rank_correlation(x[draw], y[draw]) for draw in draws], [2.5, 97.5])
 
 
-@pytest.mark.parametrize("pairs_per_task", [0, 10_000], ids=["by join", "in tasks"])
-def test_the_bootstrap_matches_plain_resampling_however_rows_are_split(spark, monkeypatch, pairs_per_task):
-    monkeypatch.setattr(bootstrap, "MAX_PAIRS_PER_TASK", pairs_per_task)
+@pytest.mark.parametrize("step", ["0.000025", "0.025", "1e-200", "3e200"])
+def test_a_value_on_an_edge_goes_to_the_upper_bin_at_any_scale(spark, step):
+    values = pd.DataFrame({"v": [float(Decimal(step) * number) for number in range(41)]})
+    bins = profile.histograms(spark.createDataFrame(values), ["v"], 40)
+    assert [n_rows for _, n_rows in tuples(bins, "bin_no", "n_rows")] == [1] * 39 + [2]
+
+
+def test_the_bootstrap_matches_plain_resampling_however_rows_and_resamples_are_split(spark, monkeypatch):
     pairs = counts(80)
-    found, again = (
-        bootstrap.spearman_interval(spark.createDataFrame(pairs).repartition(parts), "x", "y", 2000).first()
-        for parts in (1, 7)
-    )
+    found = bootstrap.spearman_interval(spark.createDataFrame(pairs).repartition(1), "x", "y", 2000).first()
+    monkeypatch.setattr(bootstrap, "_PAIRS_PER_TASK", 150_000)
+    again = bootstrap.spearman_interval(spark.createDataFrame(pairs).repartition(7), "x", "y", 2000).first()
     low, high = resampled_interval(pairs.x.to_numpy(), pairs.y.to_numpy())
     assert found == again
     assert found[:4] == (80, pytest.approx(rank_correlation(pairs.x, pairs.y)), 2000, 2000)
