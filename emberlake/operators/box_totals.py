@@ -1,41 +1,33 @@
-"""Totals of dated points inside many boxes, without pairing each box with each of its points.
+"""Totals of dated points inside many boxes, with work that grows in step with the points and boxes.
 
-A box meets summaries of grid cells. If all of a cell's points lie inside, its totals are taken
-whole. Only cells that the box's outline cuts are looked into: small ones point by point, large
-ones through finer cells. So the work follows a box's outline, not its contents.
+A day's points are ranked along both axes and cut into strips of a bounded number of them, once from
+west to east and once from south to north. A box then falls into five pieces at most: its ends in
+two strips of each kind, and a core of whole cells where strips cross. One task per strip answers
+the ends. The cores are the same problem again, on the cells' totals instead of the points.
+
+Within a task, a box is cut into a logarithmic number of dyadic ranges whose totals are summed beforehand.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.planar import CELL, POINT, cell_index, each_cell_index, grid_cell
-from emberlake.operators.joins import stack
-from emberlake.runtime import across_cores, broadcast_if_small, join_side, measured_checkpoint, sized_checkpoint
-
-# A cut cell with at most this many points is searched directly.
-LEAF_POINTS = 1024
-
-_SPLITS_PER_SIDE = 8
-_FIRST_CELLS_PER_BOX_SIDE = 16
+from emberlake.functions.planar import POINT
+from emberlake.operators.joins import attach, stack
+from emberlake.operators.ranks import with_running_total
+from emberlake.runtime import broadcast_if_small, checkpoint, measured_checkpoint
 
-# Cell indexes have 32 bits, which ends the splitting at about a tenth of a metre.
-_MOST_CELLS_PER_DEGREE = 2**20
-
-# A summary is at most this many times as large as the points that it stands for.
-_SUMMARY_OVERHEAD = 3
+# The most points that one task holds. It gets about as many boxes at most.
+LEAF_POINTS = 500_000
 
 _SIDES = ("west", "south", "east", "north")
-_PARENT = ("parent_x", "parent_y")
 _TOTALS = ("n_points", "value_sum", "value_max")
 
-_TOUCHED = "max_x >= west AND min_x <= east AND max_y >= south AND min_y <= north"
-_ENCLOSED = "min_x >= west AND max_x <= east AND min_y >= south AND max_y <= north"
-
 
 def daily_totals_in_boxes(
     boxes: DataFrame, points: DataFrame, box_id: str, value: str, on: Sequence[str] = ()
@@ -46,61 +38,111 @@ def daily_totals_in_boxes(
     ``total_days`` from ``start_date``. A point has ``longitude``, ``latitude`` and ``day``, and
     must equal the box in the columns ``on``. Null or NaN in any of these matches nothing.
     """
-    group, cell = [*on, "day"], [*on, "day", *CELL]
-    points = points.dropna(subset=[*group, *POINT])
-    searches, scale = _over_first_cells(boxes.select(box_id, *on, *_SIDES, "start_date", "total_days"))
-    meet_on, admitted, parent_scale = list(on), "day >= start_date AND datediff(day, start_date) < total_days", scale
-    parts = []
-    while True:
-        points, n_bytes = sized_checkpoint(points.select(*group, *POINT, value))
-        points = points.withColumns(grid_cell(scale))
-        summaries = join_side(_summarize(points, cell, value, parent_scale), _SUMMARY_OVERHEAD * n_bytes)
-        is_leaf = (F.col("n_points") <= LEAF_POINTS) | F.lit(scale * _SPLITS_PER_SIDE > _MOST_CELLS_PER_DEGREE)
-        step = F.when(F.expr(_ENCLOSED), "take").when(is_leaf, "search").otherwise("split")
-        met, left = measured_checkpoint(
-            searches.join(summaries, [*meet_on, *_PARENT])
-            .where(f"{admitted} AND {_TOUCHED}")
-            .select(box_id, *cell, *_SIDES, *_TOTALS, step.alias("step")),
-            to_split=F.expr("count_if(step = 'split')"),
-        )
-        parts.append(met.where("step = 'take'").select(box_id, "day", *_TOTALS))
-        parts.append(
-            met.where("step = 'search'")
-            .join(join_side(points, n_bytes), cell)
-            .where("longitude BETWEEN west AND east AND latitude BETWEEN south AND north")
-            .selectExpr(box_id, "day", "1 AS n_points", f"{value} AS value_sum", f"{value} AS value_max")
-        )
-        if not left["to_split"]:
-            break
-
-        to_split = met.where("step = 'split'").select(box_id, *cell, *_SIDES)
-        points = points.join(broadcast_if_small(to_split.select(*cell).distinct()), cell, "semi")
-        searches = to_split.withColumnsRenamed(dict(zip(CELL, _PARENT)))
-        meet_on, admitted, parent_scale, scale = group, "true", scale, scale * _SPLITS_PER_SIDE
-
-    combined = [combine(name).alias(name) for name, combine in zip(_TOTALS, (F.sum, F.sum, F.max))]
-    return stack(parts).groupBy(box_id, "day").agg(*combined)
-
-
-def _over_first_cells(boxes: DataFrame) -> tuple[DataFrame, float]:
-    """Repeat each usable box for the cells under it, on a grid coarse enough for the largest."""
-    usable = boxes.dropna().where("west <= east AND south <= north AND total_days > 0")
-    west, south, east, north = (cell_index(side, 1) for side in _SIDES)
-    usable, size = measured_checkpoint(across_cores(usable), longest=F.max(F.greatest(east - west, north - south)))
-    scale = 2.0 ** -math.ceil(math.log2(max(1.0, (size["longest"] or 0) / _FIRST_CELLS_PER_BOX_SIDE)))
-    columns = usable.withColumn("parent_x", each_cell_index("west", "east", scale))
-    return columns.withColumn("parent_y", each_cell_index("south", "north", scale)), scale
-
-
-def _summarize(points: DataFrame, cell: Sequence[str], value: str, parent_scale: float) -> DataFrame:
-    """Per cell: the coarser cell that holds it, its totals, and the bounding box of its points."""
-    parent = [index.alias(name) for name, index in zip(_PARENT, grid_cell(parent_scale).values())]
-    return points.groupBy(*cell, *parent).agg(
-        F.count("*").alias("n_points"),
-        F.sum(value).alias("value_sum"),
-        F.max(value).alias("value_max"),
-        F.min("longitude").alias("min_x"),
-        F.max("longitude").alias("max_x"),
-        F.min("latitude").alias("min_y"),
-        F.max("latitude").alias("max_y"),
+    kind = F.struct(F.lit(0).alias("any"), *on).alias("kind")
+    single = points.dropna(subset=[*on, "day", *POINT]).select(
+        F.struct(kind, "day").alias("group"),
+        F.col("longitude").alias("x"),
+        F.col("latitude").alias("y"),
+        F.lit(1).alias("n_points"),
+        *[F.col(value).cast("double").alias(name) for name in _TOTALS[1:]],
+    )
+    places = checkpoint(_combined(single, "group", "x", "y"))
+    days = places.groupBy("group.kind").agg(F.collect_set("group.day").alias("days"))
+    in_span = F.expr("filter(days, day -> day >= start_date AND datediff(day, start_date) < total_days)")
+    usable = boxes.dropna(subset=list(_SIDES)).where("west <= east AND south <= north")
+    spans = attach(usable.select(F.col(box_id).alias("box"), kind, *_SIDES, "start_date", "total_days"), days, ["kind"])
+    daily = spans.withColumn("day", F.explode(in_span)).select(F.struct("kind", "day").alias("group"), "box", *_SIDES)
+    found = stack(_partial_totals(places, daily)).select(F.col("box").alias(box_id), "group.day", *_TOTALS)
+    return _combined(found, box_id, "day")
+
+
+def _partial_totals(places: DataFrame, boxes: DataFrame) -> Iterator[DataFrame]:
+    """Totals per ``group`` and ``box`` over pieces that together make up each box."""
+    while not places.groupBy("group").count().where(F.col("count") > LEAF_POINTS).isEmpty():
+        places, boxes = _in_ranks(places, boxes)
+        west, south, east, north = map(_strip, _SIDES)
+        columns, rows = F.explode(F.array_distinct(F.array(west, east))), F.array_distinct(F.array(south, north))
+        between = {"west": (west + 1) * LEAF_POINTS, "east": east * LEAF_POINTS - 1}
+        wide = boxes.where(east - west > 1)
+        # Strips from south to north are told from the others by negative numbers.
+        ends = wide.withColumn("strip", F.explode(rows)).withColumns(between | {"strip": -1 - F.col("strip")})
+        in_strips = places.withColumn("strip", F.explode(F.array(_strip("x"), -1 - _strip("y"))))
+        yield _answer(in_strips, stack([boxes.withColumn("strip", columns), ends]))
+
+        core = {"west": west + 1, "south": south + 1, "east": east - 1, "north": north - 1}
+        boxes, left = measured_checkpoint(wide.where(north - south > 1).withColumns(core), n=F.count("*"))
+        if not left["n"]:
+            return
+        places = checkpoint(_combined(places.withColumns({"x": _strip("x"), "y": _strip("y")}), "group", "x", "y"))
+    yield _answer(places.withColumn("strip", F.lit(0)), boxes.withColumn("strip", F.lit(0)))
+
+
+def _strip(rank: str) -> Column:
+    return F.expr(f"{rank} DIV {LEAF_POINTS}")
+
+
+def _combined(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.groupBy(*key).agg(*[combine(name).alias(name) for name, combine in zip(_TOTALS, (F.sum, F.sum, F.max))])
+
+
+def _in_ranks(places: DataFrame, boxes: DataFrame) -> list[DataFrame]:
+    """Replace coordinates by distinct ranks, and sides by the first and last rank within. Empty boxes go."""
+    rows = checkpoint(stack([places, boxes]).withColumn("row", F.monotonically_increasing_id()))
+    turns = {"west": ("x", 0), "x": ("x", 1), "east": ("x", 2), "south": ("y", 0), "y": ("y", 1), "north": ("y", 2)}
+    marks = ", ".join(f"'{name}', '{axis}', {turn}, double({name}) + 0" for name, (axis, turn) in turns.items())
+    along = rows.selectExpr("group", "row", f"stack({len(turns)}, {marks}) AS (name, axis, turn, at)").dropna()
+    counted = along.withColumn("n", F.col("turn") % 2)
+    ranks = with_running_total(counted, ["group", "axis"], ["at", "turn", "row"], "n").groupBy("row").agg(
+        *[F.expr(f"max(if(name = '{name}', below - turn DIV 2, NULL)) AS {name}") for name in turns]
     )
+    ranked = checkpoint(rows.drop(*turns).join(ranks.hint("merge"), "row"))
+    filled = ranked.where("west <= east AND south <= north")
+    return [ranked.where("x IS NOT NULL").select(*places.columns), filled.select(*boxes.columns)]
+
+
+def _answer(places: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Let the boxes of each ``group`` and ``strip`` meet its places, in several tasks if they are many."""
+    task = ["group", "strip"]
+    boxes = checkpoint(boxes)
+    shares = broadcast_if_small(boxes.groupBy(*task).agg(F.ceil(F.count("*") / LEAF_POINTS).alias("n_shares")))
+    own, every = F.array(F.pmod(F.xxhash64("box"), "n_shares")), F.sequence(F.lit(0), F.col("n_shares") - 1)
+    share = F.explode(F.when(F.isnull("x"), own).otherwise(every))
+    met = stack([places, boxes]).join(shares, task).withColumn("share", share)
+    schema = met.select("group", "box", *[F.lit(None).cast("double").alias(name) for name in _TOTALS]).schema
+    found = met.groupBy(*task, "share").applyInArrow(_totals_in_task, schema)
+    return found.withColumn("n_points", F.col("n_points").cast("bigint"))
+
+
+def _totals_in_task(rows: pa.Table) -> pa.Table:
+    """A range tree, built and searched one level at a time: blocks of places by x, each sorted by y."""
+    places, boxes = rows.filter(rows["x"].is_valid()).sort_by("x"), rows.filter(rows["x"].is_null())
+    x, y, n = places["x"].to_numpy(), places["y"].to_numpy(), len(places)
+    nothing = (0, 0, -np.inf)
+    own = np.column_stack([places[name].fill_null(none).to_numpy() for name, none in zip(_TOTALS, nothing)])
+    west, south, east, north = (boxes[side].to_numpy() for side in _SIDES)
+    ys = np.sort(y)
+    y_rank, first_y, end_y = ys.searchsorted(y), ys.searchsorted(south), ys.searchsorted(north, "right")
+    totals = np.tile(nothing, (len(boxes), 1))
+    for level, askers, block in _dyadic_ranges(x.searchsorted(west), x.searchsorted(east, "right")):
+        keys = (np.arange(n) >> level) * n + y_rank
+        order = keys.argsort(kind="stable")
+        first, end = (keys[order].searchsorted(block * n + side[askers]) for side in (first_y, end_y))
+        sums = own[order]
+        for _, some, run in _dyadic_ranges(first, end):
+            np.add.at(totals[:, :2], askers[some], sums[run, :2])
+            np.maximum.at(totals[:, 2], askers[some], sums[run, 2])
+            left, right = sums[: len(sums) - 1 : 2], sums[1::2]
+            sums = np.column_stack([left[:, :2] + right[:, :2], np.maximum(left[:, 2], right[:, 2])])
+    n_points, value_sum, value_max = totals.T
+    values = [pa.array(column, mask=value_max == -np.inf) for column in (value_sum, value_max)]
+    return pa.table([boxes["group"], boxes["box"], n_points, *values], ["group", "box", *_TOTALS]).filter(n_points > 0)
+
+
+def _dyadic_ranges(first: np.ndarray, end: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Cut half-open ranges into aligned blocks. Per level: which ranges take a block of 2^level, and which one."""
+    ranges, level = np.arange(len(first)), 0
+    while (is_open := first < end).any():
+        ranges, first, end = ranges[is_open], first[is_open], end[is_open]
+        low, high = first % 2 == 1, end % 2 == 1
+        yield level, np.concatenate([ranges[low], ranges[high]]), np.concatenate([first[low], end[high] - 1])
+        first, end, level = (first + 1) // 2, end // 2, level + 1

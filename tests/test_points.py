@@ -129,3 +129,19 @@ def test_box_totals_match_a_scan_of_every_box(spark, either_join, monkeypatch):
             expected.append((box.box, day, len(values), values.sum(), values.max()))
     found = box_totals.daily_totals_in_boxes(*map(spark.createDataFrame, (boxes, points)), "box", "value")
     assert tuples(found) == expected
+
+
+def test_box_totals_move_ten_times_the_rows_for_ten_times_the_boxes_and_points(spark, monkeypatch):
+    monkeypatch.setattr(box_totals, "LEAF_POINTS", 2500)
+    moved, answer = [], box_totals._answer
+    monkeypatch.setattr(box_totals, "_answer", lambda *sides: moved.extend(s.count() for s in sides) or answer(*sides))
+
+    def rows_moved(n: int) -> int:
+        moved.clear()
+        points = spark.range(n).selectExpr("rand(1) AS longitude", "rand(2) AS latitude", "current_date() AS day", "id")
+        sides = ["rand(3) / 3 AS west", "rand(4) / 3 AS south", "1 - rand(5) / 3 AS east", "1 - rand(6) / 3 AS north"]
+        boxes = spark.range(n).selectExpr("id AS box", *sides, "current_date() - 1 AS start_date", "3 AS total_days")
+        box_totals.daily_totals_in_boxes(boxes, points, "box", "id")
+        return sum(moved)
+
+    assert rows_moved(100_000) < 12 * rows_moved(10_000)
