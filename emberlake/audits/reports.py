@@ -5,13 +5,13 @@ These jobs only make suggestions. Silver keeps what the feed said until the feed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.audits.reconciliation import label_agrees, reported_label
 from emberlake.functions import sphere
 from emberlake.functions.coerce import to_number
-from emberlake.functions.planar import POINT, has_valid_point
+from emberlake.functions.planar import CELL, POINT, TOWN_CELLS_PER_DEGREE, grid_cell, has_valid_point
 from emberlake.layers import silver
 from emberlake.operators.joins import attach
 from emberlake.operators.latest import greatest_per_key
@@ -21,7 +21,7 @@ from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.schemas import EVENTS
 from emberlake.workspace import Workspace
 
-# A town's usual point needs this many reports, and a report is misplaced beyond this distance from it.
+# A point needs this many reports to be a town, and a report is misplaced beyond this distance from any.
 TOWN_MIN_REPORTS = 3
 MISPLACED_KM = 25
 
@@ -46,25 +46,35 @@ def suggest_repairs(events: DataFrame, regions: PolygonIndex, region_suffix: str
     )
 
 
-def far_from_town(events: DataFrame, max_km: float = MISPLACED_KM) -> DataFrame:
-    """The events that lie far from the point that most reports of their town carry.
+def far_from_town(events: DataFrame, region_suffix: str, max_km: float = MISPLACED_KM) -> DataFrame:
+    """The located events that lie far from every town of their name, with the nearest one.
 
-    Town names repeat, so a town is a ``location`` within a reported ``admin1``.
+    A town is a point inside the reported ``admin1`` that several reports of one ``location`` carry,
+    and a region can hold many of one name. Of such points in one 3 km cell the most reported stands
+    for all, so the region's area bounds their number. A name without any town flags nothing.
     """
-    town = ["admin1", "location"]
-    usable = events.where("event_id_cnty IS NOT NULL AND admin1 != '' AND location != ''").where(has_valid_point())
-    usable = checkpoint(usable.select("event_id_cnty", *town, *POINT))
-    usual = (
-        greatest_per_key(usable.groupBy(*town, *POINT).count(), town, ["count", *POINT])
-        .where(F.col("count") >= TOWN_MIN_REPORTS)
+    name = ["admin1", "location"]
+    placed = events.where("event_id_cnty IS NOT NULL AND trim(admin1) != '' AND location != ''")
+    labelled = placed.where(has_valid_point()).select("event_id_cnty", *name, *POINT, "region_name", reported_label())
+    usable = checkpoint(labelled.select("event_id_cnty", *name, *POINT, label_agrees(region_suffix).alias("is_inside")))
+    points = usable.where("is_inside").groupBy(*name, *POINT).count().where(F.col("count") >= TOWN_MIN_REPORTS)
+    towns = (
+        greatest_per_key(points.withColumns(grid_cell(TOWN_CELLS_PER_DEGREE)), [*name, *CELL], ["count", *POINT])
         .withColumns(sphere.position())
-        .select(*town, *[F.col(name).alias(f"town_{name}") for name in POINT], *sphere.position_as("town_"))
+        .groupBy(*name)
+        .agg(F.collect_list(F.struct(*POINT, *sphere.AXES)).alias("towns"))
     )
+
+    def by_distance(town: Column) -> Column:
+        return F.struct(sum((town[axis] - F.col(axis)) ** 2 for axis in sphere.AXES).alias("chord"), town.alias("town"))
+
     return (
-        attach(usable.withColumns(sphere.position()), usual, town)
-        .withColumn("distance_km", sphere.arc_km(sphere.squared_chord_to("town_")))
-        .where(F.col("distance_km") > max_km)
-        .select(*usable.columns, "town_latitude", "town_longitude", "distance_km")
+        attach(usable.withColumns(sphere.position()), towns, name)
+        .withColumn("nearest", F.array_min(F.transform("towns", by_distance)))
+        .withColumns({f"town_{axis}": F.col(f"nearest.town.{axis}") for axis in POINT})
+        .withColumn("distance_km", sphere.arc_km(F.col("nearest.chord")))
+        .where(F.col("towns").isNotNull() & (F.col("distance_km") > max_km))
+        .select("event_id_cnty", *name, *POINT, "town_latitude", "town_longitude", "distance_km")
     )
 
 
@@ -86,8 +96,8 @@ def coordinate_repairs(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def misplaced_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List the reports whose point is more than 25 km from where their town usually is."""
-    return far_from_town(Workspace(spark, data_dir, settings).clean(EVENTS))
+    """List the reports whose point is more than 25 km from every town of the name that they give."""
+    return far_from_town(Workspace(spark, data_dir, settings).located(EVENTS), settings.region_suffix)
 
 
 def event_id_collisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
