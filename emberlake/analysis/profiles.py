@@ -61,8 +61,7 @@ def measure_skewness(mart: DataFrame) -> DataFrame:
 def table_shape(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List each column of the stored silver and gold tables with its type and missing values."""
     work = Workspace(spark, data_dir, settings)
-    builds.ensure_silver(work)
-    builds.refresh_gold(work)
+    builds.refresh_lake(work)
     tables = builds.stored_tables(work)
     return stack_labelled("table_name", {name: profile.shape(rows) for name, rows in tables.items()})
 

@@ -68,7 +68,7 @@ def analysis_report(spark: SparkSession, data_dir: str, settings: Settings = DEF
     A mart that the lake doesn't hold yet is stored first.
     """
     work = Workspace(spark, data_dir, settings)
-    concurrently(spark, [partial(work.store, mart) for mart in work.marts if not mart.table(work.lake).exists()])
+    concurrently(spark, [partial(work.store, mart) for mart in work.marts if not work.is_current(mart)])
     return write_report(work)
 
 

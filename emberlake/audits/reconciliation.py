@@ -44,24 +44,18 @@ def reconcile(
 ) -> DataFrame:
     """Per feed, sort all bronze rows by why they do or don't count in the corroboration mart.
 
-    ``n_in_mart`` is summed from the mart itself, so it is an independent check of ``n_counted``.
+    ``n_superseded`` is counted in bronze alone, so the classes add up to ``n_bronze`` only if silver
+    lost nothing. Likewise ``n_in_mart`` is summed from the mart itself, as a check of ``n_counted``.
     """
     in_mart = mart.agg(total("n_events").alias(EVENTS.name), total("n_detections").alias(DETECTIONS.name))
     parts = [in_mart.unpivot([], [feed.name for feed in FEEDS], "feed", "n_in_mart")]
     for feed in FEEDS:
         name, fate = F.lit(feed.name).alias("feed"), _fate(feed, window)
         counts = [F.count_if(fate == label).alias(label) for label in _FATES]
-        parts.append(bronze[feed].agg(name, F.count("*").alias("n_bronze")))
-        parts.append(silver[feed].agg(name, F.count("*").alias("n_silver"), *counts))
-    return (
-        stack(parts)
-        .groupBy("feed")
-        .agg(
-            total("n_bronze").alias("n_bronze"),
-            (total("n_bronze") - total("n_silver")).alias("n_superseded"),
-            *totals(*_FATES, "n_in_mart"),
-        )
-    )
+        n_versions = F.col("count")
+        repeats = [total(n_versions).alias("n_bronze"), total(n_versions - 1).alias("n_superseded")]
+        parts += [bronze[feed].groupBy(*feed.key).count().agg(name, *repeats), silver[feed].agg(name, *counts)]
+    return stack(parts).groupBy("feed").agg(*totals("n_bronze", "n_superseded", *_FATES, "n_in_mart"))
 
 
 def admin_label_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame
 
 from emberlake.catalog import STREAMS, all_jobs
 from emberlake.layers import bronze
-from emberlake.plans.exports import export_corroboration, export_weekly
+from emberlake.plans.builds import refresh_lake
+from emberlake.plans.exports import export_folder, export_marts
 from emberlake.plans.lookups import run_sql
 from emberlake.plans.run import STEPS, Run
 from emberlake.runtime import build_session
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.lake import Lake
 from emberlake.sources.schemas import FEEDS
-from emberlake.streaming.core import Channel
+from emberlake.streaming.core import MAX_BYTES_PER_BATCH, Channel
 from emberlake.workspace import Workspace
 
 Command = Callable[[argparse.Namespace, Settings], None]
@@ -67,15 +68,28 @@ def _land(args: argparse.Namespace, settings: Settings) -> None:
 
 def _follow(args: argparse.Namespace, settings: Settings) -> None:
     """Keep a stored table current from files that arrive in an inbox."""
-    channel = Channel(args.inbox, args.progress, args.interval, args.max_files_per_batch, args.state_partitions)
+    channel = Channel(args.inbox, args.progress, args.interval, args.max_files_per_batch, args.max_bytes_per_batch)
     STREAMS[args.table](Workspace(build_session(), args.data, settings), channel).awaitTermination()
 
 
+def _refresh(args: argparse.Namespace, settings: Settings) -> None:
+    """Refresh the silver and gold tables that new loads, another map or another window have made stale."""
+    print(json.dumps({"refreshed": refresh_lake(Workspace(build_session(), args.data, settings))}))
+
+
 def _export(args: argparse.Namespace, settings: Settings) -> None:
-    """Export both stored marts as CSV, and print the folders that hold the files."""
-    lake = Lake(build_session(), settings.lake_root)
-    for export in (export_weekly, export_corroboration):
-        print(export(lake, settings).folder())
+    """Replace the CSV files of both stored marts, and print their paths."""
+    work = Workspace(build_session(), args.data or settings.lake_root, settings)
+    if not all(map(work.is_current, work.marts)):
+        raise SystemExit("the stored marts are missing or stale; run 'emberlake refresh' first")
+    for row in sorted(export_marts(work).collect()):
+        print(f"{export_folder(work)}/{row.file_name}")
+
+
+def _locate(args: argparse.Namespace, settings: Settings) -> None:
+    """Add a region to every row of a Parquet table of points."""
+    work = Workspace(build_session(), args.data, settings)
+    _deliver(work.assign_regions(work.spark.read.parquet(args.points), args.longitude, args.latitude, args.layer), args)
 
 
 def _sql(args: argparse.Namespace, settings: Settings) -> None:
@@ -112,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, parents=[common, *parents], help=command.__doc__, description=command.__doc__)
-        sub.set_defaults(command=command, needs_lake=command not in (_jobs, _job))
+        sub.set_defaults(command=command, needs_lake=command not in (_jobs, _job, _locate))
         return sub
 
     add("jobs", _jobs)
@@ -134,9 +148,16 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--progress", required=True, help="the stream's own checkpoint folder")
     follow.add_argument("--interval", help='such as "1 minute"; without it, take what is there and stop')
     follow.add_argument("--max-files-per-batch", type=int)
-    follow.add_argument("--state-partitions", type=int)
+    follow.add_argument("--max-bytes-per-batch", type=int, default=MAX_BYTES_PER_BATCH)
+
+    add("refresh", _refresh, inputs)
+    add("export", _export).add_argument("--data", help="folder of the input tables, to notice an edited map")
 
-    add("export", _export)
+    locate = add("locate", _locate, inputs, result)
+    locate.add_argument("points")
+    locate.add_argument("--longitude", default="longitude", metavar="COLUMN")
+    locate.add_argument("--latitude", default="latitude", metavar="COLUMN")
+    locate.add_argument("--layer", help="by default the region layer")
 
     sql = add("sql", _sql, table, result)
     sql.add_argument("statement", nargs="?", help="by default the rows are counted")

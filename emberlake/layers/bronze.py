@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from datetime import UTC, datetime
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from emberlake.sources.schemas import DETECTIONS, EVENTS, INPUT_SCHEMAS, Feed
 
 log = logging.getLogger(__name__)
 
-# The module that knows each feed's format. It offers ``read_files``, ``records`` and ``unreadable``.
+# The module that knows each feed's format. It offers ``read_files``, ``parse`` and ``records_in``.
 FORMATS = {EVENTS: event_pages, DETECTIONS: detection_chunks}
 
 
@@ -43,29 +44,12 @@ def as_of(rows: DataFrame, instant: datetime) -> DataFrame:
     return rows.where((F.col("ingest_date") <= last_day) & (F.col("_ingested_at") <= instant))
 
 
-def split_into_loads(rows: DataFrame, max_parts: int) -> list[DataFrame]:
-    """The bronze rows of each load, oldest first, or all as one part if there are too many loads.
-
-    Each load reads only the partition of its own date.
-    """
-    instant = F.unix_micros("_ingested_at")
-    loads = sorted(rows.select(instant, "ingest_date").distinct().take(max_parts + 1))
-    if len(loads) > max_parts:
-        return [rows]
-    return [rows.where((instant == micros) & (F.col("ingest_date") == day)) for micros, day in loads]
-
-
 def stamp(records: DataFrame, source: str) -> DataFrame:
     """Turn ``fetched_at`` into the lineage columns: the feed's name, the load's instant and its UTC date."""
     lineage = {"_source": F.lit(source), "_ingested_at": F.col("fetched_at"), "ingest_date": utc_date("fetched_at")}
     return records.withColumns(lineage).drop("fetched_at")
 
 
-def rows_in(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The bronze rows that a feed's raw responses hold."""
-    return stamp(FORMATS[feed].records(responses), feed.source)
-
-
 def append(target: Table, rows: DataFrame, token: str | None = None) -> bool:
     """Append stamped rows, all or none. An empty batch leaves no trace and gives ``False``."""
     if rows.isEmpty():
@@ -74,26 +58,34 @@ def append(target: Table, rows: DataFrame, token: str | None = None) -> bool:
     return True
 
 
-def report_unreadable(lake: Lake, feed: Feed, responses: DataFrame, token: str | None = None) -> None:
-    """Keep the responses that can't be read, each with its ``reason`` and its other columns as ``origin``."""
-    unreadable, shown = FORMATS[feed].unreadable(responses), ["fetched_at", "reason", "payload"]
-    if unreadable.isEmpty():
-        return
-    origin = F.to_json(F.struct(*[name for name in unreadable.columns if name not in shown])).alias("origin")
-    report = rejected_table(lake, feed)
-    report.append(unreadable.select(origin, *shown), token=token)
-    log.warning("%d responses could not be read; see %s", report.history()[-1].n_rows, report.path)
-
-
-def land(lake: Lake, feed: Feed, responses: DataFrame, token: str | None = None) -> None:
-    """Append the records of raw responses to bronze, and keep the unreadable ones for review."""
-    concurrently(
-        lake.spark,
-        [
-            lambda: append(table(lake, feed), rows_in(responses, feed), token),
-            lambda: report_unreadable(lake, feed, responses, token),
-        ],
-    )
+def land(
+    target: Table, feed: Feed, responses: DataFrame, token: str | None = None, keep_extra_fields: bool = False
+) -> None:
+    """Append the records of raw responses to a bronze table, and keep the unreadable ones for review.
+
+    Each payload is parsed once for both. A rejected response is kept whole, with its ``reason`` and
+    its other columns as ``origin``. With ``keep_extra_fields``, each record also gets its
+    ``response_id``, its ``record_no`` there, and the fields that aren't feed columns as a map.
+    """
+    reader, report = FORMATS[feed], rejected_table(target.lake, feed)
+    is_rejected = F.col("reason").isNotNull()
+    parsed = reader.parse(responses, keep_extra_fields).withColumn("payload", F.when(is_rejected, F.col("payload")))
+
+    def store_records() -> None:
+        rows = stamp(reader.records_in(parsed, keep_extra_fields), feed.source)
+        target.append(rows, partition_by=["ingest_date"], token=token)
+
+    def store_rejected() -> None:
+        origin = F.to_json(F.struct(*responses.drop("fetched_at", "payload").columns)).alias("origin")
+        report.append(parsed.where(is_rejected).select(origin, "fetched_at", "reason", "payload"), token=token)
+        log.warning("%d responses could not be read; see %s", report.history()[-1].n_rows, report.path)
+
+    parsed.persist()
+    try:
+        is_due = parsed.agg(F.bool_or("has_records"), F.bool_or(is_rejected)).first()
+        concurrently(target.lake.spark, compress([store_records, store_rejected], is_due))
+    finally:
+        parsed.unpersist()
 
 
 def offer_batches(target: Table, batches: Iterable[DataFrame], source: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Gold: the weekly event mart and the daily corroboration mart.
 
 Every measure is a sum over silver rows. A mart is therefore described once, by what each row
-contributes, and that serves both a rebuild and a refresh: a superseded row simply contributes
-with a minus sign. The hidden measure ``_n_rows`` tells when a group has lost its last row.
+contributes, and that serves both a rebuild and a refresh: where a part of silver was rewritten,
+its earlier rows simply contribute with a minus sign. The hidden measure ``_n_rows`` tells when a
+group has lost its last row.
 """
 
 from __future__ import annotations
@@ -19,8 +20,7 @@ from emberlake.functions.numbers import totals
 from emberlake.layers import silver
 from emberlake.operators.joins import stack
 from emberlake.settings import DateSpan
-from emberlake.sources.keyed_table import SIGN
-from emberlake.sources.lake import Lake, Table
+from emberlake.sources.lake import Inputs, Lake, Table
 from emberlake.sources.schemas import DETECTIONS, EVENTS, Feed
 
 WEEKLY_KEY = ("region_name", "region_code", "week_start")
@@ -65,7 +65,7 @@ class Mart:
         Each feed is summed on its own. Stacking these sums and adding them up is a full outer
         join in which null keys match, and which takes any number of sides.
         """
-        return self._add_up([self._sums_of(feed, rows[feed], "1") for feed in self.feeds])
+        return self._add_up([self._sums_of(feed, rows[feed], 1) for feed in self.feeds])
 
     def table(self, lake: Lake) -> Table:
         """The stored mart."""
@@ -75,40 +75,54 @@ class Mart:
         """The documented columns of the stored mart."""
         return published(self.table(lake).read(version))
 
-    def store(self, lake: Lake, rows: Mapping[Feed, DataFrame]) -> DataFrame:
-        """Replace the stored mart with one over the given silver rows, and read it back."""
-        self.table(lake).replace(silver.stamp(self.build(rows)))
+    def inputs_for(self, of_silver: Mapping[Feed, Inputs]) -> Inputs:
+        """What the mart derives from: its days, and whatever the silver rows of its feeds derive from."""
+        days = ", ".join(f"{feed.name} {span.start} to {span.end}" for feed, span in self.days.items())
+        inherited = {f"{feed.name} {name}": value for feed in self.feeds for name, value in of_silver[feed].items()}
+        return {"days": days or "all", **inherited}
+
+    def store(self, lake: Lake, rows: Mapping[Feed, DataFrame], inputs: Inputs | None = None) -> DataFrame:
+        """Replace the stored mart with one over the given silver rows, and read it back.
+
+        Without a record of their ``inputs``, no later job takes the mart for current.
+        """
+        self.table(lake).replace(silver.stamp(self.build(rows)), inputs=inputs)
         return self.read(lake)
 
     def rebuild(self, lake: Lake, token: str | None = None) -> None:
         """Replace the stored mart with one over the stored silver tables."""
-        versions = self._silver_versions(lake)
-        rows = {feed: silver.table(lake, feed).read(versions[feed.name]) for feed in self.feeds}
-        self.table(lake).replace(silver.stamp(self.build(rows)), token, inputs=versions)
+        inputs = self._inputs_from_silver(lake)
+        rows = {feed: silver.table(lake, feed).read(inputs[feed.name]) for feed in self.feeds}
+        self.table(lake).replace(silver.stamp(self.build(rows)), token, inputs)
 
     def refresh(self, lake: Lake) -> None:
-        """Apply the silver merges that the stored mart has not seen yet.
+        """Apply the silver merges that the stored mart has not seen yet, reading only the parts they changed.
 
         Each version of the mart records the silver versions that it reflects, so no change is
-        applied twice, however often this runs or stops. If silver was rebuilt, so is the mart.
+        applied twice, however often this runs or stops. If silver was rebuilt or the mart's days
+        have changed, it is rebuilt.
         """
-        target, versions = self.table(lake), self._silver_versions(lake)
-        seen = target.history()[-1].inputs if target.exists() else {}
-        if seen == versions:
+        target, inputs = self.table(lake), self._inputs_from_silver(lake)
+        seen, sources = target.inputs(), {feed: silver.table(lake, feed) for feed in self.feeds}
+        if seen == inputs:
             return
-        sources = {feed: silver.table(lake, feed) for feed in self.feeds}
-        if not seen or not all(source.only_merged_since(seen[feed.name]) for feed, source in sources.items()):
+        rebuilt = any(seen.get(feed.name, -1) < source.live_commits()[0].version for feed, source in sources.items())
+        if rebuilt or seen.get("days") != inputs["days"]:
             self.rebuild(lake)
             return
-        parts = [target.read().select(*self.key, *self.measures, _N_ROWS)]
+        sums = [target.read().select(*self.key, *self.measures, _N_ROWS)]
         for feed, source in sources.items():
-            parts.append(self._sums_of(feed, source.changes(seen[feed.name], versions[feed.name]), SIGN))
-        target.replace(silver.stamp(self._add_up(parts)), inputs=versions)
+            old, new = seen[feed.name], inputs[feed.name]
+            if changed := source.changed_parts(old, new):
+                sums += [self._sums_of(feed, source.read(v, changed), sign) for v, sign in ((old, -1), (new, 1))]
+        target.replace(silver.stamp(self._add_up(sums)), inputs=inputs)
 
-    def _silver_versions(self, lake: Lake) -> dict[str, int]:
-        return {feed.name: silver.table(lake, feed).version() for feed in self.feeds}
+    def _inputs_from_silver(self, lake: Lake) -> Inputs:
+        latest = {feed: silver.table(lake, feed).live_commits()[-1] for feed in self.feeds}
+        versions = {feed.name: commit.version for feed, commit in latest.items()}
+        return {**versions, **self.inputs_for({feed: commit.inputs for feed, commit in latest.items()})}
 
-    def _sums_of(self, feed: Feed, rows: DataFrame, sign: str) -> DataFrame:
+    def _sums_of(self, feed: Feed, rows: DataFrame, sign: int) -> DataFrame:
         counted = self.contributions[feed](rows)
         sums = [F.expr(f"sum({name} * {sign}) AS {name}") for name in silver.existing(counted, self.measures)]
         return counted.groupBy(*self.key).agg(*sums, F.expr(f"sum({sign}) AS {_N_ROWS}"))

@@ -16,9 +16,10 @@ from emberlake.functions import coerce
 from emberlake.layers import bronze
 from emberlake.operators.latest import greatest_per_key
 from emberlake.operators.polygons import PolygonIndex
+from emberlake.runtime import scratch_table
 from emberlake.settings import DateSpan
-from emberlake.sources.keyed_table import MAX_PENDING_MERGES, KeyedTable
-from emberlake.sources.lake import Lake
+from emberlake.sources.keyed_table import KeyedTable
+from emberlake.sources.lake import Inputs, Lake
 from emberlake.sources.schemas import DETECTIONS, EVENTS, Feed
 
 REGION = ("region_name", "region_code")
@@ -60,6 +61,16 @@ _KEPT_RAW = {
 # Optional columns that later steps compute with. Where bronze lacks one, it counts as null.
 _NULL_IF_ABSENT = {EVENTS: ("fatalities",), DETECTIONS: ("acq_time", "bright_ti4", "frp")}
 
+# Ids end in a serial number, so the new reports of a load lie in a few runs of ids. The runs share
+# a bounded number of parts. A detection's date belongs to its key.
+IDS_PER_RUN = 16_384
+_MOST_EVENT_PARTS = 65_536
+_SERIAL_NUMBER = "coalesce(try_cast(regexp_extract(right(event_id_cnty, 18), '[0-9]*$', 0) AS bigint), 0)"
+_PARTS = {
+    EVENTS: f"string({_SERIAL_NUMBER} DIV {IDS_PER_RUN} % {_MOST_EVENT_PARTS})",
+    DETECTIONS: "if(acq_date RLIKE '^[0-9]{4}-[01][0-9]-[0-3][0-9]', left(acq_date, 10), 'undated')",
+}
+
 
 def existing(rows: DataFrame, names: Sequence[str]) -> list[str]:
     """Those of ``names`` that are columns of ``rows``, in the order given."""
@@ -123,9 +134,11 @@ def dated_on(rows: DataFrame, feed: Feed, days: DateSpan | None) -> DataFrame:
     return rows.where(days.may_contain("acq_date") & F.col("acq_datetime").isNotNull())
 
 
-def with_region(points: DataFrame, regions: PolygonIndex) -> DataFrame:
+def with_region(
+    points: DataFrame, regions: PolygonIndex, longitude: str = "longitude", latitude: str = "latitude"
+) -> DataFrame:
     """Add ``region_name`` and ``region_code``. Points in no region stay, with nulls."""
-    return regions.locate(points).drop("feature_no")
+    return regions.locate(points, longitude, latitude, REGION)
 
 
 def with_raw_key(rows: DataFrame, feed: Feed) -> DataFrame:
@@ -147,41 +160,44 @@ def table(lake: Lake, feed: Feed) -> KeyedTable:
     """The feed's stored silver table."""
     key = [raw_name(name, feed) for name in feed.key]
     precedence = ["_ingested_at", *(raw_name(name, feed) for name in feed.value_columns)]
-    return KeyedTable(lake, "silver", feed.name, key, precedence)
+    return KeyedTable(lake, "silver", feed.name, key, precedence, _PARTS[feed], order=[feed.date_column])
 
 
-def rebuild(lake: Lake, feed: Feed, regions: PolygonIndex, token: str | None = None) -> None:
+def rebuild(
+    lake: Lake, feed: Feed, regions: PolygonIndex, map_identity: Inputs | None = None, token: str | None = None
+) -> None:
     """Replace the stored silver table, data and schema, with what the stored bronze table gives.
 
-    Each file is sorted by date, so that a reader of some days skips most of it. Unlike
-    partitioning by date, that needs no second shuffle and makes no small files.
+    The table records the version of bronze, and ``map_identity`` as the name of ``regions``.
     """
     source = bronze.table(lake, feed)
     version = source.version()
-    rows = _to_store(source.read(version), feed, regions).sortWithinPartitions(feed.date_column)
-    table(lake, feed).replace(rows, token, inputs={source.layer: version})
+    rows = stamp(with_region(clean(source.read(version), feed), regions))
+    table(lake, feed).replace(rows, token, inputs={source.layer: version, **(map_identity or {})})
 
 
-def refresh(lake: Lake, feed: Feed, regions: PolygonIndex) -> None:
-    """Merge the loads that bronze got since silver last saw it, one commit each, oldest first.
+def refresh(lake: Lake, feed: Feed, regions: PolygonIndex, map_identity: Inputs, by_load: bool = True) -> None:
+    """Merge the loads that bronze got since silver last saw it: one commit each, oldest first, or all as one.
 
-    Only the files of those loads are read, and a long backlog goes in as one commit. The last
-    commit records the bronze version, so a refresh that stops midway is simply done again. A
-    table that doesn't exist yet is built.
+    The new rows are cleaned in one pass, and each merge then reads and writes only the parts of the
+    table that its load touches. The last commit records the bronze version, so a refresh that stops
+    midway is simply done again. A table that is missing, or was made with another map, is rebuilt.
     """
     source, target = bronze.table(lake, feed), table(lake, feed)
-    if not target.exists():
-        rebuild(lake, feed, regions)
+    if not target.derives_from(map_identity):
+        rebuild(lake, feed, regions, map_identity)
         return
-    seen = max(commit.inputs.get(source.layer, -1) for commit in target.history())
-    if unseen := source.history()[seen + 1 :]:
-        loads = bronze.split_into_loads(source.rows_of(unseen), MAX_PENDING_MERGES)
-        target.merge_each([_to_store(load, feed, regions) for load in loads], inputs={source.layer: unseen[-1].version})
-
-
-def merge(lake: Lake, feed: Feed, raw: DataFrame, regions: PolygonIndex, token: str | None = None) -> None:
-    """Merge raw rows into the stored silver table as one commit, without reading that table."""
-    table(lake, feed).merge(_to_store(raw, feed, regions), token)
+    before = target.inputs()
+    if not (unseen := source.history()[before[source.layer] + 1 :]):
+        return
+    raw = source.rows_of(unseen).drop("_source", "ingest_date")
+    load = F.unix_micros("_ingested_at") if by_load else F.lit(0)
+    winners = conform((latest_per_load if by_load else latest)(raw, feed), feed)
+    rows = scratch_table(stamp(with_region(winners, regions)).withColumn("_load", load).sortWithinPartitions("_load"))
+    loads = sorted(rows.groupBy("_load").agg(F.collect_set(F.expr(target.part))).collect())
+    for number, (instant, parts) in enumerate(loads, start=1):
+        inputs = {**before, source.layer: unseen[-1].version} if number == len(loads) else before
+        target.merge(rows.where(F.col("_load") == instant).drop("_load"), set(parts), inputs)
 
 
 def coverage(rows: DataFrame) -> DataFrame:
@@ -189,10 +205,6 @@ def coverage(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("count(*) AS n_rows", "count_if(region_name IS NULL) AS n_unmatched")
 
 
-def _to_store(raw: DataFrame, feed: Feed, regions: PolygonIndex) -> DataFrame:
-    return stamp(with_region(clean(raw, feed), regions))
-
-
 def _latest_events_around(raw: DataFrame, days: DateSpan) -> DataFrame:
     """Those rows of :func:`latest` whose date text may lie in ``days``.
 

@@ -17,7 +17,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def stack_labelled(name: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def stack_labelled(name: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
     """:func:`stack` the frames, each with its key in a new first column ``name``."""
     return stack(rows.select(F.lit(label).alias(name), "*") for label, rows in frames.items())
 

@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from emberlake.functions.coerce import to_number
+from emberlake.functions.names import named, quoted
 from emberlake.functions.planar import POINT, cell_index, each_cell_index
 from emberlake.operators.joins import attach
 from emberlake.runtime import across_cores, broadcast_if_small, join_side, measured_checkpoint
@@ -75,19 +78,32 @@ class PolygonIndex:
         self._has_crowded_cells = measured["n_crowded"] > 0
         self.is_empty = not measured["n_bytes"]
 
-    def locate(self, points: DataFrame) -> DataFrame:
-        """Add the label columns to ``points`` by their ``longitude`` and ``latitude``.
-
-        Points in no shape get nulls. No row is added or lost.
+    def locate(
+        self,
+        points: DataFrame,
+        longitude: str = "longitude",
+        latitude: str = "latitude",
+        label: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """Add the label columns, or some of them, to ``points``, replacing columns of those names.
+
+        The two named coordinates may be numbers or text. Points that are unreadable or in no shape
+        get nulls. No row is added or lost, and all other columns stay as they are.
         """
+        label = list(label or self._label)
+        # Under numbers, none of the caller's names can clash with those used here.
+        own = {f"_own_{i}": name for i, name in enumerate(points.columns) if name not in label}
+        place = [_coordinate(points, longitude).alias("longitude"), _coordinate(points, latitude).alias("latitude")]
+        numbered = points.select(*[named(name).alias(number) for number, name in own.items()], *place)
         cell = {"_column": cell_index("longitude", self._scale), "_row": cell_index("latitude", self._scale)}
-        joined = points.withColumns(cell).join(self._cells, _CELL, "left")
+        joined = numbered.withColumns(cell).join(self._cells, _CELL, "left")
         found = f"coalesce(get(filter(_pieces, piece -> {self._piece_holds_point()}), 0).label, _cover)"
         if self._has_crowded_cells:
             joined = self._search_remaining_pieces(joined.withColumn("_found", F.expr(found)).drop("_pieces"))
             found = "coalesce(_found, _found_later)"
         # Unlike a projection, a generator keeps later filters from repeating the test.
-        return joined.select(*points.columns, F.expr(f"inline_outer(array({found}))"))
+        labelled = joined.selectExpr(*own, f"inline_outer(array({found}))")
+        return labelled.selectExpr(*own, *label).toDF(*own.values(), *label)
 
     def _edges_by_cell(self, shapes: DataFrame) -> DataFrame:
         """Repeat each edge for the cells that it runs through.
@@ -194,3 +210,8 @@ class PolygonIndex:
             aggregate(piece.edges, piece.odd, (odd, e) ->
                 ((odd != ({crossed})) != ({handovers[0]})) != ({handovers[1]}))
             OR exists(piece.edges, e -> {touched}))"""
+
+
+def _coordinate(points: DataFrame, name: str) -> Column:
+    is_number = isinstance(points.schema[name].dataType, NumericType)
+    return named(name).cast("double") if is_number else to_number(quoted(name))

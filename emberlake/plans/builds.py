@@ -20,28 +20,29 @@ from emberlake.workspace import Workspace
 def build_silver(work: Workspace, feeds: Sequence[Feed] = FEEDS, token: str | None = None) -> None:
     """Replace the stored silver tables with what bronze gives. They share one index of the map."""
     work.seed_bronze(*feeds)
-    concurrently(work.spark, [partial(silver.rebuild, work.lake, feed, work.regions, token) for feed in feeds])
+    concurrently(
+        work.spark, [partial(silver.rebuild, work.lake, feed, work.regions, work.map_identity, token) for feed in feeds]
+    )
 
 
 def build_gold(work: Workspace, token: str | None = None) -> None:
-    """Replace both stored marts with what the stored silver tables give."""
+    """Replace both stored marts with what the stored silver tables give, once these are current."""
+    refresh_silver(work)
     concurrently(work.spark, [partial(mart.rebuild, work.lake, token) for mart in work.marts])
 
 
 def refresh_silver(work: Workspace, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Like :func:`build_silver`, but a table that exists only takes the loads that are new."""
+    """Like :func:`build_silver`, but a current table is left alone, and one that lags takes only the new loads."""
     work.seed_bronze(*feeds)
-    concurrently(work.spark, [partial(silver.refresh, work.lake, feed, work.regions) for feed in feeds])
-
-
-def refresh_gold(work: Workspace) -> None:
-    """Like :func:`build_gold`, but a mart that exists only takes the changes that are new."""
-    concurrently(work.spark, [partial(mart.refresh, work.lake) for mart in work.marts])
+    concurrently(work.spark, [partial(work.refresh_silver, feed) for feed in feeds])
 
 
-def ensure_silver(work: Workspace) -> None:
-    """Build the silver tables that the lake lacks, and leave the others as they are."""
-    build_silver(work, [feed for feed in FEEDS if not silver.table(work.lake, feed).exists()])
+def refresh_lake(work: Workspace) -> list[str]:
+    """Refresh the stale silver tables, then the stale marts, and return their names. Others stay untouched."""
+    stale = [name for name, derived in derived_tables(work).items() if not work.is_current(derived)]
+    refresh_silver(work)
+    concurrently(work.spark, [partial(mart.refresh, work.lake) for mart in work.marts if not work.is_current(mart)])
+    return stale
 
 
 def silver_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -95,10 +96,9 @@ def corroboration_mart(spark: SparkSession, data_dir: str, settings: Settings =
 def gold_layer_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build both marts from stored silver; report their sizes and the headline corroboration rate.
 
-    Silver stays as it is. Only a silver table that the lake lacks is built first.
+    Silver stays as it is, unless it is missing or stale.
     """
     work = Workspace(spark, data_dir, settings)
-    ensure_silver(work)
     build_gold(work)
     return gold_summary(work.weekly(), work.mart())
 
@@ -110,20 +110,24 @@ def gold_summary(weekly: DataFrame, mart: DataFrame) -> DataFrame:
     )
 
 
+def derived_tables(work: Workspace) -> dict[str, Feed | gold.Mart]:
+    """What the silver and gold tables are made of, each under the name of the job that builds it."""
+    marts = {"events_by_region_week": work.marts.weekly, "corroboration_mart": work.marts.corroboration}
+    return {f"silver_{feed.name}": feed for feed in FEEDS} | marts
+
+
 def stored_tables(work: Workspace) -> dict[str, DataFrame]:
-    """The stored silver and gold tables, each under the name of the job that builds it."""
-    tables = {f"silver_{feed.name}": silver.published(work.located(feed), feed) for feed in FEEDS}
-    return tables | {"events_by_region_week": work.weekly(), "corroboration_mart": work.mart()}
+    """The documented columns of the :func:`derived_tables` as they are stored."""
 
+    def rows_of(derived: Feed | gold.Mart) -> DataFrame:
+        rows = work.stored(derived).read()
+        return silver.published(rows, derived) if isinstance(derived, Feed) else gold.published(rows)
 
-def medallion_rebuild(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rebuild all four derived tables from bronze alone, and give control totals for each.
+    return {name: rows_of(derived) for name, derived in derived_tables(work).items()}
 
-    A total is null for a table that has no such column.
-    """
-    work = Workspace(spark, data_dir, settings)
-    build_silver(work)
-    build_gold(work)
+
+def control_totals(work: Workspace) -> DataFrame:
+    """Per stored table: its rows, regions, deaths, fire power and headline rate; null where it has no such column."""
     summaries = []
     for name, rows in stored_tables(work).items():
         rows = rows.withColumnRenamed("frp", "total_frp")
@@ -131,8 +135,20 @@ def medallion_rebuild(spark: SparkSession, data_dir: str, settings: Settings = D
             rows.agg(
                 F.lit(name).alias("table_name"),
                 F.count("*").alias("n_rows"),
-                F.count_distinct("region_name").alias("n_regions"),
+                F.size(F.collect_set("region_name")).cast("bigint").alias("n_regions"),
                 *totals(*silver.existing(rows, ["fatalities", "total_frp"])),
+                *(gold.headline_aggregates()[-1:] if "corroborated" in rows.columns else []),
             )
         )
     return stack(summaries)
+
+
+def medallion_rebuild(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rebuild all four derived tables from bronze alone, and give control totals for each.
+
+    A total is null for a table that has no such column.
+    """
+    work = Workspace(spark, data_dir, settings)
+    build_silver(work)
+    build_gold(work)
+    return control_totals(work).drop("corroboration_rate")

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.functions.numbers import total
 from emberlake.layers import gold
+from emberlake.operators.joins import stack, stack_labelled
+from emberlake.runtime import checkpoint, concurrently
 from emberlake.settings import DEFAULTS, Settings
-from emberlake.sources.csv_export import CsvExport
-from emberlake.sources.lake import Lake
+from emberlake.sources.csv_export import numbered, read_csv, write_csv
+from emberlake.sources.files import Folder
 from emberlake.workspace import Workspace
 
+WEEKLY_FILE = "events_by_region_week.csv"
+CORROBORATION_FILE = "corroboration_mart.csv"
+
 
 def fold_names(rows: DataFrame, folds: Mapping[str, str]) -> DataFrame:
     """Replace each ``region_name`` that is a key of ``folds``, keeping it as ``original_name``."""
@@ -40,33 +48,66 @@ def fold_corroboration(mart: DataFrame, folds: Mapping[str, str]) -> DataFrame:
     return gold.with_flags(fold_names(mart, folds).groupBy("region_name", "day").agg(*sums))
 
 
-def export_weekly(lake: Lake, settings: Settings) -> CsvExport:
-    """Replace the weekly export with the stored weekly mart, folded."""
-    folded = fold_weekly(gold.weekly_mart().read(lake), settings.region_folds)
-    return _export(lake, "weekly", folded, ["region_name", "week_start"])
+def export_folder(work: Workspace) -> str:
+    """Where the dashboard's files are: as the settings say, or else ``exports`` in the lake."""
+    return Folder(work.spark, work.settings.export_folder or f"{work.lake.root}/exports").uri
+
+
+def export_weekly(work: Workspace) -> DataFrame:
+    """Replace the weekly file with the stored weekly mart, folded, and read it back."""
+    folded = fold_weekly(work.marts.weekly.read(work.lake), work.settings.region_folds)
+    return write_csv(folded.orderBy("region_name", "week_start"), export_folder(work), WEEKLY_FILE)
 
 
-def export_corroboration(lake: Lake, settings: Settings) -> CsvExport:
-    """Replace the daily export with the stored corroboration mart, folded."""
-    folded = fold_corroboration(gold.corroboration_mart(settings.window).read(lake), settings.region_folds)
-    return _export(lake, "corroboration", folded, ["region_name", "day"])
+def export_corroboration(work: Workspace) -> DataFrame:
+    """Replace the daily file with the stored corroboration mart, folded, and read it back."""
+    folded = fold_corroboration(work.marts.corroboration.read(work.lake), work.settings.region_folds)
+    return write_csv(folded.orderBy("region_name", "day"), export_folder(work), CORROBORATION_FILE)
+
+
+def export_marts(work: Workspace) -> DataFrame:
+    """Export both stored marts, and give the size and totals of every CSV file then found under the folder."""
+    concurrently(work.spark, [partial(export, work) for export in (export_weekly, export_corroboration)])
+    folder, summaries = export_folder(work), []
+    files = work.spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    for (path,) in files.select("path").collect():
+        rows = read_csv(work.spark, path)
+        measures = {name: F.col(name) if name in rows.columns else F.lit(0) for name in gold.WEEKLY_MEASURES}
+        summaries.append(
+            rows.agg(
+                F.lit(path.removeprefix(f"{folder}/")).alias("file_name"),
+                F.lit(len(rows.columns)).alias("n_columns"),
+                F.count("*").alias("n_rows"),
+                *[total(value.try_cast("bigint")).alias(name) for name, value in measures.items()],
+            )
+        )
+    # The next export replaces the files, so they are read now.
+    return checkpoint(stack(summaries))
 
 
 def export_weekly_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the weekly mart, export it by region and week, and read the CSV back in file order."""
     work = Workspace(spark, data_dir, settings)
     work.store(work.marts.weekly)
-    return export_weekly(work.lake, settings).read_numbered("sort_position")
+    return numbered(export_weekly(work), "sort_position")
 
 
 def export_corroboration_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the main mart, export it by region and day, and read the CSV back in file order."""
     work = Workspace(spark, data_dir, settings)
     work.store(work.marts.corroboration)
-    return export_corroboration(work.lake, settings).read_numbered("sort_position")
+    return numbered(export_corroboration(work), "sort_position")
+
 
+def publish_dashboard_folder(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Export both marts as they stood at ``settings.as_of``, then as they are now, and list the folder each time.
 
-def _export(lake: Lake, name: str, rows: DataFrame, order: Sequence[str]) -> CsvExport:
-    export = CsvExport(lake, name)
-    export.replace(rows.orderBy(*order))
-    return export
+    The second export leaves nothing of the first. The past marts are stored apart from the live ones.
+    """
+    work = Workspace(spark, data_dir, settings)
+    past = work.lasting(export_folder=export_folder(work))
+    past.marts = gold.Marts(*(replace(mart, name=f"{mart.name}_as_of") for mart in work.marts))
+    concurrently(spark, [partial(past.store_as_of, mart, settings.as_of) for mart in past.marts])
+    first = export_marts(past)
+    concurrently(spark, [partial(work.store, mart) for mart in work.marts if not work.is_current(mart)])
+    return stack_labelled("export_no", {1: first, 2: export_marts(work)})

@@ -5,15 +5,19 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberlake.layers import gold, silver
-from emberlake.operators.joins import compare_versions
+from emberlake.operators.joins import compare_versions, stack
 from emberlake.plans import builds
 from emberlake.runtime import concurrently
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.schemas import DETECTIONS, EVENTS, FEEDS, Feed
 from emberlake.workspace import Workspace
 
+# How far refresh_stale_tables widens the window, before and after.
+_DAYS_ADDED_TO_WINDOW = (5, 8)
+
 
 def take_in_responses(work: Workspace, feed: Feed) -> None:
     """Land a feed's raw responses, and merge them into its stored silver table load by load.
@@ -21,7 +25,7 @@ def take_in_responses(work: Workspace, feed: Feed) -> None:
     They go through bronze so that a later rebuild still has them.
     """
     work.land(feed, work.responses(feed))
-    silver.refresh(work.lake, feed, work.regions)
+    work.refresh_silver(feed)
 
 
 def silver_events_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,11 +54,10 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, settings: Setti
     A corrected event leaves its old region and week, and a week that loses its last event goes.
     """
     work = Workspace(spark, data_dir, settings)
-    builds.refresh_silver(work)
-    builds.refresh_gold(work)
+    builds.refresh_lake(work)
     before = work.weekly()
     concurrently(spark, [partial(take_in_responses, work, feed) for feed in FEEDS])
-    builds.refresh_gold(work)
+    builds.refresh_lake(work)
     return compare_versions(before, work.weekly(), gold.WEEKLY_KEY, gold.WEEKLY_MEASURES)
 
 
@@ -67,11 +70,32 @@ def mart_restatement(spark: SparkSession, data_dir: str, settings: Settings = DE
     """
     work = Workspace(spark, data_dir, settings)
     mart = gold.corroboration_mart(settings.window, name="corroboration_restated")
-    old = mart.store(work.lake, {feed: work.located_as_of(feed, mart.days.get(feed), settings.as_of) for feed in FEEDS})
-    new = work.store(mart)
+    old, new = work.store_as_of(mart, settings.as_of), work.store(mart)
     return compare_versions(old, new, mart.key, ["n_events", "fatalities", "n_detections"], shown=["corroborated"])
 
 
+def refresh_stale_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Take one lake through new loads, a wider window and the next map, refreshing only what each makes stale.
+
+    The six stages change nothing, land the events, land the detections, widen the window, move to
+    the next release of the map, and change nothing again. Each knows only the settings and what is
+    stored. Per stage and table it reports ``was_stale``, and control totals after the refresh.
+    """
+    first = Workspace(spark, data_dir, settings)
+    wider = {"window": settings.window.widened(*_DAYS_ADDED_TO_WINDOW)}
+    remapped = wider | {"region_layer": settings.next_region_layer}
+    stages = [({}, None), ({}, EVENTS), ({}, DETECTIONS), (wider, None), (remapped, None), (remapped, None)]
+    reports = []
+    for stage_no, (changes, feed) in enumerate(stages, start=1):
+        work = first.lasting(**changes)
+        if feed:
+            work.land(feed, work.responses(feed))
+        was_stale = F.col("table_name").isin(builds.refresh_lake(work)).alias("was_stale")
+        totals = builds.control_totals(work)
+        reports.append(totals.select(F.lit(stage_no).alias("stage_no"), "table_name", was_stale, *totals.columns[1:]))
+    return stack(reports)
+
+
 def _upsert(work: Workspace, feed: Feed) -> DataFrame:
     builds.refresh_silver(work, [feed])
     table = silver.table(work.lake, feed)

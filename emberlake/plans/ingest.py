@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.planar import ring_extent, signed_ring_area
 from emberlake.layers import bronze, silver
+from emberlake.operators.joins import stack_labelled
 from emberlake.operators.polygons import polygon_rings
+from emberlake.runtime import concurrently
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.boundaries import boundary_features
-from emberlake.sources.schemas import DETECTIONS, EVENTS
+from emberlake.sources.schemas import DETECTIONS, EVENTS, FEEDS, Feed
 from emberlake.workspace import Workspace
 
 
@@ -35,6 +39,29 @@ def ingest_detection_chunks(spark: SparkSession, data_dir: str, settings: Settin
     return bronze.read(work.lake, DETECTIONS)
 
 
+def land_with_extra_fields(work: Workspace, feed: Feed) -> DataFrame:
+    """Land a feed's responses with all their fields in ``bronze/<feed>_all_fields``, and return that table."""
+    target, responses = work.lake.table("bronze", f"{feed.name}_all_fields"), work.responses(feed)
+    bronze.land(target, feed, responses, keep_extra_fields=True)
+    if target.exists():
+        return target.read()
+    reader = bronze.FORMATS[feed]
+    return bronze.stamp(reader.records_in(reader.parse(responses.limit(0), True), True), feed.source)
+
+
+def land_all_feed_fields(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Land both feeds with the fields that bronze has no column for, and list those record by record.
+
+    A field that turns out to matter can then be used without fetching again. A record without any
+    extra field has one row, with a null name.
+    """
+    work = Workspace(spark, data_dir, settings)
+    landed = concurrently(spark, [partial(land_with_extra_fields, work, feed) for feed in FEEDS])
+    field = F.explode_outer("extra_fields").alias("field_name", "field_value")
+    listed = (rows.select("response_id", "record_no", field, "_ingested_at") for rows in landed)
+    return stack_labelled("feed", {feed.name: rows for feed, rows in zip(FEEDS, listed)})
+
+
 def boundary_regions_scan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the features of all boundary layers with their geometry, and summarize each one."""
     work = Workspace(spark, data_dir, settings)

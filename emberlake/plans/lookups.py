@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.coerce import leading_date, to_date, whole_or_zero_sql
 from emberlake.layers import bronze, silver
 from emberlake.settings import DEFAULTS, Settings
-from emberlake.sources.csv_export import CsvExport
 from emberlake.sources.lake import Lake, Table
 from emberlake.sources.schemas import DETECTIONS, EVENTS, FEEDS
 from emberlake.streaming.episodes import EpisodeTable
@@ -29,19 +30,21 @@ DEATHS_BY_EVENT_TYPE = f"""
 
 def find_table(lake: Lake, layer: str, name: str) -> Table:
     """The stored table of that name, of the kind that knows how to read it."""
-    if layer == CsvExport.LAYER:
-        return CsvExport(lake, name)
     keyed = [*(silver.table(lake, feed) for feed in FEEDS), EpisodeTable(lake)]
     return next((t for t in keyed if (t.layer, t.name) == (layer, name)), None) or lake.table(layer, name)
 
 
 def run_sql(lake: Lake, layer: str, name: str, statement: str | None = None, version: int | None = None) -> DataFrame:
-    """Run Spark SQL on a stored table, or on an earlier version, exposed as ``t``. By default, count its rows."""
-    find_table(lake, layer, name).read(version).createOrReplaceTempView("t")
+    """Run a Spark SQL query on a stored table, or on an earlier version, as ``t``. By default, count its rows.
+
+    The name holds only within the query, so it hides neither the caller's own ``t`` nor another call's.
+    """
+    view, query = f"stored_{uuid.uuid4().hex}", (statement or COUNT_ROWS).rstrip("; \t\r\n")
+    find_table(lake, layer, name).read(version).createTempView(view)
     try:
-        return lake.spark.sql(statement or COUNT_ROWS)
+        return lake.spark.sql(f"WITH t AS (SELECT * FROM {view}) (\n{query}\n)")
     finally:
-        lake.spark.catalog.dropTempView("t")
+        lake.spark.catalog.dropTempView(view)
 
 
 def sql_over_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

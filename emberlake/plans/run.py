@@ -7,7 +7,6 @@ import logging
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +41,7 @@ class Run:
     and each write carries the id, so a step that stopped halfway repeats none of its writes.
 
     An ``incremental`` run ends with the same rows, but only works the new loads into silver and
-    gold. It can't know of a changed map or window; those need a rebuild.
+    gold. It rebuilds a table only if the map or the window has changed.
     """
 
     def __init__(self, work: Workspace, run_id: str | None = None, incremental: bool = False) -> None:
@@ -95,7 +94,7 @@ class Run:
 
     def _gold(self) -> dict[str, Any]:
         if self.incremental:
-            builds.refresh_gold(self.work)
+            builds.refresh_lake(self.work)
         else:
             builds.build_gold(self.work, token=self.run_id)
         return builds.gold_summary(self.work.weekly(), self.work.mart()).first().asDict()
@@ -124,10 +123,10 @@ def resume_after_stop(spark: SparkSession, data_dir: str, settings: Settings = D
     The counts must be those of an uninterrupted run, with no load lost and none landed twice.
     Each restart knows only the settings, the run's id and what is stored.
     """
-    work = Workspace(spark, data_dir, settings)
+    work = Workspace(spark, data_dir, settings).lasting()
     run_id = uuid.uuid4().hex
     for stop in DRILL_STOPS:
-        attempt = Workspace(spark, data_dir, replace(settings, lake_root=work.lake.root), stop_at(*stop))
+        attempt = Workspace(spark, data_dir, work.settings, stop_at(*stop))
         try:
             Run(attempt, run_id).execute()
         except RunStopped as stopped:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -25,12 +25,18 @@ DEFAULT_BROADCAST_LIMIT = 32 << 20
 
 _ACTIONS_AT_ONCE = 8
 
-SESSION_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Hot keys in sort-merge joins are split at run time, even at the price of another shuffle.
+# Hot keys in sort-merge joins are split at run time, even at the price of another shuffle.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+SESSION_SETTINGS = {
+    **SKEW_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
+    # A few months of daily parts are listed faster without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # One mart needs more generated classes than the default cache holds, so none would be reused.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -42,21 +48,29 @@ SESSION_SETTINGS = {
 def build_session(app_name: str = "emberlake") -> SparkSession:
     """The running session, or else a new one with the settings that the jobs are tuned for."""
     builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    return split_hot_keys(SparkSession.getActiveSession() or builder.getOrCreate())
+
+
+def split_hot_keys(spark: SparkSession) -> SparkSession:
+    """Apply those of the :data:`SKEW_SETTINGS` on which the session's owner has made no choice."""
+    for key, value in SKEW_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+    """The folder that every executor can reach: ``spark.checkpoint.dir``, or else one in the warehouse.
 
-    A single-process session without that setting gets a temporary folder. On a cluster such a
-    folder would vanish with its machine, so there the missing setting is an error.
+    On a cluster, a warehouse on the local disk would vanish with its machine, so that is an error.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if urlsplit(warehouse).scheme in ("", "file") and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="emberlake-")
+        folder = f"{warehouse.rstrip('/')}/emberlake-scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -116,7 +130,10 @@ def join_side(rows: DataFrame, n_bytes: int | None) -> DataFrame:
     can't if ``rows`` come straight from an aggregation on the join key; checkpoint those first.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT)))
-    return rows.hint("broadcast" if (n_bytes or 0) <= limit else "merge")
+    if (n_bytes or 0) <= limit:
+        return rows.hint("broadcast")
+    split_hot_keys(rows.sparkSession)
+    return rows.hint("merge")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

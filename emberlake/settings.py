@@ -70,6 +70,7 @@ class Settings:
     Attributes:
         lake_root: Folder of the stored tables. Without one, each job stores its tables in a
             fresh folder under ``spark.checkpoint.dir``.
+        export_folder: Folder of the dashboard's CSV files. Without one, ``exports`` in the lake.
         boundary_path: Folder of GeoJSON files, each a layer named after its file. Without one,
             the layers come from the input table ``boundary_files``.
         region_layer: Boundary layer that gives each point its region.
@@ -87,6 +88,7 @@ class Settings:
     """
 
     lake_root: str | None = None
+    export_folder: str | None = None
     boundary_path: str | None = None
     region_layer: str = "adm1"
     next_region_layer: str = "adm1_next"

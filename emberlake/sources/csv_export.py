@@ -1,59 +1,39 @@
-"""CSV exports for dashboards, published like any stored table."""
+"""CSV files for dashboards: one file per table, at a path that never changes."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from emberlake.operators.ranks import with_weight_below
-from emberlake.sources.lake import Commit, Lake, Table
+from emberlake.runtime import scratch_folder
+from emberlake.sources.files import Folder
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "dateFormat": "yyyy-MM-dd"}
+_DIALECT = {"encoding": "UTF-8", "escape": '"', "dateFormat": "yyyy-MM-dd"}
 
 
-class CsvExport(Table):
-    """A table stored as UTF-8 CSV with a header, doubled inner quotes and ``True``/``False``.
+def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``rows`` in their order as one file, which replaces an earlier one whole, and read it back.
 
-    A sorted DataFrame gives part files that are sorted within and, by name, among each other.
+    The file is UTF-8 with a header, doubled inner quotes and ``True``/``False``. Tasks write their
+    shares to scratch storage, and these are then strung together.
     """
+    spark = rows.sparkSession
+    shares, flags = scratch_folder(spark, "csv"), [column for column, kind in rows.dtypes if kind == "boolean"]
+    rows.withColumns({flag: F.initcap(F.col(flag).cast("string")) for flag in flags}).write.csv(
+        shares, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
+    )
+    in_order = [f"{shares}/{share}" for share in Folder(spark, shares).names("part-")]
+    Folder(spark, folder).concatenate(name, ",".join(rows.columns), in_order)
+    return read_csv(spark, f"{folder}/{name}", rows.schema)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of one such file, as text unless a schema is given."""
+    # With Spark's default null marker, a quoted empty text would come back as null.
+    return spark.read.csv(path, schema, header=True, multiLine=True, mode="FAILFAST", nullValue="\0", **_DIALECT)
+
 
-    LAYER = "exports"
-
-    def __init__(self, lake: Lake, name: str) -> None:
-        super().__init__(lake, self.LAYER, name)
-
-    def folder(self) -> str:
-        """Where the files of the current export are."""
-        return f"{self.path}/{self.live_commits()[-1].folder}"
-
-    def read_numbered(self, name: str) -> DataFrame:
-        """The current export, with each row's position in the files, from 1, in ``name``."""
-        rows = self.read()
-        placed = rows.select(
-            "*",
-            F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("_file"),
-            F.monotonically_increasing_id().alias("_line"),
-            F.lit(1).alias("_one"),
-        )
-        numbered = with_weight_below(placed, [], bucket="_file", order="_line", weight="_one")
-        return numbered.select(*rows.columns, (F.col("below") + 1).alias(name))
-
-    def _write_files(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-        flags = [name for name, kind in rows.dtypes if kind == "boolean"]
-        rows.withColumns({name: F.initcap(F.col(name).cast("string")) for name in flags}).write.csv(
-            path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
-        )
-
-    def rows_of(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows in the CSV files of some commits, with the types that they were written from."""
-        # With Spark's default null marker, a quoted empty text would come back as null.
-        return self.lake.spark.read.csv(
-            [f"{self.path}/{commit.folder}" for commit in commits],
-            schema=commits[-1].schema,
-            multiLine=True,
-            mode="FAILFAST",
-            nullValue="\0",
-            **_DIALECT,
-        )
+def numbered(file_rows: DataFrame, name: str) -> DataFrame:
+    """Add each row's position in its file, from 1. A file whose cells may hold line breaks is one partition."""
+    return file_rows.withColumn(name, F.monotonically_increasing_id() + 1)

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from emberlake.functions.coerce import to_number
 from emberlake.sources.schemas import DETECTIONS
 
+RESPONSE_ID = "chunk_id"
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL = rf"(?:{_QUOTED})?+[^,\n]*+"
 _LINE = rf"{_CELL}(?:,{_CELL})*+"
@@ -43,30 +45,54 @@ def with_lines(chunks: DataFrame) -> DataFrame:
     )
 
 
-def records(chunks: DataFrame) -> DataFrame:
+def parse(chunks: DataFrame, keep_extra_fields: bool = False) -> DataFrame:
+    """Add what :func:`records_in` needs as ``content``, whether it ``has_records``, and any ``reason`` to reject it.
+
+    The content holds whole lines, so it is the same whether or not extra fields are to be kept.
+    """
+    has_records = F.array_size("lines") > 0
+    reason = (
+        F.when(F.arrays_overlap("header", F.lit(list(DETECTIONS.columns))) | has_records, None)
+        .when(F.coalesce(F.trim("payload"), F.lit("")) == "", "no body")
+        .otherwise("notice")
+    )
+    found = {"content": F.struct("header", "lines"), "has_records": has_records, "reason": reason}
+    return with_lines(chunks).withColumns(found).drop("header", "lines")
+
+
+def records_in(parsed: DataFrame, keep_extra_fields: bool = False) -> DataFrame:
     """One row per data line: the feed columns, ``sensor_source`` and ``fetched_at``.
 
     The numeric parts of the key are typed here, so that ``48.100000`` and ``48.1`` are one place.
+    On request, a line also gets its ``response_id``, its ``record_no`` there and its ``extra_fields``.
     """
     places = [f"int(array_position(header, '{name}')) - 1 AS _at_{name}" for name in DETECTIONS.columns]
-    texts = [f"nullif(get(cells, _at_{name}), '') AS {name}" for name in DETECTIONS.columns]
+    columns = [f"nullif(get(cells, _at_{name}), '') AS {name}" for name in DETECTIONS.columns]
+    columns += ["sensor_source", "fetched_at"]
+    if keep_extra_fields:
+        values = "transform(_extra, name -> get(cells, int(array_position(header, name)) - 1))"
+        extra = f"map_from_arrays(_extra, transform({values}, cell -> if(cell = '', NULL, cell)))"
+        columns += [f"{RESPONSE_ID} AS response_id", "place + 1 AS record_no", f"{extra} AS extra_fields"]
     typed = {name: to_number(name) for name in ("latitude", "longitude")}
     return (
-        with_lines(chunks)
+        parsed.select("*", "content.*")
         .selectExpr("*", *places)
-        .withColumn("line", F.explode("lines"))
+        .withColumn("_extra", F.array_except("header", F.lit([*DETECTIONS.columns, ""])))
+        .select("*", F.posexplode("lines").alias("place", "line"))
         .withColumn("cells", _cells(F.col("line")))
-        .selectExpr(*texts, "sensor_source", "fetched_at")
+        .selectExpr(*columns)
         .withColumns(typed | {"acq_time": F.col("acq_time").try_cast("bigint")})
     )
 
 
+def records(chunks: DataFrame) -> DataFrame:
+    """The :func:`records_in` raw chunks."""
+    return records_in(parse(chunks))
+
+
 def unreadable(chunks: DataFrame) -> DataFrame:
     """The chunks that hold a message, or nothing, where a table should be, with the ``reason``."""
-    names_a_column = F.arrays_overlap("header", F.lit(list(DETECTIONS.columns)))
-    is_table = F.coalesce(names_a_column | (F.array_size("lines") > 0), F.lit(False))
-    reason = F.when(F.coalesce(F.trim("payload"), F.lit("")) == "", "no body").otherwise("notice")
-    return with_lines(chunks).where(~is_table).drop("header", "lines").withColumn("reason", reason)
+    return parse(chunks).where("reason IS NOT NULL").select(*chunks.columns, "reason")
 
 
 def _cells(line: Column) -> Column:

@@ -1,12 +1,22 @@
-"""The incident feed: JSON pages whose ``data`` array holds one object per report."""
+"""The incident feed: JSON pages whose ``data`` array holds one object per report.
+
+Spark's JSON parser stops after the first document, can't say of which type an element was, and
+respells what it reads as text (48.10 becomes 48.1). The expressions here make up for all three.
+"""
 
 from __future__ import annotations
 
+import operator
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberlake.functions.arrays import bound, running
 from emberlake.sources.schemas import EVENTS
 
+RESPONSE_ID = "page_id"
+
 # Ways to read an element: its feed columns, whatever fields it has, or only that it is there.
 FEED_COLUMNS = f"struct<{EVENTS.schema}>"
 ANY_FIELDS = "map<string, string>"
@@ -14,11 +24,20 @@ NO_FIELDS = "struct<>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Spark respells a number that it reads as text: 48.10 becomes 48.1. These patterns find the
-# members whose value is such a number, skipping over strings, so that it can be quoted first.
+# A name that no payload can know, for the envelope in which it is parsed.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# These find the members whose value is a number that Spark would respell, skipping over strings.
 _RESPELLED_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0)(?=[\s,}])"
 _ANY_SUCH_MEMBER = rf":\s*+{_RESPELLED_NUMBER}"
-_NEXT_SUCH_MEMBER = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|(?!{_ANY_SUCH_MEMBER}):)*+:\s*+)({_RESPELLED_NUMBER})'
+_NEXT_SUCH_MEMBER = rf'\G((?:[^":]++|{_STRING}|(?!{_ANY_SUCH_MEMBER}):)*+:\s*+)({_RESPELLED_NUMBER})'
+
+# The data array is one member whose value is nested. Only a page with a second can have one in a report.
+_NESTED_MEMBER = r":\s*+[\[{]"
+_BRACKET_OR_REST = rf'[\[\]{{}}]|(?:[^\[\]{{}}"]++|{_STRING})++'
+_DEPTH_IN_REPORT = 3
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,45 +47,109 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def with_elements(pages: DataFrame, element_schema: str) -> DataFrame:
+def with_elements(pages: DataFrame, element_schema: str, as_written: bool = False) -> DataFrame:
     """Add ``elements``: the page's ``data`` array, with null for whatever isn't an object.
 
     It is null as a whole unless the payload is one well-formed JSON object with such an array.
+    With ``as_written``, values that aren't strings come as the very text that the page has for them.
     """
-    one_by_one = F.transform(
-        _data_array("string"),
-        lambda text: F.when(text.startswith("{"), F.from_json(text, element_schema, _STRICT_JSON)),
-    )
-    # Unlike a projection, a generator keeps later filters from parsing the page again.
-    return pages.withColumn("elements", F.explode_outer(F.array(F.coalesce(_data_array(element_schema), one_by_one))))
 
+    def elements(document: Column) -> Column:
+        return F.coalesce(_data_array(document, element_schema), _objects_among_others(document, element_schema))
 
-def records(pages: DataFrame) -> DataFrame:
-    """One row per report: the feed columns as text, numbers as they were written, and ``fetched_at``."""
     payload = F.col("payload")
-    quoted = F.when(payload.rlike(_ANY_SUCH_MEMBER), F.regexp_replace(payload, _NEXT_SUCH_MEMBER, '$1"$2"'))
-    return (
-        with_elements(pages.withColumn("payload", quoted.otherwise(payload)), FEED_COLUMNS)
-        .selectExpr("fetched_at", "explode(elements) AS record")
-        .where("record IS NOT NULL")
-        .select("record.*", "fetched_at")
-    )
+    document = _with_quoted_numbers(_with_quoted_nesting(payload)) if as_written else payload
+    # Unlike a projection, a generator keeps later filters from parsing the page again.
+    return pages.withColumn("elements", F.explode_outer(F.transform(F.array(document), elements)))
 
 
-def unreadable(pages: DataFrame) -> DataFrame:
-    """The pages without a usable ``data`` array, whole, with the ``reason``."""
+def parse(pages: DataFrame, keep_extra_fields: bool = False) -> DataFrame:
+    """Add what :func:`records_in` needs as ``content``, whether it ``has_records``, and any ``reason`` to reject it."""
     reason = (
-        F.when(F.coalesce(F.trim("payload"), F.lit("")) == "", "no body")
+        F.when(F.col("content").isNotNull(), None)
+        .when(F.coalesce(F.trim("payload"), F.lit("")) == "", "no body")
         .when(F.json_object_keys("payload").isNull(), "no JSON object")
         .otherwise("no readable data array")
     )
-    return with_elements(pages, NO_FIELDS).where("elements IS NULL").drop("elements").withColumn("reason", reason)
+    parsed = with_elements(pages, ANY_FIELDS if keep_extra_fields else FEED_COLUMNS, as_written=True)
+    has_records = F.exists("content", lambda element: element.isNotNull())
+    return parsed.withColumnRenamed("elements", "content").withColumns({"has_records": has_records, "reason": reason})
+
+
+def records_in(parsed: DataFrame, keep_extra_fields: bool = False) -> DataFrame:
+    """One row per report: the feed columns as text, and ``fetched_at``.
+
+    On request, a report also gets its ``response_id``, its ``record_no`` there and its ``extra_fields``.
+    """
+    numbered = parsed.select("*", F.posexplode(F.array_compact("content")).alias("place", "record"))
+    columns = [*(f"record['{name}'] AS {name}" for name in EVENTS.columns), "fetched_at"]
+    if not keep_extra_fields:
+        return numbered.selectExpr(*columns)
+    names = F.array_except(F.map_keys("record"), F.lit(list(EVENTS.columns)))
+    extra = F.map_from_arrays(names, F.transform(names, lambda name: F.col("record")[name]))
+    origin = [f"{RESPONSE_ID} AS response_id", "place + 1 AS record_no"]
+    return numbered.withColumn("extra_fields", extra).selectExpr(*columns, *origin, "extra_fields")
+
+
+def records(pages: DataFrame) -> DataFrame:
+    """The :func:`records_in` raw pages."""
+    return records_in(parse(pages))
 
 
-def _data_array(element_schema: str) -> Column:
-    # The parser stops after the first document; inside an envelope, text after it is an error.
-    envelope = F.concat(F.lit('{"page":'), "payload", F.lit(',"closed":true}'))
-    schema = f"page struct<data: array<{element_schema}>>, closed boolean, unread string"
+def unreadable(pages: DataFrame) -> DataFrame:
+    """The pages without a usable ``data`` array, whole, with the ``reason``."""
+    return parse(pages).where("reason IS NOT NULL").select(*pages.columns, "reason")
+
+
+def _data_array(document: Column, element_schema: str) -> Column:
+    """The ``data`` array of a text that is exactly one JSON object, if all its elements fit the schema.
+
+    In the envelope, the text is followed by a seal. That is the second element only if the text
+    closes all it opens and holds nothing more.
+    """
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), document, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<data: array<{element_schema}>, {_SEAL}: boolean>>, unread string"
     parsed = F.from_json(envelope, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "unread"})
-    whole = F.filter(F.array(parsed), lambda p: p["closed"] & p["unread"].isNull())
-    return F.get(whole, 0)["page"]["data"]
+
+    def if_sealed(found: Column) -> Column:
+        return F.when(F.get(found[_SEAL], 1)[_SEAL] & found["unread"].isNull(), found[_SEAL][0]["data"])
+
+    return bound(parsed, if_sealed)
+
+
+def _objects_among_others(document: Column, element_schema: str) -> Column:
+    """Read the elements one by one. Once no string begins with a brace, only objects do."""
+    told_apart = _data_array(F.regexp_replace(document, r'"(?=\{|\\u007[bB])', '"_'), "string")
+
+    def read(text: Column, twin: Column) -> Column:
+        return F.when(twin.startswith("{"), F.from_json(text, element_schema, _STRICT_JSON))
+
+    return F.zip_with(_data_array(document, "string"), told_apart, read)
+
+
+def _with_quoted_numbers(document: Column) -> Column:
+    def quote(text: Column) -> Column:
+        return F.when(text.rlike(_ANY_SUCH_MEMBER), F.regexp_replace(text, _NEXT_SUCH_MEMBER, '$1"$2"')).otherwise(text)
+
+    return bound(document, quote)
+
+
+def _with_quoted_nesting(payload: Column) -> Column:
+    """A well-formed page with each object or array within a report turned into a string of its own text."""
+
+    def rewrite(tokens: Column) -> Column:
+        def quote(token: Column, depth_after: Column) -> Column:
+            escaped = F.regexp_replace(F.to_json(F.array(token)), r'\A\["|"\]\z', "")
+            return (
+                F.when(token.isin("[", "{") & (depth_after == _DEPTH_IN_REPORT + 1), F.concat(F.lit('"'), token))
+                .when(token.isin("]", "}") & (depth_after == _DEPTH_IN_REPORT), F.concat(token, F.lit('"')))
+                .when(depth_after > _DEPTH_IN_REPORT, escaped)
+                .otherwise(token)
+            )
+
+        steps = F.transform(tokens, lambda token: token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int"))
+        return F.array_join(F.zip_with(tokens, running(steps, operator.add), quote), "")
+
+    may_nest = F.regexp_count(payload, F.lit(_NESTED_MEMBER)) > 1
+    rewritten = bound(F.regexp_extract_all(payload, F.lit(_BRACKET_OR_REST), 0), rewrite)
+    return F.when(may_nest & _data_array(payload, "string").isNotNull(), rewritten).otherwise(payload)

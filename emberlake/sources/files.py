@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder whose entries appear whole and never change afterwards.
+    """A folder whose files appear whole or not at all.
 
     PySpark has no file API of its own, so this is the one place that calls Hadoop's.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._folder = self._hadoop_path(path)
         self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -27,6 +29,11 @@ class Folder:
         """Whether there is an entry of that name."""
         return self._fs.exists(self._hadoop_path(self._folder, name))
 
+    def names(self, prefix: str) -> list[str]:
+        """The names of the entries that begin with ``prefix``, sorted."""
+        found = (status.getPath().getName() for status in self._fs.listStatus(self._folder))
+        return sorted(name for name in found if name.startswith(prefix))
+
     def read(self, name: str) -> str:
         """The text of one file."""
         stream = self._fs.open(self._hadoop_path(self._folder, name))
@@ -50,3 +57,25 @@ class Folder:
         target = self._hadoop_path(self._folder, name)
         if self._fs.exists(target) or not self._fs.rename(self._hadoop_path(self._folder, draft), target):
             raise FileExistsError(f"{target.toString()} was written by someone else")
+
+    def concatenate(self, name: str, first_line: str, sources: Iterable[str]) -> None:
+        """Stream files into one, which then takes the place of any earlier file of that name in one step."""
+        hadoop, conf = self._spark._jvm.org.apache.hadoop, self._spark._jsc.hadoopConfiguration()
+        # The local file system would put a checksum file beside it.
+        plain_fs = self._fs.getRawFileSystem() if self.uri.startswith("file:") else self._fs
+        draft = self._hadoop_path(self._folder, f".{uuid.uuid4().hex}")
+        stream = plain_fs.create(draft, False)
+        try:
+            stream.write(bytearray(f"{first_line}\n".encode()))
+            for source in map(self._hadoop_path, sources):
+                part = source.getFileSystem(conf).open(source)
+                try:
+                    part.transferTo(stream)
+                finally:
+                    part.close()
+        finally:
+            stream.close()
+        options = self._spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+        options[0] = hadoop.fs.Options.Rename.OVERWRITE
+        context = hadoop.fs.FileContext.getFileContext(self._fs.getUri(), conf)
+        context.rename(draft, self._hadoop_path(self._folder, name), options)

@@ -1,119 +1,108 @@
-"""A stored table with one current row per key, which takes upserts without being rewritten."""
+"""Stored tables that take changes by rewriting only the partitions that these touch."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.operators.joins import join_null_safe, stack
+from emberlake.operators.joins import join_null_safe
 from emberlake.operators.latest import greatest_per_key
-from emberlake.runtime import broadcast_if_small, concurrently
-from emberlake.sources.lake import Commit, Lake, Table
+from emberlake.runtime import small_table
+from emberlake.sources.files import Folder
+from emberlake.sources.lake import Inputs, Lake, Staged, Table
 
-SIGN = "_sign"
+_PART = "_part"
 
-# A read has to weigh every unfolded merge against the base, so their number is kept small.
-MAX_PENDING_MERGES = 16
 
-# Up to this share of the stored rows, setting the merged keys apart beats shuffling the whole table.
-FEW_ROWS = 0.05
+class PartedTable(Table):
+    """A partitioned table in which each part is read from the last write that covered it.
 
+    Attributes:
+        part: SQL that names a row's part, in letters, digits and hyphens.
+    """
 
-class KeyedTable(Table):
-    """A table in which, of all rows written for a key, the greatest by ``precedence`` counts.
-
-    A merge writes only its own batch, so its cost follows the load and not the table. Reads pick
-    the winners, and every so often these are written back as a new base. Since the winner depends
-    on values alone, merges can be repeated and can arrive in any order.
-
-    Each commit holds at most one row per key, so no key can make a window partition large.
+    def __init__(self, lake: Lake, layer: str, name: str, part: str, order: Sequence[str] = ()) -> None:
+        super().__init__(lake, layer, name, order)
+        self.part = part
+
+    def parts(self, version: int | None = None) -> dict[str, str]:
+        """The folder of each part that has rows at ``version``, by default the latest."""
+        last = {part: commit for commit in self.live_commits(version) for part in commit.parts}
+        return {part: f"{self.path}/{c.folder}/{_PART}={part}" for part, c in last.items() if c.parts[part]}
+
+    def changed_parts(self, since: int, until: int) -> set[str]:
+        """The parts that differ between two versions."""
+        return {part for part, _ in self.parts(since).items() ^ self.parts(until).items()}
+
+    def read(self, version: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        """The table at ``version``, or only some of its ``parts``. No other file is even listed."""
+        latest = self.live_commits(version)[-1]
+        folders = [folder for part, folder in self.parts(version).items() if parts is None or part in parts]
+        if not folders:
+            return small_table(self.lake.spark, [], latest.schema)
+        return self.lake.spark.read.schema(latest.schema).parquet(*folders)
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that ``rows`` belong in."""
+        return {row[0] for row in rows.selectExpr(self.part).distinct().collect()}
+
+    def rewrite(
+        self, parts: Collection[str], rows: DataFrame, token: str | None = None, inputs: Inputs | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of ``parts``, all or none."""
+        if not self.commit_with(token):
+            self.check_schema(rows)
+            version, staged = len(self.history()), self._stage(rows)
+            replaced = dict.fromkeys(sorted(parts), False) | staged.parts
+            self._publish(version, "merge", staged._replace(parts=replaced), token, inputs)
+
+    def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
+        # Rebalancing gives a small part one file, and spreads a large one over many tasks.
+        staged = super()._stage(rows.withColumn(_PART, F.expr(self.part)).hint("rebalance", _PART), [_PART])
+        written = Folder(self.lake.spark, f"{self.path}/{staged.folder}").names(f"{_PART}=")
+        return staged._replace(columns=dict(rows.dtypes), parts={name.partition("=")[2]: True for name in written})
+
+
+class KeyedTable(PartedTable):
+    """A table with one row per ``key``: of all rows merged, the greatest by ``precedence``.
+
+    The part must follow from the key. As the winner depends on values alone, merges can be repeated
+    and can arrive in any order.
     """
 
-    def __init__(self, lake: Lake, layer: str, name: str, key: Sequence[str], precedence: Sequence[str]) -> None:
-        super().__init__(lake, layer, name)
+    def __init__(
+        self,
+        lake: Lake,
+        layer: str,
+        name: str,
+        key: Sequence[str],
+        precedence: Sequence[str],
+        part: str,
+        order: Sequence[str] = (),
+    ) -> None:
+        super().__init__(lake, layer, name, part, order)
         self.key, self._precedence = list(key), list(precedence)
 
-    def merge(self, rows: DataFrame, token: str | None = None) -> None:
-        """Insert new keys and supersede outranked rows, all or none. Give one row per key."""
+    def merge(self, rows: DataFrame, parts: Collection[str] | None = None, inputs: Inputs | None = None) -> None:
+        """Insert new keys and supersede outranked rows. Give the rows' ``parts`` if they are known."""
         self.check_schema(rows)
-        self._write("merge", rows, token=token)
-        self._compact_if_due()
-
-    def merge_each(self, batches: Sequence[DataFrame], inputs: Mapping[str, int] | None = None) -> None:
-        """:meth:`merge` several batches: written side by side, published in order, the last with ``inputs``."""
-        for batch in batches:
-            self.check_schema(batch)
-        first_version = len(self.history())
-        written = concurrently(self.lake.spark, [partial(self._stage, batch) for batch in batches])
-        for version, staged in enumerate(written, first_version):
-            self._publish(version, "merge", staged, inputs=inputs if staged is written[-1] else None)
-        self._compact_if_due()
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """One row per key, as of ``version``."""
-        base, *merges = self.live_commits(version)
-        if not merges:
-            return self.rows_of([base])
-        contested, settled = self._split([base], merges)
-        rivals = contested.unionByName(self.rows_of(merges))
-        return settled.unionByName(greatest_per_key(rivals, self.key, self._ranking(rivals)))
+        parts = self.parts_of(rows) if parts is None else parts
+        rivals = self.read(parts=parts).unionByName(rows) if self.exists() else rows
+        ranking = [name for name in self._precedence if name in rows.columns]
+        self.rewrite(parts, greatest_per_key(rivals, self.key, ranking), inputs=inputs)
 
     def read_with_outcome(self, since: int) -> DataFrame:
         """The current rows, with the ``outcome`` that the merges after version ``since`` had on each.
 
         That is ``inserted`` for a new key, ``updated`` if the first precedence column has risen,
-        and otherwise ``kept``.
-        """
-        recency, merges = F.col(self._precedence[0]), self._merges(since, self.version())
-        rivals = self.rows_of(self.live_commits(since)).withColumn("_held", recency)
-        if merges:
-            rivals = stack([rivals, self.rows_of(merges)])
-        best_first = self._best_first(rivals)
-        held = F.max("_held").over(best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        outcome = F.when(held.isNull(), "inserted").when(recency > held, "updated").otherwise("kept")
-        placed = rivals.withColumns({"outcome": outcome, "_place": F.row_number().over(best_first)})
-        return placed.where("_place = 1").drop("_place", "_held")
-
-    def only_merged_since(self, version: int) -> bool:
-        """Whether :meth:`changes` can tell everything that happened after ``version``."""
-        return all(c.operation in ("merge", "compact") for c in self.history()[version + 1 :])
-
-    def changes(self, since: int, until: int) -> DataFrame:
-        """What the merges between two versions did.
-
-        Rows that became current have ``_sign`` 1, and rows that they superseded have -1.
+        and otherwise ``kept``. Only the parts that changed are compared.
         """
-        earlier, merges = self.live_commits(since), self._merges(since, until)
-        if not merges:
-            return self.rows_of(earlier).where("false").withColumn(SIGN, F.lit(0))
-        contested, _ = self._split(earlier, merges)
-        rivals = stack([contested.withColumn("_stored", F.lit(True)), self.rows_of(merges)]).fillna({"_stored": False})
-        so_far = self._best_first(rivals, "_stored").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        is_current = F.row_number().over(so_far) == 1
-        was_current = F.col("_stored") & (F.count_if("_stored").over(so_far) == 1)
-        signed = rivals.withColumn(SIGN, is_current.cast("int") - was_current.cast("int"))
-        return signed.where(F.col(SIGN) != 0).drop("_stored")
-
-    def _merges(self, since: int, until: int) -> list[Commit]:
-        return [c for c in self.history()[since + 1 : until + 1] if c.operation == "merge" and c.n_rows]
-
-    def _split(self, earlier: Sequence[Commit], merges: Sequence[Commit]) -> tuple[DataFrame, DataFrame]:
-        """The rows of ``earlier`` that must be weighed against ``merges``, and those that need not."""
-        stored = self.rows_of(earlier)
-        if sum(c.n_rows for c in merges) > FEW_ROWS * sum(c.n_rows for c in earlier):
-            return stored, stored.where("false")
-        keys = broadcast_if_small(self.rows_of(merges).select(*self.key))
-        return join_null_safe(stored, keys, self.key, "semi"), join_null_safe(stored, keys, self.key, "anti")
-
-    def _compact_if_due(self) -> None:
-        if self.exists() and len(self.live_commits()) > MAX_PENDING_MERGES:
-            self._write("compact", self.read())
-
-    def _ranking(self, rows: DataFrame) -> list[str]:
-        return [name for name in self._precedence if name in rows.columns]
-
-    def _best_first(self, rows: DataFrame, *tie_breakers: str) -> WindowSpec:
-        return Window.partitionBy(*self.key).orderBy(*map(F.desc, [*self._ranking(rows), *tie_breakers]))
+        version, recency = self.version(), F.col(self._precedence[0])
+        changed = self.changed_parts(since, version)
+        held = self.read(since, changed).select(*self.key, recency.alias("_held"))
+        outcome = F.when(F.isnull("_held"), "inserted").when(recency > F.col("_held"), "updated").otherwise("kept")
+        compared = join_null_safe(self.read(version, changed), held, self.key, "left").withColumn("outcome", outcome)
+        untouched = self.read(version, self.parts(version).keys() - changed).withColumn("outcome", F.lit("kept"))
+        return untouched.unionByName(compared.drop("_held"))

@@ -32,9 +32,10 @@ from emberlake.sources.files import Folder
 log = logging.getLogger(__name__)
 
 # Operations whose files hold the whole table, so that earlier commits no longer count.
-_WHOLE_TABLE = ("adopt", "replace", "compact")
+_WHOLE_TABLE = ("adopt", "replace")
 
 WriteGate = Callable[["Table", str], None]
+Inputs = Mapping[str, int | str]
 
 
 class SchemaMismatch(ValueError):
@@ -47,6 +48,7 @@ class Staged(NamedTuple):
     folder: str
     columns: dict[str, str]
     n_rows: int | None
+    parts: dict[str, bool] | None = None
 
 
 @dataclass(frozen=True)
@@ -55,13 +57,14 @@ class Commit:
 
     Attributes:
         version: Position in the table's history, from 0.
-        operation: ``adopt``, ``append``, ``replace``, ``merge`` or ``compact``.
+        operation: ``adopt``, ``append``, ``replace`` or ``merge``.
         folder: Where the files are: below the table's folder, or anywhere for ``adopt``.
         columns: Names and types of the written columns.
         n_rows: Rows written. Unknown for adopted files.
         committed_at: UTC instant of publication, in ISO form.
         token: The writer's name for this write, by which a retry recognizes it.
-        inputs: Versions of the tables that the rows were derived from.
+        inputs: The versions of tables, and the settings, that the rows were derived from.
+        parts: In a table of parts, those that the write replaced, and whether it left rows in them.
     """
 
     version: int
@@ -71,7 +74,8 @@ class Commit:
     n_rows: int | None
     committed_at: str
     token: str | None
-    inputs: dict[str, int]
+    inputs: dict[str, int | str]
+    parts: dict[str, bool] | None = None
 
     @property
     def schema(self) -> str:
@@ -101,12 +105,12 @@ class Lake:
 
 
 class Table:
-    """One stored table and its history."""
+    """One stored table and its history. Its files are sorted by ``order``, so that readers can skip within them."""
 
-    def __init__(self, lake: Lake, layer: str, name: str) -> None:
+    def __init__(self, lake: Lake, layer: str, name: str, order: Sequence[str] = ()) -> None:
         if not re.fullmatch(r"\w+/\w+", f"{layer}/{name}"):
             raise ValueError(f"layer and table must be plain names, got {layer!r} and {name!r}")
-        self.lake, self.layer, self.name = lake, layer, name
+        self.lake, self.layer, self.name, self.order = lake, layer, name, list(order)
         self.path = f"{lake.root}/{layer}/{name}"
         self._commit_files = Folder(lake.spark, f"{self.path}/_commits")
 
@@ -129,6 +133,15 @@ class Table:
         """The latest version of a table that exists."""
         return self.live_commits()[-1].version
 
+    def inputs(self) -> Inputs:
+        """What the current rows were derived from. Empty if the table doesn't exist."""
+        history = self.history()
+        return history[-1].inputs if history else {}
+
+    def derives_from(self, inputs: Inputs) -> bool:
+        """Whether the table exists and its record agrees with all of ``inputs``."""
+        return self.exists() and inputs.items() <= self.inputs().items()
+
     def commit_with(self, token: str | None) -> Commit | None:
         """The published write that carries this token, if there is one."""
         return next((c for c in self.history() if c.token == token), None) if token else None
@@ -169,7 +182,7 @@ class Table:
         self.check_schema(rows)
         self._write("append", rows, partition_by, token)
 
-    def replace(self, rows: DataFrame, token: str | None = None, inputs: Mapping[str, int] | None = None) -> None:
+    def replace(self, rows: DataFrame, token: str | None = None, inputs: Inputs | None = None) -> None:
         """Make ``rows`` the whole table, whatever data and schema it had."""
         self._write("replace", rows, (), token, inputs)
 
@@ -187,7 +200,7 @@ class Table:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         token: str | None = None,
-        inputs: Mapping[str, int] | None = None,
+        inputs: Inputs | None = None,
     ) -> None:
         if self.commit_with(token):
             log.info("%s: write %s is published already", self, token)
@@ -199,22 +212,22 @@ class Table:
     def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
         self.lake.gate(self, "starting")
         folder, written = f"_write=w{uuid.uuid4().hex}", Observation()
-        self._write_files(rows.observe(written, F.expr("count(*) AS n_rows")), f"{self.path}/{folder}", partition_by)
+        counted = rows.observe(written, F.expr("count(*) AS n_rows"))
+        ordered = counted.sortWithinPartitions(*partition_by, *self.order) if self.order else counted
+        ordered.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by), compression="zstd")
         self.lake.gate(self, "staged")
         return Staged(folder, dict(rows.dtypes), written.get["n_rows"])
 
-    def _write_files(self, rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
-
     def _publish(
         self,
         version: int,
         operation: str,
         staged: Staged,
         token: str | None = None,
-        inputs: Mapping[str, int] | None = None,
+        inputs: Inputs | None = None,
     ) -> None:
-        commit = Commit(version, operation, *staged, datetime.now(UTC).isoformat(), token, dict(inputs or {}))
+        record = {"committed_at": datetime.now(UTC).isoformat(), "token": token, "inputs": dict(inputs or {})}
+        commit = Commit(version, operation, **staged._asdict(), **record)
         self._commit_files.publish(_commit_file(version), json.dumps(asdict(commit)))
         size = staged.folder if staged.n_rows is None else f"{staged.n_rows} rows"
         log.info("%s: version %d, %s %s", self, version, operation, size)

@@ -1,27 +1,29 @@
-"""What the streaming jobs share: inboxes, exactly-once writes and the replay of stored tables.
+"""What the streaming jobs share: inboxes, batches of bounded size and exactly-once writes.
 
-No job here has a watermark. Reports arrive years late and still have to count, so nothing may be
-dropped for its age.
+No job here has a watermark or stream state. Reports arrive years late and still have to count, so
+state could never expire. What a job must remember is in stored tables, of which a batch reads only
+the days that it touches.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberlake.runtime import concurrently, scratch_folder
+from emberlake.operators.joins import join_null_safe
+from emberlake.runtime import measured_checkpoint
 from emberlake.sources.files import Folder
+from emberlake.sources.lake import Commit, Lake, Table
 from emberlake.sources.schemas import INPUT_SCHEMAS
 from emberlake.workspace import Workspace
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+MAX_BYTES_PER_BATCH = 64 << 30
 
 
 @dataclass(frozen=True)
@@ -29,28 +31,30 @@ class Channel:
     """Where a streaming job finds its input and keeps its progress.
 
     Attributes:
-        inbox: Folder with one subfolder per input table. Finished Parquet files may be put
-            anywhere below it; names that begin with ``_`` or ``.`` stay unseen.
+        inbox: Folder that holds each input table as ``<name>`` or ``<name>.parquet``. Finished
+            Parquet files may be put anywhere below those; names that begin with ``_`` or ``.`` stay unseen.
         progress: The job's own checkpoint folder. Starting again with it resumes the job.
-        interval: How often to look for files, such as ``"1 minute"``. Without one, the job takes
-            what is there and stops, which suits a scheduler.
-        max_files_per_batch: Limits the size of a batch when a backlog has built up.
-        state_partitions: Partitions of a stateful job, fixed at its first start. By default the
-            cluster's number of cores.
+        interval: How often to look for files, such as ``"1 minute"``. Without one, the job works
+            through what is there and stops, which suits a scheduler.
+        max_files_per_batch: Limits a batch by its number of files instead of by their size.
+        max_bytes_per_batch: A backlog is taken in batches of this size, or of one larger file.
     """
 
     inbox: str
     progress: str
     interval: str | None = None
     max_files_per_batch: int | None = None
-    state_partitions: int | None = None
+    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 
     def read(self, spark: SparkSession, table_name: str) -> DataFrame:
-        """The files delivered for one input table, as a stream under its declared schema."""
+        """The files of one input table where they lie, as a stream under its declared schema."""
         reader = spark.readStream.schema(INPUT_SCHEMAS[table_name]).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(f"{self.inbox}/{table_name}")
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
+        # By default Spark would skip a file that is a week older than the newest.
+        return reader.option("maxFileAge", "36500d").parquet(f"{self.inbox}/{{{table_name},{table_name}.parquet}}")
 
     def for_each_batch(self, stream: DataFrame, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
         """Start a query that calls ``write`` with each batch and a token for it.
@@ -64,79 +68,63 @@ class Channel:
             write(batch, f"{query_id}-{batch_no}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(with_token).outputMode("update").trigger(**trigger)
-        return writer.start(checkpointLocation=self.progress)
+        return stream.writeStream.foreachBatch(with_token).trigger(**trigger).start(checkpointLocation=self.progress)
 
-    def for_each_new(self, stream: DataFrame, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
-        """Like :meth:`for_each_batch`, but each distinct row is passed on only once, ever.
 
-        The rows seen so far are kept in RocksDB, as they never expire. They are saved as a side
-        effect of computing the batch, so ``write`` must run one action on all of it, also when it
-        has nothing left to publish.
+StreamingJob = Callable[[Workspace, Channel], StreamingQuery]
+
+
+@dataclass(frozen=True)
+class StreamedTable:
+    """A table that a stream fills from nothing.
+
+    Attributes:
+        name: Names the lake of its own in which :meth:`catch_up` keeps it.
+        inputs: The input tables that the stream reads.
+        follow: Starts the stream.
+        read: The table's documented columns.
+    """
+
+    name: str
+    inputs: tuple[str, ...]
+    follow: StreamingJob
+    read: Callable[[Workspace], DataFrame]
+
+    def catch_up(self, work: Workspace) -> DataFrame:
+        """Stream the files of the input tables that haven't been read yet, in place, and return the table.
+
+        It holds the streamed rows alone, so it is kept apart from the tables that other jobs read.
         """
-        spark = stream.sparkSession
-        state_settings = {
-            "spark.sql.shuffle.partitions": str(self.state_partitions or spark.sparkContext.defaultParallelism),
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        }
-        with _session_settings(spark, state_settings):
-            return self.for_each_batch(first_arrivals(stream), write)
+        own = work.apart(self.name)
+        self.follow(own, Channel(work.data_dir, f"{own.lake.root}/_progress")).awaitTermination()
+        return self.read(own)
 
 
-StreamingJob = Callable[[Workspace, Channel], StreamingQuery]
+class SeenRows:
+    """The distinct rows that a stream has had so far, stored by month and sorted by their ``day``."""
 
+    def __init__(self, lake: Lake, name: str) -> None:
+        self._table = Table(lake, "silver", name, order=["day"])
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first comes. Needs update mode.
+    def add(self, batch: DataFrame, token: str) -> tuple[Commit, set[date]]:
+        """Store the rows of a batch that are new, once. Returns that commit, and the batch's days."""
+        rows, found = measured_checkpoint(batch.distinct(), days=F.collect_set("day"))
+        days = set(found["days"])
+        if self._table.exists():
+            rows = join_null_safe(rows, self.on_days(days), rows.columns, "anti")
+        by_month = rows.withColumn("month", F.trunc("day", "month")).hint("rebalance", "month")
+        self._table.append(by_month, partition_by=["month"], token=token)
+        return self._table.commit_with(token), days
 
-    ``dropDuplicates`` would send every copy of a hot row to one task, whereas an aggregation
-    combines them before the shuffle. In a stream, the current timestamp names the batch, and
-    stays the same if the batch is run again.
-    """
-    batches = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
-    return batches.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
+    def added_by(self, commit: Commit) -> DataFrame:
+        """The rows that were new in one batch."""
+        return self._table.rows_of([commit]).drop("month")
 
+    def on_days(self, days: Collection[date], version: int | None = None) -> DataFrame:
+        """The rows of some days, as of ``version``. Other months aren't read, nor are other days' row groups."""
 
-def replay(work: Workspace, job: StreamingJob, tables: Mapping[str, DataFrame], n_deliveries: int = 2) -> None:
-    """Feed whole tables, by input name, through a streaming job, as when its tables are first filled.
+        def among(name: str, dates: Collection[date]) -> str:
+            return f"{name} IN ({', '.join(f"DATE'{day}'" for day in sorted(dates))})" if dates else "false"
 
-    Every row comes in exactly one delivery, chosen by hash, so loads arrive out of order. The job
-    stops after each delivery and starts again from its saved progress.
-    """
-    folder = scratch_folder(work.spark, "stream")
-    channel = Channel(f"{folder}/inbox", f"{folder}/progress")
-
-    def pack(name: str) -> None:
-        packed = tables[name].withColumn("delivery", F.pmod(F.xxhash64("*"), n_deliveries))
-        packed.write.parquet(f"{channel.inbox}/{name}/_waiting", partitionBy="delivery")
-
-    def deliver(name: str, delivery: int) -> None:
-        inbox, waiting = Folder(work.spark, f"{channel.inbox}/{name}"), f"_waiting/delivery={delivery}"
-        if not inbox.has(waiting):
-            # Even an empty file makes a batch, and so lets the job create its tables.
-            tables[name].limit(0).write.parquet(f"{channel.inbox}/{name}/{waiting}")
-        inbox.reveal(waiting, f"delivery-{delivery}")
-
-    concurrently(work.spark, [partial(pack, name) for name in tables])
-    for delivery in range(n_deliveries):
-        for name in tables:
-            deliver(name, delivery)
-        job(work, channel).awaitTermination()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block. A query that starts there keeps its own copy."""
-    before = {key: spark.conf.get(key, None) for key in wanted}
-    try:
-        for key, value in wanted.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        months = {day.replace(day=1) for day in days}
+        return self._table.read(version).where(among("month", months)).where(among("day", days)).drop("month")

@@ -6,20 +6,24 @@ batch rewrites only the episodes that it can touch, however late it comes.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from emberlake.functions.dates import utc_date
 from emberlake.functions.planar import CELL
 from emberlake.operators.joins import stack
-from emberlake.operators.latest import greatest_per_key
 from emberlake.operators.series import merge_spells
-from emberlake.runtime import join_side, sized_checkpoint
+from emberlake.runtime import broadcast_if_small, join_side, measured_checkpoint, total_bytes
 from emberlake.settings import DEFAULTS, Settings
-from emberlake.sources.keyed_table import KeyedTable
+from emberlake.sources.keyed_table import PartedTable
 from emberlake.sources.lake import Lake
 from emberlake.sources.schemas import DETECTIONS
-from emberlake.streaming.core import Channel, replay
+from emberlake.streaming.core import Channel, SeenRows, StreamedTable
 from emberlake.streaming.points import arriving_points
 from emberlake.workspace import Workspace
 
@@ -27,41 +31,65 @@ from emberlake.workspace import Workspace
 EPISODE_GAP_HOURS = 36
 
 
-class EpisodeTable(KeyedTable):
-    """The stored episodes. One that no longer exists is struck out by a revision with a count of 0."""
+class EpisodeTable(PartedTable):
+    """The stored episodes, open ones included, in one part per UTC day on which they were last seen."""
 
     def __init__(self, lake: Lake) -> None:
-        super().__init__(lake, "gold", "fire_episodes", key=[*CELL, "started_at"], precedence=["_revision"])
+        last_day = "string(date_from_unix_date(int(floor(unix_seconds(last_seen_at) / 86400))))"
+        super().__init__(lake, "gold", "fire_episodes", last_day, order=["started_at"])
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The episodes as of ``version``, open ones included."""
-        return super().read(version).where("n_detections > 0")
+    def add(self, detections: DataFrame, days: Collection[date], token: str | None = None) -> None:
+        """Work in detections of some ``days`` that it hasn't seen. A late one can move a start or join two episodes.
 
-    def add(self, detections: DataFrame, token: str | None = None) -> None:
-        """Work in detections that it hasn't seen. A late one can move a start or join two episodes."""
+        Only episodes within the gap of a new detection change, and only the parts in which these
+        end, before or after, are written.
+        """
         instants = detections.groupBy(*CELL, F.col("acq_datetime").alias("started_at")).agg(
             F.max("acq_datetime").alias("last_seen_at"), F.count("*").alias("n_detections")
         )
-        instants, n_bytes = sized_checkpoint(instants)
-        touched = instants.where("false")
-        if self.exists():
-            touched = self.read().join(join_side(instants.select(*CELL), n_bytes), list(CELL), "semi")
-        episodes = merge_spells(
-            stack([touched, instants]), CELL, "started_at", "last_seen_at", "n_detections", EPISODE_GAP_HOURS * 3600
-        )
-        struck_out = touched.withColumn("n_detections", F.lit(0))
-        revised = greatest_per_key(stack([episodes, struck_out]), self.key, ["n_detections"])
-        self.merge(revised.withColumn("_revision", F.lit(len(self.history()))), token)
+        if not self.exists():
+            self.rewrite((), _episodes(instants), token)
+        elif days:
+            touched, parts, n_bytes = self._near(instants, days)
+            parts |= {day.isoformat() for day in days}
+            key = [*CELL, "started_at"]
+            others = self.read(parts=parts).join(join_side(touched.select(*key), n_bytes), key, "anti")
+            self.rewrite(parts, stack([others, _episodes(stack([touched, instants]))]), token)
+
+    def _near(self, instants: DataFrame, days: Collection[date]) -> tuple[DataFrame, set[str], int]:
+        """The stored episodes within the gap of any of the ``instants``, with their parts and their size."""
+        gap = F.expr(f"INTERVAL {EPISODE_GAP_HOURS} HOURS")
+        earliest = date.fromordinal(max(1, min(days).toordinal() - math.ceil(EPISODE_GAP_HOURS / 24))).isoformat()
+        recent = self.read(parts={part for part in self.parts() if part >= earliest})
+        seen = broadcast_if_small(instants.groupBy(*CELL).agg(F.collect_list("started_at").alias("instants")))
+        is_near = F.exists("instants", lambda at: at.between(F.col("started_at") - gap, F.col("last_seen_at") + gap))
+        near = recent.join(seen, list(CELL)).where(is_near).select(*recent.columns)
+        touched, found = measured_checkpoint(near, parts=F.collect_set(F.expr(self.part)), n_bytes=total_bytes(near))
+        return touched, set(found["parts"]), found["n_bytes"]
 
 
 def follow_episodes(work: Workspace, channel: Channel) -> StreamingQuery:
     """Keep the table of episodes current. Each detection counts once, however often it is sent."""
+    seen = SeenRows(work.lake, "episode_detections")
+
+    def update(batch: DataFrame, token: str) -> None:
+        commit, days = seen.add(batch, token)
+        EpisodeTable(work.lake).add(seen.added_by(commit), days if commit.n_rows else (), token)
+
     arriving = arriving_points(work.spark, channel, DETECTIONS).where("acq_datetime IS NOT NULL")
-    return channel.for_each_new(arriving.select(*DETECTIONS.key, *CELL, "acq_datetime"), EpisodeTable(work.lake).add)
+    day = utc_date("acq_datetime").alias("day")
+    return channel.for_each_batch(arriving.select(*DETECTIONS.key, *CELL, "acq_datetime", day), update)
+
+
+EPISODES = StreamedTable(
+    "fire_episodes", (DETECTIONS.bronze_input,), follow_episodes, lambda work: EpisodeTable(work.lake).read()
+)
 
 
 def stream_fire_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stream all detections, and return each 3 km cell's episodes of burning without a 36-hour pause."""
-    work = Workspace(spark, data_dir, settings)
-    replay(work, follow_episodes, {DETECTIONS.bronze_input: work.bronze(DETECTIONS).select(*DETECTIONS.key)})
-    return EpisodeTable(work.lake).read().drop("_revision")
+    return EPISODES.catch_up(Workspace(spark, data_dir, settings))
+
+
+def _episodes(spells: DataFrame) -> DataFrame:
+    return merge_spells(spells, CELL, "started_at", "last_seen_at", "n_detections", EPISODE_GAP_HOURS * 3600)

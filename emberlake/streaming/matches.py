@@ -1,25 +1,27 @@
 """Raise a match as soon as a report and a fire meet in one cell, whichever arrives first.
 
 A stream-stream join would send all reports of a besieged town to the one task that holds its
-cell. Here stream state only weeds out repeats, which spreads evenly. The join runs per batch
-against stored tables, where it can be broadcast or split.
+cell. Here the join runs per batch against the stored days in its reach, where it can be broadcast
+or split.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.functions.dates import utc_date
-from emberlake.functions.planar import CELL, POINT
+from emberlake.functions.planar import CELL
 from emberlake.operators.joins import stack
-from emberlake.runtime import broadcast_if_small, join_side, measured_checkpoint, total_bytes
+from emberlake.runtime import broadcast_if_small
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.lake import Lake, Table
 from emberlake.sources.schemas import DETECTIONS, EVENTS
 from emberlake.spatial.proximity import MAX_LAG_DAYS
-from emberlake.streaming.core import Channel, replay
+from emberlake.streaming.core import Channel, SeenRows, StreamedTable
 from emberlake.streaming.points import arriving_points
 from emberlake.workspace import Workspace
 
@@ -42,33 +44,33 @@ def follow_matches(work: Workspace, channel: Channel) -> StreamingQuery:
     reports = arriving_points(work.spark, channel, EVENTS).selectExpr(*CELL, "event_date AS day", "event_id_cnty")
     fires = arriving_points(work.spark, channel, DETECTIONS).select(*CELL, utc_date("acq_datetime").alias("day"))
     sightings = stack([reports.dropna(), fires.dropna()])
-    return channel.for_each_new(sightings, lambda batch, token: _raise_matches(work.lake, batch, token))
+    return channel.for_each_batch(sightings, lambda batch, token: _raise_matches(work.lake, batch, token))
+
+
+MATCHES = StreamedTable(
+    "event_fire_matches",
+    (EVENTS.bronze_input, DETECTIONS.bronze_input),
+    follow_matches,
+    lambda work: match_table(work.lake).read(),
+)
 
 
 def stream_event_fire_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stream both feeds, and return the matches raised where a report and a fire met in a 3 km cell."""
-    work = Workspace(spark, data_dir, settings)
-    read = {EVENTS: [*EVENTS.key, "event_date", *POINT], DETECTIONS: DETECTIONS.key}
-    replay(work, follow_matches, {feed.bronze_input: work.bronze(feed).select(*names) for feed, names in read.items()})
-    return match_table(work.lake).read()
+    return MATCHES.catch_up(Workspace(spark, data_dir, settings))
 
 
 def _raise_matches(lake: Lake, batch: DataFrame, token: str) -> None:
-    """Store a batch of new sightings, then the matches in which at least one side is new."""
-    day = F.unix_date("day")
-    batch, found = measured_checkpoint(
-        batch, n_bytes=total_bytes(batch), first=F.min(day) - MAX_LAG_DAYS, last=F.max(day) + MAX_LAG_DAYS
-    )
-    sightings = lake.table("silver", "sightings")
-    sightings.append(batch.sortWithinPartitions("day"), token=token)
-
-    commit = sightings.commit_with(token)
-    in_reach = F.col("day").between(*(F.date_from_unix_date(F.lit(found[end])) for end in ("first", "last")))
-    new = sightings.rows_of([commit])
-    matches = _matches(new, broadcast_if_small(sightings.read(commit.version).where(in_reach).where(_IS_FIRE)))
+    """Store a batch's new sightings, then the matches in which at least one side is new."""
+    sightings = SeenRows(lake, "sightings")
+    commit, days = sightings.add(batch, token)
+    numbers = {day.toordinal() + lag for day in days for lag in range(-MAX_LAG_DAYS, MAX_LAG_DAYS + 1)}
+    in_reach = [date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()]
+    new = sightings.added_by(commit)
+    matches = _matches(new, broadcast_if_small(sightings.on_days(in_reach, commit.version).where(_IS_FIRE)))
     if commit.version:
-        earlier = sightings.read(commit.version - 1).where(in_reach)
-        matches = matches.union(_matches(earlier, join_side(new.where(_IS_FIRE), found["n_bytes"])))
+        earlier = sightings.on_days(in_reach, commit.version - 1)
+        matches = matches.union(_matches(earlier, broadcast_if_small(new.where(_IS_FIRE))))
     match_table(lake).append(matches, token=token)
 
 

@@ -1,7 +1,7 @@
 """Keep bronze, silver and gold current from streams.
 
-Each batch goes through the same code as a scheduled load. The latest row of each key lives in
-the stored silver table and not in stream state, so a batch job can take over at any time.
+Each batch goes through the same code as a scheduled load, and so through bronze. A batch job can
+take over at any time, and a rebuild loses nothing that was streamed.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from emberlake.functions.dates import utc_date
 from emberlake.layers import bronze, gold, silver
 from emberlake.operators.joins import stack
 from emberlake.runtime import concurrently
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.schemas import DETECTIONS, EVENTS, FEEDS, Feed
-from emberlake.streaming.core import Channel, replay
+from emberlake.streaming.core import Channel, StreamedTable
 from emberlake.workspace import Workspace
 
 
@@ -29,58 +30,85 @@ def follow_into_bronze(feed: Feed, work: Workspace, channel: Channel) -> Streami
 
 
 def follow_into_silver(feed: Feed, work: Workspace, channel: Channel) -> StreamingQuery:
-    """Merge a feed's raw responses into silver as they arrive. The latest fetch wins, not the last arrival."""
-    regions = work.regions
+    """Land a feed's raw responses and merge them into silver. The latest fetch wins, not the last arrival."""
 
     def merge(responses: DataFrame, token: str) -> None:
-        silver.merge(work.lake, feed, bronze.rows_in(responses, feed), regions, token)
+        work.land(feed, responses, token)
+        _merge_batch(work, feed)
 
     return channel.for_each_batch(channel.read(work.spark, feed.responses_input), merge)
 
 
 def follow_into_marts(marts: Sequence[gold.Mart], work: Workspace, channel: Channel) -> StreamingQuery:
-    """Merge arriving bronze rows into silver, and apply what that changed to the marts.
+    """Append arriving bronze rows, merge them into silver, and apply what that changed to the marts.
 
     All their feeds run through one query, so each table has a single writer, and a feed with
     nothing new doesn't hold the other up.
     """
-    feeds, regions = [feed for feed in FEEDS if any(feed in mart.feeds for mart in marts)], work.regions
+    feeds = [feed for feed in FEEDS if any(feed in mart.feeds for mart in marts)]
     arrivals = stack(channel.read(work.spark, f.bronze_input).select(F.struct("*").alias(f.name)) for f in feeds)
 
+    def take_in(feed: Feed, batch: DataFrame, token: str) -> None:
+        rows = batch.where(F.col(feed.name).isNotNull()).select(f"{feed.name}.*")
+        bronze.append(work.landing_table(feed), rows.withColumn("ingest_date", utc_date("_ingested_at")), token)
+        _merge_batch(work, feed)
+
     def update(batch: DataFrame, token: str) -> None:
-        loads = {feed: batch.where(F.col(feed.name).isNotNull()).select(f"{feed.name}.*") for feed in feeds}
-        concurrently(work.spark, [partial(silver.merge, work.lake, f, loads[f], regions, token) for f in feeds])
+        concurrently(work.spark, [partial(take_in, feed, batch, token) for feed in feeds])
         concurrently(work.spark, [partial(mart.refresh, work.lake) for mart in marts])
 
     return channel.for_each_batch(arrivals, update)
 
 
+LANDED_PAGES = StreamedTable(
+    "landed_pages",
+    (EVENTS.responses_input,),
+    partial(follow_into_bronze, EVENTS),
+    lambda work: bronze.read(work.lake, EVENTS),
+)
+CLEAN_CHUNKS = StreamedTable(
+    "clean_chunks",
+    (DETECTIONS.responses_input,),
+    partial(follow_into_silver, DETECTIONS),
+    lambda work: silver.published(work.stored(DETECTIONS).read(), DETECTIONS, "acq_time"),
+)
+WEEKLY_MART = StreamedTable(
+    "weekly_mart",
+    (EVENTS.bronze_input,),
+    lambda work, channel: follow_into_marts([work.marts.weekly], work, channel),
+    lambda work: work.marts.weekly.read(work.lake),
+)
+CORROBORATION_MART = StreamedTable(
+    "corroboration_mart",
+    (EVENTS.bronze_input, DETECTIONS.bronze_input),
+    lambda work, channel: follow_into_marts([work.marts.corroboration], work, channel),
+    lambda work: work.marts.corroboration.read(work.lake),
+)
+
+
 def stream_ingest_event_pages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stream all JSON pages into bronze, with a restart on the way, and return that table."""
-    work = Workspace(spark, data_dir, settings)
-    replay(work, partial(follow_into_bronze, EVENTS), {EVENTS.responses_input: work.responses(EVENTS)})
-    return bronze.read(work.lake, EVENTS)
+    """Stream all JSON pages into a bronze table of their own, and return it."""
+    return LANDED_PAGES.catch_up(Workspace(spark, data_dir, settings))
 
 
 def stream_chunks_to_silver(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stream all CSV chunks into a clean, region-tagged detection table, and return it."""
-    work = Workspace(spark, data_dir, settings)
-    replay(work, partial(follow_into_silver, DETECTIONS), {DETECTIONS.responses_input: work.responses(DETECTIONS)})
-    return silver.published(silver.table(work.lake, DETECTIONS).read(), DETECTIONS, "acq_time")
+    return CLEAN_CHUNKS.catch_up(Workspace(spark, data_dir, settings))
 
 
 def stream_weekly_mart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stream all reports into the weekly mart, taking back what corrections replace, and return it."""
-    work = Workspace(spark, data_dir, settings)
-    return _replay_into(work.marts.weekly, work)
+    return WEEKLY_MART.catch_up(Workspace(spark, data_dir, settings))
 
 
 def stream_corroboration_mart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stream both feeds into the corroboration mart, and return it."""
-    work = Workspace(spark, data_dir, settings)
-    return _replay_into(work.marts.corroboration, work)
+    return CORROBORATION_MART.catch_up(Workspace(spark, data_dir, settings))
 
 
-def _replay_into(mart: gold.Mart, work: Workspace) -> DataFrame:
-    replay(work, partial(follow_into_marts, [mart]), {feed.bronze_input: work.bronze(feed) for feed in mart.feeds})
-    return mart.read(work.lake)
+def _merge_batch(work: Workspace, feed: Feed) -> None:
+    """Merge what bronze gained as one commit. A feed that has sent nothing yet gets empty tables."""
+    source = bronze.table(work.lake, feed)
+    if not source.exists():
+        source.append(bronze.read(work.lake, feed), partition_by=["ingest_date"])
+    work.refresh_silver(feed, by_load=False)

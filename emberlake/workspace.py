@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
 from datetime import datetime
+from functools import cached_property
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +16,15 @@ from emberlake.functions.dates import utc_date
 from emberlake.functions.planar import has_valid_point
 from emberlake.layers import bronze, gold, silver
 from emberlake.operators.polygons import PolygonIndex
-from emberlake.runtime import scratch_folder, spread_if_small
+from emberlake.runtime import scratch_folder, split_hot_keys, spread_if_small
 from emberlake.settings import DEFAULTS, DateSpan, Settings
 from emberlake.sources.boundaries import boundary_features, read_boundary_files
 from emberlake.sources.files import Folder
-from emberlake.sources.lake import Lake, WriteGate
+from emberlake.sources.lake import Inputs, Lake, Table, WriteGate
 from emberlake.sources.schemas import DETECTIONS, EVENTS, INPUT_SCHEMAS, Feed
 
+log = logging.getLogger(__name__)
+
 # About 7 km: a cell on a border then holds some five edges of it.
 BOUNDARY_CELLS_PER_DEGREE = 16
 
@@ -27,9 +32,10 @@ BOUNDARY_CELLS_PER_DEGREE = 16
 class Workspace:
     """The input tables in ``data_dir``, each at ``<name>.parquet``, and what derives from them.
 
-    Each view comes from the highest layer that the lake holds. What isn't stored is computed from
-    the layer below on the fly, reading only the columns and days that the job needs. So any job
-    runs on the input tables alone, and runs much faster once the pipeline has filled the lake.
+    Each view comes from the highest layer that the lake holds and that is current: derived from
+    the latest bronze, with this map and this window. Anything else is computed from the layer below
+    on the fly, reading only the columns and days that the job needs. So any job runs on the input
+    tables alone, runs much faster once the pipeline has filled the lake, and never sees stale rows.
 
     Attributes:
         lake: The stored tables: under the configured root, else in a new shared folder.
@@ -39,13 +45,24 @@ class Workspace:
     def __init__(
         self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, gate: WriteGate | None = None
     ) -> None:
-        self.spark = spark
+        self.spark = split_hot_keys(spark)
         self.data_dir = str(data_dir).rstrip("/")
         self.settings = settings
         self.lake = Lake(spark, settings.lake_root or scratch_folder(spark, "lake"), gate)
         self.marts = gold.Marts(gold.weekly_mart(), gold.corroboration_mart(settings.window))
         self._indexes: dict[str, PolygonIndex] = {}
         self._index_locks: dict[str, Lock] = {}
+        self._continues_earlier_loads = bool(settings.lake_root)
+
+    def lasting(self, **changes: object) -> Workspace:
+        """A workspace that knows only what this one's lake has stored, under changed settings."""
+        return Workspace(self.spark, self.data_dir, replace(self.settings, **{"lake_root": self.lake.root, **changes}))
+
+    def apart(self, name: str) -> Workspace:
+        """A workspace on the same inputs whose own lake, in a subfolder of this one, starts without any loads."""
+        other = self.lasting(lake_root=f"{self.lake.root}/_apart/{name}")
+        other._continues_earlier_loads = False
+        return other
 
     def path(self, name: str) -> str:
         """Where an input table is."""
@@ -72,14 +89,18 @@ class Workspace:
         """Start each feed's bronze table, if it is new, as a shallow copy of its input table, if any."""
         for feed in feeds:
             stored = bronze.table(self.lake, feed)
-            if not stored.exists() and Folder(self.spark, self.data_dir).has(f"{feed.bronze_input}.parquet"):
+            if not stored.exists() and self._has_input(feed.bronze_input):
                 stored.adopt(self.path(feed.bronze_input), INPUT_SCHEMAS[feed.bronze_input])
 
-    def land(self, feed: Feed, responses: DataFrame, token: str | None = None) -> None:
-        """Append raw responses to bronze. A lake that outlives the job first takes in the earlier loads."""
-        if self.settings.lake_root:
+    def landing_table(self, feed: Feed) -> Table:
+        """The bronze table to append to. A lake that outlives the job first takes in the earlier loads."""
+        if self._continues_earlier_loads:
             self.seed_bronze(feed)
-        bronze.land(self.lake, feed, responses, token)
+        return bronze.table(self.lake, feed)
+
+    def land(self, feed: Feed, responses: DataFrame, token: str | None = None) -> None:
+        """Append the records of raw responses to the :meth:`landing_table`."""
+        bronze.land(self.landing_table(feed), feed, responses, token)
 
     def boundary_files(self) -> DataFrame:
         """The GeoJSON text of each boundary layer."""
@@ -103,17 +124,47 @@ class Workspace:
         """The index of the region layer, shared by both feeds."""
         return self.boundary_index(self.settings.region_layer)
 
+    def assign_regions(self, points: DataFrame, longitude: str, latitude: str, layer: str | None = None) -> DataFrame:
+        """Add ``region_name`` and ``region_code`` to any table, from a layer or else the region layer.
+
+        The two named coordinates may be numbers or text. Rows with no readable point, or with one
+        in no region, get nulls. All rows and other columns stay as they are.
+        """
+        return silver.with_region(points, self.boundary_index(layer or self.settings.region_layer), longitude, latitude)
+
+    @cached_property
+    def map_identity(self) -> Inputs:
+        """What tells the region layer from any other: its name and, in a lake that lasts, a digest of its file."""
+        identity = {"layer": self.settings.region_layer}
+        if self.settings.lake_root and (self.settings.boundary_path or self._has_input("boundary_files")):
+            files = self.boundary_files().where(F.col("layer_name") == self.settings.region_layer)
+            identity["map"] = files.agg(F.max(F.sha2("geojson", 256))).first()[0] or "none"
+        return identity
+
+    def is_current(self, derived: Feed | gold.Mart) -> bool:
+        """Whether a feed's stored silver table, or a stored mart, is what a fresh build would give."""
+        stored = self.stored(derived)
+        return stored.exists() and stored.derives_from(self._current_inputs(derived))
+
+    def stored(self, derived: Feed | gold.Mart) -> Table:
+        """A feed's silver table or a mart's gold table, whatever state it is in."""
+        return silver.table(self.lake, derived) if isinstance(derived, Feed) else derived.table(self.lake)
+
+    def refresh_silver(self, feed: Feed, by_load: bool = True) -> None:
+        """Bring a feed's stored silver table up to date with its stored bronze table."""
+        if not self.is_current(feed):
+            silver.refresh(self.lake, feed, self.regions, self.map_identity, by_load)
+
     def clean(self, feed: Feed, days: DateSpan | None = None) -> DataFrame:
         """A feed's silver rows without their region: all, or those dated on ``days``."""
-        if silver.table(self.lake, feed).exists():
+        if self._can_serve(feed):
             return self.located(feed, days).drop(*silver.REGION)
         return silver.clean(self._bronze_without_notes(feed), feed, days)
 
     def located(self, feed: Feed, days: DateSpan | None = None) -> DataFrame:
         """The rows of :meth:`clean` with their region."""
-        stored = silver.table(self.lake, feed)
-        if stored.exists():
-            return silver.dated_on(stored.read(), feed, days)
+        if self.is_current(feed):
+            return silver.dated_on(self.stored(feed).read(), feed, days)
         return silver.with_region(self.clean(feed, days), self.regions)
 
     def located_as_of(self, feed: Feed, days: DateSpan | None, instant: datetime) -> DataFrame:
@@ -123,7 +174,7 @@ class Workspace:
 
     def detection_keys(self) -> DataFrame:
         """The raw key of each clean detection. No versions have to be compared to list these."""
-        if silver.table(self.lake, DETECTIONS).exists():
+        if self._can_serve(DETECTIONS):
             return self.keyed_detections().select(*DETECTIONS.key)
         return self.bronze(DETECTIONS).select(*DETECTIONS.key).distinct()
 
@@ -150,7 +201,14 @@ class Workspace:
 
     def store(self, mart: gold.Mart) -> DataFrame:
         """Build a mart by region, replace the stored one with it, and read it back."""
-        return mart.store(self.lake, self._inputs_of(mart))
+        for feed in mart.feeds:
+            self.landing_table(feed)
+        inputs = self._current_inputs(mart)
+        return mart.store(self.lake, self._silver_rows(mart), inputs)
+
+    def store_as_of(self, mart: gold.Mart, instant: datetime) -> DataFrame:
+        """Like :meth:`store`, from the loads up to a past instant. The result never counts as current."""
+        return mart.store(self.lake, {f: self.located_as_of(f, mart.days.get(f), instant) for f in mart.feeds})
 
     def weekly(self) -> DataFrame:
         """The weekly event mart."""
@@ -169,12 +227,28 @@ class Workspace:
                 raise LookupError(f"there is no boundary layer {layer!r}; choose from {', '.join(sorted(layers))}")
         return index
 
+    def _has_input(self, name: str) -> bool:
+        return Folder(self.spark, self.data_dir).has(f"{name}.parquet")
+
+    def _current_inputs(self, derived: Feed | gold.Mart) -> Inputs:
+        """What a table would derive from if it were built now. An input table counts as version 0 of bronze."""
+        if isinstance(derived, gold.Mart):
+            return derived.inputs_for({feed: self._current_inputs(feed) for feed in derived.feeds})
+        source = bronze.table(self.lake, derived)
+        return {source.layer: source.version() if source.exists() else 0, **self.map_identity}
+
+    def _can_serve(self, derived: Feed | gold.Mart) -> bool:
+        is_current = self.is_current(derived)
+        if not is_current and self.stored(derived).exists():
+            log.warning("%s is stale, so its rows are worked out afresh; refresh the lake", self.stored(derived))
+        return is_current
+
     def _rows_of(self, mart: gold.Mart) -> DataFrame:
-        if mart.table(self.lake).exists():
+        if self._can_serve(mart):
             return mart.read(self.lake)
-        return gold.published(mart.build(self._inputs_of(mart)))
+        return gold.published(mart.build(self._silver_rows(mart)))
 
-    def _inputs_of(self, mart: gold.Mart) -> dict[Feed, DataFrame]:
+    def _silver_rows(self, mart: gold.Mart) -> dict[Feed, DataFrame]:
         return {feed: self.located(feed, mart.days.get(feed)) for feed in mart.feeds}
 
     def _bronze_without_notes(self, feed: Feed) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from emberlake.audits.feeds import audit_fetches
+from emberlake.audits.feeds import audit_fetches, field_coverage
 from emberlake.plans.backfill import plan_chunks
 from emberlake.plans.ingest import measure_features
 from emberlake.sources import detection_chunks, event_pages
@@ -41,6 +41,24 @@ def test_only_objects_are_records(spark):
     assert event_pages.unreadable(pages_of(spark, body)).isEmpty()
 
 
+def test_nested_values_land_as_they_were_written(spark):
+    values = ['{"a":1.50}', "[1.50,2e1]", '{ "b" : [ {"c": "\\u00e9 ]} \\"", "d": -0}, [] ],\n\t"e": {} }']
+    members = ", ".join(f'"{name}": {value}' for name, value in zip(("notes", "actor1", "actor2"), values))
+    body = f'{{"meta": {{"x": [[{{"y": 1}}]]}}, "data": [{{{members}, "latitude": 4.10}}]}}'
+    landed = event_pages.records(pages_of(spark, body, body.replace("[] ]", "[} ]"), body + '"'))
+    assert tuples(landed, "notes", "actor1", "actor2", "latitude") == [(*values, "4.10")]
+
+
+def test_neither_a_broken_envelope_nor_a_string_passes_for_a_report(spark):
+    escaping = ['{"data":[{"event_id_cnty":"M"}]}' + rest for rest in (',"x":{"y":1}', '],"x":[1', ",{}", "]}")]
+    strings = r'{"data":["{\"event_id_cnty\":\"S\"}", "\u007b}", {"event_id_cnty": "{A"}]}'
+    pages = frame(spark, "event_pages", [page(body, i, fetch_id=i) for i, body in enumerate([strings, *escaping])])
+    assert tuples(event_pages.records(pages), "event_id_cnty") == [("{A",)]
+    assert tuples(event_pages.unreadable(pages), "page_id") == [(1,), (2,), (3,), (4,)]
+    assert tuples(audit_fetches(pages), "complete", "n_records", "n_unusable") == [(False, 0, 1)] * 4 + [(True, 3, 0)]
+    assert set(tuples(field_coverage(pages, chunks_of(spark)), "n_records")) == {(1,)}
+
+
 def test_an_unreadable_page_gives_no_records_and_is_reported(spark):
     whole = '{"data": [{"event_id_cnty": "A"}, {"event_id_cnty": "B"}]}'
     reasons = {

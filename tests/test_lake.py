@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from emberlake.plans.lookups import run_sql
 from emberlake.plans.run import RunStopped, stop_at
 from emberlake.runtime import small_table
-from emberlake.sources import keyed_table
-from emberlake.sources.csv_export import CsvExport
+from emberlake.sources.csv_export import numbered, write_csv
 from emberlake.sources.keyed_table import KeyedTable
 from emberlake.sources.lake import Lake, SchemaMismatch
 from tests.comparison import tuples
@@ -24,7 +23,8 @@ def rows(spark):
 
 @pytest.fixture
 def keyed(lake):
-    return KeyedTable(lake, "silver", "things", key=["id"], precedence=["load", "value"])
+    initial = "coalesce(left(id, 1), '-')"
+    return KeyedTable(lake, "silver", "things", key=["id"], precedence=["load", "value"], part=initial)
 
 
 def test_appends_add_up_and_earlier_versions_stay_readable(lake, rows):
@@ -98,53 +98,56 @@ def test_sql_sees_the_table_as_t_and_counts_by_default(spark, lake):
     assert not spark.catalog.tableExists("t")
 
 
-@pytest.mark.parametrize("few_rows", [0, 100], ids=["whole table", "merged keys only"])
-def test_a_merge_inserts_updates_or_loses(keyed, rows, monkeypatch, few_rows):
-    monkeypatch.setattr(keyed_table, "FEW_ROWS", few_rows)
+def test_sql_leaves_the_callers_own_view_alone(spark, lake):
+    lake.table("gold", "things").replace(spark.range(3))
+    spark.range(9).createTempView("t")
+    try:
+        statement = "WITH u AS (SELECT id FROM t) SELECT id, '{}' FROM u ORDER BY id DESC; "
+        assert [tuple(row) for row in run_sql(lake, "gold", "things", statement).collect()][0] == (2, "{}")
+        assert spark.table("t").count() == 9
+    finally:
+        spark.catalog.dropTempView("t")
+
+
+def test_a_merge_inserts_updates_or_loses(keyed, rows):
     keyed.replace(rows(("alone", 1, "a"), ("newer", 5, "a"), ("older", 1, "a"), ("same", 1, "a"), (None, 1, "a")))
     keyed.merge(rows(("newer", 2, "z"), ("older", 2, None), ("same", 1, "a"), (None, 2, "b"), ("fresh", 2, "a")))
     current = [(None, 2, "b"), ("alone", 1, "a"), ("fresh", 2, "a"), ("newer", 5, "a"), ("older", 2, None)]
     assert tuples(keyed.read()) == [*current, ("same", 1, "a")]
     outcomes = [row[-1] for row in tuples(keyed.read_with_outcome(since=0))]
     assert outcomes == ["updated", "kept", "inserted", "kept", "updated", "kept"]
-    assert tuples(keyed.changes(0, 1)) == [
-        (None, 1, "a", -1),
-        (None, 2, "b", 1),
-        ("fresh", 2, "a", 1),
-        ("older", 1, "a", -1),
-        ("older", 2, None, 1),
-    ]
+    assert keyed.changed_parts(0, 1) == {"-", "f", "n", "o", "s"}
+    assert keyed.parts(0)["a"] == keyed.parts(1)["a"]
 
 
-def test_merges_in_any_order_agree_across_compaction(keyed, rows, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_PENDING_MERGES", 2)
+def test_merges_in_any_order_agree_and_none_rewrites_the_table(keyed, rows):
     draw = random.Random(3)
     batches = [[(key, draw.randrange(3), draw.choice("xyz")) for key in draw.sample("abcdef", 4)] for _ in range(6)]
-    keyed.merge(rows(*batches[0]))
-    keyed.merge_each([rows(*batch) for batch in batches[1:]])
-    keyed.merge(rows(*batches[2]))
-    best = [max(row for batch in batches for row in batch if row[0] == key) for key in "abcdef"]
-    assert tuples(keyed.read()) == best
-    assert [commit.operation for commit in keyed.live_commits()] == ["compact", "merge"]
-    assert set(tuples(keyed.changes(0, keyed.version()))) == {
-        (*row, 1 if row in best else -1) for row in set(best) ^ set(batches[0])
-    }
-
-
-def test_an_export_is_plain_csv_that_reads_back_unchanged(spark, lake):
+    for batch in [*batches, batches[2]]:
+        keyed.merge(rows(*batch))
+    assert tuples(keyed.read()) == [max(row for batch in batches for row in batch if row[0] == key) for key in "abcdef"]
+    assert [(commit.operation, commit.n_rows) for commit in keyed.history()] == [("merge", 4)] * 7
+
+
+def test_a_part_can_lose_its_last_row(keyed, rows):
+    keyed.replace(rows(("a", 1, "x"), ("b", 1, "x")))
+    keyed.rewrite({"a"}, rows())
+    assert (tuples(keyed.read(), "id"), tuples(keyed.read(version=0), "id")) == ([("b",)], [("a",), ("b",)])
+
+
+def test_an_export_is_plain_csv_that_reads_back_unchanged(spark, tmp_path):
     names = [None, "", " padded ", 'Far, "East"', "Nørvesh\\", "two\nlines"]
     rows = [(i, name, date(2025, 6, 1), i == 0, i / 3) for i, name in enumerate(names)]
-    export = CsvExport(lake, "things")
-    export.replace(small_table(spark, rows, "i int, name string, day date, flag boolean, third double").coalesce(1))
-    (file,) = Path(export.folder()).glob("*.csv")
-    lines = file.read_text(encoding="utf-8").splitlines()
+    table = small_table(spark, rows, "i int, name string, day date, flag boolean, third double")
+    read_back = write_csv(table, str(tmp_path), "things.csv")
+    lines = (tmp_path / "things.csv").read_text(encoding="utf-8").splitlines()
     assert lines[:2] == ["i,name,day,flag,third", "0,,2025-06-01,True,0.0"]
     assert lines[4] == '3,"Far, ""East""",2025-06-01,False,1.0'
-    assert tuples(export.read()) == rows
+    assert tuples(read_back) == rows
 
 
-def test_rows_of_an_export_are_numbered_across_its_files(spark, lake):
-    export = CsvExport(lake, "things")
-    export.replace(spark.range(1, 501).repartitionByRange(7, "id").sortWithinPartitions("id"))
-    assert len(list(Path(export.folder()).glob("*.csv"))) == 7
-    assert export.read_numbered("position").where(F.col("position") == F.col("id")).count() == 500
+def test_the_shares_of_many_tasks_become_one_file_in_order(spark, tmp_path):
+    in_seven = spark.range(1, 501).repartitionByRange(7, "id").sortWithinPartitions("id")
+    read_back = numbered(write_csv(in_seven, str(tmp_path), "things.csv"), "position")
+    assert [path.name for path in tmp_path.iterdir()] == ["things.csv"]
+    assert read_back.where(F.col("position") == F.col("id")).count() == 500

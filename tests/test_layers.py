@@ -4,10 +4,14 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from emberlake.analysis import summaries
 from emberlake.layers import bronze, gold, silver
+from emberlake.operators.joins import attach
+from emberlake.operators.latest import greatest_per_key
 from emberlake.plans.exports import fold_corroboration, fold_weekly
+from emberlake.runtime import small_table
 from emberlake.settings import DEFAULTS
 from emberlake.sources.schemas import DETECTIONS, EVENTS, LINEAGE_COLUMNS
 from emberlake.workspace import Workspace
@@ -47,7 +51,7 @@ def build(spark, regions):
 
 def test_landing_partitions_by_utc_date_and_keeps_unreadable_pages(spark, lake):
     pages = [page([report("A")], 1), page([report("A")], 2, load=1), page("{", 3)]
-    bronze.land(lake, EVENTS, frame(spark, "event_pages", pages))
+    bronze.land(bronze.table(lake, EVENTS), EVENTS, frame(spark, "event_pages", pages))
     assert tuples(bronze.read(lake, EVENTS), "event_id_cnty", "_source", "ingest_date") == [
         ("A", "event_feed", date(2025, 7, 1)),
         ("A", "event_feed", date(2025, 7, 2)),
@@ -58,14 +62,8 @@ def test_landing_partitions_by_utc_date_and_keeps_unreadable_pages(spark, lake):
     assert bronze.as_of(bronze.read(lake, EVENTS), instant_of(0)).count() == 1
 
 
-def test_a_long_backlog_of_loads_is_taken_as_one_part(spark):
-    rows = frame(spark, "bronze_events", [report("B", load=1), report("A"), report("C", load=1)])
-    for max_parts, expected in ((2, [[("A",)], [("B",), ("C",)]]), (1, [[("A",), ("B",), ("C",)]])):
-        assert [tuples(part, "event_id_cnty") for part in bronze.split_into_loads(rows, max_parts)] == expected
-
-
 def test_an_empty_batch_writes_nothing(spark, lake):
-    bronze.land(lake, EVENTS, frame(spark, "event_pages", [page([])]))
+    bronze.land(bronze.table(lake, EVENTS), EVENTS, frame(spark, "event_pages", [page([])]))
     assert not Path(lake.root).exists()
     assert bronze.read(lake, EVENTS).count() == 0
 
@@ -169,3 +167,20 @@ def test_the_capitals_code_wins_in_weeks_when_it_has_events(build):
     events = [report("A", at=IN_CAPITAL), report("B"), report("C", event_date="2025-06-17")]
     folded = fold_weekly(build(gold.weekly_mart(), events), DEFAULTS.region_folds)
     assert tuples(folded, "iso_week", "region_code", "n_events") == [(24, "K-9", 2), (25, "K-2", 1)]
+
+
+def test_any_table_gets_regions_whatever_its_columns_are_called(spark, regions):
+    rows = [(" 33 ", 51, "mine", 1, "old"), ("33,0", 51, "mine", 2, "old"), ("3.6e1", 50, None, 3, None)]
+    points = small_table(spark, rows * 2, "`lon. e` string, `y y` int, latitude string, _row int, region_code string")
+    located = silver.with_region(points.withColumn("feature_no", F.lit(7)), regions, "lon. e", "y y")
+    assert located.columns == ["lon. e", "y y", "latitude", "_row", "feature_no", "region_name", "region_code"]
+    found = [("Velmora Oblast", "K-2"), (None, None), ('East, "Far"', "")]
+    assert tuples(located) == sorted([(*row[:4], 7, *region) for row, region in zip(rows, found)] * 2)
+
+
+def test_keys_may_have_spaces_dots_and_the_names_of_working_columns(spark):
+    schema = "`event id` string, `v.1` int, _place string"
+    rows = small_table(spark, [("a", 1, "x"), ("a", 2, "y"), (None, 1, "z")], schema)
+    latest = greatest_per_key(rows, ["event id"], ["v.1"])
+    joined = attach(rows.select("event id"), latest, ["event id"])
+    assert tuples(joined) == [(None, 1, "z"), ("a", 2, "y"), ("a", 2, "y")]

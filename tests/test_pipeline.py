@@ -220,8 +220,14 @@ def test_the_command_line_lands_files_builds_and_answers(spark, lake, tmp_path,
     assert "Velmora Oblast" in call("sql", "silver", "detections", "SELECT region_name FROM t")
     call("job", "state_composition", "--output", tmp_path / "states", *source)
     assert tuples(spark.read.parquet(str(tmp_path / "states"))) == [("both", 1, 1.0)]
-    (weekly,) = Path(call("export").splitlines()[0]).glob("*.csv")
+    weekly = Path(call("export").splitlines()[1].removeprefix("file:"))
     assert weekly.read_text().splitlines()[1:] == ["Velmora Oblast,2025,24,2025-06-09,K-2,1,1"]
+    call("land", "events", tmp_path / "pages", *source)
+    with pytest.raises(SystemExit, match="stale"):
+        call("export")
+    assert len(json.loads(call("refresh", *source))["refreshed"]) == 3
+    spark.sql("SELECT '33' AS x, 51 AS y").write.parquet(str(tmp_path / "points"))
+    assert "Velmora Oblast" in call("locate", tmp_path / "points", "--longitude", "x", "--latitude", "y", *source)
     assert len(call("jobs").splitlines()) == len(all_jobs())
 
 

@@ -82,7 +82,20 @@ def test_only_measured_small_tables_are_broadcast(spark, spark_conf, plan_of):
         assert join in plan_of(attach(spark.range(10), lookup, ["id"]))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_cluster_must_name_its_shared_folder_or_have_a_shared_warehouse():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+
+    def folder_for(warehouse: str) -> str:
+        return runtime.shared_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context))
+
+    assert folder_for("hdfs://store/warehouse") == "hdfs://store/warehouse/emberlake-scratch"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        folder_for("file:/home/me/spark-warehouse")
+
+
+def test_a_callers_session_splits_hot_keys_unless_told_not_to(spark, spark_conf):
+    key = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    spark_conf(key, "false")
+    assert Workspace(spark, "anywhere").spark.conf.get(key) == "false"
+    spark.conf.unset(key)
+    assert Workspace(spark, "anywhere").spark.conf.get(key) == "true"

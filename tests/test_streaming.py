@@ -1,8 +1,9 @@
 """Streams take late and repeated rows, and survive a crash before or after a batch is published."""
 
+import os
 import uuid
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from emberlake.catalog import STREAMS
+from emberlake.plans.builds import medallion_rebuild
 from emberlake.plans.lookups import run_sql
 from emberlake.plans.run import stop_at
 from emberlake.settings import Settings
@@ -121,12 +123,39 @@ def test_a_late_detection_joins_two_episodes(site):
     assert site.stored(stream, length) == [(0, 1), (72, 3)]
 
 
-def test_copies_of_a_hot_row_are_combined_before_the_shuffle_and_count_once(site, capsys):
+def test_copies_of_a_hot_row_count_once_without_any_stream_state(site):
     stream, site.channel = "gold/fire_episodes", replace(site.channel, max_files_per_batch=1)
     for zero in (0.0, -0.0, 0.0):
         site.deliver(bronze_detections=[detection(at=(zero, zero))] * 500)
     query = site.run(stream)
-    assert len(query.recentProgress) == 3
+    assert [progress.stateOperators for progress in query.recentProgress] == [[]] * 3
     assert site.stored(stream, "n_detections") == [(1,)]
-    query.explain()
-    assert "partial_min" in capsys.readouterr().out.split("Exchange")[-1]
+    assert [commit.n_rows for commit in site.lake.table("silver", "episode_detections").history()] == [1, 0, 0]
+
+
+def test_one_detection_rewrites_only_the_episodes_near_it(site):
+    days = [date(2024, 1, 1) + timedelta(days=4 * number) for number in range(30)]
+    site.run("gold/fire_episodes", bronze_detections=[detection(acq_date=str(day)) for day in days])
+    site.run("gold/fire_episodes", bronze_detections=[detection(acq_date="2024-01-10")])
+    last = site.lake.table("gold", "fire_episodes").history()[-1]
+    assert (last.n_rows, last.parts) == (1, {"2024-01-09": False, "2024-01-10": True})
+    assert site.stored("gold/fire_episodes", "count(*), sum(n_detections)") == [(30, 31)]
+
+
+def test_a_backlog_is_read_in_place_in_batches_of_bounded_size(site):
+    site.channel = replace(site.channel, max_bytes_per_batch=1)
+    for name in "ABC":
+        site.deliver(event_pages=[page([report(name)])])
+    files = set(Path(site.channel.inbox).rglob("*.parquet"))
+    os.utime(min(files), (0, 0))
+    assert len(site.run("bronze/events").recentProgress) == 3
+    assert site.stored("bronze/events", "event_id_cnty") == [("A",), ("B",), ("C",)]
+    assert set(Path(site.channel.inbox).rglob("*.parquet")) == files
+
+
+def test_streamed_rows_survive_a_rebuild(site):
+    site.run("silver/detections", detection_chunks=[chunk([detection()])])
+    site.channel = replace(site.channel, progress=f"{site.channel.progress}-marts")
+    site.run("gold/marts", bronze_events=[report("A")])
+    medallion_rebuild(site.spark, site.data, Settings(lake_root=site.lake.root))
+    assert site.stored("gold/corroboration", "n_events, n_detections") == [(1, 1)]
