@@ -2,7 +2,8 @@
 
 The pieces are dealt at random into shares of bounded size, each of which one task packs by
 :mod:`~emberlake.llm.local_search`. The sequences that stay underfull are then dealt anew, so that they
-meet those of other shares. The search sees only lengths; token ids join their places at the end.
+meet those of other shares, and at last the emptiest of all meet each other. The search sees only
+lengths; token ids join their places at the end.
 """
 
 from __future__ import annotations
@@ -109,20 +110,33 @@ def _search(short: DataFrame, n_open: int, capacity: int, pieces_per_task: int)
     is_open, is_first = F.col("fill") < capacity, F.col("offset") == 0
     for dealing in count():
         n_shares = max(1, math.ceil(n_open / pieces_per_task))
-        share = F.pmod(F.xxhash64("sequence_id", F.lit(dealing)), F.lit(n_shares)).cast("int")
-        shares = open_pieces.withColumn("share", share).repartitionById(n_shares, "share").groupBy("share")
         placed, found = measured_checkpoint(
-            shares.applyInArrow(_share_packer(capacity, from_scratch=dealing == 0), from_arrow_schema(_PLACEMENT)),
+            _deal(open_pieces, n_shares, dealing, capacity),
             sequences=F.count_if(is_first),
             open_sequences=F.count_if(is_first & is_open),
             open_pieces=F.count_if(is_open),
         )
-        emptied = n_open_sequences - found["sequences"]
-        if n_shares == 1 or emptied <= LEAST_GAIN * (n_full_sequences + found["sequences"]):
+        if n_shares == 1 or not found["open_pieces"]:
             return stack([*settled, placed])
         settled.append(placed.where(~is_open))
+        emptied = n_open_sequences - found["sequences"]
         open_pieces, n_open, n_open_sequences = placed.where(is_open), found["open_pieces"], found["open_sequences"]
         n_full_sequences += found["sequences"] - n_open_sequences
+        if emptied <= LEAST_GAIN * (n_full_sequences + n_open_sequences):
+            break
+
+    by_fill = F.struct("fill", "sequence_id")
+    last = open_pieces.orderBy(by_fill).limit(pieces_per_task).agg(F.max(by_fill)).first()[0]
+    among_emptiest = by_fill <= F.struct(*[F.lit(value).cast("bigint") for value in last])
+    closing = _deal(open_pieces.where(among_emptiest), 1, dealing + 1, capacity)
+    return stack([*settled, open_pieces.where(~among_emptiest), closing])
+
+
+def _deal(pieces: DataFrame, n_shares: int, dealing: int, capacity: int) -> DataFrame:
+    """Deal whole sequences out to ``n_shares`` tasks, and let each pack its own."""
+    share = F.pmod(F.xxhash64("sequence_id", F.lit(dealing)), F.lit(n_shares)).cast("int")
+    shares = pieces.withColumn("share", share).repartitionById(n_shares, "share").groupBy("share")
+    return shares.applyInArrow(_share_packer(capacity, from_scratch=dealing == 0), from_arrow_schema(_PLACEMENT))
 
 
 def _share_packer(capacity: int, from_scratch: bool) -> Callable[[pa.Table], pa.Table]:
