@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.functions.arrays import bound
 from emberlake.functions.names import named
-from emberlake.llm.arrays import bound
 from emberlake.llm.texts import WINDOW, by_text
 
 SIGNATURE_LENGTH = 64
