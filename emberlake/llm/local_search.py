@@ -2,14 +2,16 @@
 
 Moving d tokens from a bin of fill a to one of fill b changes the sum of squared fills by
 2d(b + d - a). The search makes exchanges for which that is positive. Free room so gathers in ever
-fewer bins, until some are empty. The sum is a bounded integer, so the search ends.
+fewer bins, until some are empty. When it is stuck, underfull bins trade single pieces for pairs of
+the same length from full bins: no fill changes, but shorter pieces allow more exchanges. The sum is
+a bounded integer, and those trades take pieces out of full bins, so the search ends.
 """
 
 from __future__ import annotations
 
 import heapq
 from bisect import bisect_left, bisect_right, insort
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import combinations
 
@@ -37,16 +39,19 @@ def best_fit_decreasing(lengths: Iterable[int], capacity: int) -> list[Bin]:
 def improve(bins: Iterable[Bin], capacity: int) -> list[Bin]:
     """The bins that are left when no move, one-for-one or two-for-one swap raises the squared fill."""
     search = _Search(bins, capacity)
-    while search.sweep():
+    while search.sweep() or search.loosen():
         pass
     return [lengths for lengths in search.bins if lengths]
 
 
 def _bundles(lengths: Bin) -> list[Bundle]:
     """The different ways to take one or two pieces from a bin."""
+    return [(length,) for length in dict.fromkeys(lengths)] + _pairs(lengths)
+
+
+def _pairs(lengths: Bin) -> list[Bundle]:
     counts = Counter(lengths)
-    twins = [(length, length) for length, count in counts.items() if count > 1]
-    return [(length,) for length in counts] + list(combinations(counts, 2)) + twins
+    return [*combinations(counts, 2), *((length, length) for length, count in counts.items() if count > 1)]
 
 
 class _Search:
@@ -79,6 +84,26 @@ class _Search:
                     stuck.add(shape)
         return changed
 
+    def loosen(self) -> bool:
+        """Let each underfull bin, emptiest first, trade its pieces for pairs from full bins. Tell whether any did."""
+        underfull, pairs = list(filter(self._is_underfull, range(len(self.bins)))), defaultdict(list)
+        if len(underfull) < 2:
+            return False
+        for number in (number for number, fill in enumerate(self._fills) if fill == self._capacity):
+            for pair in _pairs(self.bins[number]):
+                pairs[sum(pair)].append((number, self._versions[number], pair))
+        changed = False
+        for taker in sorted(underfull, key=self._fills.__getitem__):
+            for length in list(self.bins[taker]):
+                while pairs[length]:
+                    giver, version, pair = pairs[length].pop()
+                    if version == self._versions[giver]:
+                        self._trade(taker, (length,), pair)
+                        self._trade(giver, pair, (length,))
+                        changed = True
+                        break
+        return changed
+
     def _is_underfull(self, number: int) -> bool:
         return 0 < self._fills[number] < self._capacity
 
