@@ -7,7 +7,7 @@ Vocabulary files are looked for in ``tokenizer_dir``, or else where ``TOKENIZER_
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,10 +92,10 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
-def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """The documents' token ids in pieces that fit a training sequence, each with its ``ids_crc32``."""
     vocabulary = Vocabulary(vocabulary_path(VOCABULARY_FILE, tokenizer_dir))
-    pieces = packing.cut_into_pieces(docs, vocabulary, SEQUENCE_LENGTH, PACKED_END_ID)
+    pieces = packing.cut_into_pieces(docs, vocabulary, SEQUENCE_LENGTH, PACKED_END_ID, keep=keep)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

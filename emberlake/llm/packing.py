@@ -1,20 +1,20 @@
 """Pack documents into training sequences of a fixed length, cutting only those that are longer.
 
-The pieces are dealt at random into shares of bounded size, each of which one task packs by
-:mod:`~emberlake.llm.local_search`. The sequences that stay underfull are then dealt anew, so that they
-meet those of other shares, and at last the emptiest of all meet each other. The search sees only
-lengths; token ids join their places at the end.
+The pieces are lined up, in training order or else at random, and dealt into stretches of bounded
+size, each of which one task packs by :mod:`~emberlake.llm.local_search`. The sequences that stay
+underfull are dealt anew into longer stretches, so that they meet their neighbours', and at last the
+emptiest of all meet each other. The search sees only lengths; token ids join their places at the end.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Sequence
 from itertools import accumulate, count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -22,6 +22,7 @@ from emberlake.functions.names import named, spare_name
 from emberlake.llm.local_search import best_fit_decreasing, improve
 from emberlake.llm.tokenizer import ID_TYPE, Vocabulary
 from emberlake.operators.joins import stack
+from emberlake.operators.ranks import with_running_total
 from emberlake.runtime import measured_checkpoint, scratch_table
 
 PIECES_PER_TASK = 20_000
@@ -29,7 +30,10 @@ PIECES_PER_TASK = 20_000
 # Dealing ends once a pass has emptied no more than this share of all sequences.
 LEAST_GAIN = 1e-5
 
-_PLACEMENT = pa.schema(dict.fromkeys(["key", "length", "sequence_id", "offset", "fill"], pa.int64()))
+# A sequence takes its id from the key of its member 0, and its anchor from that piece's rank in line.
+_PLACEMENT = pa.schema(
+    dict.fromkeys(["rank", "key", "length", "anchor", "sequence_id", "member", "offset", "fill"], pa.int64())
+)
 
 
 def cut_into_pieces(
@@ -40,6 +44,7 @@ def cut_into_pieces(
     *,
     id_column: str = "doc_id",
     text_column: str = "text",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Encode each whole text, append ``end_id``, and cut what exceeds ``capacity`` tokens.
 
@@ -47,29 +52,41 @@ def cut_into_pieces(
     ``start``, its ``length`` and its binary ``ids``. Only a document's first piece can be short.
 
     A null or empty text is one piece that holds ``end_id``. Ids may be null or repeated: every row
-    gives its own pieces. No documents give no pieces. Other columns are ignored.
+    gives its own pieces. No documents give no pieces. Of the other columns, those named in ``keep``
+    go with each piece, unless one of the five has their name.
     """
     if capacity < 1:
         raise ValueError(f"a sequence needs room for a token, got {capacity}")
+    carried = [named(name) for name in keep if name not in ("doc_id", "piece", "start", "length", "ids")]
     ids = vocabulary.token_ids(named(text_column), end_id)
-    encoded = docs.select(named(id_column).alias("doc_id"), ids.alias("ids"))
+    encoded = docs.select(F.struct(named(id_column).alias("doc_id"), *carried).alias("own"), ids.alias("ids"))
     counted = encoded.withColumn("n_tokens", (F.length("ids") / ID_TYPE.itemsize).cast("bigint"))
     ends = F.sequence((F.col("n_tokens") - 1) % capacity + 1, "n_tokens", F.lit(capacity).cast("bigint"))
     start = F.greatest(F.col("end") - capacity, F.lit(0))
     length = F.col("end") - start
     own_ids = F.substring("ids", (start * ID_TYPE.itemsize + 1).cast("int"), (length * ID_TYPE.itemsize).cast("int"))
-    pieces = counted.select("doc_id", "ids", F.posexplode(ends).alias("piece", "end"))
-    return pieces.select("doc_id", "piece", start.alias("start"), length.alias("length"), own_ids.alias("ids"))
+    pieces = counted.select("own", "ids", F.posexplode(ends).alias("piece", "end"))
+    return pieces.select("own.*", "piece", start.alias("start"), length.alias("length"), own_ids.alias("ids"))
 
 
 def pack(
-    pieces: DataFrame, capacity: int, *, length_column: str = "length", pieces_per_task: int = PIECES_PER_TASK
+    pieces: DataFrame,
+    capacity: int,
+    *,
+    length_column: str = "length",
+    order_column: str | None = None,
+    pieces_per_task: int = PIECES_PER_TASK,
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, using as few sequences as the search can.
 
     The pieces of a sequence follow each other from offset 0 without gaps. All columns are kept, but
-    the two new ones replace any of their names. Repeated rows are pieces of their own, and pieces
-    of equal length take their places in input order. No pieces give no rows.
+    the two new ones replace any of their names. Repeated rows are pieces of their own, and ties go
+    by the order of the input. No pieces give no rows.
+
+    Args:
+        order_column: Pieces share a sequence only with their neighbours in this order, nulls first,
+            so that a curriculum survives packing. The order should have nothing to do with length.
+        pieces_per_task: How many short pieces one search takes, and so how near those neighbours are.
 
     Raises:
         ValueError: If a length is null, or not from 1 to ``capacity``.
@@ -80,43 +97,47 @@ def pack(
     n_pieces, n_full, n_short = sizes.first()
     if n_full + n_short < n_pieces:
         raise ValueError(f"every piece needs a length from 1 to {capacity}")
-    short = stored.where(length < capacity)
-    places = _search(short.select(F.col(key).alias("key"), length.alias("length")), n_short, capacity, pieces_per_task)
+    short, order = stored.where(length < capacity), named(order_column) if order_column else F.xxhash64(key)
+    lengths = short.select(F.col(key).alias("key"), length.alias("length"), order.alias("order"))
+    lined_up = _counted_off(lengths, "order", "key").selectExpr("below AS rank", "key", "length")
+    places = _search(lined_up, n_short, capacity, pieces_per_task)
     shared = short.join(places.select(F.col("key").alias(key), "sequence_id", "offset").hint("merge"), key)
     alone = stored.where(length == capacity).withColumns({"sequence_id": F.col(key), "offset": F.lit(0).cast("bigint")})
     return alone.unionByName(shared).drop(key)
 
 
-def assemble(placed: DataFrame) -> DataFrame:
+def assemble(placed: DataFrame, order_column: str | None = None) -> DataFrame:
     """Join packed pieces into sequences: ``sequence_id``, ``length``, ``ids``, ``doc_ids`` and ``offsets``.
 
     The last two say where each document begins, as an attention mask needs it. Nothing is padded.
+    With ``order_column``, a sequence also gets the least value of its pieces, by which to sort it.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts"))
-    return sequences.select(
-        "sequence_id",
-        "length",
-        F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
-        F.col("parts.doc_id").alias("doc_ids"),
-        F.col("parts.offset").alias("offsets"),
-    )
-
-
-def _search(short: DataFrame, n_open: int, capacity: int, pieces_per_task: int) -> DataFrame:
-    """The rows of :data:`_PLACEMENT` for ``n_open`` pieces. A sequence is named after its first piece."""
-    open_pieces, settled = short.withColumn("sequence_id", F.col("key")), []
+    earliest = [F.min(named(order_column)).alias(order_column)] if order_column else []
+    sequences = placed.groupBy("sequence_id").agg(*earliest, F.sum("length").alias("length"), parts.alias("parts"))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, own: F.concat(so_far, own))
+    joined = {"ids": ids, "doc_ids": F.col("parts.doc_id"), "offsets": F.col("parts.offset")}
+    return sequences.withColumns(joined).drop("parts")
+
+
+def _search(lined_up: DataFrame, n_open: int, capacity: int, pieces_per_task: int) -> DataFrame:
+    """The rows of :data:`_PLACEMENT` for the ``n_open`` pieces, whose ranks count from 0."""
+    # A piece's turn is the number of open pieces that are in line before its sequence.
+    waiting, settled = lined_up.withColumns({"turn": F.col("rank"), "sequence_id": F.col("key")}), []
     n_open_sequences, n_full_sequences = n_open, 0
-    is_open, is_first = F.col("fill") < capacity, F.col("offset") == 0
+    is_open, is_first = F.col("fill") < capacity, F.col("member") == 0
     for dealing in count():
-        n_shares = max(1, math.ceil(n_open / pieces_per_task))
+        n_stretches = max(1, math.ceil(n_open / pieces_per_task))
+        # Every other dealing moves the borders by half a stretch.
+        shift = dealing % 2 if n_stretches > 1 else 0
+        stretch = F.floor(F.col("turn") * n_stretches / max(n_open, 1) + shift / 2)
         placed, found = measured_checkpoint(
-            _deal(open_pieces, n_shares, dealing, capacity),
+            _pack_shares(waiting, stretch, n_stretches + shift, capacity, from_scratch=dealing == 0),
             sequences=F.count_if(is_first),
             open_sequences=F.count_if(is_first & is_open),
             open_pieces=F.count_if(is_open),
         )
-        if n_shares == 1 or not found["open_pieces"]:
+        if n_stretches == 1 or not found["open_pieces"]:
             return stack([*settled, placed])
         settled.append(placed.where(~is_open))
         emptied = n_open_sequences - found["sequences"]
@@ -124,34 +145,37 @@ def _search(short: DataFrame, n_open: int, capacity: int, pieces_per_task: int)
         n_full_sequences += found["sequences"] - n_open_sequences
         if emptied <= LEAST_GAIN * (n_full_sequences + n_open_sequences):
             break
+        waiting = _counted_off(open_pieces, "anchor", "member").withColumn("turn", F.col("below") - F.col("member"))
 
     by_fill = F.struct("fill", "sequence_id")
     last = open_pieces.orderBy(by_fill).limit(pieces_per_task).agg(F.max(by_fill)).first()[0]
     among_emptiest = by_fill <= F.struct(*[F.lit(value).cast("bigint") for value in last])
-    closing = _deal(open_pieces.where(among_emptiest), 1, dealing + 1, capacity)
+    closing = _pack_shares(open_pieces.where(among_emptiest), F.lit(0), 1, capacity, from_scratch=False)
     return stack([*settled, open_pieces.where(~among_emptiest), closing])
 
 
-def _deal(pieces: DataFrame, n_shares: int, dealing: int, capacity: int) -> DataFrame:
-    """Deal whole sequences out to ``n_shares`` tasks, and let each pack its own."""
-    share = F.pmod(F.xxhash64("sequence_id", F.lit(dealing)), F.lit(n_shares)).cast("int")
-    shares = pieces.withColumn("share", share).repartitionById(n_shares, "share").groupBy("share")
-    return shares.applyInArrow(_share_packer(capacity, from_scratch=dealing == 0), from_arrow_schema(_PLACEMENT))
+def _counted_off(pieces: DataFrame, *order: str) -> DataFrame:
+    """Add ``below``, the number of pieces that come earlier in an order without ties."""
+    return with_running_total(pieces.withColumn("one", F.lit(1)), [], order, "one").drop("one", "total")
+
 
+def _pack_shares(pieces: DataFrame, share: Column, n_shares: int, capacity: int, from_scratch: bool) -> DataFrame:
+    """Let one task search each ``share``, starting from best fit or from the sequences as they are."""
 
-def _share_packer(capacity: int, from_scratch: bool) -> Callable[[pa.Table], pa.Table]:
-    def pack_share(share: pa.Table) -> pa.Table:
-        keys_by_length, sequences = defaultdict(list), defaultdict(list)
-        last_first = share.sort_by([("key", "descending")]).select(["key", "length", "sequence_id"])
-        for key, length, sequence_id in zip(*last_first.to_pydict().values()):
-            keys_by_length[length].append(key)
+    def pack_share(own: pa.Table) -> pa.Table:
+        by_length, sequences = defaultdict(list), defaultdict(list)
+        last_first = own.sort_by([("rank", "descending")]).select(["rank", "key", "length", "sequence_id"])
+        for rank, key, length, sequence_id in zip(*last_first.to_pydict().values()):
+            by_length[length].append((rank, key, length))
             sequences[sequence_id].append(length)
-        bins = best_fit_decreasing(share["length"].to_pylist(), capacity) if from_scratch else sequences.values()
+        bins = best_fit_decreasing(own["length"].to_pylist(), capacity) if from_scratch else sequences.values()
         rows = []
         for lengths in improve(bins, capacity):
-            keys, fill = [keys_by_length[length].pop() for length in lengths], sum(lengths)
-            offsets = accumulate(lengths, initial=0)
-            rows += [(key, length, keys[0], offset, fill) for key, length, offset in zip(keys, lengths, offsets)]
+            members, fill = sorted(by_length[length].pop() for length in lengths), sum(lengths)
+            anchor, sequence_id, _ = members[0]
+            offsets = list(accumulate((length for *_, length in members), initial=0))
+            rows += [(*piece, anchor, sequence_id, i, offsets[i], fill) for i, piece in enumerate(members)]
         return pa.table(list(zip(*rows)), _PLACEMENT.names)
 
-    return pack_share
+    shares = pieces.withColumn("share", share.cast("int")).repartitionById(n_shares, "share")
+    return shares.groupBy("share").applyInArrow(pack_share, from_arrow_schema(_PLACEMENT))

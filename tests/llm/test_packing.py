@@ -53,6 +53,13 @@ def test_many_small_tasks_pack_as_tightly_as_one_task_with_all_pieces(spark):
     assert sum(fills) == sum(lengths) and len(fills) <= len(improve(best_fit_decreasing(lengths, 100), 100))
 
 
+def test_an_order_survives_packing(spark):
+    pieces = spark.range(6000).selectExpr("id AS doc_id", "1 + pmod(xxhash64(id), 60) AS length", "X'' AS ids")
+    placed = packing.pack(pieces.repartition(5), 100, order_column="doc_id", pieces_per_task=200)
+    spreads = [max(row.doc_ids) - row.doc_id for row in packing.assemble(placed, "doc_id").collect()]
+    assert np.mean(np.array(spreads) < 200) > 0.95
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="length from 1 to 10"):
