@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.names import spare_name
@@ -68,10 +69,25 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Return each piece of each row with its token ``ids`` and its place in a training sequence.
 
     A document that the mix repeated is packed as often; a null or empty text is the end id alone.
-    Only ``doc_id`` and ``text`` are read. :func:`emberlake.llm.packing.assemble` joins the pieces.
+    Only ``doc_id`` and ``text`` are read. Pieces are packed with their neighbours in the curriculum,
+    and ``training_order`` sorts them by it. :func:`emberlake.llm.packing.assemble` joins them.
     """
-    placed = packing.pack(jobs.training_pieces(docs), jobs.SEQUENCE_LENGTH)
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    ordered = docs.select("doc_id", "text", _stored_order(docs).alias("training_order"))
+    pieces = jobs.training_pieces(spread_if_small(ordered), keep=["training_order"])
+    placed = packing.pack(pieces, jobs.SEQUENCE_LENGTH, order_column="training_order")
+    return placed.select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "training_order", "ids"
+    )
+
+
+def _stored_order(docs: DataFrame) -> Column:
+    """A number that rises in the order in which the rows were written, which a scan doesn't keep by itself."""
+    try:
+        stored = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    file_no = F.regexp_extract(stored["file_name"], "^part-([0-9]+)", 1).try_cast("bigint")
+    return F.shiftleft(F.zeroifnull(file_no), 32) + stored["row_index"]
 
 
 STAGES = [
