@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.names import named, quoted
+from emberlake.runtime import measured_checkpoint
 
 MAX_TRAINING_ROWS = 50_000
 
@@ -86,8 +87,13 @@ def learn_rules(
         min_precision: The least share that it must get right, also of the rows it wasn't grown on.
     """
     values = [named(name).cast("double").alias(f"x{i}") for i, name in enumerate(features)]
-    lots = rows.where(target.isNotNull()).select(F.xxhash64(F.lit(seed), "*").alias("lot"), target.alias("y"), *values)
-    sample = lots.orderBy(*lots.columns).limit(max_training_rows).toArrow().to_pandas()
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "*"), 1)
+    lots, found = measured_checkpoint(
+        rows.where(target.isNotNull()).select(lot.alias("lot"), target.alias("y"), *values), n=F.count("*")
+    )
+    # The count tells which lots have a chance, so that only those meet in one place.
+    hopeful = lots.where(F.col("lot") <= (1.1 * max_training_rows + 100) / max(found["n"], 1) * 2.0**63)
+    sample = hopeful.orderBy(*lots.columns).limit(max_training_rows).toArrow().to_pandas()
     wanted, held_back = sample["y"].to_numpy(bool), sample["lot"].to_numpy() % 3 == 0
     table, rules = sample.drop(columns=["lot", "y"]).set_axis(list(features), axis=1), []
     while wanted.sum() >= min_covered:
