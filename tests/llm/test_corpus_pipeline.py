@@ -60,3 +60,11 @@ def test_unknown_scripts_go_and_missing_languages_are_filled(spark):
 def test_without_labels_all_texts_with_a_letter_stay(spark):
     docs = documents(spark, [(1, "some words"), (2, "123"), (3, None)])
     assert tuples(corpus_pipeline.identify_language(spark, docs, ""), "doc_id") == [(1,)]
+
+
+def test_packing_keeps_the_order_in_which_its_input_was_stored(spark, tmp_path):
+    docs = spark.range(40, numPartitions=4).selectExpr("39 - id AS doc_id", "repeat(md5(string(id)), int(id)) AS text")
+    docs.write.parquet(str(tmp_path / "mixed"))
+    for given in (docs, spark.read.parquet(str(tmp_path / "mixed"))):
+        placed = corpus_pipeline.pack_sequences(spark, given, "")
+        assert [doc_id for _, doc_id in tuples(placed, "training_order", "doc_id")] == list(range(39, -1, -1))
