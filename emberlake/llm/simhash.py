@@ -16,8 +16,7 @@ from emberlake.llm.identity import content_key, one_row_per_key
 from emberlake.llm.pigeonhole import N_BITS, hamming_links
 from emberlake.llm.texts import by_text, word_runs
 from emberlake.operators.components import connected_components
-from emberlake.operators.joins import attach
-from emberlake.runtime import checkpoint
+from emberlake.runtime import checkpoint, split_hot_keys
 
 HASH_SEED = 42
 
@@ -56,8 +55,8 @@ def near_duplicate_groups(
     hashed = checkpoint(docs.select(named(id_column).alias("doc_id"), fingerprint.alias("code")))
     codes = _components_of_codes(hashed, F.col("doc_id"), max_distance)
     names = codes.groupBy("component").agg(F.min("first").alias("component_id"))
-    named_codes = attach(codes, names, ["component"]).select("code", "component_id")
-    return attach(hashed, named_codes, ["code"]).select("doc_id", F.col("code").alias("fingerprint"), "component_id")
+    named_codes = _beside(codes, names, "component").select("code", "component_id")
+    return _beside(hashed, named_codes, "code").select("doc_id", F.col("code").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(
@@ -86,7 +85,13 @@ def _components_of_codes(hashed: DataFrame, precedence: Column, max_distance: in
     """Per distinct ``code``: the ``first`` of its rows by ``precedence``, and its ``component``."""
     codes = checkpoint(hashed.groupBy("code").agg(F.min(precedence).alias("first")))
     linked = connected_components(hamming_links(codes, max_distance)).withColumnRenamed("node", "code")
-    return attach(codes, linked, ["code"]).withColumn("component", F.coalesce("component", "code"))
+    return _beside(codes, linked, "code").withColumn("component", F.coalesce("component", "code"))
+
+
+def _beside(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """A left join that never gathers fingerprints in one place. The checkpoint lets Spark split its hot keys."""
+    split_hot_keys(rows.sparkSession)
+    return rows.join(checkpoint(per_key).hint("merge"), key, "left")
 
 
 def _simhash(data: bytes, shingle_words: int) -> int:
