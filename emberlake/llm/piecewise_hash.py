@@ -26,8 +26,9 @@ from emberlake.llm.texts import WINDOW, by_text
 SIGNATURE_LENGTH = 64
 SMALLEST_BLOCK = 3
 
-# Signatures must share this many letters in a row to be compared, which chance hardly ever gives.
-COMMON_RUN = 7
+# To be compared, signatures must share a run of letters that chance hardly ever gives: a third of
+# the shorter one, within these limits.
+SHORTEST_RUN, LONGEST_RUN = 3, 7
 
 _CONTEXT_BYTES = 7
 _LETTERS = np.frombuffer((string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/").encode(), np.uint8)
@@ -75,9 +76,10 @@ def likeness(first: Column, second: Column) -> Column:
 
 def _signature_likeness(first: Column, second: Column) -> Column:
     def compare(a: Column, b: Column) -> Column:
-        runs = F.regexp_extract_all(a, F.lit(f"(?=(.{{{COMMON_RUN}}}))"), 1)
-        closeness = 1 - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b))
-        return F.when(F.exists(runs, lambda run: b.contains(run)), closeness).otherwise(0.0)
+        shorter, longer = F.least(F.length(a), F.length(b)), F.greatest(F.length(a), F.length(b))
+        run = F.least(F.greatest((shorter / 3).cast("int"), F.lit(SHORTEST_RUN)), F.lit(LONGEST_RUN))
+        is_common = F.exists(F.sequence(F.lit(1), F.length(a) - run + 1), lambda at: b.contains(a.substr(at, run)))
+        return F.when(shorter < run, 0.0).when(is_common, 1 - F.levenshtein(a, b) / longer).otherwise(0.0)
 
     # A chunk that repeats on and on says little, so three of its letters stand for all.
     shortened = [F.regexp_replace(signature, r"(.)\1{3,}", "$1$1$1") for signature in (first, second)]

@@ -72,8 +72,10 @@ def test_likeness_by_hand(spark):
         ("6:x:ABCDEFGH", "12:ABCDEFGHIJ:y"): 0.8,
         ("12:ABCDEFGHIJ:y", "6:x:ABCDEFGH"): 0.8,
         ("6:ABCDEFGHIJ:x", "24:ABCDEFGHIJ:x"): 0.0,
-        ("6:ABCDEFxHIJ:x", "6:ABCDEFyHIJ:x"): 0.0,
-        ("6:AAAAAAAAAB:x", "6:AAAAAAAAAC:y"): 0.0,
+        ("6:ABCDEFxGHIJKLxMNOPQRx:x", "6:ABCDEFyGHIJKLyMNOPQRy:x"): 0.0,
+        ("6:ABCDEFxHIJ:x", "6:ABCDEFyHIJ:x"): 0.9,
+        ("6:ABxDExGH:x", "6:AByDEyGH:x"): 0.0,
+        ("6:AAAAAAAAAB:x", "6:AAAAAAAAAC:y"): 0.75,
         ("3::", "3::"): 1.0,
         ("3::", "3:A:A"): 0.0,
         ("no fingerprint", "3:A:A"): 0.0,
