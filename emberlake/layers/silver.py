@@ -191,13 +191,9 @@ def refresh(lake: Lake, feed: Feed, regions: PolygonIndex, map_identity: Inputs,
     if not (unseen := source.history()[before[source.layer] + 1 :]):
         return
     raw = source.rows_of(unseen).drop("_source", "ingest_date")
-    load = F.unix_micros("_ingested_at") if by_load else F.lit(0)
     winners = conform((latest_per_load if by_load else latest)(raw, feed), feed)
-    rows = scratch_table(stamp(with_region(winners, regions)).withColumn("_load", load).sortWithinPartitions("_load"))
-    loads = sorted(rows.groupBy("_load").agg(F.collect_set(F.expr(target.part))).collect())
-    for number, (instant, parts) in enumerate(loads, start=1):
-        inputs = {**before, source.layer: unseen[-1].version} if number == len(loads) else before
-        target.merge(rows.where(F.col("_load") == instant).drop("_load"), set(parts), inputs)
+    rows = scratch_table(stamp(with_region(winners, regions)))
+    target.merge(rows, F.unix_micros("_ingested_at") if by_load else None, {**before, source.layer: unseen[-1].version})
 
 
 def coverage(rows: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.operators.joins import join_null_safe
 from emberlake.operators.latest import greatest_per_key
-from emberlake.runtime import small_table
+from emberlake.runtime import concurrently, small_table
 from emberlake.sources.files import Folder
 from emberlake.sources.lake import Inputs, Lake, Staged, Table
 
@@ -44,19 +45,15 @@ class PartedTable(Table):
             return small_table(self.lake.spark, [], latest.schema)
         return self.lake.spark.read.schema(latest.schema).parquet(*folders)
 
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        """The parts that ``rows`` belong in."""
-        return {row[0] for row in rows.selectExpr(self.part).distinct().collect()}
-
-    def rewrite(
-        self, parts: Collection[str], rows: DataFrame, token: str | None = None, inputs: Inputs | None = None
-    ) -> None:
+    def rewrite(self, parts: Collection[str], rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows`` the whole content of ``parts``, all or none."""
         if not self.commit_with(token):
-            self.check_schema(rows)
-            version, staged = len(self.history()), self._stage(rows)
-            replaced = dict.fromkeys(sorted(parts), False) | staged.parts
-            self._publish(version, "merge", staged._replace(parts=replaced), token, inputs)
+            self._publish(len(self.history()), "merge", self._stage_instead_of(parts, rows), token)
+
+    def _stage_instead_of(self, parts: Collection[str], rows: DataFrame) -> Staged:
+        self.check_schema(rows)
+        staged = self._stage(rows)
+        return staged._replace(parts=dict.fromkeys(sorted(parts), False) | staged.parts)
 
     def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
         # Rebalancing gives a small part one file, and spreads a large one over many tasks.
@@ -85,13 +82,28 @@ class KeyedTable(PartedTable):
         super().__init__(lake, layer, name, part, order)
         self.key, self._precedence = list(key), list(precedence)
 
-    def merge(self, rows: DataFrame, parts: Collection[str] | None = None, inputs: Inputs | None = None) -> None:
-        """Insert new keys and supersede outranked rows. Give the rows' ``parts`` if they are known."""
+    def merge(self, rows: DataFrame, load: Column | None = None, inputs: Inputs | None = None) -> None:
+        """Insert new keys and supersede outranked rows, in one commit per value of ``load``, lowest first.
+
+        A commit covers the parts that its load touches. Their content follows from the stored rows
+        and the loads so far, so the commits are written side by side and then published in order.
+        The last one records ``inputs``.
+        """
         self.check_schema(rows)
-        parts = self.parts_of(rows) if parts is None else parts
-        rivals = self.read(parts=parts).unionByName(rows) if self.exists() else rows
+        load, part = F.lit(True) if load is None else load, F.expr(self.part)
         ranking = [name for name in self._precedence if name in rows.columns]
-        self.rewrite(parts, greatest_per_key(rivals, self.key, ranking), inputs=inputs)
+        first_version, earlier_inputs = len(self.history()), self.inputs()
+
+        def stage(latest: object, parts: list[str]) -> Staged:
+            rivals = rows.where((load <= latest) & part.isin(parts))
+            if first_version:
+                rivals = self.read(first_version - 1, set(parts)).unionByName(rivals)
+            return self._stage_instead_of(parts, greatest_per_key(rivals, self.key, ranking))
+
+        loads = sorted(rows.groupBy(load).agg(F.collect_set(part)).collect())
+        written = concurrently(self.lake.spark, [partial(stage, *touched) for touched in loads])
+        for version, staged in enumerate(written, first_version):
+            self._publish(version, "merge", staged, None, inputs if staged is written[-1] else earlier_inputs)
 
     def read_with_outcome(self, since: int) -> DataFrame:
         """The current rows, with the ``outcome`` that the merges after version ``since`` had on each.
