@@ -2,8 +2,8 @@
 
 The first capture of a payload is a ``response`` record. Later ones are ``revisit`` records, which
 hold only headers and point to it. All functions take and return tables with the columns of
-:data:`RECORD`. Only headers are ever shuffled by digest, so a payload that a third of the web
-returns costs a hot key of narrow rows, which is counted before the shuffle and split in joins.
+:data:`RECORD`. To deduplicate, only headers are shuffled by digest, so a payload that a third of all
+pages have costs a hot key of narrow rows, which is counted before the shuffle and split in joins.
 """
 
 from __future__ import annotations
@@ -145,6 +145,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return sized.withColumn("original", F.when(F.col("record_type") == "revisit", F.col("original")))
 
 
+def restore_payloads(records: DataFrame) -> DataFrame:
+    """All records with their full ``payload``: a revisit gets its response's, or null if there is none."""
+    records, is_revisit = records.select(*RECORD.names), F.col("record_type") == "revisit"
+    revisits, responses = scratch_table(records.where(is_revisit).drop("payload")), records.where(~is_revisit)
+    wanted = broadcast_if_small(revisits.select("payload_digest").distinct())
+    revisited = responses.join(wanted, "payload_digest", "semi")
+    payloads = broadcast_if_small(revisited.groupBy("payload_digest").agg(F.first("payload").alias("payload")))
+    restored = revisits.join(payloads, "payload_digest", "left").withColumn("payload_bytes", F.length("payload"))
+    return responses.unionByName(restored)
+
+
 def write_archives(records: DataFrame, folder: str) -> DataFrame:
     """Write ``.warc.gz`` files to the new ``folder``, and return each ``file`` with ``n_records`` and ``n_bytes``.
 

@@ -78,6 +78,8 @@ def test_files_hold_each_payload_once_under_valid_headers(spark, tmp_path, eithe
         assert by_page[revisit]["WARC-Profile"].endswith("identical-payload-digest")
     payloads = dict(tuples(warc.read_archives(spark, tmp_path / "out"), "page_id", "payload"))
     assert [payloads[page] for page in (0, 3, 5)] == [LONG_TEXT.encode(), PAGES[3][2].encode(), b""]
+    restored = warc.restore_payloads(warc.read_archives(spark, tmp_path / "out"))
+    assert tuples(restored, "page_id", "payload") == sorted((page, (html or "").encode()) for page, _, html in PAGES)
 
 
 def test_short_payloads_null_ids_and_repeated_rows(spark):
