@@ -97,8 +97,8 @@ class SecretScanner:
 
         def scan(texts: pa.Array) -> pa.Array:
             # One pass of an automaton clears most texts, which then never become Python strings.
-            suspects = pc.if_else(pc.match_substring_regex(texts, self._anything), texts, None).to_pylist()
-            return pa.array([self._find(text, encoding) if text else [] for text in suspects], _SPANS)
+            judged = zip(texts, pc.match_substring_regex(texts, self._anything).to_pylist())
+            return pa.array([self._find(text.as_py(), encoding) if suspect else [] for text, suspect in judged], _SPANS)
 
         return scan
 

@@ -7,6 +7,7 @@ import pytest
 
 from emberlake.llm import jobs
 from emberlake.llm.secret_scan import SecretScanner, mask_secrets, with_secrets
+from emberlake.llm.texts import BLOCK_BYTES
 from emberlake.llm.tokenizer import vocabulary_path
 from tests.comparison import tuples
 from tests.llm import plain
@@ -66,6 +67,14 @@ def test_digests_identifiers_and_words_are_left_alone(spark, scanner):
     assert spans_in(spark, scanner, harmless) == [[] for _ in harmless]
 
 
+def test_every_block_of_a_large_batch_is_scanned(spark, scanner):
+    n_chars = BLOCK_BYTES // 50
+    text = f"lpad('token=abcdef', {n_chars} + int(id)) AS text"
+    docs = spark.range(200, numPartitions=1).selectExpr("id AS doc_id", text)
+    found = by_id(with_secrets(docs, scanner), "secrets")
+    assert [[span.end for span in spans] for spans in found] == [[n_chars + i] for i in range(200)]
+
+
 def test_the_token_ratio_decides(spark, scanner):
     values = ["international2understanding3responsibility", MADE_UP_KEY]
     strict = SecretScanner(vocabulary_path(jobs.RANKS_FILE), max_chars_per_token=20)
