@@ -9,7 +9,7 @@ emptiest of all meet each other. The search sees only lengths; token ids join th
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Sequence
 from itertools import accumulate, count
 
@@ -84,8 +84,8 @@ def pack(
     by the order of the input. No pieces give no rows.
 
     Args:
-        order_column: Pieces share a sequence only with their neighbours in this order, nulls first,
-            so that a curriculum survives packing. The order should have nothing to do with length.
+        order_column: Pieces are packed with their neighbours in this order, nulls first, so that a
+            curriculum survives; only leftovers reach further. The order should be unrelated to length.
         pieces_per_task: How many short pieces one search takes, and so how near those neighbours are.
 
     Raises:
@@ -122,7 +122,6 @@ def assemble(placed: DataFrame, order_column: str | None = None) -> DataFrame:
 
 def _search(lined_up: DataFrame, n_open: int, capacity: int, pieces_per_task: int) -> DataFrame:
     """The rows of :data:`_PLACEMENT` for the ``n_open`` pieces, whose ranks count from 0."""
-    # A piece's turn is the number of open pieces that are in line before its sequence.
     waiting, settled = lined_up.withColumns({"turn": F.col("rank"), "sequence_id": F.col("key")}), []
     n_open_sequences, n_full_sequences = n_open, 0
     is_open, is_first = F.col("fill") < capacity, F.col("member") == 0
@@ -145,13 +144,16 @@ def _search(lined_up: DataFrame, n_open: int, capacity: int, pieces_per_task: in
         n_full_sequences += found["sequences"] - n_open_sequences
         if emptied <= LEAST_GAIN * (n_full_sequences + n_open_sequences):
             break
-        waiting = _counted_off(open_pieces, "anchor", "member").withColumn("turn", F.col("below") - F.col("member"))
+        waiting = _with_turn(open_pieces, "anchor")
 
-    by_fill = F.struct("fill", "sequence_id")
-    last = open_pieces.orderBy(by_fill).limit(pieces_per_task).agg(F.max(by_fill)).first()[0]
-    among_emptiest = by_fill <= F.struct(*[F.lit(value).cast("bigint") for value in last])
-    closing = _pack_shares(open_pieces.where(among_emptiest), F.lit(0), 1, capacity, from_scratch=False)
-    return stack([*settled, open_pieces.where(~among_emptiest), closing])
+    by_fill, among_emptiest = _with_turn(open_pieces, "fill", "anchor"), F.col("turn") < pieces_per_task
+    closing = _pack_shares(by_fill.where(among_emptiest), F.lit(0), 1, capacity, from_scratch=False)
+    return stack([*settled, by_fill.where(~among_emptiest).select(*_PLACEMENT.names), closing])
+
+
+def _with_turn(placed: DataFrame, *sequence_order: str) -> DataFrame:
+    """Line the sequences up, and give each piece as ``turn`` the number of pieces before its sequence."""
+    return _counted_off(placed, *sequence_order, "member").withColumn("turn", F.col("below") - F.col("member"))
 
 
 def _counted_off(pieces: DataFrame, *order: str) -> DataFrame:
@@ -163,15 +165,15 @@ def _pack_shares(pieces: DataFrame, share: Column, n_shares: int, capacity: int,
     """Let one task search each ``share``, starting from best fit or from the sequences as they are."""
 
     def pack_share(own: pa.Table) -> pa.Table:
-        by_length, sequences = defaultdict(list), defaultdict(list)
-        last_first = own.sort_by([("rank", "descending")]).select(["rank", "key", "length", "sequence_id"])
-        for rank, key, length, sequence_id in zip(*last_first.to_pydict().values()):
+        by_length, sequences = defaultdict(deque), defaultdict(list)
+        in_line = own.sort_by("rank").select(["rank", "key", "length", "sequence_id"])
+        for rank, key, length, sequence_id in zip(*in_line.to_pydict().values()):
             by_length[length].append((rank, key, length))
             sequences[sequence_id].append(length)
         bins = best_fit_decreasing(own["length"].to_pylist(), capacity) if from_scratch else sequences.values()
         rows = []
         for lengths in improve(bins, capacity):
-            members, fill = sorted(by_length[length].pop() for length in lengths), sum(lengths)
+            members, fill = sorted(by_length[length].popleft() for length in lengths), sum(lengths)
             anchor, sequence_id, _ = members[0]
             offsets = list(accumulate((length for *_, length in members), initial=0))
             rows += [(*piece, anchor, sequence_id, i, offsets[i], fill) for i, piece in enumerate(members)]
