@@ -21,8 +21,8 @@ from emberlake.llm import curriculum, jobs, language, packing, secret_scan, simh
 from emberlake.llm.tokenizer import vocabulary_path
 from emberlake.runtime import build_session, scratch_folder, spread_if_small
 
-# Texts in an unknown script score below this, and texts that mix two known languages above it.
-MIN_LANGUAGE_SCORE = 0.3
+# Texts in an unknown script score below this, and texts that mix several known languages above it.
+MIN_LANGUAGE_SCORE = 0.2
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
