@@ -19,9 +19,9 @@ from emberlake.workspace import Workspace
 def rank_by_power(detections: DataFrame) -> DataFrame:
     """Rank the detections that have a fire power from the weakest, overall and within their sensor.
 
-    Ranks are worked out on the distinct values; the detections themselves are never sorted.
+    Ranks are worked out on the distinct values; the detections are read three times but never sorted.
     """
-    rows = checkpoint(detections.select(*DETECTIONS.key, "frp").dropna(subset=["frp"]))
+    rows = detections.select(*DETECTIONS.key, "frp").dropna(subset=["frp"])
     by_sensor = frequencies(rows, "frp", by=["sensor_source"])
     overall = frequencies(rows, "frp").select("frp", mean_rank().alias("power_rank"))
     ranks = overall.join(by_sensor.select("frp", "sensor_source", mean_rank().alias("sensor_rank")), "frp")
@@ -46,7 +46,8 @@ def describe_power(detections: DataFrame) -> DataFrame:
 
 def detection_power_ranks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank every detection by fire power, overall and within its sensor. Ties share their mean rank."""
-    return rank_by_power(Workspace(spark, data_dir, settings).keyed_detections())
+    work = Workspace(spark, data_dir, settings)
+    return rank_by_power(work.for_rereading(DETECTIONS, work.keyed_detections().select(*DETECTIONS.key, "frp")))
 
 
 def detection_power_distribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,7 +9,6 @@ from emberlake.functions.numbers import total
 from emberlake.layers.gold import WEEKLY_MEASURES
 from emberlake.operators.joins import attach
 from emberlake.operators.series import mondays, on_calendar
-from emberlake.runtime import checkpoint
 from emberlake.settings import DEFAULTS, DateSpan, Settings
 from emberlake.sources.schemas import EVENTS
 from emberlake.workspace import Workspace
@@ -33,11 +32,11 @@ def intensity_timeline(weekly: DataFrame) -> DataFrame:
 def with_recent_activity(events: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     """Give each event its town's events and deaths of the days before, and the time since the last.
 
-    The window runs over one row per town and day, however many events a town has.
+    The window runs over one row per town and day, however many events a town has. They are read twice.
     """
     place_day = ["location", "region_name", "event_date"]
     usable = events.where("event_id_cnty IS NOT NULL AND event_date IS NOT NULL AND location != ''")
-    usable = checkpoint(usable.select("event_id_cnty", *place_day, "fatalities"))
+    usable = usable.select("event_id_cnty", *place_day, "fatalities")
     in_time = Window.partitionBy("location", "region_name").orderBy(F.unix_date("event_date"))
     before = in_time.rangeBetween(-days, -1)
     history = (
@@ -108,7 +107,9 @@ def weekly_intensity_trend(spark: SparkSession, data_dir: str, settings: Setting
 
 def location_recent_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each event its town's last 30 days, to tell new flare-ups from continuing fighting."""
-    return with_recent_activity(Workspace(spark, data_dir, settings).located(EVENTS))
+    work = Workspace(spark, data_dir, settings)
+    events = work.located(EVENTS).select("event_id_cnty", "location", "region_name", "event_date", "fatalities")
+    return with_recent_activity(work.for_rereading(EVENTS, events))
 
 
 def event_breakdown_subtotals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

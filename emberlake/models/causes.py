@@ -17,7 +17,7 @@ from emberlake.functions.planar import CELL, PIXEL_CELLS_PER_DEGREE, TOWN_CELLS_
 from emberlake.layers import silver
 from emberlake.models.exposure import recent_events_nearby
 from emberlake.operators.joins import attach, attach_all
-from emberlake.runtime import checkpoint, measured_checkpoint
+from emberlake.runtime import checkpoint, scratch_table
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.schemas import DETECTIONS, EVENTS
 from emberlake.spatial.land_use import parcel_index
@@ -69,12 +69,9 @@ def with_features(detections: DataFrame, events: DataFrame) -> DataFrame:
     """
     pixel = {f"pixel_{name}": index for name, index in grid_cell(PIXEL_CELLS_PER_DEGREE).items()}
     when = {"day": utc_date("acq_datetime"), "night": (F.col("daynight") == "N").cast("int")}
-    placed, days = measured_checkpoint(
-        detections.withColumns(when | grid_cell(TOWN_CELLS_PER_DEGREE) | pixel),
-        first=F.min(F.unix_date("day")) - MAX_LAG_DAYS,
-        last=F.max(F.unix_date("day")),
-    )
-    relevant = F.unix_date("event_date").between(F.lit(days["first"]), F.lit(days["last"])) & has_valid_point()
+    placed = scratch_table(detections.withColumns(when | grid_cell(TOWN_CELLS_PER_DEGREE) | pixel))
+    first, last = placed.agg(F.min(F.unix_date("day")) - MAX_LAG_DAYS, F.max(F.unix_date("day"))).first()
+    relevant = F.unix_date("event_date").between(F.lit(first), F.lit(last)) & has_valid_point()
     cell_days = placed.groupBy(*CELL, "day").agg(
         F.count("*").alias("fires_that_day"), F.avg(F.floor(16 * F.log1p("frp"))).alias("power_that_day")
     )
@@ -90,8 +87,8 @@ def with_features(detections: DataFrame, events: DataFrame) -> DataFrame:
 def predict_causes(examples: DataFrame, seed: int = 42) -> DataFrame:
     """Train a random forest on the train rows; give all rows a ``predicted_cause`` and ``probability``."""
     kept = [*DETECTIONS.key, "split", "reviewed_cause"]
-    examples = checkpoint(examples.select(*kept, "features"))
-    train = examples.where(F.col("split") == "train")
+    examples = examples.select(*kept, "features")
+    train = checkpoint(examples.where(F.col("split") == "train"))
     sizes = dict(train.groupBy("reviewed_cause").count().collect())
     causes = sorted(sizes)
     if len(causes) < 2:
@@ -143,8 +140,8 @@ def fire_cause_classifier(spark: SparkSession, data_dir: str, settings: Settings
     work = Workspace(spark, data_dir, settings)
     detections = work.keyed_detections().select(*DETECTIONS.key, "acq_datetime", "frp", "bright_ti4", "daynight")
     detections = parcel_index(work.parcels()).locate(detections.dropna(subset=["acq_datetime"]))
-    described = with_features(detections, work.clean(EVENTS))
-    examples = with_verdicts(described, work.read("fire_reviews"), settings.train_before)
+    reviewed = with_verdicts(detections, work.read("fire_reviews"), settings.train_before)
+    examples = with_features(reviewed, work.clean(EVENTS))
 
     scores, accuracy = work.lake.table("gold", "fire_causes"), work.lake.table("report", "fire_cause_accuracy")
     scores.replace(silver.stamp(predict_causes(examples)))

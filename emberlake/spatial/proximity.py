@@ -81,9 +81,10 @@ def without_event_nearby(
 def sensor_agreement(fires: DataFrame, radius_km: float = SAME_FIRE_KM, minutes: int = SAME_FIRE_MINUTES) -> DataFrame:
     """Per sensor and day, how many detections another sensor confirms nearby at about that time.
 
-    Time is cut into slots so long that a detection has to look into two at most.
+    Time is cut into slots so long that a detection has to look into two at most. ``fires`` is read
+    several times.
     """
-    sightings = checkpoint(fires.selectExpr(*DETECTIONS.key, "day", "unix_seconds(acq_datetime) DIV 60 AS minute"))
+    sightings = fires.selectExpr(*DETECTIONS.key, "day", "unix_seconds(acq_datetime) DIV 60 AS minute")
     first_slot, slot, last_slot = (F.floor((F.col("minute") + k * minutes) / (4 * minutes)) for k in (-1, 0, 1))
     others = sightings.withColumn("slot", slot).withColumnsRenamed({"sensor_source": "seen_by", "minute": "seen_at"})
     confirmed = smallest_radius_with_target(
@@ -136,7 +137,8 @@ def unexplained_detections(spark: SparkSession, data_dir: str, settings: Setting
 
 def cross_sensor_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how often two sensors see the same fire, which the marts then count twice."""
-    return sensor_agreement(Workspace(spark, data_dir, settings).fire_points())
+    work = Workspace(spark, data_dir, settings)
+    return sensor_agreement(work.for_rereading(DETECTIONS, work.fire_points()))
 
 
 def event_fire_pairing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,7 +16,7 @@ from emberlake.functions.dates import utc_date
 from emberlake.functions.planar import has_valid_point
 from emberlake.layers import bronze, gold, silver
 from emberlake.operators.polygons import PolygonIndex
-from emberlake.runtime import scratch_folder, split_hot_keys, spread_if_small
+from emberlake.runtime import scratch_folder, scratch_table, split_hot_keys, spread_if_small
 from emberlake.settings import DEFAULTS, DateSpan, Settings
 from emberlake.sources.boundaries import boundary_features, read_boundary_files
 from emberlake.sources.files import Folder
@@ -182,6 +182,10 @@ class Workspace:
         """The clean detections with NaN and infinite coordinates as sent, so that keys stay unique."""
         return silver.with_raw_key(self.clean(DETECTIONS), DETECTIONS)
 
+    def for_rereading(self, feed: Feed, view: DataFrame) -> DataFrame:
+        """A view of a feed that is cheap to read several times: as it is over stored silver, else written once."""
+        return view if self.is_current(feed) else scratch_table(view)
+
     def event_points(self, days: DateSpan) -> DataFrame:
         """The clean events of some days that have an id and a valid point."""
         return self.clean(EVENTS, days).where(F.col("event_id_cnty").isNotNull() & has_valid_point())
