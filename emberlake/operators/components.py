@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for attempt in count():
         edges, size = measured_checkpoint(edges.select("src", "dst"), n=F.count("*"))
         n_tasks = max(1, math.ceil(size["n"] / EDGES_PER_TASK), min(n_cores, size["n"] // _FEWEST_EDGES_PER_TASK))
-        shares = edges.repartitionByRange(n_tasks, "src", "dst")
+        shares = edges.coalesce(1) if n_tasks == 1 else edges.repartitionByRange(n_tasks, "src", "dst")
         local = checkpoint(shares.mapInArrow(_contraction(attempt), "node bigint, component bigint"))
         if n_tasks == 1:
             break

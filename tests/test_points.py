@@ -98,6 +98,13 @@ def test_components_follow_chains_of_any_length(spark, monkeypatch, edges_per_ta
     assert set(found.groupby("component").node.agg(frozenset)) == brute_force.groups_linked_by(edges)
 
 
+def test_components_are_whole_even_if_more_ranges_come_back_than_were_asked_for(spark, monkeypatch):
+    edges = spark.range(60, numPartitions=4).selectExpr("id AS src", "id + 1 AS dst")
+    by_range = type(edges).repartitionByRange
+    monkeypatch.setattr(type(edges), "repartitionByRange", lambda rows, n, *key: by_range(rows, n + 5, *key))
+    assert tuples(components.connected_components(edges).groupBy("component").count(), "count") == [(61,)]
+
+
 def test_density_clusters_match_the_textbook(spark, either_join):
     points = scattered(8, 900)
     near = brute_force.great_circle_km(points, points) <= 3
