@@ -52,6 +52,7 @@ class Workspace:
         self.marts = gold.Marts(gold.weekly_mart(), gold.corroboration_mart(settings.window))
         self._indexes: dict[str, PolygonIndex] = {}
         self._index_locks: dict[str, Lock] = {}
+        self._seeding = Lock()
         self._continues_earlier_loads = bool(settings.lake_root)
 
     def lasting(self, **changes: object) -> Workspace:
@@ -87,10 +88,11 @@ class Workspace:
 
     def seed_bronze(self, *feeds: Feed) -> None:
         """Start each feed's bronze table, if it is new, as a shallow copy of its input table, if any."""
-        for feed in feeds:
-            stored = bronze.table(self.lake, feed)
-            if not stored.exists() and self._has_input(feed.bronze_input):
-                stored.adopt(self.path(feed.bronze_input), INPUT_SCHEMAS[feed.bronze_input])
+        with self._seeding:
+            for feed in feeds:
+                stored = bronze.table(self.lake, feed)
+                if not stored.exists() and self._has_input(feed.bronze_input):
+                    stored.adopt(self.path(feed.bronze_input), INPUT_SCHEMAS[feed.bronze_input])
 
     def landing_table(self, feed: Feed) -> Table:
         """The bronze table to append to. A lake that outlives the job first takes in the earlier loads."""

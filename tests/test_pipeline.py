@@ -123,7 +123,7 @@ def test_a_refresh_of_the_sample_equals_a_full_run(spark, sample, settings):
 
 
 def test_a_rebuild_leaves_no_trace_of_what_was_stored(spark, data, settings, work):
-    for table in (silver.table(work.lake, EVENTS), work.marts.weekly.table(work.lake)):
+    for table in (work.lake.table("silver", "events"), work.marts.weekly.table(work.lake)):
         table.replace(spark.range(9))
     assert tuples(builds.medallion_rebuild(spark, data, settings)) == [
         ("corroboration_mart", 1, 1, 1, 2.5),
