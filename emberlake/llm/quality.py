@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.names import named, spare_name
 from emberlake.llm.decision_list import MAX_TRAINING_ROWS, Rule, first_match, learn_rules
 from emberlake.llm.texts import by_text, word_runs
-from emberlake.runtime import broadcast_if_small
+from emberlake.runtime import checkpoint
 
 # The ASCII characters that each count covers.
 _CHARACTER_CLASSES = {
@@ -78,7 +78,7 @@ def learn_quality_rules(
     """
     is_bad = named(label_column).cast("int") == 0
     by_id = labels.groupBy(named(id_column).alias("id")).agg(F.min(is_bad).alias("is_bad"), F.max(is_bad).alias("any"))
-    agreed = broadcast_if_small(by_id.where(F.col("is_bad") == F.col("any")).drop("any"))
+    agreed = checkpoint(by_id.where(F.col("is_bad") == F.col("any")).drop("any")).hint("merge")
     passing = statistics.where(~_fails_any(base_rules)).select(named(id_column).alias("id"), *FEATURES)
     return learn_rules(passing.join(agreed, "id"), list(FEATURES), F.col("is_bad"), max_training_rows=max_training_rows)
 
