@@ -27,6 +27,8 @@ from emberlake.operators.joins import attach, join_null_safe
 from emberlake.operators.ranks import with_running_total
 from emberlake.runtime import checkpoint, measured_checkpoint
 
+_QUEUE_ORDER = ["lot", "key", "row_no"]
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -61,6 +63,7 @@ def plan_mix(
     *,
     share: float = 1.0,
     max_epochs: int = 3,
+    tolerance: float = 0.001,
     seed: int = 0,
     measure: Callable[[Column], Column] = word_count,
     id_column: str = "doc_id",
@@ -71,7 +74,8 @@ def plan_mix(
 
     The sources divide ``share`` times the size of all documents by their mean weights. A source
     gives ``max_epochs`` times its own size at most, and the others make up for it by weight.
-    Documents are taken whole, so a source misses its target by half a document at most.
+    Documents are taken whole, so a source misses its target by half a document at most. Where that
+    is a long one, short documents are added to the source's last epoch or left out of it to make up.
 
     A null source is a source like any other, and one without a schedule weighs nothing. A null or
     empty text has size 0 and is never taken; a long one is measured whole. Ids may be null or
@@ -81,13 +85,14 @@ def plan_mix(
 
     Args:
         schedules: One row per ``source``, with its ``weights`` as an array; one weight is a constant.
+        tolerance: The share of its target by which a source may miss it without any making up.
         measure: The size of a text, in the unit that targets and positions count.
 
     Raises:
         ValueError: If a source has two schedules, or a weight that is null, negative or not finite.
     """
-    if share < 0 or max_epochs < 1:
-        raise ValueError("share must not be negative, and max_epochs must be at least 1")
+    if share < 0 or tolerance < 0 or max_epochs < 1:
+        raise ValueError("share and tolerance must not be negative, and max_epochs must be at least 1")
     doc_id, source, text = named(id_column), named(source_column), named(text_column)
     key = content_key(doc_id, source, text)
     sized = docs.select(
@@ -98,14 +103,15 @@ def plan_mix(
     )
     sized = checkpoint(sized).withColumn("lot", F.xxhash64(F.lit(seed), "key"))
     targets = _source_targets(sized, schedules, share, max_epochs)
-    queued = attach(with_running_total(sized, ["source"], ["lot", "key", "row_no"], "size"), targets, ["source"])
+    queued = attach(with_running_total(sized, ["source"], _QUEUE_ORDER, "size"), targets, ["source"])
 
     # A copy is taken if its middle lies within the target.
     middle = F.col("below") + F.col("size") / 2
     copies = F.when(F.col("size") > 0, F.ceil((F.col("target") - middle) / F.col("source_size"))).otherwise(0)
-    planned = checkpoint(queued.withColumns({"copies": copies, "doc_id": F.col("key.id")}))
+    rounded = checkpoint(queued.withColumns({"copies": copies, "doc_id": F.col("key.id")}))
+    planned = _closer_to_targets(rounded, tolerance)
     each_copy = planned.withColumn("epoch", F.explode(F.sequence(F.lit(0), "copies"))).where("epoch < copies")
-    supplied = F.try_divide(F.col("epoch") * F.col("source_size") + middle, "target")
+    supplied = F.least(F.try_divide(F.col("epoch") * F.col("source_size") + middle, "target"), F.lit(1.0))
     timed = each_copy.select(
         "row_no", "doc_id", "key", "source", "size", "epoch", time_of_demand(F.col("weights"), supplied).alias("time")
     )
@@ -138,6 +144,23 @@ def _areas_so_far(weights: Column) -> Column:
     return running(F.transform(knots, lambda knot: (weights[knot - 1] + weights[knot]) / 2), operator.add)
 
 
+def _closer_to_targets(planned: DataFrame, tolerance: float) -> DataFrame:
+    """Give the shortest documents one of their ``copies`` more or less, as long as that narrows their source's gap.
+
+    Documents within the tolerance count as equally short, so a large source doesn't favour its shortest.
+    """
+    size, copies, target, gap = map(F.col, ("size", "copies", "target", "gap"))
+    gaps = planned.groupBy("source", "target").agg((target - F.sum(copies * size)).alias("gap"))
+    off_target = attach(planned, gaps.where(F.abs(gap) > tolerance * target).drop("target"), ["source"])
+    in_last_epoch = copies * F.col("source_size") > target
+    helpful = off_target.where((in_last_epoch == (gap < 0)) & (size > 0) & (size / 2 < F.abs(gap)))
+    bulky = helpful.select("source", *_QUEUE_ORDER, size, gap, F.greatest(size, tolerance * target).alias("bulk"))
+    lined_up = with_running_total(bulky, ["source"], ["bulk", *_QUEUE_ORDER], "size")
+    chosen = lined_up.where(F.col("below") + size / 2 < F.abs(gap))
+    changed = attach(planned, chosen.select("row_no", F.signum(gap).cast("bigint").alias("change")), ["row_no"])
+    return changed.withColumn("copies", copies + F.zeroifnull("change")).drop("change")
+
+
 def _source_targets(sized: DataFrame, schedules: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Per ``source``: its ``source_size``, two or more ``weights``, and its ``target``."""
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))

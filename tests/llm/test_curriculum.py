@@ -32,6 +32,26 @@ def test_every_source_gets_its_target(spark, corpus):
         assert all(row.taken in (0, row.size, 2 * row.size, 3 * row.size) for row in own)
 
 
+def test_short_documents_make_up_for_a_long_one_at_the_target(spark, either_join):
+    sizes = [(f"s{source}", size) for source in range(12) for size in [300, 300] + [10] * 60]
+    docs = documents(spark, [(i, prose(i, size), None, source) for i, (source, size) in enumerate(sizes)])
+    weights = schedules(spark, *[(f"s{source}", [1.0]) for source in range(12)])
+
+    def gaps(mix):
+        return dict(mix.draws.groupBy("source").agg(1800 - F.sum("size")).collect())
+
+    mix = plan_mix(docs, weights, share=1.5)
+    before, after = gaps(plan_mix(docs, weights, share=1.5, tolerance=1.0)), gaps(mix)
+    assert min(before.values()) < -10 and max(before.values()) > 10
+    assert after == dict.fromkeys(before, 0)
+    assert {row.copies for row in mix.documents.collect()} == {1, 2}
+    draws = sorted(mix.draws.collect(), key=lambda row: row.position)
+    assert [row.position for row in draws] == list(accumulate((row.size for row in draws[:-1]), initial=0))
+    for source in before:
+        epochs = [row.epoch for row in draws if row.source == source]
+        assert epochs == sorted(epochs)
+
+
 def test_demand_is_inverted_exactly(spark):
     cases = [
         ([1.0, 1.0], 0.3, 0.3),
