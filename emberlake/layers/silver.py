@@ -16,7 +16,6 @@ from emberlake.functions import coerce
 from emberlake.layers import bronze
 from emberlake.operators.latest import greatest_per_key
 from emberlake.operators.polygons import PolygonIndex
-from emberlake.runtime import scratch_table
 from emberlake.settings import DateSpan
 from emberlake.sources.keyed_table import KeyedTable
 from emberlake.sources.lake import Inputs, Lake
@@ -192,7 +191,7 @@ def refresh(lake: Lake, feed: Feed, regions: PolygonIndex, map_identity: Inputs,
         return
     raw = source.rows_of(unseen).drop("_source", "ingest_date")
     winners = conform((latest_per_load if by_load else latest)(raw, feed), feed)
-    rows = scratch_table(stamp(with_region(winners, regions)))
+    rows = stamp(with_region(winners, regions))
     target.merge(rows, F.unix_micros("_ingested_at") if by_load else None, {**before, source.layer: unseen[-1].version})
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from emberlake.operators.joins import join_null_safe
 from emberlake.operators.latest import greatest_per_key
-from emberlake.runtime import concurrently, small_table
+from emberlake.runtime import concurrently, scratch_table, small_table
 from emberlake.sources.files import Folder
 from emberlake.sources.lake import Inputs, Lake, Staged, Table
 
 _PART = "_part"
+_LOAD = "_load"
 
 
 class PartedTable(Table):
@@ -87,20 +88,22 @@ class KeyedTable(PartedTable):
 
         A commit covers the parts that its load touches. Their content follows from the stored rows
         and the loads so far, so the commits are written side by side and then published in order.
-        The last one records ``inputs``.
+        The last one records ``inputs``. The rows are computed once and stored sorted by part, so that
+        a commit's scan skips the other parts of a long backlog.
         """
         self.check_schema(rows)
-        load, part = F.lit(True) if load is None else load, F.expr(self.part)
+        placed = rows.withColumns({_PART: F.expr(self.part), _LOAD: F.lit(0) if load is None else load})
+        incoming = scratch_table(placed.sortWithinPartitions(_PART, _LOAD))
         ranking = [name for name in self._precedence if name in rows.columns]
         first_version, earlier_inputs = len(self.history()), self.inputs()
 
         def stage(latest: object, parts: list[str]) -> Staged:
-            rivals = rows.where((load <= latest) & part.isin(parts))
+            rivals = incoming.where(F.col(_PART).isin(parts) & (F.col(_LOAD) <= latest)).drop(_PART, _LOAD)
             if first_version:
                 rivals = self.read(first_version - 1, set(parts)).unionByName(rivals)
             return self._stage_instead_of(parts, greatest_per_key(rivals, self.key, ranking))
 
-        loads = sorted(rows.groupBy(load).agg(F.collect_set(part)).collect())
+        loads = sorted(incoming.groupBy(_LOAD).agg(F.collect_set(_PART)).collect())
         written = concurrently(self.lake.spark, [partial(stage, *touched) for touched in loads])
         for version, staged in enumerate(written, first_version):
             self._publish(version, "merge", staged, None, inputs if staged is written[-1] else earlier_inputs)

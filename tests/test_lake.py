@@ -129,6 +129,23 @@ def test_merges_in_any_order_agree_and_none_rewrites_the_table(keyed, rows):
     assert [(commit.operation, commit.n_rows) for commit in keyed.history()] == [("merge", 4)] * 7
 
 
+def test_each_commit_of_a_backlog_asks_the_scan_for_its_own_parts(keyed, rows, monkeypatch, capsys):
+    staged, stage = [], keyed._stage_instead_of
+
+    def watched(parts, content):
+        staged.append((parts, content))
+        return stage(parts, content)
+
+    monkeypatch.setattr(keyed, "_stage_instead_of", watched)
+    backlog = rows(("a", 1, "x"), ("b", 2, "x"), ("c", 3, "x"))
+    keyed.merge(backlog, load=backlog[1])
+    assert sorted(parts for parts, _ in staged) == [["a"], ["b"], ["c"]]
+    for (part,), content in staged:
+        content.explain("formatted")
+        assert f"EqualTo(_part,{part})" in capsys.readouterr().out
+    assert tuples(keyed.read()) == tuples(backlog)
+
+
 def test_a_part_can_lose_its_last_row(keyed, rows):
     keyed.replace(rows(("a", 1, "x"), ("b", 1, "x")))
     keyed.rewrite({"a"}, rows())
