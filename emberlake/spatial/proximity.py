@@ -17,7 +17,7 @@ from emberlake.layers import silver
 from emberlake.operators.joins import attach, stack
 from emberlake.operators.matching import pair_off
 from emberlake.operators.nearest import nearest_within, smallest_radius_with_target
-from emberlake.runtime import checkpoint
+from emberlake.runtime import checkpoint, scratch_table
 from emberlake.settings import DEFAULTS, Settings
 from emberlake.sources.schemas import DETECTIONS
 from emberlake.workspace import Workspace
@@ -72,7 +72,7 @@ def without_event_nearby(
     fires: DataFrame, events: DataFrame, radius_km: float = MATCH_RADIUS_KM, max_lag_days: int = MAX_LAG_DAYS
 ) -> DataFrame:
     """The fires with no event within the radius on their ``day`` or the days just before."""
-    fires, search = checkpoint(fires), [*POINT, "day"]
+    fires, search = scratch_table(fires), [*POINT, "day"]
     causes = _on_days_after(events.select(*_SITE_DAY).distinct(), 0, max_lag_days)
     explained = smallest_radius_with_target(fires.select(*search).distinct(), causes, [radius_km], search, on=["day"])
     return attach(fires, explained, search).where(F.col("radius_km").isNull()).drop("radius_km")
