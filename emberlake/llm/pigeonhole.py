@@ -5,6 +5,9 @@ to ``distance - m + 1``. Two codes within the distance then differ by no more th
 at least one partition. Any such thresholds find every neighbour, so each code picks those under which
 it expects the fewest candidates: it skips a partition in which it is common (-1), and probes more
 widely where it is rare. See Qin et al., "GPH: Similarity Search in Hamming Space", ICDE 2018.
+
+A large group of near copies is common in every partition, and verifying its buckets would take
+quadratic time. Such codes meet halfway instead, at a cost per code that depends on the distance alone.
 """
 
 from __future__ import annotations
@@ -16,11 +19,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.llm.totals import summed
-from emberlake.runtime import broadcast_if_small
+from emberlake.runtime import join_side, measured_checkpoint, total_bytes
 
 N_BITS = 64
 
@@ -35,6 +38,8 @@ _BITS_PER_TABLE = 11
 
 _PROBES_PER_BATCH = 1 << 18
 
+_BUCKET = ["partition", "key"]
+
 
 def hamming_links(codes: DataFrame, max_distance: int, n_partitions: int | None = None) -> DataFrame:
     """Every pair ``src`` < ``dst`` of codes that differ in ``max_distance`` bits at most.
@@ -55,15 +60,38 @@ def hamming_links(codes: DataFrame, max_distance: int, n_partitions: int | None
     index = codes.select(F.col("code").alias("dst"), F.posexplode(keys).alias("partition", "key"))
     probes = codes.mapInArrow(planner.probes, "src bigint, partition int, key bigint")
 
-    bucket = ["partition", "key"]
-    slices = index.groupBy(*bucket).agg(F.ceil(F.count("*") / CODES_PER_SLICE).alias("n_slices"))
-    crowded, n_slices = broadcast_if_small(slices.where("n_slices > 1")), F.coalesce("n_slices", F.lit(1))
-    own_slice, each_slice = F.pmod(F.xxhash64("dst"), n_slices), F.explode(F.sequence(F.lit(0), n_slices - 1))
-    index = index.join(crowded, bucket, "left").select(*bucket, "dst", own_slice.alias("slice"))
-    probes = probes.join(crowded, bucket, "left").select(*bucket, "src", each_slice.alias("slice"))
+    sizes = index.groupBy(*_BUCKET).agg(F.count("*").alias("size")).where(F.col("size") > CODES_PER_SLICE)
+    sizes, found = measured_checkpoint(sizes, n_bytes=total_bytes(sizes), largest=F.zeroifnull(F.max("size")))
+    crowded, limit = join_side(sizes, found["n_bytes"]), largest_verified_bucket(max_distance)
+    probes, index = (rows.join(crowded, _BUCKET, "left").fillna({"size": 1}) for rows in (probes, index))
 
+    is_dense = F.col("size") > limit
+    candidates = _meet_in_buckets(probes.where(~is_dense), index.where(~is_dense))
+    if found["largest"] > limit:
+        candidates = candidates.union(meet_halfway(probes.where(is_dense), index.where(is_dense), max_distance))
     verified = (F.col("src") < F.col("dst")) & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance)
-    return probes.join(index.hint("merge"), [*bucket, "slice"]).where(verified).select("src", "dst").distinct()
+    return candidates.where(verified).distinct()
+
+
+def largest_verified_bucket(max_distance: int) -> int:
+    """The number of codes beyond which :func:`meet_halfway` is cheaper than verifying their bucket."""
+    n_probes = sum(_n_probes(N_BITS, n_flips) for n_flips in _even_shares(max_distance, 2))
+    return min(max(CODES_PER_SLICE, PROBE_COST * n_probes), 2**63 - 1)
+
+
+def meet_halfway(askers: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``src`` of ``askers`` with each ``dst`` of ``targets`` within the distance, once or more.
+
+    Both sides flip up to half the distance in every way, and join on the codes that they reach. So
+    only true neighbours meet, and at distance 2 no key has more than 65 rows of either side.
+    """
+
+    def reached(rows: DataFrame, side: str, n_flips: int) -> DataFrame:
+        return rows.select(side).distinct().select(side, F.explode(_within(F.col(side), n_flips)).alias("halfway"))
+
+    forward, backward = _even_shares(max_distance, 2)
+    met = reached(askers, "src", forward).join(reached(targets, "dst", backward).hint("merge"), "halfway")
+    return met.select("src", "dst")
 
 
 def bit_correlation(codes: DataFrame) -> tuple[int, np.ndarray]:
@@ -188,6 +216,24 @@ class ProbePlanner:
                         yield pa.record_batch({"src": some.repeat(len(flips)), "partition": numbers, "key": keys})
 
 
+def _meet_in_buckets(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Each probe's ``src`` with each ``dst`` of its bucket, whose ``size`` decides on the number of slices."""
+    n_slices = F.ceil(F.col("size") / CODES_PER_SLICE)
+    own_slice, each_slice = F.pmod(F.xxhash64("dst"), n_slices), F.explode(F.sequence(F.lit(0), n_slices - 1))
+    index = index.select(*_BUCKET, "dst", own_slice.alias("slice"))
+    probes = probes.select(*_BUCKET, "src", each_slice.alias("slice"))
+    return probes.join(index.hint("merge"), [*_BUCKET, "slice"]).select("src", "dst")
+
+
+def _within(code: Column, n_flips: int) -> Column:
+    """The array of all codes that differ from ``code`` in ``n_flips`` bits at most."""
+    flips = F.expr(f"array(0L, {', '.join(f'shiftleft(1L, {bit})' for bit in range(N_BITS))})")
+    near = F.array(code)
+    for _ in range(n_flips):
+        near = F.array_distinct(F.flatten(F.transform(near, lambda at: F.transform(flips, at.bitwiseXOR))))
+    return near
+
+
 def _by_distance(shares: np.ndarray, max_distance: int) -> np.ndarray:
     """From the share of each value, the share at each distance from it, allowing one more bit at a time."""
     table = np.zeros((len(shares), max_distance + 1))

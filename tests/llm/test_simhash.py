@@ -48,6 +48,24 @@ def test_crowded_buckets_are_sliced_without_loss(spark, monkeypatch, without_bro
     assert tuples(pigeonhole.hamming_links(code_table(spark, codes), 2)) == plain.close_pairs(codes, 2)
 
 
+@pytest.mark.parametrize("max_distance", [1, 2, 3])
+def test_dense_buckets_meet_halfway_without_loss(spark, monkeypatch, capsys, max_distance):
+    monkeypatch.setattr(pigeonhole, "CODES_PER_SLICE", 3)
+    monkeypatch.setattr(pigeonhole, "largest_verified_bucket", lambda distance: 6)
+    codes = clustered_codes()
+    found = pigeonhole.hamming_links(code_table(spark, codes), max_distance)
+    found.explain()
+    assert "halfway" in capsys.readouterr().out
+    assert tuples(found) == plain.close_pairs(codes, max_distance)
+
+
+def test_meeting_halfway_brings_only_neighbours_together(spark):
+    codes = clustered_codes()
+    table = code_table(spark, codes)
+    met = pigeonhole.meet_halfway(table.toDF("src"), table.toDF("dst"), 2)
+    assert tuples(met.where("src < dst")) == sorted(2 * plain.close_pairs(codes, 2))
+
+
 def test_the_allocation_is_the_cheapest_valid_one():
     costs = [np.pad(np.random.default_rng(p).random((50, 4)).cumsum(axis=1), ((0, 0), (1, 0))) for p in range(3)]
     valid = [choice for choice in product(range(-1, 4), repeat=3) if sum(choice) == 3 - 3 + 1]
