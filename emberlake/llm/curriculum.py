@@ -25,7 +25,10 @@ from emberlake.llm.identity import content_key, one_row_per_key
 from emberlake.llm.texts import word_count
 from emberlake.operators.joins import attach, join_null_safe
 from emberlake.operators.ranks import with_running_total
-from emberlake.runtime import checkpoint, measured_checkpoint
+from emberlake.runtime import broadcast_if_small, checkpoint, join_side, measured_checkpoint, sized_checkpoint
+
+# A row that is repeated so often that it has more draws is sent to them, instead of all of them to it.
+DRAWS_PER_KEY = 1000
 
 _QUEUE_ORDER = ["lot", "key", "row_no"]
 
@@ -49,11 +52,12 @@ class Mix:
     def in_training_order(self, position_column: str = "position") -> DataFrame:
         """The input rows, each as often as it is taken, range-sorted by their position.
 
-        The position replaces an input column of the same name.
+        The position replaces an input column of the same name. Among rows of the same id, source
+        and text, the greatest by the other columns stands for all.
         """
         key, position = spare_name(self._rows, "key"), spare_name(self._rows, "drawn_at")
         wanted = self.draws.select(F.col("key").alias(key), F.col("position").alias(position))
-        drawn = one_row_per_key(self._rows.withColumn(key, self._key), key).join(wanted.hint("merge"), key)
+        drawn = _rows_of_draws(self._rows.withColumn(key, self._key), wanted, key)
         return drawn.orderBy(position).withColumn(position_column, F.col(position)).drop(key, position)
 
 
@@ -138,6 +142,17 @@ def time_of_demand(weights: Column, fraction: Column) -> Column:
     return bound(_areas_so_far(weights), invert)
 
 
+def _rows_of_draws(rows: DataFrame, draws: DataFrame, key: str) -> DataFrame:
+    """Join each draw to one row of its ``key``, so that no task makes all copies of a much repeated row."""
+    crowded, n_bytes = sized_checkpoint(draws.groupBy(key).count().where(F.col("count") > DRAWS_PER_KEY).select(key))
+    if not n_bytes:
+        return one_row_per_key(rows, key).join(draws.hint("merge"), key)
+    crowded = join_side(crowded, n_bytes)
+    ordinary = one_row_per_key(rows, key).join(draws.join(crowded, key, "anti").hint("merge"), key)
+    repeated = broadcast_if_small(one_row_per_key(rows.join(crowded, key, "semi"), key))
+    return ordinary.unionByName(draws.join(repeated, key))
+
+
 def _areas_so_far(weights: Column) -> Column:
     """The integral of a schedule up to the end of each phase, with phases one unit long."""
     knots = F.sequence(F.lit(1), F.size(weights) - 1)

@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from emberlake.llm import jobs
+from emberlake.llm import curriculum, jobs
 from emberlake.llm.curriculum import plan_mix, time_of_demand
 from emberlake.runtime import small_table
 from tests.comparison import tuples
@@ -91,6 +91,16 @@ def test_a_budget_beyond_all_supply_takes_everything_to_the_limit(spark):
     assert Counter((row.doc_id, row.text, row.key) for row in rows) == {(1, "a b", "extra"): 4, (None, "c", "extra"): 2}
 
 
+def test_a_much_repeated_row_is_drawn_like_any_other(spark, monkeypatch, either_join):
+    rows = [(i, prose(i, 5), None, "s") if i % 3 else (None, "the same", None, None) for i in range(90)]
+    docs = with_clashing_columns(documents(spark, rows)).withColumn("count", F.lit("extra"))
+    mix = plan_mix(docs, schedules(spark, ("s", [1.0]), (None, [1.0])))
+    plainly = mix.in_training_order().collect()
+    monkeypatch.setattr(curriculum, "DRAWS_PER_KEY", 10)
+    assert sum(row.doc_id is None for row in plainly) == 90
+    assert mix.in_training_order().collect() == plainly
+
+
 def test_reruns_agree_under_any_partitioning_and_seeds_differ(spark):
     docs = documents(spark, [(i, prose(i, 5 + i % 7), None, f"s{i % 2}") for i in range(60)])
     weights = schedules(spark, ("s0", [1.0, 2.0]), ("s1", [3.0]))
