@@ -80,7 +80,9 @@ def write_token_files(
 
     rows = docs.select(named(id_column).cast("bigint").alias("doc_id"), named(text_column).alias("text"))
     order = ["doc_id", F.xxhash64("text")]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("text", readable(F.col("text")))
+    # Their origin lets the repeats of one row fill several ranges. Unlike a row number, a retry reproduces it.
+    ranged = rows.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    ordered = ranged.sortWithinPartitions(*order).select("doc_id", readable(F.col("text")).alias("text"))
     segments = with_running_total(checkpoint(ordered.mapInArrow(write, _SEGMENT)), [], ["file", "offset"], "n_tokens")
     segments.withColumnRenamed("below", "start").drop("total").write.parquet(f"{folder}/index")
     return TokenFiles(spark, folder)

@@ -97,6 +97,15 @@ def test_any_position_of_a_moved_folder_can_be_read(spark, vocabulary, plain_ids
     assert tuples(files.tokens_at(asked)) == [(position, stream[position]) for position in inside]
 
 
+def test_the_repeats_of_one_row_are_written_by_several_tasks(spark, vocabulary, plain_ids, tmp_path, spark_conf):
+    spark_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    docs = spark.range(600, numPartitions=12).selectExpr("if(id IN (0, 599), id, 7) AS doc_id", "'the same' AS text")
+    files, n_tokens = write_token_files(docs, tmp_path / "tokens", vocabulary, 2), len(plain_ids("the same")) + 1
+    assert max(row.n_documents for row in files.index.collect()) <= 300
+    expected = [(i * n_tokens, doc_id) for i, doc_id in enumerate([0, *[7] * 598, 599])]
+    assert tuples(files.documents(), "start", "doc_id") == expected
+
+
 def test_a_cut_off_file_is_noticed(spark, vocabulary, tmp_path):
     files = write_token_files(texts(spark, [prose(1, 50)]), tmp_path / "tokens", vocabulary, 2)
     (path,) = (tmp_path / "tokens").glob("*.dac")
