@@ -17,7 +17,7 @@ from pyspark.sql.types import NumericType
 from emberlake.functions.coerce import to_number
 from emberlake.functions.names import named, quoted
 from emberlake.functions.planar import POINT, cell_index, each_cell_index
-from emberlake.operators.joins import attach
+from emberlake.operators.joins import attach, join_null_safe
 from emberlake.runtime import across_cores, broadcast_if_small, join_side, measured_checkpoint
 
 # The most pieces that one row of the index carries. Any beyond it are tested through a join.
@@ -26,7 +26,11 @@ PIECES_PER_CELL = 32
 # Degrees by which an edge's computed extent in a grid row is widened against rounding.
 _MARGIN = 1e-9
 
+# How many times finer the grids within a crowded cell are. Each piece takes the one that suits its size.
+_ZOOMS = [4**power for power in range(6)]
+
 _CELL = ["_column", "_row"]
+_SUBCELL = [*_CELL, "_zoom", "_x", "_y"]
 
 
 def polygon_rings(shapes: DataFrame) -> DataFrame:
@@ -68,7 +72,8 @@ class PolygonIndex:
     ) -> None:
         self._label = list(label)
         self._scale = float(cells_per_degree)
-        edges = self._edges_by_cell(shapes.select(*label, "polygons"))
+        self._shapes = shapes.select(*label, "polygons")
+        edges = self._edges_by_cell(self._shapes)
         edges = across_cores(edges, "_row") if from_one_file else edges.repartition(label[0], "_row")
         self._pieces = self._cut(edges)
         cells, measured = measured_checkpoint(
@@ -173,23 +178,49 @@ class PolygonIndex:
         )
 
     def _search_remaining_pieces(self, found: DataFrame) -> DataFrame:
-        """Test the points that no packed piece of a crowded cell holds against all its pieces.
+        """Test the points that no packed piece of a crowded cell holds against the pieces near them.
 
         Repeats of a point, and copies of an outline, are tested only once.
         """
-        unsettled = broadcast_if_small(found.where("_crowded AND _found IS NULL").select(*POINT, *_CELL).distinct())
-        later = (
-            self._pieces.join(unsettled.select(*_CELL), _CELL, "semi")
+        places = found.where("_crowded AND _found IS NULL").select(*POINT, *_CELL).distinct()
+        x, y = (F.floor(F.col(name) * self._scale * F.col("_zoom")) for name in ("longitude", "latitude"))
+        zoomed = places.withColumn("_zoom", F.explode(F.lit(_ZOOMS)))
+        unsettled = broadcast_if_small(zoomed.withColumns({"_x": x, "_y": y}))
+        outlines = (
+            self._pieces.join(unsettled.where("_zoom = 1").select(*_CELL), _CELL, "semi")
             .groupBy(*_CELL, "piece.odd", F.sort_array("piece.edges").alias("edges"))
             .agg(F.min("piece.label").alias("label"))
             .selectExpr(*_CELL, "struct(label, odd, edges) AS piece")
-            .join(unsettled, _CELL)
+        )
+        later = (
+            self._pieces_by_subcell(outlines)
+            .join(unsettled, _SUBCELL)
             .where(self._piece_holds_point())
             .groupBy(*POINT)
             .agg(F.min("piece.label").alias("_found_later"))
         )
         return attach(found, later, POINT)
 
+    def _pieces_by_subcell(self, pieces: DataFrame) -> DataFrame:
+        """Repeat each piece for the subcells, nine at most, that the box around its shape touches."""
+        shape_id, zoom = self._label[0], F.col("_zoom")
+        corners = self._shapes.selectExpr(f"{shape_id} AS _shape", "polygons")
+        corners = polygon_rings(corners).select("_shape", F.explode("ring").alias("at"))
+        x, y = (F.get("at", axis) * self._scale for axis in (0, 1))
+        boxes = corners.groupBy("_shape").agg(F.array(F.min(x), F.max(x), F.min(y), F.max(y)).alias("_box"))
+        west, east, south, north = (
+            F.least(F.greatest(F.col("_box")[side], F.col(cell)), F.col(cell) + 1)
+            for side, cell in enumerate(["_column", "_column", "_row", "_row"])
+        )
+        fitting = F.filter(F.lit(_ZOOMS), lambda finer: finer * F.greatest(east - west, north - south) <= 2)
+        return (
+            join_null_safe(pieces.withColumn("_shape", F.col("piece.label")[shape_id]), boxes.hint("merge"), ["_shape"])
+            .withColumn("_zoom", F.array_max(fitting))
+            .withColumn("_x", F.explode(F.sequence(F.floor(west * zoom), F.floor(east * zoom))))
+            .withColumn("_y", F.explode(F.sequence(F.floor(south * zoom), F.floor(north * zoom))))
+            .select(*_SUBCELL, "piece")
+        )
+
     def _piece_holds_point(self) -> str:
         """SQL for whether the point lies in or on the polygon that ``piece`` was cut from.
 

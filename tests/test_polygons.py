@@ -159,3 +159,18 @@ def test_border_distances_count_the_fewest_steps(spark):
     row_of_squares = [[[rectangle(x, 0, x + 1, 1)]] for x in (0, 1, 2, 3, 9)]
     distances = border_distances(shapes_of(spark, row_of_squares), max_hops=2)
     assert tuples(distances.where("origin IN (0, 4)")) == [(0, 0, 0), (0, 1, 1), (0, 2, 2), (4, 4, 0)]
+
+
+def test_parcels_of_all_sizes_in_crowded_cells_are_found(spark, either_join):
+    """Squares and points lie on a lattice around the corner of four cells, so many points are on borders."""
+    unit, sides = 1 / 1024, [1] * 600 + [3] * 200 + [17] * 12 + [45, 700]
+    squares = [(i, (i * 37 % 101 - 50) * unit, (i * 53 % 97 - 48) * unit, side * unit) for i, side in enumerate(sides)]
+    outlines = [(i, [[[[x, y], [x + d, y], [x + d, y + d], [x, y + d], [x, y]]]]) for i, x, y, d in squares]
+    places = [(x * unit / 2, y * unit / 2) for x in range(-110, 110, 5) for y in range(-110, 110, 5)]
+    shapes = small_table(spark, outlines, "shape_id int, polygons array<array<array<array<double>>>>")
+    points = small_table(spark, places, "longitude double, latitude double")
+    expected = [
+        (px, py, next((i for i, x, y, d in squares if x <= px <= x + d and y <= py <= y + d), None))
+        for px, py in places
+    ]
+    assert sorted(map(tuple, PolygonIndex(shapes, ["shape_id"], 1).locate(points).collect())) == expected
