@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.arrays import bound, running
 from emberlake.functions.names import named
-from emberlake.llm.spans import masked
+from emberlake.llm.spans import between, masked, paged
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 40
@@ -209,25 +209,39 @@ def mask_personal_data(
 
 
 def _spans_of(text: Column, recognizer: Recognizer) -> Column:
-    """One element per candidate: its scored span, or null if it isn't confirmed.
+    """The confirmed candidates, each scored by the text on both sides, whatever other candidates lie in it."""
+
+    def span(place: Column, pages: Column) -> Column:
+        start, end = place["start"], place["end"]
+        before = between(pages, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+        context = F.concat_ws(" ", before, between(pages, end, end + CONTEXT_CHARS))
+        return F.struct(
+            F.lit(recognizer.kind).alias("kind"),
+            start.alias("start"),
+            end.alias("end"),
+            bound(context, lambda context: _score(context, recognizer)).alias("score"),
+        )
+
+    def score_if_any(places: Column) -> Column:
+        scored = bound(paged(text), lambda pages: F.transform(places, lambda place: span(place, pages)))
+        return F.when(F.size(places) > 0, scored).otherwise(F.array())
+
+    return bound(_confirmed_places(text, recognizer), score_if_any)
+
+
+def _confirmed_places(text: Column, recognizer: Recognizer) -> Column:
+    """The ``start`` and ``end`` of each candidate that is confirmed.
 
     Spark gives the matches and the gaps between them, and their lengths add up to the offsets.
     """
 
     def locate(matches: Column, gaps: Column) -> Column:
-        def span(end: Column, i: Column) -> Column:
-            reach = F.lit(CONTEXT_CHARS)
-            context = F.concat_ws(" ", F.right(gaps[i], reach), F.left(gaps[i + 1], reach))
-            fields = F.struct(
-                F.lit(recognizer.kind).alias("kind"),
-                (end - F.length(matches[i])).alias("start"),
-                end.alias("end"),
-                bound(context, lambda context: _score(context, recognizer)).alias("score"),
-            )
+        def place(end: Column, i: Column) -> Column:
+            fields = F.struct((end - F.length(matches[i])).alias("start"), end.alias("end"))
             return F.when(recognizer.confirms(matches[i]), fields)
 
         strides = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        return F.transform(running(strides, operator.add), span)
+        return F.filter(F.transform(running(strides, operator.add), place), lambda found: found.isNotNull())
 
     def locate_if_any(matches: Column) -> Column:
         located = bound(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps))

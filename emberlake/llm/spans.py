@@ -27,6 +27,18 @@ def listing(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def paged(text: Column) -> Column:
+    """``text`` as the array of pages that :func:`between` reads."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}+"), 0)
+
+
+def between(pages: Column, start: Column, end: Column) -> Column:
+    """The characters of a :func:`paged` text from ``start`` to ``end``, which may lie beyond the last."""
+    first, last = F.floor(start / _PAGE).cast("int"), F.floor(end / _PAGE).cast("int")
+    touched = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
+    return F.substring(touched, start % _PAGE + 1, end - start)
+
+
 def masked(text: Column, spans: Column, mask: Callable[[Column], Column]) -> Column:
     """``text`` with each span replaced by the ``mask`` of its kind.
 
@@ -34,22 +46,17 @@ def masked(text: Column, spans: Column, mask: Callable[[Column], Column]) -> Col
     """
 
     def rewrite(ordered: Column, reach: Column, pages: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            first, last = F.floor(start / _PAGE).cast("int"), F.floor(end / _PAGE).cast("int")
-            touched = F.array_join(F.slice(pages, first + 1, last - first + 1), "")
-            return F.substring(touched, start % _PAGE + 1, end - start)
-
         def lead_in_and_mask(span: Column, i: Column) -> Column:
             covered = F.coalesce(F.get(reach, i - 1), F.lit(0))
-            return F.when(span["start"] >= covered, F.concat(between(covered, span["start"]), mask(span["kind"])))
+            lead_in = between(pages, covered, span["start"])
+            return F.when(span["start"] >= covered, F.concat(lead_in, mask(span["kind"])))
 
         tail = F.substr(text, F.array_max(reach) + 1)
         return F.concat(F.array_join(F.transform(ordered, lead_in_and_mask), ""), tail)
 
     def rewrite_if_needed(ordered: Column) -> Column:
         reach = running(ordered["end"], F.greatest)
-        pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}+"), 0)
-        rewritten = bound(reach, lambda reach: bound(pages, lambda pages: rewrite(ordered, reach, pages)))
+        rewritten = bound(reach, lambda reach: bound(paged(text), lambda pages: rewrite(ordered, reach, pages)))
         return F.when(F.size(ordered) > 0, rewritten).otherwise(text)
 
     by_place = F.transform(spans, lambda span: F.struct(*[span[name].alias(name) for name in ("start", "end", "kind")]))

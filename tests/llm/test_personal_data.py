@@ -54,6 +54,26 @@ def test_checksums_confirm_and_context_adjusts(spark):
     assert {text: [(span.kind, span.score) for span in spans] for text, spans in zip(cases, found)} == cases
 
 
+def test_one_context_word_reaches_past_other_numbers(spark):
+    cases = {
+        "SSN: 123-45-6789, 234-56-7890": "SSN: [SSN], [SSN]",
+        "SSN: 666-45-6789, 234-56-7890": "SSN: 666-45-6789, [SSN]",
+        "123-45-6789, 234-56-7890 (SSN)": "[SSN], [SSN] (SSN)",
+        "call 202-555-0147 or 202-555-0148": "call [NATIONAL_PHONE] or [NATIONAL_PHONE]",
+        "Amex exp 12/25: 378282246310005": "Amex exp 12/25: [SHORT_CARD]",
+    }
+    assert by_id(mask_personal_data(texts(spark, list(cases))), "text") == list(cases.values())
+
+
+def test_context_is_forty_characters_on_each_side_anywhere_in_a_text(spark):
+    cases = {}
+    for lead in ("\U0001f600" * n for n in (0, *range(965, 1030, 4))):
+        for reach in (40, 41):
+            filler = " 666-45-6789 ".center(reach - len("ssn"), "\n")
+            cases[f"{lead}ssn{filler}123-45-6789"] = cases[f"{lead}123-45-6789{filler}ssn"] = int(reach == 40)
+    assert [len(spans) for spans in spans_in(spark, list(cases))] == list(cases.values())
+
+
 def test_callers_choose_recognizers_and_the_least_score(spark):
     badge = Recognizer("badge", "B-[A-Z]{3}", 0.5, supporting="badge")
     found = spans_in(spark, ["B-ABC a@b.c", "badge B-ABC"], recognizers=[badge], min_score=0.7)
