@@ -38,8 +38,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def piecewise_hash(text: Column) -> Column:
     """The fingerprint of a whole text, at most about 140 characters. A null text is empty: ``3::``.
 
-    The block size is the largest that cuts the text into at least half a signature's worth of
-    chunks. The last letter covers all that is left, so every byte counts.
+    The block size is halved until the text gives half a signature's worth of letters, then doubled
+    while it gives too many, so no signature is cut short. A chunk that has occurred before shares
+    the letter of the next new one: every byte counts, but repeats can't crowd out the rest.
     """
     return by_text(text, _fingerprint, pa.string())
 
@@ -90,24 +91,34 @@ def _fingerprint(data: bytes) -> str:
     block_size = SMALLEST_BLOCK
     while block_size * SIGNATURE_LENGTH < len(data):
         block_size *= 2
-    while True:
-        fine, coarse = _signatures(data, block_size)
-        if len(fine) >= SIGNATURE_LENGTH // 2 or block_size == SMALLEST_BLOCK:
-            return f"{block_size}:{fine}:{coarse}"
+    fine, coarse = _signatures(data, block_size)
+    while len(fine) < SIGNATURE_LENGTH // 2 and block_size > SMALLEST_BLOCK:
         block_size //= 2
+        fine, coarse = _signatures(data, block_size)
+    while max(len(fine), len(coarse)) > SIGNATURE_LENGTH:
+        block_size *= 2
+        fine, coarse = _signatures(data, block_size)
+    return f"{block_size}:{fine}:{coarse}"
 
 
 def _signatures(data: bytes, block_size: int) -> list[str]:
-    """The signatures at a block size and at its double. A chunk's hash is the sum of its rolling hashes."""
-    sums_at_cuts: dict[int, list[int]] = {block_size: [0], 2 * block_size: [0]}
-    total = np.uint64(0)
+    """The whole signatures at a block size and at its double. A chunk's hash is the sum of its rolling hashes."""
+    # Per size: for each distinct chunk, the sum of all rolling hashes up to the end of its first occurrence.
+    first_ends: dict[int, dict[int, int]] = {block_size: {}, 2 * block_size: {}}
+    last_cut, total = dict.fromkeys(first_ends, 0), 0
     for hashes in _rolling_hashes(data):
-        sums = hashes.cumsum() + total
-        for size, cuts in sums_at_cuts.items():
-            cuts += sums[hashes < np.uint64(2**64 // size)][: SIGNATURE_LENGTH - len(cuts)].tolist()
-        total = sums[-1]
-    ends = (np.array(cuts if cuts[-1] == total else [*cuts, total], np.uint64) for cuts in sums_at_cuts.values())
-    return [_LETTERS[_scrambled(sums[1:] - sums[:-1]) >> np.uint64(58)].tobytes().decode() for sums in ends]
+        sums = hashes.cumsum() + np.uint64(total)
+        for size, ends in first_ends.items():
+            for cut in sums[hashes < np.uint64(2**64 // size)].tolist():
+                ends.setdefault((cut - last_cut[size]) % 2**64, cut)
+                last_cut[size] = cut
+        total = int(sums[-1])
+    return [_letters([0, *ends.values()], total) for ends in first_ends.values()]
+
+
+def _letters(sums_at_cuts: list[int], total: int) -> str:
+    sums = np.array(sums_at_cuts if sums_at_cuts[-1] == total else [*sums_at_cuts, total], np.uint64)
+    return _LETTERS[_scrambled(sums[1:] - sums[:-1]) >> np.uint64(58)].tobytes().decode()
 
 
 def _rolling_hashes(data: bytes) -> Iterator[np.ndarray]:

@@ -28,15 +28,22 @@ def plain_fingerprint(text: str | None) -> str:
 
     def signature(block_size: int) -> str:
         chunks, limit = [0], 2**64 // block_size
+        seen, since_cut = set(), 0
         for value in hashes:
             chunks[-1] += value
-            if value < limit and len(chunks) < 64:
-                chunks.append(0)
+            since_cut += value
+            if value < limit:
+                if since_cut not in seen:
+                    chunks.append(0)
+                seen.add(since_cut)
+                since_cut = 0
         return "".join(LETTERS[scrambled(chunk) >> 58] for chunk in chunks if chunk)
 
     size = next(3 << power for power in range(40) if 64 * (3 << power) >= len(hashes))
     while size > 3 and len(signature(size)) < 32:
         size //= 2
+    while max(len(signature(size)), len(signature(2 * size))) > 64:
+        size *= 2
     return f"{size}:{signature(size)}:{signature(2 * size)}"
 
 
@@ -61,6 +68,19 @@ def test_likeness_falls_with_the_size_of_the_edit(spark):
     assert same == 1 > shifted > 0.9 and 0.3 < replaced < 0.75 and 0.3 < doubled < 0.75 and unrelated == 0
 
 
+def test_a_repeated_opening_does_not_hide_the_body(spark):
+    body, other = prose(1, 2000), prose(2, 2000)
+    openings = [f"{prose(seed, 15)}\n" * 100 for seed in range(100, 130)]
+    assert max(likenesses(spark, [(opening + body, opening + other) for opening in openings])) == 0
+    assert min(likenesses(spark, [(opening + body, body) for opening in openings])) > 0.7
+
+
+def test_an_opening_of_many_different_chunks_does_not_use_up_the_signature(spark):
+    body, other = prose(1, 2000), prose(2, 2000)
+    openings = ["".join(f"{i} {prose(seed, 5)}\n" for i in range(100)) for seed in range(100, 160)]
+    assert max(likenesses(spark, [(opening + body, opening + other) for opening in openings])) < 0.5
+
+
 def test_the_end_of_a_long_text_counts(spark):
     first, second = by_id(with_fingerprint(texts(spark, [LONG_TEXT + "a", LONG_TEXT + "b"])), "fingerprint")
     assert first != second and first[:30] == second[:30]
