@@ -8,6 +8,7 @@ characters. Digests and identifiers tokenize badly too but aren't secret, so the
 from __future__ import annotations
 
 import base64
+import math
 import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -36,12 +37,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The characters of base64, its variant for addresses, and so of nearly all keys.
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 
-# Strings that look random and are public: UUIDs, hex digests from MD5 to SHA-512, and ULIDs.
+# Passwords have symbols too: all of printable ASCII but the space.
+_PASSWORD_CHARACTER = "[!-~]"
+
+# A digit beside a letter, or a capital within a word. Short runs and passwords without either count as language.
+_MIXED = "[0-9][A-Za-z]|[A-Za-z][0-9]|[a-z][A-Z]"
+
+# Strings that look random and are public: UUIDs, hex digests from MD5 to SHA-512, ULIDs and hex numbers.
 _PUBLIC_ID = re.compile(
     r"(?<![A-Za-z0-9])(?:"
     r"(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})"
     r"|(?i:(?:0x)?(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}))"
     r"|[0-7][0-9A-HJKMNP-TV-Z]{25}"
+    r"|0x[0-9a-fA-F]{1,8}"
     r")(?![A-Za-z0-9])"
 )
 
@@ -53,7 +61,19 @@ _LEAD_IN_CHARS = 16
 
 # One part of an identifier or path: a word in one case, or words in camel case, with numbers only at their ends.
 _NAME_PART = re.compile(r"[0-9]*+(?:[A-Z]++|[a-z]*+(?:[A-Z]{1,6}+[a-z]{2,}+[0-9]{0,3}+)*+[A-Z]{0,4}+)[0-9]*+")
-_NAME_SEPARATOR = re.compile(r"[+/_=-]")
+_NAME_SEPARATOR = re.compile(r"%[0-9A-F]{2}|\\(?i:x[0-9a-f]{2}|u[0-9a-f]{4})|[^A-Za-z0-9]")
+
+# Away from words, these symbols separate nothing: the short bits between them would all pass for names.
+_INNER_SYMBOL = re.compile("(?<![a-z]{4})(?!%[0-9A-F]{2})[!#$%&*?@^~](?![a-z]{4})")
+
+# Punctuation, a word beside it and a quoted name belong to the sentence, address or code around a password.
+_PUNCTUATION = ".,:;=|()[]{}<>\"'`"
+_SIGN = f"[{re.escape(_PUNCTUATION)}]"
+_WORD = rf"(?:[a-z]*+(?:[A-Z][a-z]{{2,}}+)++|[a-z]{{3,}}+|[A-Z]{{3,}}+|(?i:{_DIGEST_NAME}|base64))"
+_SURROUNDING_WORD = re.compile(
+    rf"(?<![A-Za-z0-9]){_WORD}(?={_SIGN})|(?<={_SIGN}){_WORD}(?![A-Za-z0-9])|(?:^|[?&])[a-z]++(?==)"
+    r"""|["']\w++["']:|["'],["']"""
+)
 
 # Merging is slow on very long strings, so their tokens are counted in stretches.
 _STRETCH_CHARS = 1024
@@ -68,7 +88,8 @@ class SecretScanner:
 
     Args:
         ranks_path: A tiktoken rank file. It is read once and sent with the tasks.
-        min_length: The shortest run of key characters that is tested for being random.
+        min_length: A shorter run is judged as if it had this length, so it needs as many tokens and
+            hence shorter ones. By default that is ten tokens: 1.6 characters each in a run of 16.
         max_chars_per_token: A run is random if its tokens are no longer than this on average.
             Random base64 has about 1.3, random hex about 1.7 and English about 4. A run of letters
             in one case counts as a word whatever its tokens, since rare languages tokenize as badly.
@@ -76,11 +97,15 @@ class SecretScanner:
 
     def __init__(self, ranks_path: str | Path, min_length: int = 20, max_chars_per_token: float = 2.0) -> None:
         self._ranks = Path(ranks_path).read_bytes()
-        self._max_chars_per_token = max_chars_per_token
+        self._min_length, self._max_chars_per_token = min_length, max_chars_per_token
         self._formats = {kind: (re.compile(pattern, re.ASCII), n) for kind, (pattern, n) in KNOWN_FORMATS.items()}
         run = f"{_KEY_CHARACTER}{{{min_length},}}"
-        self._candidate = re.compile(f"(?<!{_KEY_CHARACTER}){run}={{0,2}}")
-        self._anything = "|".join(f"(?:{pattern})" for pattern in (run, *(p for p, _ in KNOWN_FORMATS.values())))
+        # A token has one character at least, so nothing shorter could have enough of them.
+        shortest = math.ceil(min_length / max_chars_per_token)
+        key, password = _KEY_CHARACTER, _PASSWORD_CHARACTER
+        self._key = re.compile(f"(?<!{key})(?={key}{{{shortest}}})(?={run}|{key}*?(?:{_MIXED})){key}+={{0,2}}")
+        self._password = re.compile(f"(?<!{password})(?={password}{{{shortest}}}){password}*?(?:{_MIXED}){password}*")
+        self._anything = "|".join(f"(?:{p})" for p in (run, _MIXED, *(p for p, _ in KNOWN_FORMATS.values())))
 
     def spans(self, text: Column) -> Column:
         """The secrets in a whole text by start, then kind; none in a null or empty one.
@@ -106,11 +131,21 @@ class SecretScanner:
         spans, covered = list(self._known_formats(text)), bytearray(len(text))
         for _, start, end, _ in spans:
             covered[start:end] = b"\1" * (end - start)
-        for run in self._candidate.finditer(text):
-            if 0 in covered[run.start() : run.end()] and not _is_harmless(run) and self._is_random(run[0], encoding):
-                spans.append((RANDOM_KIND, run.start(), run.end(), run.start()))
+        for start, end in self._candidates(text):
+            run = text[start:end]
+            if 0 in covered[start:end] and not _is_harmless(text, start, end) and self._is_random(run, encoding):
+                spans.append((RANDOM_KIND, start, end, start))
+                covered[start:end] = b"\1" * len(run)
         return sorted(spans, key=lambda span: span[1])
 
+    def _candidates(self, text: str) -> Iterator[tuple[int, int]]:
+        """The runs with symbols come first, so that a password is taken whole and not by the keys in it."""
+        for run in self._password.finditer(text):
+            for start, end in _without_surroundings(run):
+                if self._password.match(text[start:end]) and not self._key.fullmatch(text[start:end]):
+                    yield start, end
+        yield from (run.span() for run in self._key.finditer(text))
+
     def _known_formats(self, text: str) -> Iterator[Span]:
         for kind, (pattern, min_length) in self._formats.items():
             for match in pattern.finditer(text):
@@ -119,7 +154,8 @@ class SecretScanner:
 
     def _is_random(self, run: str, encoding: tiktoken.Encoding) -> bool:
         stretches = (run[i : i + _STRETCH_CHARS] for i in range(0, len(run), _STRETCH_CHARS))
-        return len(run) <= self._max_chars_per_token * sum(len(encoding.encode_ordinary(part)) for part in stretches)
+        n_tokens = sum(len(encoding.encode_ordinary(part)) for part in stretches)
+        return max(len(run), self._min_length) <= self._max_chars_per_token * n_tokens
 
 
 def with_secrets(
@@ -145,9 +181,18 @@ def mask_secrets(
     return with_secrets(docs, scanner, text_column, found).withColumn(text_column, cleaned).drop(found)
 
 
-def _is_harmless(run: re.Match[str]) -> bool:
+def _without_surroundings(run: re.Match[str]) -> Iterator[tuple[int, int]]:
+    """The start and end of each piece of a run between surrounding words, less the punctuation at its ends."""
+    edges = [0, *(edge for word in _SURROUNDING_WORD.finditer(run[0]) for edge in word.span()), len(run[0])]
+    for first, last in zip(edges[::2], edges[1::2]):
+        piece = run[0][first:last].lstrip(_PUNCTUATION)
+        start = run.start() + last - len(piece)
+        yield start, start + len(piece.rstrip(_PUNCTUATION))
+
+
+def _is_harmless(text: str, start: int, end: int) -> bool:
     """Whether a run is a digest, or made of nothing but public ids, words and numbers."""
-    lead_in = run.string[max(0, run.start() - _LEAD_IN_CHARS) : run.start()]
-    if _NAMED_DIGEST.match(run[0]) or _DIGEST_LEAD_IN.search(lead_in):
+    run, lead_in = text[start:end], text[max(0, start - _LEAD_IN_CHARS) : start]
+    if _NAMED_DIGEST.match(run) or _DIGEST_LEAD_IN.search(lead_in):
         return True
-    return all(map(_NAME_PART.fullmatch, _NAME_SEPARATOR.split(_PUBLIC_ID.sub("", run[0]))))
+    return all(map(_NAME_PART.fullmatch, _NAME_SEPARATOR.split(_INNER_SYMBOL.sub("", _PUBLIC_ID.sub("", run)))))

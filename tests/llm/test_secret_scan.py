@@ -52,6 +52,34 @@ def test_random_keys_of_unknown_format_are_found(spark, scanner, alphabet):
     assert sum(("random", 6, 38) in spans for spans in found) >= 285
 
 
+@pytest.mark.parametrize(("symbols", "length"), [("", 16), ("", 19), ("!#$%&*?@^~", 16), ("!#$%&*?@^~", 32)])
+def test_short_keys_and_passwords_with_symbols_are_found_whole(spark, scanner, symbols, length):
+    chance = random.Random(3)
+    keys = ["".join(chance.choices(ascii_letters + digits + symbols, k=length)) for _ in range(300)]
+    found = spans_in(spark, scanner, [f"é use {key} here" for key in keys])
+    assert sum(spans == [("random", 6, 6 + length)] for spans in found) >= 285
+
+
+def test_a_password_is_masked_without_what_surrounds_it(spark, scanner):
+    frames = ["use (%s).", "myToken=%s", "PASSWORD=%s", '{"pw":"%s"}', "login(%s)", "https://example.com/a?k=%s&page=2"]
+    values = [frame % secret for secret in ("q7Z!x2'L#mV9;pK(d4R", MADE_UP_KEY) for frame in frames]
+    assert by_id(mask_secrets(texts(spark, values), scanner), "text") == [frame % "[SECRET]" for frame in frames] * 2
+
+
+def test_code_addresses_and_times_are_not_taken_for_passwords(spark, scanner):
+    harmless = [
+        "for(i=0;i<n2;i++){x1[i]=y2[i]*z3;}",
+        "https://example.com/wiki/%C3%A9t%C3%A9?lang=fr&page2=3#top",
+        "jane.doe42@mail2.example.com",
+        "2025-06-23T06:00:00.000Z",
+        "i18n.toLocaleString(x1,y1)",
+        "{0x1d6a8:0x3b1,0x1d6a9:0x3b2}",
+        r"b'\x1f\x8b\x08ϊ'",
+        '{"id":"a1b2","n":3,"ok":["c3d4","e5f6"]}',
+    ]
+    assert spans_in(spark, scanner, harmless) == [[] for _ in harmless]
+
+
 def test_digests_identifiers_and_words_are_left_alone(spark, scanner):
     harmless = [
         "id 123e4567-e89b-12d3-a456-426614174000",
