@@ -82,13 +82,14 @@ def raw_name(name: str, feed: Feed) -> str:
     return f"_raw_{name}" if name in _KEPT_RAW[feed] else name
 
 
-def latest(raw: DataFrame, feed: Feed) -> DataFrame:
+def latest(raw: DataFrame, feed: Feed, by_part: bool = False) -> DataFrame:
     """The one raw row that counts for each key: the last loaded, whole, nulls included.
 
     Within a load the greatest row by the feed columns wins, so input order never matters.
+    With ``by_part``, the rows come grouped as the stored table keeps them.
     """
     precedence = existing(raw, ["_ingested_at", *feed.value_columns])
-    return greatest_per_key(raw, existing(raw, feed.key), precedence)
+    return greatest_per_key(raw, existing(raw, feed.key), precedence, F.expr(_PARTS[feed]) if by_part else None)
 
 
 def latest_per_load(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -108,14 +109,14 @@ def conform(raw: DataFrame, feed: Feed) -> DataFrame:
     return raw.withColumns({raw_name(name, feed): F.col(name) for name in _KEPT_RAW[feed]} | typed)
 
 
-def clean(raw: DataFrame, feed: Feed, days: DateSpan | None = None) -> DataFrame:
-    """The latest row of each key, typed: all, or those dated on ``days``.
+def clean(raw: DataFrame, feed: Feed, days: DateSpan | None = None, by_part: bool = False) -> DataFrame:
+    """The latest row of each key, typed: all, on request grouped ``by_part``, or those dated on ``days``.
 
     Keys are compared raw, so choosing comes before converting.
     """
     rows = raw.drop("_source", "ingest_date")
     if days is None:
-        winners = latest(rows, feed)
+        winners = latest(rows, feed, by_part)
     elif feed is EVENTS:
         winners = _latest_events_around(rows, days)
     else:
@@ -170,9 +171,9 @@ def rebuild(
     The table records the version of bronze, and ``map_identity`` as the name of ``regions``.
     """
     source = bronze.table(lake, feed)
-    version = source.version()
-    rows = stamp(with_region(clean(source.read(version), feed), regions))
-    table(lake, feed).replace(rows, token, inputs={source.layer: version, **(map_identity or {})})
+    version, grouped = source.version(), not regions.moves_points
+    rows = stamp(with_region(clean(source.read(version), feed, by_part=grouped), regions))
+    table(lake, feed).replace(rows, token, {source.layer: version, **(map_identity or {})}, grouped)
 
 
 def refresh(lake: Lake, feed: Feed, regions: PolygonIndex, map_identity: Inputs, by_load: bool = True) -> None:

@@ -4,24 +4,76 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.names import named, spare_name
 
+# So many rows are sorted in a task's memory.
+_ROWS_PER_TASK = 250_000
+_MOST_TASKS = 100_000
 
-def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+# A bucket of key hashes that has so many rows more than the mean holds a hot key.
+HOT_ROWS = 20_000
+_HASH_BUCKETS = 1024
+
+
+def greatest_per_key(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str], together: Column | None = None
+) -> DataFrame:
     """Of the rows that share ``key``, keep the greatest by ``precedence``, with null lowest.
 
     Null keys are equal to each other. Spark applies the top-1 filter before the shuffle too, so
     a hot key sends one row per input partition. The key's hash leads the sort because ids that
     begin alike would otherwise have to be compared in full.
+
+    ``together`` must follow from the key. Rows that agree in it end up in the same or neighbouring
+    partitions, so that they can be written to its folders without a second shuffle.
+    """
+    place = spare_name(rows, "place")
+    arranged, helpers = _arranged(rows, key, precedence, together)
+    best_first = Window.partitionBy(*helpers, *map(named, key)).orderBy(*_descending(precedence or key))
+    return arranged.withColumn(place, F.row_number().over(best_first)).where(F.col(place) == 1).drop(*helpers, place)
+
+
+def greatest_so_far(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str], since: str, until: str, together: Column
+) -> DataFrame:
+    """:func:`greatest_per_key` of the rows up to each value of the column ``since``, in one shuffle.
+
+    Every row that is ever the greatest is kept once. Its new column ``until`` is the value from
+    which a greater row takes its place, or null if none does.
+    """
+    arranged, helpers = _arranged(rows, key, precedence, together, apart=[since])
+    best_first = Window.partitionBy(*helpers, *map(named, key)).orderBy(*_descending(precedence), named(since))
+    outranked = F.min(named(since)).over(best_first.rowsBetween(Window.unboundedPreceding, -1))
+    ever_greatest = named(until).isNull() | (named(until) > named(since))
+    return arranged.withColumn(until, outranked).where(ever_greatest).drop(*helpers)
+
+
+def _descending(names: Sequence[str]) -> list[Column]:
+    return [named(name).desc() for name in names]
+
+
+def _arranged(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str], together: Column | None, apart: Sequence[str] = ()
+) -> tuple[DataFrame, list[str]]:
+    """The rows with the helper columns that lead a window over their key, and the names of those.
+
+    With ``together`` they are dealt into ranges of equal size, which split a large value of it and
+    pack small ones. That leaves Spark no top-1 filter before the shuffle, so hot keys are counted
+    first and cut down to their greatest row for each value of the ``apart`` columns.
     """
-    group, key_hash, place = [named(name) for name in key], spare_name(rows, "key_hash"), spare_name(rows, "place")
-    best_first = Window.partitionBy(key_hash, *group).orderBy(*[named(name).desc() for name in precedence or key])
-    return (
-        rows.withColumn(key_hash, F.xxhash64(*group))
-        .withColumn(place, F.row_number().over(best_first))
-        .where(F.col(place) == 1)
-        .drop(key_hash, place)
-    )
+    key_hash, group = spare_name(rows, "key_hash"), spare_name(rows, "group")
+    hashed = F.xxhash64(*map(named, key))
+    if together is None:
+        return rows.withColumn(key_hash, hashed), [key_hash]
+    bucket = F.pmod(hashed, _HASH_BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(sizes.values())
+    if hot := [number for number, size in sizes.items() if size > n_rows / _HASH_BUCKETS + HOT_ROWS]:
+        thinned = greatest_per_key(rows.where(bucket.isin(hot)), [*key, *apart], precedence)
+        rows = rows.where(~bucket.isin(hot)).unionByName(thinned)
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, min(n_rows // _ROWS_PER_TASK, _MOST_TASKS))
+    ranges = rows.withColumns({key_hash: hashed, group: together}).repartitionByRange(n_tasks, group, key_hash)
+    return ranges, [key_hash, group]

@@ -18,7 +18,7 @@ from emberlake.functions.coerce import to_number
 from emberlake.functions.names import named, quoted
 from emberlake.functions.planar import POINT, cell_index, each_cell_index
 from emberlake.operators.joins import attach, join_null_safe
-from emberlake.runtime import across_cores, broadcast_if_small, join_side, measured_checkpoint
+from emberlake.runtime import across_cores, broadcast_if_small, broadcast_limit, join_side, measured_checkpoint
 
 # The most pieces that one row of the index carries. Any beyond it are tested through a join.
 PIECES_PER_CELL = 32
@@ -65,6 +65,9 @@ class PolygonIndex:
             is the same for any size.
         from_one_file: Whether all shapes come from one document. A task can then take all edges
             of a grid row, which saves a shuffle.
+
+    Attributes:
+        moves_points: Whether :meth:`locate` may shuffle the points, or leaves each in its partition.
     """
 
     def __init__(
@@ -82,6 +85,7 @@ class PolygonIndex:
         self._cells = join_side(cells, measured["n_bytes"])
         self._has_crowded_cells = measured["n_crowded"] > 0
         self.is_empty = not measured["n_bytes"]
+        self.moves_points = self._has_crowded_cells or (measured["n_bytes"] or 0) > broadcast_limit(cells.sparkSession)
 
     def locate(
         self,

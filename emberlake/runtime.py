@@ -123,14 +123,18 @@ def sized_checkpoint(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows, measured["n_bytes"]
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have to be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def join_side(rows: DataFrame, n_bytes: int | None) -> DataFrame:
     """Mark ``rows`` of a measured size for a broadcast join if they fit, else for a sort-merge join.
 
     In a sort-merge join, adaptive execution splits the partitions of hot keys across tasks. It
     can't if ``rows`` come straight from an aggregation on the join key; checkpoint those first.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_KEY, str(DEFAULT_BROADCAST_LIMIT)))
-    if (n_bytes or 0) <= limit:
+    if (n_bytes or 0) <= broadcast_limit(rows.sparkSession):
         return rows.hint("broadcast")
     split_hot_keys(rows.sparkSession)
     return rows.hint("merge")

@@ -8,14 +8,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.operators.joins import join_null_safe
-from emberlake.operators.latest import greatest_per_key
+from emberlake.functions.names import named
+from emberlake.operators.joins import join_null_safe, stack
+from emberlake.operators.key_filter import KeyFilter
+from emberlake.operators.latest import greatest_so_far
 from emberlake.runtime import concurrently, scratch_table, small_table
 from emberlake.sources.files import Folder
 from emberlake.sources.lake import Inputs, Lake, Staged, Table
 
 _PART = "_part"
 _LOAD = "_load"
+_UNTIL = "_until"
+_CONTESTED = "_contested"
+
+# A merge regroups the rows of smaller files, so that these don't pile up in a part.
+SMALL_FILE_BYTES = 128 << 10
 
 
 class PartedTable(Table):
@@ -46,10 +53,20 @@ class PartedTable(Table):
             return small_table(self.lake.spark, [], latest.schema)
         return self.lake.spark.read.schema(latest.schema).parquet(*folders)
 
+    def replace(
+        self, rows: DataFrame, token: str | None = None, inputs: Inputs | None = None, grouped: bool = False
+    ) -> None:
+        """Make ``rows`` the whole table. If they come ``grouped`` by part, they are written where they are."""
+        super().replace(rows if grouped else self._grouped(rows), token, inputs)
+
     def rewrite(self, parts: Collection[str], rows: DataFrame, token: str | None = None) -> None:
         """Make ``rows`` the whole content of ``parts``, all or none."""
         if not self.commit_with(token):
-            self._publish(len(self.history()), "merge", self._stage_instead_of(parts, rows), token)
+            self._publish(len(self.history()), "merge", self._stage_instead_of(parts, self._grouped(rows)), token)
+
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives a small part one file, and spreads a large one over many tasks.
+        return rows.withColumn(_PART, F.expr(self.part)).hint("rebalance", _PART).drop(_PART)
 
     def _stage_instead_of(self, parts: Collection[str], rows: DataFrame) -> Staged:
         self.check_schema(rows)
@@ -57,8 +74,7 @@ class PartedTable(Table):
         return staged._replace(parts=dict.fromkeys(sorted(parts), False) | staged.parts)
 
     def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
-        # Rebalancing gives a small part one file, and spreads a large one over many tasks.
-        staged = super()._stage(rows.withColumn(_PART, F.expr(self.part)).hint("rebalance", _PART), [_PART])
+        staged = super()._stage(rows.withColumn(_PART, F.expr(self.part)), [_PART])
         written = Folder(self.lake.spark, f"{self.path}/{staged.folder}").names(f"{_PART}=")
         return staged._replace(columns=dict(rows.dtypes), parts={name.partition("=")[2]: True for name in written})
 
@@ -88,23 +104,44 @@ class KeyedTable(PartedTable):
 
         A commit covers the parts that its load touches. Their content follows from the stored rows
         and the loads so far, so the commits are written side by side and then published in order.
-        The last one records ``inputs``. The rows are computed once and stored sorted by part, so that
-        a commit's scan skips the other parts of a long backlog.
+        The last one records ``inputs``.
+
+        Only the new rows and the stored rows that they may supersede are shuffled, once for all loads.
+        They are kept sorted by part, so that a commit's scan skips the other parts of a long backlog.
+        A commit takes its winners from there, and copies the other rows of its parts from file to file.
         """
         self.check_schema(rows)
-        placed = rows.withColumns({_PART: F.expr(self.part), _LOAD: F.lit(0) if load is None else load})
-        incoming = scratch_table(placed.sortWithinPartitions(_PART, _LOAD))
+        part = F.expr(self.part)
+        incoming = scratch_table(rows.withColumn(_LOAD, F.lit(0) if load is None else load))
+        loads = sorted(incoming.groupBy(_LOAD).agg(F.collect_set(part), F.count("*")).collect())
+        if not loads:
+            return
         ranking = [name for name in self._precedence if name in rows.columns]
         first_version, earlier_inputs = len(self.history()), self.inputs()
+        columns = self.history()[first_version - 1].columns if first_version else rows.columns
+        held = self.parts(first_version - 1).keys() if first_version else set()
+        touched = held & {name for _, parts, _ in loads for name in parts}
+        new_keys = KeyFilter(incoming, self.key, sum(n_rows for *_, n_rows in loads)) if touched else None
+
+        def stored(parts: set[str], contested: bool) -> list[DataFrame]:
+            if not parts:
+                return []
+            sized = self.read(first_version - 1, parts).withColumn("_file_size", F.col("_metadata.file_size"))
+            is_contested = F.col(_CONTESTED) | (F.col("_file_size") < SMALL_FILE_BYTES)
+            return [new_keys.mark(sized, _CONTESTED).where(is_contested == contested).drop(_CONTESTED, "_file_size")]
+
+        # A stored row competes from the first load on.
+        rivals = stack([incoming, *(old.withColumn(_LOAD, F.lit(loads[0][_LOAD])) for old in stored(touched, True))])
+        ranked = greatest_so_far(rivals, self.key, ranking, _LOAD, _UNTIL, together=part).withColumn(_PART, part)
+        ranked = scratch_table(ranked.sortWithinPartitions(_PART, *self.order))
 
         def stage(latest: object, parts: list[str]) -> Staged:
-            rivals = incoming.where(F.col(_PART).isin(parts) & (F.col(_LOAD) <= latest)).drop(_PART, _LOAD)
-            if first_version:
-                rivals = self.read(first_version - 1, set(parts)).unionByName(rivals)
-            return self._stage_instead_of(parts, greatest_per_key(rivals, self.key, ranking))
+            in_force = (F.col(_LOAD) <= latest) & (F.col(_UNTIL).isNull() | (F.col(_UNTIL) > latest))
+            winners = ranked.where(F.col(_PART).isin(parts) & in_force).drop(_PART, _LOAD, _UNTIL)
+            content = stack([*stored(touched.intersection(parts), False), winners])
+            return self._stage_instead_of(parts, content.select(*map(named, columns)))
 
-        loads = sorted(incoming.groupBy(_LOAD).agg(F.collect_set(_PART)).collect())
-        written = concurrently(self.lake.spark, [partial(stage, *touched) for touched in loads])
+        written = concurrently(self.lake.spark, [partial(stage, latest, parts) for latest, parts, _ in loads])
         for version, staged in enumerate(written, first_version):
             self._publish(version, "merge", staged, None, inputs if staged is written[-1] else earlier_inputs)
 
