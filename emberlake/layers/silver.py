@@ -182,10 +182,16 @@ def refresh(lake: Lake, feed: Feed, regions: PolygonIndex, map_identity: Inputs,
     The new rows are cleaned in one pass, and each merge then reads and writes only the parts of the
     table that its load touches. The last commit records the bronze version, so a refresh that stops
     midway is simply done again. A table that is missing, or was made with another map, is rebuilt.
+    If the map alone has changed, its own rows are still the latest of bronze and are located anew.
     """
     source, target = bronze.table(lake, feed), table(lake, feed)
     if not target.derives_from(map_identity):
-        rebuild(lake, feed, regions, map_identity)
+        same_loads = {source.layer: source.version()}
+        if target.derives_from(same_loads) and target.history()[-1].parts:
+            rows = stamp(with_region(target.read().drop("_built_at"), regions))
+            target.replace(rows, inputs={**same_loads, **map_identity}, grouped=not regions.moves_points)
+        else:
+            rebuild(lake, feed, regions, map_identity)
         return
     before = target.inputs()
     if not (unseen := source.history()[before[source.layer] + 1 :]):

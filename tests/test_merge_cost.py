@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from emberlake.layers import silver
+from emberlake.layers import bronze, silver
 from emberlake.operators import latest
 from emberlake.operators.key_filter import KeyFilter
 from emberlake.plans import builds
@@ -18,7 +18,7 @@ from emberlake.sources.lake import Table
 from emberlake.sources.schemas import EVENTS
 from emberlake.workspace import Workspace
 from tests.comparison import tuples
-from tests.inputs import report, write_inputs
+from tests.inputs import ABROAD, SMALL_MAP, collection, feature, frame, rectangle, report, write_inputs
 
 THINGS = "id bigint, load int, value string"
 
@@ -108,3 +108,23 @@ def test_a_key_filter_misses_no_equal_key_however_little_room_it_has(spark, eith
     known = KeyFilter(small_table(spark, [(0.0,), *keys], "x double"), ["x"], len(keys) + 1)
     marked = known.mark(small_table(spark, [(-0.0,), *keys], "x double"), "passes")
     assert tuples(marked, "passes") == [(True,)] * (len(keys) + 1)
+
+
+@pytest.mark.parametrize(("late", "expected_shuffles"), [([], 0), (["K3"], 1)])
+def test_a_new_map_needs_no_shuffle_unless_bronze_grew_too(
+    spark, tmp_path, written, n_shuffles, late, expected_shuffles
+):
+    x, y = map(float, (report("K2", at=ABROAD)[name] for name in ("longitude", "latitude")))
+    abroad = collection(feature([[rectangle(x - 0.1, y - 0.1, x + 0.1, y + 0.1)]], shapeName="Abroad", shapeISO="A"))
+    maps = [{"layer_name": "adm1", "geojson": SMALL_MAP}, {"layer_name": "abroad", "geojson": abroad}]
+    events = [report("K1"), report("K2"), report("K2", load=1, at=ABROAD)]
+    first = Workspace(spark, write_inputs(tmp_path / "data", bronze_events=events, boundary_files=maps))
+    builds.refresh_silver(first, [EVENTS])
+    bronze.append(first.landing_table(EVENTS), frame(spark, "bronze_events", [report(name) for name in late]))
+    work = first.lasting(region_layer="abroad")
+    work.refresh_silver(EVENTS)
+    stored = work.stored(EVENTS)
+    assert n_shuffles(written[-1]) == expected_shuffles
+    regions = [("K1", None), ("K2", "Abroad"), *((name, None) for name in late)]
+    assert tuples(stored.read(), "event_id_cnty", "region_name") == regions
+    assert work.is_current(EVENTS) and stored.read().dtypes == stored.read(version=0).dtypes
