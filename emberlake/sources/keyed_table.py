@@ -149,12 +149,17 @@ class KeyedTable(PartedTable):
         """The current rows, with the ``outcome`` that the merges after version ``since`` had on each.
 
         That is ``inserted`` for a new key, ``updated`` if the first precedence column has risen,
-        and otherwise ``kept``. Only the parts that changed are compared.
+        and otherwise ``kept``. Only the parts that changed are compared, by key and that column.
+        Whole rows are shuffled only if they may have been inserted or updated.
         """
         version, recency = self.version(), F.col(self._precedence[0])
         changed = self.changed_parts(since, version)
         held = self.read(since, changed).select(*self.key, recency.alias("_held"))
-        outcome = F.when(F.isnull("_held"), "inserted").when(recency > F.col("_held"), "updated").otherwise("kept")
-        compared = join_null_safe(self.read(version, changed), held, self.key, "left").withColumn("outcome", outcome)
-        untouched = self.read(version, self.parts(version).keys() - changed).withColumn("outcome", F.lit("kept"))
-        return untouched.unionByName(compared.drop("_held"))
+        current, untouched = self.read(version, changed), self.read(version, self.parts(version).keys() - changed)
+        outcome = F.when(F.isnull("_held"), "inserted").when(recency > F.col("_held"), "updated").alias("outcome")
+        compared = join_null_safe(current.select(*self.key, recency), held, self.key, "left")
+        outcomes = scratch_table(compared.select(*self.key, outcome).dropna(subset="outcome"))
+        marked = KeyFilter(outcomes, self.key, outcomes.count()).mark(current, _CONTESTED)
+        labelled = join_null_safe(marked.where(_CONTESTED), outcomes, self.key, "left")
+        rows = stack([untouched, marked.where(~F.col(_CONTESTED)), labelled])
+        return rows.drop(_CONTESTED).fillna("kept", subset="outcome")

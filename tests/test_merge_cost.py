@@ -128,3 +128,14 @@ def test_a_new_map_needs_no_shuffle_unless_bronze_grew_too(
     regions = [("K1", None), ("K2", "Abroad"), *((name, None) for name in late)]
     assert tuples(stored.read(), "event_id_cnty", "region_name") == regions
     assert work.is_current(EVENTS) and stored.read().dtypes == stored.read(version=0).dtypes
+
+
+def test_outcomes_join_whole_rows_only_where_these_changed(spark, things, monkeypatch):
+    load = [(5, 3, "a"), (1005, 1, "z"), (2005, 2, "z"), (None, 1, "a"), (3005, 1, "a")]
+    things.merge(small_table(spark, load, THINGS))
+    joined = first_arguments(monkeypatch, keyed_table, "join_null_safe")
+    outcomes = things.read_with_outcome(since=0)
+    assert sum(rows.count() for rows in joined if "value" in rows.columns) < 10
+    changed = outcomes.where("outcome != 'kept'").select("id", "outcome")
+    assert dict(changed.collect()) == {5: "updated", None: "inserted", 3005: "inserted"}
+    assert tuples(outcomes.where("outcome IS NOT NULL").drop("outcome")) == tuples(things.read())
