@@ -107,7 +107,7 @@ class KeyedTable(PartedTable):
         The last one records ``inputs``.
 
         Only the new rows and the stored rows that they may supersede are shuffled, once for all loads.
-        They are kept sorted by part, so that a commit's scan skips the other parts of a long backlog.
+        For several loads they are stored sorted by part, so that a commit's scan skips the other parts.
         A commit takes its winners from there, and copies the other rows of its parts from file to file.
         """
         self.check_schema(rows)
@@ -133,7 +133,8 @@ class KeyedTable(PartedTable):
         # A stored row competes from the first load on.
         rivals = stack([incoming, *(old.withColumn(_LOAD, F.lit(loads[0][_LOAD])) for old in stored(touched, True))])
         ranked = greatest_so_far(rivals, self.key, ranking, _LOAD, _UNTIL, together=part).withColumn(_PART, part)
-        ranked = scratch_table(ranked.sortWithinPartitions(_PART, *self.order))
+        if len(loads) > 1:
+            ranked = scratch_table(ranked.sortWithinPartitions(_PART, *self.order))
 
         def stage(latest: object, parts: list[str]) -> Staged:
             in_force = (F.col(_LOAD) <= latest) & (F.col(_UNTIL).isNull() | (F.col(_UNTIL) > latest))

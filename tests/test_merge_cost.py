@@ -139,3 +139,13 @@ def test_outcomes_join_whole_rows_only_where_these_changed(spark, things, monkey
     changed = outcomes.where("outcome != 'kept'").select("id", "outcome")
     assert dict(changed.collect()) == {5: "updated", None: "inserted", 3005: "inserted"}
     assert tuples(outcomes.where("outcome IS NOT NULL").drop("outcome")) == tuples(things.read())
+
+
+def test_a_streamed_batch_goes_from_one_shuffle_straight_into_its_commit(
+    spark, things, written, n_shuffles, monkeypatch
+):
+    set_aside = first_arguments(monkeypatch, keyed_table, "scratch_table")
+    things.merge(small_table(spark, [(5, 3, "a"), (5, 4, "b"), (1005, 1, "z"), (3005, 1, "c")], THINGS))
+    assert ([n_shuffles(rows) for rows in written], len(set_aside)) == ([1], 1)
+    assert tuples(things.read().where("value != 'm'")) == [(5, 4, "b"), (3005, 1, "c")]
+    assert things.read().count() == 3001
