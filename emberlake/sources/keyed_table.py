refresh_stale_tables: read and copy silver once per backlog

Symptom: Merging five loads scanned the touched parts of silver eight times and rewrote them five times.
Evidence: At sf0.1 each of the five event commits read 106,960 rows and wrote about 87,000, although all loads together had 17,422 rows.
Fix: One pass without a shuffle splits the touched parts into the rows that a load may supersede and the rest. Only the former are ranked and rewritten; each load is still its own commit, and they share the files of the rest.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3847 -> 2891 s, shuffle 3.94 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 11.78 -> 8.51 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 375 -> 375 MB; at 6 GB of input CPU 14634 -> 10557 s, shuffle 23.66 -> 23.63 GB, spill 13.08 -> 13.49 GB, read 70.58 -> 51.03 GB, longest task 34 -> 44 s, peak JVM execution memory of a task 1074 -> 906 MB; with hot keys, at 1 GB of input CPU 3628 -> 2655 s, shuffle 3.93 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 11.68 -> 8.47 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 375 -> 375 MB.

@@ -14,12 +14,14 @@ from emberlake.operators.key_filter import KeyFilter
 from emberlake.operators.latest import greatest_so_far
 from emberlake.runtime import concurrently, scratch_table, small_table
 from emberlake.sources.files import Folder
-from emberlake.sources.lake import Inputs, Lake, Staged, Table
+from emberlake.sources.lake import Inputs, Lake, Split, Staged, Table
 
 _PART = "_part"
 _LOAD = "_load"
 _UNTIL = "_until"
 _CONTESTED = "_contested"
+_SIDE = "_side"
+_SIDES = ("kept", "contested")
 
 # A merge regroups the rows of smaller files, so that these don't pile up in a part.
 SMALL_FILE_BYTES = 128 << 10
@@ -28,6 +30,8 @@ SMALL_FILE_BYTES = 128 << 10
 class PartedTable(Table):
     """A partitioned table in which each part is read from the last write that covered it.
 
+    If that was a merge, the rows that it kept are read from its :class:`Split`.
+
     Attributes:
         part: SQL that names a row's part, in letters, digits and hyphens.
     """
@@ -37,7 +41,7 @@ class PartedTable(Table):
         self.part = part
 
     def parts(self, version: int | None = None) -> dict[str, str]:
-        """The folder of each part that has rows at ``version``, by default the latest."""
+        """The folder last written for each part that has rows at ``version``, by default the latest."""
         last = {part: commit for commit in self.live_commits(version) for part in commit.parts}
         return {part: f"{self.path}/{c.folder}/{_PART}={part}" for part, c in last.items() if c.parts[part]}
 
@@ -47,11 +51,7 @@ class PartedTable(Table):
 
     def read(self, version: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
         """The table at ``version``, or only some of its ``parts``. No other file is even listed."""
-        latest = self.live_commits(version)[-1]
-        folders = [folder for part, folder in self.parts(version).items() if parts is None or part in parts]
-        if not folders:
-            return small_table(self.lake.spark, [], latest.schema)
-        return self.lake.spark.read.schema(latest.schema).parquet(*folders)
+        return self._scan(self._folders(version, parts), version)
 
     def replace(
         self, rows: DataFrame, token: str | None = None, inputs: Inputs | None = None, grouped: bool = False
@@ -64,6 +64,28 @@ class PartedTable(Table):
         if not self.commit_with(token):
             self._publish(len(self.history()), "merge", self._stage_instead_of(parts, self._grouped(rows)), token)
 
+    def _folders(self, version: int | None, parts: Collection[str] | None) -> set[str]:
+        own, kept = self.parts(version), {}
+        for commit in self.live_commits(version):
+            kept |= dict.fromkeys(commit.parts) | self._side(commit.split, "kept")
+        return {folder for part, folder in (*own.items(), *kept.items()) if folder and (parts is None or part in parts)}
+
+    def _side(self, split: Split | None, side: str) -> dict[str, str]:
+        """The folder of each part that has rows on one side of a split."""
+        if not split:
+            return {}
+        return {part: f"{self.path}/{split['folder']}/{_SIDE}={side}/{_PART}={part}" for part in split[side]}
+
+    def _scan(self, folders: Collection[str], version: int | None) -> DataFrame:
+        schema = self.live_commits(version)[-1].schema
+        if not folders:
+            return small_table(self.lake.spark, [], schema)
+        return self.lake.spark.read.schema(schema).parquet(*sorted(folders))
+
+    def _values_in(self, folder: str, column: str) -> list[str]:
+        """The values of a partition column for which a write has made a subfolder."""
+        return [name.partition("=")[2] for name in Folder(self.lake.spark, f"{self.path}/{folder}").names(f"{column}=")]
+
     def _grouped(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small part one file, and spreads a large one over many tasks.
         return rows.withColumn(_PART, F.expr(self.part)).hint("rebalance", _PART).drop(_PART)
@@ -75,8 +97,8 @@ class PartedTable(Table):
 
     def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
         staged = super()._stage(rows.withColumn(_PART, F.expr(self.part)), [_PART])
-        written = Folder(self.lake.spark, f"{self.path}/{staged.folder}").names(f"{_PART}=")
-        return staged._replace(columns=dict(rows.dtypes), parts={name.partition("=")[2]: True for name in written})
+        written = self._values_in(staged.folder, _PART)
+        return staged._replace(columns=dict(rows.dtypes), parts=dict.fromkeys(written, True))
 
 
 class KeyedTable(PartedTable):
@@ -106,9 +128,10 @@ class KeyedTable(PartedTable):
         and the loads so far, so the commits are written side by side and then published in order.
         The last one records ``inputs``.
 
-        Only the new rows and the stored rows that they may supersede are shuffled, once for all loads.
-        For several loads they are stored sorted by part, so that a commit's scan skips the other parts.
-        A commit takes its winners from there, and copies the other rows of its parts from file to file.
+        The touched parts are read once, and split into the rows that a new one may supersede and the rest.
+        Only the former and the new rows are shuffled, once for all loads. For several loads they are
+        stored sorted by part, so that a commit's scan skips the other parts. A commit writes its
+        winners from there, and shares the files of the rest with the other commits.
         """
         self.check_schema(rows)
         part = F.expr(self.part)
@@ -120,18 +143,13 @@ class KeyedTable(PartedTable):
         first_version, earlier_inputs = len(self.history()), self.inputs()
         columns = self.history()[first_version - 1].columns if first_version else rows.columns
         held = self.parts(first_version - 1).keys() if first_version else set()
-        touched = held & {name for _, parts, _ in loads for name in parts}
-        new_keys = KeyFilter(incoming, self.key, sum(n_rows for *_, n_rows in loads)) if touched else None
-
-        def stored(parts: set[str], contested: bool) -> list[DataFrame]:
-            if not parts:
-                return []
-            sized = self.read(first_version - 1, parts).withColumn("_file_size", F.col("_metadata.file_size"))
-            is_contested = F.col(_CONTESTED) | (F.col("_file_size") < SMALL_FILE_BYTES)
-            return [new_keys.mark(sized, _CONTESTED).where(is_contested == contested).drop(_CONTESTED, "_file_size")]
-
-        # A stored row competes from the first load on.
-        rivals = stack([incoming, *(old.withColumn(_LOAD, F.lit(loads[0][_LOAD])) for old in stored(touched, True))])
+        rivals, split = incoming, None
+        if touched := held & {name for _, parts, _ in loads for name in parts}:
+            new_keys = KeyFilter(incoming, self.key, sum(n_rows for *_, n_rows in loads))
+            split = self._split(first_version - 1, touched, new_keys)
+            contested = self._scan(self._side(split, "contested").values(), first_version - 1)
+            # A stored row competes from the first load on.
+            rivals = stack([incoming, contested.withColumn(_LOAD, F.lit(loads[0][_LOAD]))])
         ranked = greatest_so_far(rivals, self.key, ranking, _LOAD, _UNTIL, together=part).withColumn(_PART, part)
         if len(loads) > 1:
             ranked = scratch_table(ranked.sortWithinPartitions(_PART, *self.order))
@@ -139,8 +157,8 @@ class KeyedTable(PartedTable):
         def stage(latest: object, parts: list[str]) -> Staged:
             in_force = (F.col(_LOAD) <= latest) & (F.col(_UNTIL).isNull() | (F.col(_UNTIL) > latest))
             winners = ranked.where(F.col(_PART).isin(parts) & in_force).drop(_PART, _LOAD, _UNTIL)
-            content = stack([*stored(touched.intersection(parts), False), winners])
-            return self._stage_instead_of(parts, content.select(*map(named, columns)))
+            share = split | {side: sorted(set(parts).intersection(split[side])) for side in _SIDES} if split else None
+            return self._stage_instead_of(parts, winners.select(*map(named, columns)))._replace(split=share)
 
         written = concurrently(self.lake.spark, [partial(stage, latest, parts) for latest, parts, _ in loads])
         for version, staged in enumerate(written, first_version):
@@ -164,3 +182,14 @@ class KeyedTable(PartedTable):
         labelled = join_null_safe(marked.where(_CONTESTED), outcomes, self.key, "left")
         rows = stack([untouched, marked.where(~F.col(_CONTESTED)), labelled])
         return rows.drop(_CONTESTED).fillna("kept", subset="outcome")
+
+    def _split(self, version: int, parts: Collection[str], new_keys: KeyFilter) -> Split:
+        """Copy ``parts`` from file to file, with the rows that may have one of the ``new_keys`` set apart."""
+        self.lake.gate(self, "starting")
+        sized = self.read(version, parts).withColumn("_file_size", F.col("_metadata.file_size"))
+        is_contested = F.col(_CONTESTED) | (F.col("_file_size") < SMALL_FILE_BYTES)
+        places = {_SIDE: F.when(is_contested, "contested").otherwise("kept"), _PART: F.expr(self.part)}
+        placed = new_keys.mark(sized, _CONTESTED).withColumns(places).drop(_CONTESTED, "_file_size")
+        folder = self._write_folder(placed, list(places))
+        written = {side: self._values_in(f"{folder}/{_SIDE}={side}", _PART) for side in self._values_in(folder, _SIDE)}
+        return Split(version=version, folder=folder, kept=[], contested=[]) | written

@@ -21,7 +21,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, TypedDict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,22 @@ class SchemaMismatch(ValueError):
     """A batch has other column names or types than the table it was offered to."""
 
 
+class Split(TypedDict):
+    """Parts of a table that a merge has copied, with the rows that it may supersede set apart.
+
+    Attributes:
+        version: The version whose parts were copied.
+        folder: Where the copy is, below the table's folder.
+        kept: The parts with rows that the merge can't change. Its commits share these files.
+        contested: The parts with other rows. A commit's own files take their place.
+    """
+
+    version: int
+    folder: str
+    kept: list[str]
+    contested: list[str]
+
+
 class Staged(NamedTuple):
     """Files that are complete but that no reader sees yet. The fields are those of :class:`Commit`."""
 
@@ -49,6 +65,7 @@ class Staged(NamedTuple):
     columns: dict[str, str]
     n_rows: int | None
     parts: dict[str, bool] | None = None
+    split: Split | None = None
 
 
 @dataclass(frozen=True)
@@ -65,6 +82,7 @@ class Commit:
         token: The writer's name for this write, by which a retry recognizes it.
         inputs: The versions of tables, and the settings, that the rows were derived from.
         parts: In a table of parts, those that the write replaced, and whether it left rows in them.
+        split: For a merge, where those parts have the rows that it kept. They don't count in ``n_rows``.
     """
 
     version: int
@@ -76,6 +94,7 @@ class Commit:
     token: str | None
     inputs: dict[str, int | str]
     parts: dict[str, bool] | None = None
+    split: Split | None = None
 
     @property
     def schema(self) -> str:
@@ -211,13 +230,17 @@ class Table:
 
     def _stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
         self.lake.gate(self, "starting")
-        folder, written = f"_write=w{uuid.uuid4().hex}", Observation()
-        counted = rows.observe(written, F.expr("count(*) AS n_rows"))
-        ordered = counted.sortWithinPartitions(*partition_by, *self.order) if self.order else counted
-        ordered.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by), compression="zstd")
+        written = Observation()
+        folder = self._write_folder(rows.observe(written, F.expr("count(*) AS n_rows")), partition_by)
         self.lake.gate(self, "staged")
         return Staged(folder, dict(rows.dtypes), written.get["n_rows"])
 
+    def _write_folder(self, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        folder = f"_write=w{uuid.uuid4().hex}"
+        ordered = rows.sortWithinPartitions(*partition_by, *self.order) if self.order else rows
+        ordered.write.parquet(f"{self.path}/{folder}", partitionBy=list(partition_by), compression="zstd")
+        return folder
+
     def _publish(
         self,
         version: int,

@@ -4,6 +4,7 @@ import random
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,3 +150,30 @@ def test_a_streamed_batch_goes_from_one_shuffle_straight_into_its_commit(
     assert ([n_shuffles(rows) for rows in written], len(set_aside)) == ([1], 1)
     assert tuples(things.read().where("value != 'm'")) == [(5, 4, "b"), (3005, 1, "c")]
     assert things.read().count() == 3001
+
+
+def test_a_backlog_copies_the_rows_that_it_cannot_change_only_once(spark, things, written):
+    backlog = [(first + load, load, "x") for first in (0, 1000, 2000) for load in range(3, 7)]
+    start = set(things.read().inputFiles())
+    things.merge(small_table(spark, backlog, THINGS), load=F.col("load"))
+    assert not any(start.intersection(rows.inputFiles()) for rows in written)
+    assert sum(pq.read_metadata(file).num_rows for file in Path(things.path).rglob("*.parquet")) < 2 * 3000 + 100
+    assert [things.read(version).count() for version in range(5)] == [3000] * 5
+
+
+def test_kept_rows_outlast_later_merges_of_null_repeated_and_late_rows(spark, things):
+    backlogs = [
+        [(None, 3, None), (None, 3, None), (5, 3, ""), (1005, 4, None), (3005, 4, "a")],
+        [],
+        [(5, 1, "z"), (None, 1, "z"), (6, 5, "a"), (6, 5, "a"), (None, 5, ""), (2005, 5, "a")],
+    ]
+    so_far, version = tuples(things.read()), 0
+    for backlog in backlogs:
+        things.merge(small_table(spark, backlog, THINGS), load=F.col("load"))
+        for load in sorted({row[1] for row in backlog}):
+            so_far, version = [*so_far, *(row for row in backlog if row[1] == load)], version + 1
+            winners = {row[0]: row for row in sorted(so_far, key=lambda row: row[1])}
+            assert sorted(tuples(things.read(version)), key=repr) == sorted(winners.values(), key=repr)
+    assert things.version() == 4
+    things.rewrite({"0", "1"}, small_table(spark, [(7, 9, "a")], THINGS))
+    assert tuples(things.read(parts={"0", "1"})) == [(7, 9, "a")]
