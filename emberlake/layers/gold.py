gold_incremental_refresh: sum only the rows a merge contested

Symptom: To apply a few corrections, each mart subtracted all old rows of every changed part of silver and added all new ones, so it read the event table twice.
Evidence: At sf0.1 the two mart refreshes read 174,407 and 280,671 rows; most of the event rows cancelled out.
Fix: A refresh leaves out the files that the two silver versions share, and sums only the contested rows and those that replaced them. A part that was merged again in the meantime is still summed whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3659 -> 1956 s, shuffle 3.93 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 10.12 -> 6.85 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 285 -> 291 MB; at 6 GB of input CPU 10414 -> 7869 s, shuffle 23.61 -> 23.58 GB, spill 12.66 -> 13.28 GB, read 60.82 -> 41.06 GB, longest task 21 -> 33 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 2626 -> 1994 s, shuffle 3.92 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 10.03 -> 6.82 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 257 -> 291 MB.

@@ -98,6 +98,8 @@ class Mart:
     def refresh(self, lake: Lake) -> None:
         """Apply the silver merges that the stored mart has not seen yet, reading only the parts they changed.
 
+        The rows that a merge kept would cancel out, so they are skipped unless their part was merged again.
+
         Each version of the mart records the silver versions that it reflects, so no change is
         applied twice, however often this runs or stops. If silver was rebuilt or the mart's days
         have changed, it is rebuilt.
@@ -114,7 +116,8 @@ class Mart:
         for feed, source in sources.items():
             old, new = seen[feed.name], inputs[feed.name]
             if changed := source.changed_parts(old, new):
-                sums += [self._sums_of(feed, source.read(v, changed), sign) for v, sign in ((old, -1), (new, 1))]
+                gone, came = source.read(old, changed, apart_from=new), source.read(new, changed, apart_from=old)
+                sums += [self._sums_of(feed, gone, -1), self._sums_of(feed, came, 1)]
         target.replace(silver.stamp(self._add_up(sums)), inputs=inputs)
 
     def _inputs_from_silver(self, lake: Lake) -> Inputs:

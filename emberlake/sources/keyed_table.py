@@ -49,9 +49,19 @@ class PartedTable(Table):
         """The parts that differ between two versions."""
         return {part for part, _ in self.parts(since).items() ^ self.parts(until).items()}
 
-    def read(self, version: int | None = None, parts: Collection[str] | None = None) -> DataFrame:
-        """The table at ``version``, or only some of its ``parts``. No other file is even listed."""
-        return self._scan(self._folders(version, parts), version)
+    def read(
+        self, version: int | None = None, parts: Collection[str] | None = None, apart_from: int | None = None
+    ) -> DataFrame:
+        """The table at ``version``, or only some of its ``parts``. No other file is even listed.
+
+        With ``apart_from``, the files that it shares with that version are left out. What is left of
+        the two versions differs exactly as they do.
+        """
+        if apart_from is None:
+            return self._scan(self._folders(version, parts), version)
+        version = self.version() if version is None else version
+        others = self._folders(apart_from, parts, split_until=version)
+        return self._scan(self._folders(version, parts, split_until=apart_from) - others, version)
 
     def replace(
         self, rows: DataFrame, token: str | None = None, inputs: Inputs | None = None, grouped: bool = False
@@ -64,10 +74,15 @@ class PartedTable(Table):
         if not self.commit_with(token):
             self._publish(len(self.history()), "merge", self._stage_instead_of(parts, self._grouped(rows)), token)
 
-    def _folders(self, version: int | None, parts: Collection[str] | None) -> set[str]:
+    def _folders(self, version: int | None, parts: Collection[str] | None, split_until: int = 0) -> set[str]:
+        """The folders that hold ``parts`` at ``version``, or their copies by a merge up to version ``split_until``."""
         own, kept = self.parts(version), {}
         for commit in self.live_commits(version):
             kept |= dict.fromkeys(commit.parts) | self._side(commit.split, "kept")
+        for commit in self.history()[: split_until + 1]:
+            if commit.split and commit.split["version"] == version:
+                own |= dict.fromkeys(commit.parts) | self._side(commit.split, "contested")
+                kept |= dict.fromkeys(commit.parts) | self._side(commit.split, "kept")
         return {folder for part, folder in (*own.items(), *kept.items()) if folder and (parts is None or part in parts)}
 
     def _side(self, split: Split | None, side: str) -> dict[str, str]:

@@ -2,13 +2,16 @@
 
 import random
 import re
+from collections import Counter
+from dataclasses import replace
+from itertools import combinations_with_replacement
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from emberlake.layers import bronze, silver
+from emberlake.layers import bronze, gold, silver
 from emberlake.operators import latest
 from emberlake.operators.key_filter import KeyFilter
 from emberlake.plans import builds
@@ -177,3 +180,40 @@ def test_kept_rows_outlast_later_merges_of_null_repeated_and_late_rows(spark, th
     assert things.version() == 4
     things.rewrite({"0", "1"}, small_table(spark, [(7, 9, "a")], THINGS))
     assert tuples(things.read(parts={"0", "1"})) == [(7, 9, "a")]
+
+
+@pytest.mark.parametrize("n_merges", [1, 2])
+def test_a_mart_refresh_sums_only_the_rows_that_a_merge_contested(spark, tmp_path, monkeypatch, n_merges):
+    monkeypatch.setattr(keyed_table, "SMALL_FILE_BYTES", 0)
+    far, farther = (f"K{silver.IDS_PER_RUN + number}" for number in range(2))
+    events = [report(f"K{number}") for number in range(1, 300)]
+    events += [report("K0", event_date="2025-01-01"), report(None), report(far), report(farther)]
+    work = Workspace(spark, write_inputs(tmp_path / "data", bronze_events=events))
+    builds.refresh_silver(work, [EVENTS])
+    mart, summed = work.marts.weekly, []
+    mart.refresh(work.lake)
+    moved = report("K0", load=1, event_date="2025-02-01")
+    backlogs = [
+        [moved, moved, report(None, load=1, fatalities="9"), report(far, load=2, event_date=None)],
+        [report(farther, load=3, at=ABROAD)],
+    ]
+    for backlog in backlogs[:n_merges]:
+        bronze.append(work.landing_table(EVENTS), frame(spark, "bronze_events", backlog))
+        work.refresh_silver(EVENTS)
+
+    def watched(rows):
+        summed.append(rows.count())
+        return mart.contributions[EVENTS](rows)
+
+    replace(mart, contributions={EVENTS: watched}).refresh(work.lake)
+    assert sum(summed) < 20
+    assert tuples(mart.read(work.lake)) == tuples(gold.published(mart.build({EVENTS: work.stored(EVENTS).read()})))
+
+
+def test_any_two_versions_differ_as_the_files_that_they_do_not_share(spark, things):
+    for backlog in ([(5, 3, "a"), (None, 3, None), (1005, 4, "a"), (3005, 4, "a")], [(6, 5, "a"), (2005, 5, "a")]):
+        things.merge(small_table(spark, backlog, THINGS), load=F.col("load"))
+    versions = [Counter(things.read(version).collect()) for version in range(4)]
+    for old, new in combinations_with_replacement(range(4), 2):
+        gone, came = (Counter(things.read(a, apart_from=b).collect()) for a, b in ((old, new), (new, old)))
+        assert gone <= versions[old] and versions[old] - gone + came == versions[new]
