silver_events_upsert: tell outcomes from the contested rows alone

Symptom: Labelling rows as inserted, updated or kept scanned the changed parts of silver four times.
Evidence: At ten times sf0.1 the comparison read 1,708,060 rows and the final write 1,858,772, for a result of 870,123.
Fix: Rows in the files that the merge kept are labelled kept as they are read. Only the contested rows and those that replaced them are compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2103 -> 1581 s, shuffle 3.10 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 4.78 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 257 -> 291 MB; at 6 GB of input CPU 9644 -> 6086 s, shuffle 20.01 -> 19.05 GB, spill 10.80 -> 11.92 GB, read 44.81 -> 29.02 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 2341 -> 1603 s, shuffle 3.09 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 7.32 -> 4.75 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 285 -> 291 MB.

@@ -74,7 +74,7 @@ class PartedTable(Table):
         if not self.commit_with(token):
             self._publish(len(self.history()), "merge", self._stage_instead_of(parts, self._grouped(rows)), token)
 
-    def _folders(self, version: int | None, parts: Collection[str] | None, split_until: int = 0) -> set[str]:
+    def _folders(self, version: int | None, parts: Collection[str] | None = None, split_until: int = 0) -> set[str]:
         """The folders that hold ``parts`` at ``version``, or their copies by a merge up to version ``split_until``."""
         own, kept = self.parts(version), {}
         for commit in self.live_commits(version):
@@ -183,13 +183,14 @@ class KeyedTable(PartedTable):
         """The current rows, with the ``outcome`` that the merges after version ``since`` had on each.
 
         That is ``inserted`` for a new key, ``updated`` if the first precedence column has risen,
-        and otherwise ``kept``. Only the parts that changed are compared, by key and that column.
-        Whole rows are shuffled only if they may have been inserted or updated.
+        and otherwise ``kept``. Only the files that the two versions don't share are compared, by key
+        and that column. Whole rows are shuffled only if they may have been inserted or updated.
         """
         version, recency = self.version(), F.col(self._precedence[0])
         changed = self.changed_parts(since, version)
-        held = self.read(since, changed).select(*self.key, recency.alias("_held"))
-        current, untouched = self.read(version, changed), self.read(version, self.parts(version).keys() - changed)
+        held = self.read(since, changed, apart_from=version).select(*self.key, recency.alias("_held"))
+        current = self.read(version, changed, apart_from=since)
+        untouched = self._scan(self._folders(version) & self._folders(since, split_until=version), version)
         outcome = F.when(F.isnull("_held"), "inserted").when(recency > F.col("_held"), "updated").alias("outcome")
         compared = join_null_safe(current.select(*self.key, recency), held, self.key, "left")
         outcomes = scratch_table(compared.select(*self.key, outcome).dropna(subset="outcome"))

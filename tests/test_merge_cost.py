@@ -217,3 +217,20 @@ def test_any_two_versions_differ_as_the_files_that_they_do_not_share(spark, thin
     for old, new in combinations_with_replacement(range(4), 2):
         gone, came = (Counter(things.read(a, apart_from=b).collect()) for a, b in ((old, new), (new, old)))
         assert gone <= versions[old] and versions[old] - gone + came == versions[new]
+
+
+def test_outcomes_compare_only_the_rows_that_the_merge_contested(spark, things, monkeypatch):
+    backlog = [(5, 3, None), (5, 3, None), (1005, 1, "z"), (2005, 2, "z"), (None, 1, ""), (None, 3, "a")]
+    things.merge(small_table(spark, backlog, THINGS), load=F.col("load"))
+    joined = first_arguments(monkeypatch, keyed_table, "join_null_safe")
+    expected = dict.fromkeys(range(3000), "kept") | {5: "updated", None: "inserted"}
+
+    def outcomes(since):
+        return Counter(tuples(things.read_with_outcome(since), "id", "outcome"))
+
+    assert outcomes(0) == Counter(expected.items())
+    assert sum(rows.count() for rows in joined) < 20
+    things.merge(small_table(spark, [(6, 4, "a"), (3005, 4, "a")], THINGS))
+    expected |= {6: "updated", 3005: "inserted"}
+    assert outcomes(0) == Counter(expected.items())
+    assert outcomes(things.version()) == Counter((key, "kept") for key in expected)
